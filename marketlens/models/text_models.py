@@ -1,0 +1,134 @@
+"""Models learnt from the text of posts: a sentiment classifier and topics."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizerModel, HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from marketlens.functions.mood import LABELS, POLAR_LABELS, labelled, net_mood, polar_counts
+from marketlens.functions.text import letter_tokens
+from marketlens.functions.times import utc_instant
+from marketlens.operators.posts import distinct_posts, latest_entries
+from marketlens.operators.words import MIN_WORD_LENGTH
+from marketlens.session import materialize
+
+_LINKS_TAGS_AND_NAMES = r"https?://\S+|[$@]\w+"
+
+
+def sentiment_examples(
+    posts: DataFrame, holdout_from: datetime = datetime(2017, 5, 11)
+) -> DataFrame:
+    """Each labelled post once, with its distinct `tokens`. The latest posts are `held_out`."""
+    is_recent = F.col("created_at") >= utc_instant(holdout_from)
+    return (
+        distinct_posts(posts, "created_at", "title", "sentiment")
+        .where(F.col("title").isNotNull() & labelled(*LABELS))
+        .select(
+            "post_id",
+            "sentiment",
+            "title",
+            F.coalesce(is_recent, F.lit(False)).alias("held_out"),
+        )
+    )
+
+
+def _with_distinct_tokens(posts: DataFrame, text: str) -> DataFrame:
+    return posts.withColumn("tokens", F.array_distinct(letter_tokens(text)))
+
+
+def fit_sentiment_classifier(examples: DataFrame, n_buckets: int = 1 << 16) -> PipelineModel:
+    """Naive Bayes over hashed words, so the model's size is fixed whatever the vocabulary.
+
+    Each label also gets one wordless example as a prior. That keeps the classes' numbering, and
+    the model itself, defined when the posts lack a label.
+    """
+    posts = examples.where(~F.col("held_out")).select("sentiment", "title")
+    prior = examples.sparkSession.tvf.explode(F.lit(list(LABELS))).toDF("sentiment")
+    training = _with_distinct_tokens(posts.unionByName(prior, allowMissingColumns=True), "title")
+    label = F.array_position(F.lit(list(LABELS)), F.col("sentiment")) - 1
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=n_buckets)
+    return Pipeline(stages=[hashing, NaiveBayes()]).fit(training.withColumn("label", label))
+
+
+def with_predicted_sentiment(
+    posts: DataFrame, model: PipelineModel, text: str = "title"
+) -> DataFrame:
+    """Add the label that a fitted sentiment classifier gives each text, as `predicted`."""
+    predicted = F.get(F.lit(list(LABELS)), F.col("prediction").cast("int"))
+    scored = model.transform(_with_distinct_tokens(posts, text))
+    return scored.select(*posts.columns, predicted.alias("predicted"))
+
+
+def confusion_report(predictions: DataFrame) -> DataFrame:
+    """One row with the accuracy and the count of each pair of stored and predicted label."""
+    cells = predictions.groupBy("sentiment", "predicted").count()
+    agreeing = F.when(F.col("sentiment") == F.col("predicted"), F.col("count")).otherwise(0)
+    return cells.agg(
+        (F.sum(agreeing) / F.sum("count")).alias("accuracy"),
+        F.sort_array(F.collect_list(F.struct(*cells.columns))).alias("confusion"),
+    )
+
+
+def post_topics(
+    posts: DataFrame,
+    stop_words: DataFrame,
+    n_topics: int = 8,
+    vocabulary_size: int = 4096,
+    n_top_words: int = 8,
+    seed: int = 0,
+) -> DataFrame:
+    """Learn topics by latent Dirichlet allocation, and split each cashtag's talk over them.
+
+    A post counts under its strongest topic, and not at all if it has no word of the vocabulary.
+    `positive_share` and `negative_share` are the topic's part in the tag's posts of each kind.
+    """
+    prose = F.regexp_replace("title", _LINKS_TAGS_AND_NAMES, " ")
+    tagged = posts.where(F.col("cashtag").isNotNull())
+    entries = materialize(
+        latest_entries(tagged, ["post_id", "cashtag"], ["title", "sentiment"]).select(
+            "cashtag", "sentiment", letter_tokens(prose).alias("tokens")
+        )
+    )
+    vocabulary = _commonest_words(entries, stop_words, vocabulary_size)
+    counter = CountVectorizerModel.from_vocabulary(vocabulary or [""], "tokens", "features")
+    documents = counter.transform(entries)
+    model = LDA(k=n_topics, maxIter=20, learningOffset=1, seed=seed).fit(documents)
+
+    mix = F.col("mix")
+    strongest = (F.array_position(mix, F.array_max(mix)) - 1).cast("int")
+    counts = (
+        model.transform(documents)
+        .withColumn("mix", vector_to_array("topicDistribution"))
+        .groupBy("cashtag", F.when(F.array_max(mix) > 0, strongest).alias("topic"))
+        .agg(F.count("*").alias("n_posts"), *polar_counts())
+    )
+    top_words = [
+        " ".join(counter.vocabulary[term] for term in topic.termIndices)
+        for topic in model.describeTopics(n_top_words).orderBy("topic").collect()
+    ]
+    of_tag = Window.partitionBy("cashtag")
+    return counts.where(F.col("topic").isNotNull()).select(
+        "cashtag",
+        "topic",
+        F.get(F.lit(top_words), "topic").alias("top_words"),
+        *("n_posts", "n_positive", "n_negative"),
+        net_mood().alias("net"),
+        *[
+            F.try_divide(f"n_{label}", F.sum(f"n_{label}").over(of_tag)).alias(f"{label}_share")
+            for label in POLAR_LABELS
+        ],
+    )
+
+
+def _commonest_words(entries: DataFrame, stop_words: DataFrame, size: int) -> list[str]:
+    words = entries.select(F.explode("tokens").alias("word"))
+    counts = words.where(F.length("word") >= MIN_WORD_LENGTH).groupBy("word").count()
+    commonest = counts.join(stop_words, "word", "left_anti").orderBy(F.desc("count"), "word")
+    return [row.word for row in commonest.limit(size).collect()]
