@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.bars import (
-    BAR_KEY,
-    BAR_SCHEMA,
-    accepted_rows,
-    rejected_rows,
-    settle_bars,
-)
-from marketlens.operators.signals import INDEX_SCHEMA, price_index
-from marketlens.sources.stored_table import Change, StoredTable
+from marketlens.functions.votes import score_signal
+from marketlens.operators.bars import BAR_KEY, BAR_SCHEMA, accepted_rows, rejected_rows, settle_bars
+from marketlens.operators.signals import ANCHOR_COLUMNS, INDEX_SCHEMA, resume_signals
+from marketlens.session import concurrently, materialize, materialize_measuring
+from marketlens.sources.stored_table import Change, StoredTable, value_range
 from marketlens.sources.tables import SCHEMAS
 
+# The columns that a stored signal needs, beside its own, for later ones to resume from it.
+RESUME_SCHEMA = "bar_no int, resume_from date"
+
 # A load is mostly about the last few days, so a layout by date leaves most files untouched.
 _BY_DATE = ("trade_date", "symbol")
 
@@ -28,9 +27,10 @@ class PriceStore:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         bar_schema = f"{BAR_SCHEMA}, first_fetched_at timestamp, n_loads int"
         reject_schema = f"{SCHEMAS['price_rows']}, reason string"
+        index_schema = f"{INDEX_SCHEMA}, {RESUME_SCHEMA}"
         self.bars = StoredTable(spark, f"{folder}/bars", bar_schema, _BY_DATE)
         self.rejected = StoredTable(spark, f"{folder}/rejected", reject_schema)
-        self.index = StoredTable(spark, f"{folder}/price_index", INDEX_SCHEMA, _BY_DATE)
+        self.index = StoredTable(spark, f"{folder}/price_index", index_schema, _BY_DATE)
 
     def merge_load(self, load: Change, price_rows: DataFrame) -> None:
         """Merge a load of raw lines into the bars, and set its bad lines aside.
@@ -38,35 +38,48 @@ class PriceStore:
         A stored bar gives way only to a line that outranks it, so the order of loads does not
         matter. A load that is already in is skipped.
         """
-        self.rejected.append(load, rejected_rows(price_rows))
         incoming = settle_bars(
             accepted_rows(price_rows),
             F.min("fetched_at").alias("first_fetched_at"),
             F.lit(1).alias("n_loads"),
         )
-        self.bars.merge(load, incoming, _BY_DATE, _settle_again)
+        concurrently(
+            price_rows.sparkSession,
+            lambda: self.bars.fold(load, incoming, _BY_DATE, _settle_again),
+            lambda: self.rejected.append(load, rejected_rows(price_rows)),
+        )
 
-    def refresh_index(self, load: Change, price_rows: DataFrame) -> DataFrame:
-        """Merge a load, bring the signal table up to date, and return the rows that changed.
+    def signals_affected_by(self, price_rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """Recompute the signals that a merged load may have changed, and no others.
 
-        Only the load's symbols are recomputed. Each is rewritten from the first day that the load
-        touches, since a running total carries a correction to every later row but to no earlier.
+        A running total carries a correction to all of a symbol's later rows, but to no earlier.
+        So each of the load's symbols resumes from its last `stored` signal before the first day
+        that the load touches, and files of older bars are not read.
         """
-        self.merge_load(load, price_rows)
         since = accepted_rows(price_rows).groupBy("symbol").agg(F.min("trade_date").alias("since"))
+        still_holds = F.when(F.col("trade_date") < F.col("since"), F.struct(*ANCHOR_COLUMNS))
+        candidates = stored.join(since, "symbol").unionByName(since, allowMissingColumns=True)
+        anchors, earliest = materialize_measuring(
+            candidates.groupBy("symbol").agg(F.max(still_holds).alias("anchor")),
+            F.min(F.unix_date(F.coalesce("anchor.resume_from", F.lit("0001-01-01").cast("date")))),
+        )
+        recent = F.col("trade_date") >= F.date_from_unix_date(F.lit(earliest))
+        return resume_signals(self.bars.read().where(recent), anchors)
 
-        def affected(index: DataFrame) -> DataFrame:
-            return index.join(since, "symbol").where("trade_date >= since").drop("since")
-
+    def refresh_index(self, load: Change, price_rows: DataFrame) -> DataFrame:
+        """Merge a load, bring the signal table up to date, and return the rows that changed."""
+        self.merge_load(load, price_rows)
         before = self.index.read()
-        recomputed = price_index(self.bars.read().join(since, "symbol", "left_semi"))
-        self.index.upsert(load, affected(recomputed), _BY_DATE)
-        return index_changes(before, affected(self.index.read()))
+        scores = score_signal(F.col("signal"), F.col("label"))
+        signals = self.signals_affected_by(price_rows, before).withColumns(scores)
+        fresh = materialize(signals.select(self.index.columns))
+        self.index.upsert(load, fresh, _BY_DATE)
+        return index_changes(before.where(value_range(fresh, "trade_date")), fresh)
 
 
-def _settle_again(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def _settle_again(bars: DataFrame) -> DataFrame:
     return settle_bars(
-        stored.unionByName(incoming),
+        bars,
         F.min("first_fetched_at").alias("first_fetched_at"),
         F.sum("n_loads").cast("int").alias("n_loads"),
     )

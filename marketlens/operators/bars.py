@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import indicators
 from marketlens.functions.parsing import parse_day, parse_price, parse_symbol, parse_volume
+from marketlens.operators.scans import filter_parsed
 
 BAR_KEY = ("symbol", "trade_date")
 PRICES = ("open_price", "high_price", "low_price", "close_price", "adj_close")
@@ -56,7 +57,7 @@ def is_acceptable() -> Column:
 
 def accepted_rows(price_rows: DataFrame) -> DataFrame:
     """The usable lines, typed. A day may still appear several times."""
-    return price_rows.withColumns(typed_price_columns()).where(is_acceptable())
+    return filter_parsed(price_rows.withColumns(typed_price_columns()), is_acceptable())
 
 
 def rejected_rows(price_rows: DataFrame) -> DataFrame:

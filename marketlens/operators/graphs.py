@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.skew import salted_join
-from marketlens.session import materialize
+from marketlens.operators.skew import ROWS_PER_TASK, salted_join
+from marketlens.session import materialize, materialize_measuring
 
 
-def _materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
-    """Checkpoint rows and get one aggregate of them from the same job."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, measure.alias("value")))
-    return stored, seen.get["value"] or 0
+def _look_up(links: DataFrame, n_links: int, nodes: DataFrame, end: str) -> DataFrame:
+    """Left-join facts about nodes to one end of the links, splitting hubs if there can be any."""
+    if n_links <= ROWS_PER_TASK:
+        return links.join(nodes, end, "left")
+    return salted_join(links, nodes, [end], spread_by=links.columns, how="left")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -48,13 +48,13 @@ def _least_roots(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame, n_links: int) -> DataFrame:
     """Point every link past its root, at that root's own least root."""
     above = _least_roots(links).withColumnRenamed("node", "root")
-    joined = salted_join(links, above, ["root"], ["node"], "left", n_links)
+    joined = _look_up(links, n_links, above, "root")
     return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame, n_links: int) -> DataFrame:
     """Tie every node, and all its other roots, to its least root."""
-    joined = salted_join(links, _least_roots(links), ["node"], ["root"], n_rows=n_links)
+    joined = _look_up(links, n_links, _least_roots(links), "node")
     tied = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return joined.select(tied.alias("node"), F.col("least").alias("root")).distinct()
 
@@ -66,18 +66,17 @@ def page_rank(links: DataFrame, n_iterations: int = 20, damping: float = 0.85) -
     all: whatever is needed for ranks to add up to 1. That covers both the random jump and nodes
     without links, and makes each iteration one join and one aggregation.
     """
-    links, n_links = _materialize_measuring(links, F.count("*"))
+    links, n_links = materialize_measuring(links, F.count("*"))
     ends = links.select(F.posexplode(F.array("source", "target")).alias("incoming", "node"))
     degrees = ends.groupBy("node").agg(
         F.sum("incoming").alias("n_in"), F.sum(1 - F.col("incoming")).alias("n_out")
     )
-    nodes, n_nodes = _materialize_measuring(degrees, F.count("*"))
+    nodes, n_nodes = materialize_measuring(degrees, F.count("*"))
     if not n_nodes:
         return nodes.withColumn("rank", F.lit(0.0))
 
     def by_source(rows: DataFrame, lookup: DataFrame) -> DataFrame:
-        lookup = lookup.withColumnRenamed("node", "source")
-        return salted_join(rows, lookup, ["source"], ["target"], "left", n_links)
+        return _look_up(rows, n_links, lookup.withColumnRenamed("node", "source"), "source")
 
     def rank(floor: float) -> Column:
         return floor + damping * F.coalesce("received", F.lit(0.0))
@@ -87,6 +86,6 @@ def page_rank(links: DataFrame, n_iterations: int = 20, damping: float = 0.85) -
     for _ in range(n_iterations):
         flows = by_source(shares, received).groupBy(F.col("target").alias("node"))
         arrived = flows.agg(F.sum(rank(floor) / F.col("n_out")).alias("received"))
-        received, total = _materialize_measuring(arrived, F.sum("received"))
+        received, total = materialize_measuring(arrived, F.sum("received"))
         floor = (1 - damping * total) / n_nodes
     return nodes.join(received, "node", "left").select(*nodes.columns, rank(floor).alias("rank"))

@@ -48,7 +48,6 @@ def with_language(rows: DataFrame, text: str, profiles: DataFrame, key: str) ->
     The first code wins a tie, and a text without any hit is "unknown".
     """
     vocabulary = profiles.select("lang", F.explode(F.array_distinct("words")).alias("word"))
-    distinct_tokens = F.array_distinct(letter_tokens(text))
     words_by_lang = _short_list(vocabulary)
     if words_by_lang is not None:
         candidates = [
@@ -57,9 +56,15 @@ def with_language(rows: DataFrame, text: str, profiles: DataFrame, key: str) ->
         ]
         no_profile = _candidate(F.lit(0), F.lit(UNKNOWN_LANGUAGE))
         best = F.array_min(F.array(no_profile, *candidates))
-        ranked = rows.withColumn("tokens", distinct_tokens).withColumn("best", best).drop("tokens")
+        known_tokens = F.array_distinct(_tokens_among(chain(*words_by_lang.values())))
+        ranked = (
+            rows.withColumn("tokens", letter_tokens(text))
+            .withColumn("tokens", known_tokens)
+            .withColumn("best", best)
+            .drop("tokens")
+        )
     else:
-        hits = _tokens(rows, key, distinct_tokens).join(vocabulary, "word")
+        hits = _tokens(rows, key, F.array_distinct(letter_tokens(text))).join(vocabulary, "word")
         counts = hits.groupBy(key, "lang").count()
         best = F.min(_candidate(F.col("count").cast("int"), F.col("lang")))
         ranked = rows.join(counts.groupBy(key).agg(best.alias("best")), key, "left")

@@ -18,6 +18,7 @@ from marketlens.operators.as_of import as_of_join, dated_facts
 from marketlens.operators.bars import BAR_KEY
 from marketlens.operators.post_activity import tagged_and_timed
 from marketlens.operators.skew import salted_join
+from marketlens.session import materialize
 
 # Two regressors count as one when less than this share of their variance is their own.
 _COLLINEAR = 1e-12
@@ -98,14 +99,15 @@ def with_prices(rows: DataFrame, bars: DataFrame, spread_by: Sequence[str]) -> D
         known_from=F.col("trade_date"),
         fact=F.struct("trade_date", "close_price", "adj_close"),
     )
-    prices = as_of_join(rows.select(*tag_day).distinct(), closes, *tag_day).select(
+    days = materialize(rows.groupBy(*tag_day).count())
+    prices = as_of_join(days.select(*tag_day), closes, *tag_day).select(
         *tag_day,
         F.col("known.trade_date").alias("base_date"),
         F.col("known.close_price").alias("base_close"),
         F.col("upcoming.trade_date").alias("next_date"),
         (F.col("upcoming.adj_close") / F.col("known.adj_close")).alias("next_growth"),
     )
-    priced = salted_join(rows, prices, tag_day, spread_by)
+    priced = salted_join(rows, prices, tag_day, spread_by, "left", key_counts=days)
     return priced.select(*rows.columns, *prices.drop(*tag_day).columns)
 
 

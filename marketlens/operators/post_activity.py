@@ -22,12 +22,13 @@ from marketlens.functions.text import lower_case
 from marketlens.functions.times import HOUR, time_bucket
 from marketlens.operators.labelling import with_language, with_sentiment
 from marketlens.operators.posts import distinct_posts, latest_entries
+from marketlens.operators.scans import filter_parsed
 from marketlens.operators.skew import top_per_group
 
 
 def tagged_and_timed(posts: DataFrame) -> DataFrame:
     """The entries that have a cashtag and a readable time."""
-    return posts.where(F.col("cashtag").isNotNull() & F.col("created_at").isNotNull())
+    return filter_parsed(posts.where(F.col("cashtag").isNotNull()), F.col("post_day").isNotNull())
 
 
 def hourly_sentiment_counts(posts: DataFrame) -> DataFrame:

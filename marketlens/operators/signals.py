@@ -6,7 +6,7 @@ join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import indicators, votes
@@ -22,6 +22,7 @@ PANEL_COLUMNS = (
     *("lowest_low", "highest_high", "k", "obv_change", "obv", "rsi"),
 )
 VOTE_COLUMNS = ("obv_vote", "momentum_vote", "rsi_vote", "stochastic_vote", "ma_vote")
+ANCHOR_COLUMNS = ("trade_date", "resume_from", "bar_no", "obv")
 INDEX_SCHEMA = """
     symbol string, trade_date date, obv bigint, obv_vote int, close_price double,
     lagged_close double, momentum_vote int, rsi_vote int, stochastic_vote int, ma_vote int,
@@ -83,6 +84,30 @@ def with_signals(
     return voted.withColumn("votes", n_votes).withColumn("signal", signal)
 
 
+def resume_signals(bars: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The rows of `with_signals` after each symbol's `anchor`, without its whole history.
+
+    An anchor is a struct of the `ANCHOR_COLUMNS` of an earlier result row that still holds. Only
+    the bars from its `resume_from` on are read: they fill the look-back frames, and the anchor
+    supplies the running totals. A null anchor starts the symbol afresh.
+    """
+    day, anchor = F.col("trade_date"), F.col("anchor")
+    needed = bars.join(anchors, "symbol").where(anchor.isNull() | (day >= anchor["resume_from"]))
+    resume_from = F.min(day).over(indicators.last_bars(WARM_UP_BARS + indicators.RSI_BARS))
+
+    def continued(total: str) -> Column:
+        shortfall = F.when(day == anchor["trade_date"], anchor[total] - F.col(total))
+        known = F.max(shortfall).over(indicators.so_far(indicators.along_series()))
+        return F.col(total) + F.coalesce(known, F.lit(0))
+
+    return (
+        with_signals(needed.withColumn("resume_from", resume_from))
+        .withColumns({"bar_no": continued("bar_no"), "obv": continued("obv")})
+        .where(anchor.isNull() | (day > anchor["trade_date"]))
+        .drop("anchor")
+    )
+
+
 def with_next_label(signals: DataFrame) -> DataFrame:
     """The rows that have a next bar, with its label as `next_label`: what a forecast must hit."""
     labelled = signals.withColumn("next_label", indicators.bars_ahead("label"))

@@ -16,9 +16,10 @@ ROWS_PER_TASK = 1_000_000
 MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys that are too large for one task, with the `n_salts` to split each into."""
-    large = rows.groupBy(*on).count().where(F.col("count") > ROWS_PER_TASK)
+def hot_keys(key_counts: DataFrame) -> DataFrame:
+    """The keys whose `count` is too large for one task, with the `n_salts` to split each into."""
+    on = key_counts.drop("count").columns
+    large = key_counts.where(F.col("count") > ROWS_PER_TASK)
     largest = large.orderBy(F.desc("count"), *on).limit(MAX_HOT_KEYS)
     return largest.select(*on, F.ceil(F.col("count") / ROWS_PER_TASK).alias("n_salts"))
 
@@ -45,16 +46,14 @@ def salted_join(
     on: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    n_rows: int | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Inner- or left-join skewed rows to a lookup that may be too large to broadcast.
 
-    Only hot keys are salted, so the lookup barely grows. A caller who knows `n_rows` to be small
-    spares the search for them.
+    Only hot keys are salted, so the lookup barely grows. Passing `key_counts`, the `count` of
+    rows for each key, spares the pass over the rows that finds them.
     """
-    if n_rows is not None and n_rows <= ROWS_PER_TASK:
-        return rows.join(lookup, list(on), how)
-    hot = hot_keys(rows, on)
+    hot = hot_keys(rows.groupBy(*on).count() if key_counts is None else key_counts)
     salted = with_one_salt(rows, hot, spread_by)
     return salted.join(with_every_salt(lookup, hot), [*on, "salt"], how).drop("salt")
 

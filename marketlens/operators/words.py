@@ -10,12 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.mood import LABELS, POLAR_LABELS, labelled, polar_counts
 from marketlens.functions.statistics import clip
-from marketlens.functions.text import (
-    letter_tokens,
-    lower_case,
-    mask_control_chars,
-    trim_punctuation,
-)
+from marketlens.functions.text import letter_tokens, lower_case, mask_control_chars, spaced_words
 from marketlens.operators.skew import top_per_group
 
 MIN_WORD_LENGTH = 4
@@ -38,14 +33,8 @@ def words_of(
     A word is a space-separated piece in lower case, with control characters masked and outer
     punctuation trimmed, that is long enough and not a stop word.
     """
-    pieces = F.explode(F.split(lower_case(mask_control_chars("title")), " "))
-    return (
-        posts.select(*keep, pieces.alias("piece"))
-        .where(F.length("piece") >= min_length)
-        .select(*keep, trim_punctuation("piece").alias("word"))
-        .where(F.length("word") >= min_length)
-        .join(stop_words, "word", "left_anti")
-    )
+    words = F.explode(spaced_words(lower_case(mask_control_chars("title")), min_length))
+    return posts.select(*keep, words.alias("word")).join(stop_words, "word", "left_anti")
 
 
 def word_frequencies(

@@ -8,6 +8,7 @@ from marketlens.models.price_models import assemble_features, training_table
 from marketlens.operators.bars import daily_returns, price_bars
 from marketlens.operators.filings import financial_ratios
 from marketlens.operators.post_activity import daily_sentiment
+from marketlens.operators.scans import on_all_cores
 from marketlens.operators.signals import with_signals
 from marketlens.sources.post_archive import read_post_archive
 from marketlens.sources.tables import read_table, table_path
@@ -50,6 +51,11 @@ def posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_post_archive(spark, table_path(data_dir, "post_archive"))
 
 
+def post_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`posts` for queries whose main cost is going through the texts."""
+    return on_all_cores(posts(spark, data_dir), "entry_id")
+
+
 def moods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mood of each cashtag and day."""
     return daily_sentiment(posts(spark, data_dir))

@@ -84,14 +84,14 @@ def word_cloud_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every entry positive, negative or neutral from the lexicon."""
-    entries = inputs.posts(spark, data_dir).select("entry_id", "title")
+    entries = inputs.post_texts(spark, data_dir).select("entry_id", "title")
     lexicon = read_table(spark, data_dir, "lexicon")
     return labelling.with_sentiment(entries, "title", lexicon, key="entry_id").drop("title")
 
 
 def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every entry a language code from the word profiles, or "unknown"."""
-    entries = inputs.posts(spark, data_dir).select("entry_id", "title")
+    entries = inputs.post_texts(spark, data_dir).select("entry_id", "title")
     profiles = read_table(spark, data_dir, "language_profiles")
     return labelling.with_language(entries, "title", profiles, key="entry_id").drop("title")
 
@@ -99,7 +99,7 @@ def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the lexicon's labels agree with the stored ones, language by language."""
     return post_activity.label_agreement(
-        inputs.posts(spark, data_dir),
+        inputs.post_texts(spark, data_dir),
         read_table(spark, data_dir, "lexicon"),
         read_table(spark, data_dir, "language_profiles"),
     )
@@ -107,12 +107,14 @@ def sentiment_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts for each cashtag and sentiment over the whole archive."""
-    return words.word_frequencies(inputs.posts(spark, data_dir), inputs.stop_words(spark, data_dir))
+    stop_words = inputs.stop_words(spark, data_dir)
+    return words.word_frequencies(inputs.post_texts(spark, data_dir), stop_words)
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dominant words of each sentiment over all cashtags, from sketches."""
-    return words.frequent_words(inputs.posts(spark, data_dir), inputs.stop_words(spark, data_dir))
+    stop_words = inputs.stop_words(spark, data_dir)
+    return words.frequent_words(inputs.post_texts(spark, data_dir), stop_words)
 
 
 def learn_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,10 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.session import cached
+from marketlens.session import materialize
 from marketlens.sources.folders import Folder
 
-# Once this many files are below this size, the next change folds them into its own output.
+# Up to this size, rewriting a table whole is quicker than searching it for the files to rewrite.
+SMALL_TABLE_BYTES = 8 * 1024 * 1024
+
+# Once this many files are below this size, the next change sweeps them into its own output.
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 MAX_SMALL_FILES = 32
 
@@ -46,9 +49,13 @@ class _Version:
 
 
 def value_range(rows: DataFrame, column: str) -> Column:
-    """A filter for the span of values that `rows` has in a column, for Parquet to skip data by."""
-    ends = rows.agg(F.min(column).alias("low"), F.max(column).alias("high")).toArrow()
-    return F.col(column).between(F.lit(ends["low"][0].as_py()), F.lit(ends["high"][0].as_py()))
+    """A filter for the span of values that `rows` has in a column, for Parquet to skip data by.
+
+    The two ends travel as Arrow values and text, which no local time zone or early year upsets.
+    """
+    ends = rows.select(F.array_compact(F.array(F.min(column), F.max(column)))).toArrow()[0][0]
+    bounds = [F.lit(str(end)).cast(rows.schema[column].dataType) for end in ends.as_py()]
+    return F.col(column).between(*bounds) if bounds else F.lit(False)
 
 
 class StoredTable:
@@ -90,7 +97,7 @@ class StoredTable:
 
     def upsert(self, change: Change, rows: DataFrame, on: Sequence[str]) -> None:
         """Add rows in place of the stored ones that equal them in the `on` columns."""
-        self.merge(change, rows, on, lambda stored, incoming: incoming)
+        self.merge(change, rows.select(self.columns), on, lambda stored, incoming: incoming)
 
     def merge(
         self,
@@ -109,13 +116,31 @@ class StoredTable:
         if not self._version.file_sizes:
             self._commit(change, combine(self.read(), incoming), replaced=[])
             return
-        with cached(incoming):
-            keys = incoming.select(*on).distinct()
-            files = self._files_holding(keys, value_range(incoming, on[0]))
-            stored = self._read(files)
-            merged = combine(stored.join(keys, list(on), "left_semi"), incoming)
-            bystanders = stored.join(keys, list(on), "left_anti")
-            self._commit(change, bystanders.unionByName(merged.select(self.columns)), files)
+        incoming = materialize(incoming)
+        keys = incoming.select(*on).distinct()
+        files = self._files_holding(keys)
+        stored = self._read(files)
+        merged = combine(stored.join(keys, list(on), "left_semi"), incoming)
+        bystanders = stored.join(keys, list(on), "left_anti")
+        self._commit(change, bystanders.unionByName(merged.select(self.columns)), files)
+
+    def fold(
+        self,
+        change: Change,
+        incoming: DataFrame,
+        on: Sequence[str],
+        reduce: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Merge by an aggregation: `reduce` makes one row of each key's stored and incoming rows.
+
+        It must leave a key's only row as it is. That makes this cheaper than `merge`.
+        """
+        if self.has(change):
+            return
+        if not self._is_small():
+            incoming = materialize(incoming)
+        files = self._files_holding(incoming.select(*on).distinct())
+        self._commit(change, reduce(self._read(files).unionByName(incoming)), files)
 
     def _latest_version(self) -> _Version:
         names = self._folder.sizes("versions")
@@ -130,7 +155,13 @@ class StoredTable:
             return self._spark.range(1).limit(0).select(no_row).select("row.*")
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _files_holding(self, keys: DataFrame, in_range: Column) -> list[str]:
+    def _is_small(self) -> bool:
+        return sum(self._version.file_sizes.values()) <= SMALL_TABLE_BYTES
+
+    def _files_holding(self, keys: DataFrame) -> list[str]:
+        if self._is_small():
+            return list(self._version.file_sizes)
+        in_range = value_range(keys, keys.columns[0])
         stored = self.read().where(in_range).select(*keys.columns, "_metadata.file_name")
         hits = stored.join(keys, keys.columns, "left_semi").select("file_name").distinct()
         names = {hit.file_name for hit in hits.collect()}
@@ -139,10 +170,10 @@ class StoredTable:
     def _commit(self, change: Change, rows: DataFrame, replaced: Sequence[str]) -> None:
         old = self._version
         small = {file for file, size in old.file_sizes.items() if size < SMALL_FILE_BYTES}
-        folded = small - set(replaced) if len(small) > MAX_SMALL_FILES else set()
-        dropped = folded.union(replaced)
+        swept = small - set(replaced) if len(small) > MAX_SMALL_FILES else set()
+        dropped = swept.union(replaced)
 
-        written = self._write(self._read(folded).unionByName(rows.select(self.columns)))
+        written = self._write(self._read(swept).unionByName(rows.select(self.columns)))
         kept = {file: size for file, size in old.file_sizes.items() if file not in dropped}
         new = _Version(old.number + 1, kept | written, old.applied | dict([change]))
         self._folder.publish_text(self._version_file(new), json.dumps(asdict(new)))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.times import HOUR, MINUTE, seconds_between, time_bucket
+from marketlens.session import concurrently
 from marketlens.sources.stored_table import Change, StoredTable
 from marketlens.streaming.running import RunningJob, for_each_batch
 
@@ -50,13 +51,16 @@ class HourlyClosing:
 
     def _take(self, change: Change, batch: DataFrame) -> None:
         is_late = self._is_closed_at("received_at")
-        self.late.append(change, batch.where(is_late))
         tallies = batch.groupBy(*_HOUR_KEY).agg(
             F.count_if(~is_late).alias("n_on_time"),
             F.count_if(is_late).alias("n_late"),
             F.floor(F.max(seconds_between("created_at", "received_at"))).alias("max_delay_seconds"),
         )
-        self.counts.merge(change, tallies, _HOUR_KEY, _add_up)
+        concurrently(
+            batch.sparkSession,
+            lambda: self.late.append(change, batch.where(is_late)),
+            lambda: self.counts.fold(change, tallies, _HOUR_KEY, _add_up),
+        )
         clock = batch.select(F.max("received_at")).scalar()
         self._publish(change, self.counts.read().where(self._is_closed_at(clock)))
 
@@ -64,13 +68,9 @@ class HourlyClosing:
         self.published.append(change, closed.join(self.published.read(), _HOUR_KEY, "left_anti"))
 
 
-def _add_up(stored: DataFrame, tallies: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(tallies)
-        .groupBy(*_HOUR_KEY)
-        .agg(
-            F.sum("n_on_time").alias("n_on_time"),
-            F.sum("n_late").alias("n_late"),
-            F.max("max_delay_seconds").alias("max_delay_seconds"),
-        )
+def _add_up(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy(*_HOUR_KEY).agg(
+        F.sum("n_on_time").alias("n_on_time"),
+        F.sum("n_late").alias("n_late"),
+        F.max("max_delay_seconds").alias("max_delay_seconds"),
     )

@@ -54,19 +54,15 @@ def keep_post_states(deliveries: DataFrame, output: str, live: bool = False) ->
     )
 
     def store(change: Change, batch: DataFrame) -> None:
-        table.merge(change, batch, ["post_id"], _latest_states)
+        table.fold(change, batch, ["post_id"], _latest_states)
 
     return RunningJob(for_each_batch(states.select(table.columns), store, output, live), table.read)
 
 
-def _latest_states(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    posts = (
-        stored.unionByName(incoming)
-        .groupBy("post_id")
-        .agg(
-            F.max(_in_arrival_order("author", "post_text", "retweet_count")).alias("latest"),
-            F.min("first_received_at").alias("first_received_at"),
-            F.sum("n_deliveries").alias("n_deliveries"),
-        )
+def _latest_states(states: DataFrame) -> DataFrame:
+    posts = states.groupBy("post_id").agg(
+        F.max(_in_arrival_order("author", "post_text", "retweet_count")).alias("latest"),
+        F.min("first_received_at").alias("first_received_at"),
+        F.sum("n_deliveries").alias("n_deliveries"),
     )
     return posts.select("post_id", "latest.*", "first_received_at", "n_deliveries")

@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 from marketlens.functions.indicators import bars_ahead
 from marketlens.functions.mood import POLAR_LABELS, POSITIVE, labelled
 from marketlens.functions.text import cashtag_of
-from marketlens.jobs.price_updates import PriceStore
+from marketlens.jobs.price_updates import RESUME_SCHEMA, PriceStore
 from marketlens.operators.bars import BAR_SCHEMA, accepted_rows, settle_bars
-from marketlens.operators.signals import with_signals
 from marketlens.operators.skew import salted_join
 from marketlens.sources.stored_table import Change, StoredTable
 from marketlens.streaming.running import RunningJob, for_each_batch
 
-_SIGNAL_SCHEMA = """
+_SIGNAL_SCHEMA = f"""
     symbol string, n_bars bigint, trade_date date, close_price double, ma double, momentum double,
-    k double, rsi double, obv bigint, votes int, signal int"""
+    k double, rsi double, obv bigint, votes int, signal int, {RESUME_SCHEMA}"""
 _PRICED_POST_SCHEMA = """
     delivery_id bigint, cashtag string, post_day date, sentiment string, open_price double,
     close_price double, agrees boolean"""
@@ -32,7 +31,8 @@ _TAG_DAY = ["post_day", "cashtag"]
 def keep_current_signals(price_rows: DataFrame, output: str, live: bool = False) -> RunningJob:
     """Keep the table `signals`, each symbol's latest indicators, beside `bars` and `rejected`.
 
-    After each batch, only the symbols that it has a line for are recomputed.
+    A symbol that only gains new days resumes from its stored signal and its last few bars. Only a
+    late or corrected day makes its whole history be read again.
     """
     spark = price_rows.sparkSession
     prices = PriceStore(spark, output)
@@ -40,12 +40,12 @@ def keep_current_signals(price_rows: DataFrame, output: str, live: bool = False)
 
     def store(change: Change, batch: DataFrame) -> None:
         prices.merge_load(change, batch)
-        touched = accepted_rows(batch).select("symbol").distinct()
-        signals = with_signals(prices.bars.read().join(touched, "symbol", "left_semi"))
+        signals = prices.signals_affected_by(batch, table.read())
         latest = signals.withColumn("is_last", bars_ahead("trade_date").isNull()).where("is_last")
         table.upsert(change, latest.withColumn("n_bars", F.col("bar_no") + 1), ["symbol"])
 
-    return RunningJob(for_each_batch(price_rows, store, output, live), table.read)
+    query = for_each_batch(price_rows, store, output, live)
+    return RunningJob(query, lambda: table.read().drop("bar_no", "resume_from"))
 
 
 def keep_posts_with_bars(
@@ -73,7 +73,7 @@ def keep_posts_with_bars(
 
     def store(change: Change, events: DataFrame) -> None:
         lines = events.where(~is_post).select("line.*")
-        bars.merge(change, lines, by_date, lambda old, new: settle_bars(old.unionByName(new)))
+        bars.fold(change, lines, by_date, settle_bars)
         table.merge(change, events, _TAG_DAY, reprice)
 
     events = post_events.unionByName(price_events, allowMissingColumns=True)
