@@ -95,9 +95,14 @@ def stochastic_k(close: Column, low: Column, high: Column) -> Column:
     return F.try_divide(close - low, high - low) * 100
 
 
+def is_up_day(change: Column) -> Column:
+    """Whether the price rose. A flat day counts as a down day in every indicator."""
+    return change > 0
+
+
 def split_up_down(value: Column, change: Column) -> tuple[Column, Column]:
-    """Put a value on the up side if the price rose and otherwise, flat included, on the down."""
-    rose = change > 0
+    """Put a value on the up side on an up day, and on the down side on any other."""
+    rose = is_up_day(change)
     return F.when(rose, value).otherwise(0), F.when(rose, 0).otherwise(value)
 
 
@@ -116,7 +121,7 @@ def relative_strength(up_sum: Column, down_sum: Column) -> Column:
 def signed_volume(volume: Column, change: Column) -> Column:
     """The volume, negative unless the price rose. An unknown volume counts as none."""
     shares = F.coalesce(volume, F.lit(0))
-    return F.when(change > 0, shares).otherwise(-shares)
+    return F.when(is_up_day(change), shares).otherwise(-shares)
 
 
 def on_balance_volume(volume: Column, change: Column) -> Column:

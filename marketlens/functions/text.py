@@ -22,10 +22,16 @@ def upper_case(text: Column | str) -> Column:
     return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY")
 
 
-def letter_tokens(text: Column | str) -> Column:
-    """The runs of letters in a text, lower-cased. Null text has none."""
-    runs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\p{L}+"), 0)
-    return F.transform(runs, lower_case)
+def letter_tokens(text: Column | str, min_length: int = 1) -> Column:
+    """The runs of at least `min_length` letters in a text, lower-cased. Null text has none."""
+    run = rf"\p{{L}}{{{min_length},}}"
+    return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(run), 0), lower_case)
+
+
+def sentences(text: Column | str) -> Column:
+    """The parts of a text between line breaks and sentence ends, if they hold a letter."""
+    parts = F.split(text, r"(?<=[.!?…])\s+|[\r\n]+")
+    return F.filter(parts, lambda part: part.rlike(r"\p{L}"))
 
 
 def mask_control_chars(text: Column | str) -> Column:

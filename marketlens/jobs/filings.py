@@ -10,28 +10,21 @@ from marketlens.functions.ratios import DISTRESSED, HEALTHY
 from marketlens.operators import filings as filing_ops
 from marketlens.operators.filings import COMPANY_YEAR, FILING_ORDER
 from marketlens.session import materialize
-from marketlens.sources.provider_files import MALFORMED, read_filing_folder
-from marketlens.sources.sinks import require_new, write_csv
+from marketlens.sources.provider_files import MALFORMED, is_filing_file, parse_filing_lines
+from marketlens.sources.sinks import require_new, set_aside, write_csv
 from marketlens.sources.stored_table import Change, StoredTable
 from marketlens.sources.tables import SCHEMAS, read_parquet
+from marketlens.sources.text_files import read_lines
 
 _VERSION_SCHEMA = """
     filing_id bigint, ticker string, fiscal_year int, version_no int, filed_on date, valid_to date,
     is_current boolean, screen string, screen_changed boolean"""
 
 
-def open_ratios(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """The ratios of a Parquet table of filings, or of a folder of headered CSV files.
-
-    CSV lines have no number of their own, so their `filing_id` is a hash of file name and line.
-    """
-    if file_format == "parquet":
-        return filing_ops.financial_ratios(read_parquet(spark, path, SCHEMAS["filings"]))
-    if file_format == "csv":
-        lines = read_filing_folder(spark, path).where(F.col("status") != MALFORMED)
-        numbered = lines.withColumn("filing_id", F.xxhash64("file_name", "line_no"))
-        return filing_ops.with_ratios(numbered)
-    raise ValueError(f"Filings come as parquet or csv, not {file_format!r}")
+def check_filing_files(lines: DataFrame, output: str) -> DataFrame:
+    """Type the lines of annual-figures files, and list the broken ones in `malformed`."""
+    parsed = parse_filing_lines(lines)
+    return set_aside(parsed, F.col("status") == MALFORMED, f"{output}/malformed").drop("bad_line")
 
 
 def store_screens(ratios: DataFrame, output: str) -> DataFrame:
@@ -45,6 +38,24 @@ def store_screens(ratios: DataFrame, output: str) -> DataFrame:
     return distressed.unionByName(healthy)
 
 
+def run_screens(
+    spark: SparkSession, source: str, output: str, file_format: str = "parquet"
+) -> DataFrame:
+    """`store_screens` for a Parquet table of filings, or for a folder of headered CSV files.
+
+    CSV lines have no number of their own, so their `filing_id` is a hash of file name and line.
+    """
+    if file_format == "parquet":
+        ratios = filing_ops.financial_ratios(read_parquet(spark, source, SCHEMAS["filings"]))
+    elif file_format == "csv":
+        lines = check_filing_files(read_lines(spark, source, is_filing_file()), output)
+        numbered = lines.withColumn("filing_id", F.xxhash64("file_name", "line_no"))
+        ratios = filing_ops.with_ratios(numbered)
+    else:
+        raise ValueError(f"Filings come as parquet or csv, not {file_format!r}")
+    return store_screens(ratios, output)
+
+
 class FilingHistory:
     """The tables `versions` and `unplaced`, the filings without ticker, year or date."""
 
@@ -57,7 +68,7 @@ class FilingHistory:
         """Renumber the company years that a load touches. Loads may come in any order."""
         has_ticker = parse_symbol(F.col("ticker")).isNotNull()
         self.unplaced.append(load, filings.where(~(has_ticker & filing_ops.is_placed())))
-        placed = filing_ops.financial_ratios(filings).where(filing_ops.is_placed())
+        placed = filing_ops.listed_ratios(filings).where(filing_ops.is_placed())
         incoming = placed.select(*COMPANY_YEAR, *FILING_ORDER, "screen")
         self.versions.merge(load, incoming, ("fiscal_year", "ticker"), _renumber)
 

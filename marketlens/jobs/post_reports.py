@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from marketlens.functions.times import format_utc
 from marketlens.operators.post_activity import hourly_sentiment_counts
 from marketlens.operators.posts import REPORT_DAYS, TimeRange, posts_in_range
 from marketlens.operators.words import word_clouds
-from marketlens.session import materialize
-from marketlens.sources.sinks import require_new, write_delimited_text, write_parquet
+from marketlens.session import concurrently, materialize
+from marketlens.sources.sinks import require_new, write_delimited_text
+from marketlens.sources.stages import resume_stage, rows_fingerprint
 
 _WORD_SCHEMA = "sentiment string, word string, n_uses bigint, word_rank int, weight double"
 
@@ -29,7 +32,8 @@ def store_hourly_report(
 def read_hourly_report(spark: SparkSession, path: str) -> DataFrame:
     """The counts in a stored hourly report. Lines split from the right, as labels are unquoted."""
     label, count, hour = (F.regexp_extract("value", r"(.*),(\d+),([^,]+)", i) for i in (1, 2, 3))
-    return spark.read.schema("value string, cashtag string").text(path).select(
+    lines = spark.read.schema("value string, cashtag string").text(path)
+    return lines.select(
         "cashtag",
         F.nullif(label, F.lit("null")).alias("sentiment"),
         count.cast("bigint").alias("sentiment_count"),
@@ -44,11 +48,52 @@ def store_word_report(
     path: str,
     span: TimeRange = REPORT_DAYS,
 ) -> DataFrame:
-    """Write the word-cloud table with a folder for each watched tag; return it as stored."""
-    clouds = word_clouds(posts_in_range(posts, watchlist, span), stop_words)
-    return write_parquet(clouds, path, by="cashtag")
+    """Write the word-cloud table with a folder for each watched tag, and return it."""
+    require_new(posts.sparkSession, path)
+    clouds = materialize(word_clouds(posts_in_range(posts, watchlist, span), stop_words))
+    clouds.repartition("cashtag").write.partitionBy("cashtag").parquet(path)
+    return clouds
 
 
 def read_word_report(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a stored word report."""
     return spark.read.schema(f"{_WORD_SCHEMA}, cashtag string").parquet(path)
+
+
+def run_post_reports(
+    posts: DataFrame,
+    watchlist: DataFrame,
+    stop_words: DataFrame,
+    output: str,
+    span: TimeRange,
+    edition: str,
+) -> DataFrame:
+    """Store `hourly_report` and `word_report`, and summarise them by cashtag and sentiment.
+
+    `edition` is any text that changes when the posts do. A report that was finished from the same
+    edition and settings is kept, so a stopped run can simply be started again.
+    """
+    spark = posts.sparkSession
+    inputs = f"{edition}, {span}, lists {rows_fingerprint(watchlist.union(stop_words))}"
+    store_hourly = partial(store_hourly_report, posts, watchlist, span=span)
+    store_words = partial(store_word_report, posts, watchlist, stop_words, span=span)
+    hourly, words = concurrently(
+        spark,
+        lambda: resume_stage(spark, f"{output}/hourly_report", store_hourly, inputs),
+        lambda: resume_stage(spark, f"{output}/word_report", store_words, inputs),
+    )
+    return _summary(read_hourly_report(spark, hourly), read_word_report(spark, words))
+
+
+def _summary(hourly: DataFrame, words: DataFrame) -> DataFrame:
+    key = ["cashtag", "sentiment"]
+    busiest_then_earliest = F.struct(-F.col("sentiment_count"), "timeslice")
+    hours = hourly.groupBy(*key).agg(
+        F.sum("sentiment_count").alias("n_posts"),
+        F.count("*").alias("n_hours"),
+        F.min_by("timeslice", busiest_then_earliest).alias("peak_hour"),
+    )
+    clouds = words.groupBy(*key).agg(
+        F.count("*").alias("n_cloud_words"), F.min_by("word", "word_rank").alias("top_word")
+    )
+    return hours.join(clouds, key, "left").fillna({"n_cloud_words": 0})

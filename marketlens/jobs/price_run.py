@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.jobs import prices
 from marketlens.models.price_models import TRAINING_SCHEMA, load_models
 from marketlens.operators.backtests import signal_counts
-from marketlens.operators.bars import BAR_KEY
+from marketlens.operators.bars import BAR_KEY, BAR_SCHEMA
 from marketlens.operators.signals import INDEX_SCHEMA, price_index
+from marketlens.session import concurrently
 from marketlens.sources.sinks import read_csv, write_csv
 from marketlens.sources.stages import files_fingerprint, resume_stage
 
@@ -29,38 +33,30 @@ def run_price_prediction(
     that finished from the same inputs and redoes the others, so it can also simply be rerun after
     the source's files have changed.
     """
-    checked = resume_stage(
-        spark,
-        f"{output}/prices",
+
+    def stage(name: str, inputs: str, write: Callable[[str], object]) -> str:
+        return resume_stage(spark, f"{output}/{name}", write, inputs)
+
+    checked = stage(
+        "prices",
+        f"{files_fingerprint(spark, source)} as {file_format}",
         lambda path: prices.store_bars(prices.open_prices(spark, source, file_format), path),
-        inputs=f"{files_fingerprint(spark, source)} as {file_format}",
     )
-    bars = spark.read.parquet(f"{checked}/bars")
+    bars = spark.read.schema(BAR_SCHEMA).parquet(f"{checked}/bars")
     study = f"{checked} with max_bars={max_bars}"
-    index = resume_stage(
-        spark,
-        f"{output}/price_index",
-        lambda path: write_csv(price_index(bars, max_bars=max_bars), path, series=BAR_KEY),
-        inputs=study,
-    )
-    training = resume_stage(
-        spark,
-        f"{output}/training_table",
-        lambda path: prices.store_training_table(bars, path, max_bars),
-        inputs=study,
-    )
-    models = resume_stage(
-        spark,
-        f"{output}/models",
-        lambda path: prices.train_models(spark, training, path),
-        inputs=training,
-    )
-    predictions = resume_stage(
-        spark,
-        f"{output}/predictions",
-        lambda path: prices.store_predictions(spark, training, models, path),
-        inputs=models,
-    )
+
+    def signal_stage() -> str:
+        index = price_index(bars, max_bars=max_bars)
+        return stage("price_index", study, partial(write_csv, index, series=BAR_KEY))
+
+    def model_stages() -> tuple[str, str, str]:
+        store_training = partial(prices.store_training_table, bars, max_bars=max_bars)
+        training = stage("training_table", study, store_training)
+        models = stage("models", training, partial(prices.train_models, spark, training))
+        predict = partial(prices.store_predictions, spark, training, models)
+        return training, models, stage("predictions", models, predict)
+
+    index, (training, models, predictions) = concurrently(spark, signal_stage, model_stages)
     return _summary(
         bars,
         read_csv(spark, index, INDEX_SCHEMA),

@@ -5,6 +5,9 @@ Each job writes into its own output folder and refuses one that already holds it
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +17,16 @@ from marketlens.models.factors import DIVERGED
 from marketlens.models.least_squares import Descent
 from marketlens.operators.bars import BAR_KEY, PriceLoad, check_price_rows
 from marketlens.operators.signals import price_index
-from marketlens.session import materialize
-from marketlens.sources.provider_files import check_price_lines, read_price_folder
-from marketlens.sources.sinks import read_csv, require_new, write_csv, write_parquet
+from marketlens.session import concurrently, materialize
+from marketlens.sources.provider_files import (
+    OK,
+    check_price_lines,
+    is_price_file,
+    parse_price_lines,
+)
+from marketlens.sources.sinks import read_csv, require_new, set_aside, write_csv, write_parquet
 from marketlens.sources.tables import SCHEMAS, read_parquet
+from marketlens.sources.text_files import read_lines
 
 
 def open_prices(spark: SparkSession, path: str, file_format: str = "parquet") -> PriceLoad:
@@ -25,19 +34,30 @@ def open_prices(spark: SparkSession, path: str, file_format: str = "parquet") ->
     if file_format == "parquet":
         return check_price_rows(read_parquet(spark, path, SCHEMAS["price_rows"]))
     if file_format == "csv":
-        return check_price_lines(read_price_folder(spark, path))
+        return check_price_lines(parse_price_lines(read_lines(spark, path, is_price_file())))
     raise ValueError(f"Prices come as parquet or csv, not {file_format!r}")
 
 
-def _set_rejects_aside(prices: PriceLoad, output: str, result: str) -> str:
-    require_new(prices.bars.sparkSession, f"{output}/{result}", f"{output}/rejected")
-    prices.rejected.write.parquet(f"{output}/rejected")
-    return f"{output}/{result}"
+def check_price_files(lines: DataFrame, output: str) -> DataFrame:
+    """Type the lines of price files, and list the malformed and the unusable ones in `rejected`."""
+    parsed = set_aside(parse_price_lines(lines), F.col("status") != OK, f"{output}/rejected")
+    return parsed.drop("bad_line")
+
+
+def _store_beside_rejects(
+    prices: PriceLoad, output: str, name: str, store: Callable[[str], DataFrame]
+) -> DataFrame:
+    spark, path, rejects_path = prices.bars.sparkSession, f"{output}/{name}", f"{output}/rejected"
+    require_new(spark, path, rejects_path)
+    stored, _ = concurrently(
+        spark, lambda: store(path), lambda: prices.rejected.write.parquet(rejects_path)
+    )
+    return stored
 
 
 def store_bars(prices: PriceLoad, output: str) -> DataFrame:
     """Write the typed table `bars` and the `rejected` lines; return the stored bars."""
-    return write_parquet(prices.bars, _set_rejects_aside(prices, output, "bars"))
+    return _store_beside_rejects(prices, output, "bars", partial(write_parquet, prices.bars))
 
 
 def store_price_index(
@@ -47,8 +67,11 @@ def store_price_index(
     max_bars: int | None = None,
 ) -> DataFrame:
     """Write `price_index` as headerless CSV and the `rejected` lines; return the stored table."""
-    path = _set_rejects_aside(prices, output, "price_index")
-    return write_csv(price_index(prices.bars, thresholds, max_bars), path, series=BAR_KEY)
+
+    def store(path: str) -> DataFrame:
+        return write_csv(price_index(prices.bars, thresholds, max_bars), path, series=BAR_KEY)
+
+    return _store_beside_rejects(prices, output, "price_index", store)
 
 
 def store_training_table(bars: DataFrame, path: str, max_bars: int | None = None) -> DataFrame:

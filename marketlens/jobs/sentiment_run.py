@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from marketlens.jobs import post_reports
+from marketlens.jobs.post_reports import run_post_reports
 from marketlens.operators.deliveries import labelled_mentions, mentionable_tags
 from marketlens.operators.posts import REPORT_DAYS, TimeRange
-from marketlens.sources.stages import resume_stage, rows_fingerprint
 from marketlens.streaming.ingest import archive_posts
 
 
@@ -25,36 +23,12 @@ def run_sentiment(
     Started again, the run resumes ingestion from its checkpoint. It keeps a finished report unless
     the archive has grown or the report's settings have changed.
     """
-    spark = deliveries.sparkSession
     archive = archive_posts(labelled_mentions(deliveries, watchlist, lexicon), output).finish()
-    posts, tags = archive.withColumnRenamed("post_text", "title"), mentionable_tags(watchlist)
-    inputs = f"{archive.count()} posts, {span}, lists {rows_fingerprint(tags.union(stop_words))}"
-    hourly = resume_stage(
-        spark,
-        f"{output}/hourly_report",
-        lambda path: post_reports.store_hourly_report(posts, tags, path, span),
-        inputs,
+    return run_post_reports(
+        archive.withColumnRenamed("post_text", "title"),
+        mentionable_tags(watchlist),
+        stop_words,
+        output,
+        span,
+        edition=f"{archive.count()} posts",
     )
-    words = resume_stage(
-        spark,
-        f"{output}/word_report",
-        lambda path: post_reports.store_word_report(posts, tags, stop_words, path, span),
-        inputs,
-    )
-    return _summary(
-        post_reports.read_hourly_report(spark, hourly), post_reports.read_word_report(spark, words)
-    )
-
-
-def _summary(hourly: DataFrame, words: DataFrame) -> DataFrame:
-    key = ["cashtag", "sentiment"]
-    busiest_then_earliest = F.struct(-F.col("sentiment_count"), "timeslice")
-    hours = hourly.groupBy(*key).agg(
-        F.sum("sentiment_count").alias("n_posts"),
-        F.count("*").alias("n_hours"),
-        F.min_by("timeslice", busiest_then_earliest).alias("peak_hour"),
-    )
-    clouds = words.groupBy(*key).agg(
-        F.count("*").alias("n_cloud_words"), F.min_by("word", "word_rank").alias("top_word")
-    )
-    return hours.join(clouds, key, "left").fillna({"n_cloud_words": 0})

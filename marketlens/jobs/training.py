@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 
-from marketlens.models import classifiers, text_models
+from marketlens.models import classifiers, sentiment
 from marketlens.operators.posts import distinct_posts
 from marketlens.operators.words import learn_lexicon
 from marketlens.session import materialize
@@ -35,15 +35,20 @@ def train_sentiment_classifier(examples: DataFrame, output: str) -> DataFrame:
     model_path, metrics_path = f"{output}/model", f"{output}/metrics"
     require_new(examples.sparkSession, model_path, metrics_path)
     examples = materialize(examples)
-    text_models.fit_sentiment_classifier(examples).save(model_path)
-    labelled = text_models.with_predicted_sentiment(
+    sentiment.fit_sentiment_classifier(examples).save(model_path)
+    labelled = sentiment.with_predicted_sentiment(
         examples.where("held_out"), PipelineModel.load(model_path)
     )
     predictions = materialize(labelled.select("post_id", "sentiment", "predicted"))
-    text_models.confusion_report(predictions).write.json(metrics_path)
+    sentiment.confusion_report(predictions).write.json(metrics_path)
     return predictions
 
 
+def label_with_saved_model(posts: DataFrame, model_path: str) -> DataFrame:
+    """Label every entry, sentence by sentence, with a sentiment model that was trained earlier."""
+    return sentiment.label_by_sentences(posts, PipelineModel.load(model_path))
+
+
 def train_lexicon(posts: DataFrame, path: str) -> DataFrame:
     """Store a learnt lexicon of `word` and `score`; return it with the evidence for each score."""
     require_new(posts.sparkSession, path)

@@ -48,4 +48,5 @@ def cluster_companies(profiles: DataFrame, n_groups: int = 6, seed: int = 0) ->
     centres = F.lit([centre.tolist() for centre in model.clusterCenters()])
     squares = F.zip_with("point", F.get(centres, "peer_group"), lambda x, c: (x - c) * (x - c))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return model.transform(vectors).select(*profiles.columns, "peer_group", distance.alias("distance"))
+    grouped = model.transform(vectors)
+    return grouped.select(*profiles.columns, "peer_group", distance.alias("distance"))

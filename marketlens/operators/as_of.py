@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.indicators import so_far
-
 
 def dated_facts(rows: DataFrame, key: Column, known_from: Column, fact: Column) -> DataFrame:
     """The right side of `as_of_join`: for each key and day, the greatest `fact` struct.
@@ -18,18 +16,18 @@ def dated_facts(rows: DataFrame, key: Column, known_from: Column, fact: Column)
 
 
 def as_of_join(rows: DataFrame, facts: DataFrame, key: str, day: str) -> DataFrame:
-    """Add `known`, the greatest fact up to a row's day, and `upcoming`, the least one after it.
+    """Add `known`, the greatest fact up to a row's day, and `upcoming`, the first one after it.
 
     Rows and facts are sorted into one timeline for each key, so nothing is compared pairwise.
     Pass rows that are already reduced to a few per key and day; the calendar then bounds the
     timelines. Spark skips the work for whichever of the two columns is not used.
     """
-    asking = rows.select(F.col(key).alias("key"), F.col(day).alias("day"), F.struct("*").alias("row"))
+    asking = rows.select(key, day, F.struct("*")).toDF("key", "day", "row")
     timeline = asking.unionByName(facts, allowMissingColumns=True)
-    per_key, is_row = Window.partitionBy("key"), F.col("row").isNotNull()
-    forwards = so_far(per_key.orderBy("day", is_row))
-    backwards = so_far(per_key.orderBy(F.desc("day"), is_row.desc()))
-    answered = timeline.withColumns(
-        {"known": F.max("fact").over(forwards), "upcoming": F.min("fact").over(backwards)}
+    in_time = "PARTITION BY key ORDER BY day, fact IS NULL"
+    answered = timeline.selectExpr(
+        "row",
+        f"max(fact) OVER ({in_time} ROWS UNBOUNDED PRECEDING) AS known",
+        f"lead(fact) IGNORE NULLS OVER ({in_time}) AS upcoming",
     )
-    return answered.where(is_row).select("row.*", "known", "upcoming")
+    return answered.where(F.col("row").isNotNull()).select("row.*", "known", "upcoming")

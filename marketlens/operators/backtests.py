@@ -55,13 +55,13 @@ def hit_rates(signals: DataFrame) -> DataFrame:
 def indicator_auc(signals: DataFrame) -> DataFrame:
     """How well each indicator, pooled over the market, ranks the days before a rise.
 
-    Values are rounded to 8 decimals so that floating-point noise does not break up ties.
+    Fractions are counted in whole steps of 1e-8, so that floating-point noise breaks up no ties.
     """
     scores = {
-        "rsi": F.round("rsi", 8),
-        "k": F.round("k", 8),
+        "rsi": F.rint(F.col("rsi") * 1e8),
+        "k": F.rint(F.col("k") * 1e8),
         "obv_change": F.col("obv_change"),
-        "momentum": F.round(F.col("momentum") / F.col("lagged_close"), 8),
+        "momentum": F.rint(F.col("momentum") / F.col("lagged_close") * 1e8),
         "votes": F.col("votes"),
     }
     days = with_next_label(signals).select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import indicators
 from marketlens.functions.parsing import parse_day, parse_price, parse_symbol, parse_volume
-from marketlens.operators.scans import filter_parsed
+from marketlens.operators.scans import computed_once
 
 BAR_KEY = ("symbol", "trade_date")
 PRICES = ("open_price", "high_price", "low_price", "close_price", "adj_close")
@@ -57,7 +57,8 @@ def is_acceptable() -> Column:
 
 def accepted_rows(price_rows: DataFrame) -> DataFrame:
     """The usable lines, typed. A day may still appear several times."""
-    return filter_parsed(price_rows.withColumns(typed_price_columns()), is_acceptable())
+    typed = price_rows.withColumns(typed_price_columns())
+    return computed_once(typed, *REQUIRED).where(is_acceptable())
 
 
 def rejected_rows(price_rows: DataFrame) -> DataFrame:

@@ -16,6 +16,9 @@ from marketlens.functions.text import cashtag_of
 from marketlens.operators.skew import tiled_pairs, top_per_group
 from marketlens.session import materialize
 
+# With one row for each symbol and date, this many series are a few megabytes for each year.
+MAX_BROADCAST_SYMBOLS = 500
+
 _SIGNATURE_WORDS = 8
 _SIGNATURE_BITS = 64 * _SIGNATURE_WORDS
 
@@ -25,12 +28,14 @@ def return_peers(
 ) -> DataFrame:
     """The `k` symbols of the whole market that follow each watched symbol most closely.
 
-    The result is exact, and the work is the market's size times the watchlist's. Spark broadcasts
-    the watched returns if their measured size allows and otherwise joins by date, on which a
-    symbol has only one row.
+    The result is exact, and the work is the market's size times the watchlist's. The returns of a
+    short watchlist are broadcast, so each pair's moments add up where the peer's series lies and
+    only a task's best few are shuffled. A long one is joined by date, where no symbol can be hot.
     """
     is_watched = cashtag_of("symbol") == F.col("cashtag")
     watched = returns.join(watchlist, is_watched, "left_semi")
+    if watchlist.limit(MAX_BROADCAST_SYMBOLS + 1).count() <= MAX_BROADCAST_SYMBOLS:
+        watched = F.broadcast(watched)
     market = returns.withColumnsRenamed({"symbol": "peer", "daily_return": "peer_return"})
     candidates = (
         market.join(watched, "trade_date")

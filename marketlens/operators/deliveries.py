@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.text import is_cashtag, mentioned_cashtags, upper_case
+from marketlens.functions.text import is_cashtag, letter_tokens, mentioned_cashtags, upper_case
 from marketlens.functions.times import format_post_time, parse_post_time, utc_day
 from marketlens.operators.labelling import with_sentiment
 
@@ -53,12 +53,16 @@ def watched_mentions(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 def enrich(deliveries: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Flat rows with the `sentiment` of each text."""
-    return with_sentiment(flatten(deliveries), "post_text", lexicon, key="delivery_id")
+    return with_sentiment(flatten(deliveries), letter_tokens("post_text"), lexicon, ["delivery_id"])
 
 
 def labelled_mentions(deliveries: DataFrame, watchlist: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """One flat, labelled row for each delivery and watched cashtag: what the post streams take."""
-    return watched_mentions(enrich(deliveries, lexicon), watchlist)
+    """One flat, labelled row for each delivery and watched cashtag: what the post streams take.
+
+    Labelling costs the most and comes last, so that posts about other tags are spared it.
+    """
+    mentions = watched_mentions(flatten(deliveries), watchlist)
+    return with_sentiment(mentions, letter_tokens("post_text"), lexicon, ["delivery_id", "cashtag"])
 
 
 def index_records(deliveries: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.parsing import parse_amount, parse_symbol
 from marketlens.functions.ratios import AMOUNTS, NEITHER, RATIOS, ratio_columns, screen_name
+from marketlens.operators.scans import computed_once
 from marketlens.operators.skew import exact_median, in_order, ranked_values, salted_join
+from marketlens.session import materialize
 
 COMPANY_YEAR = ("ticker", "fiscal_year")
 FILING_ORDER = ("filed_on", "filing_id")
@@ -20,15 +22,23 @@ def with_ratios(amounts: DataFrame) -> DataFrame:
     return amounts.select("*", *ratio_columns()).drop(*AMOUNTS).withColumn("screen", screen_name())
 
 
-def financial_ratios(filings: DataFrame) -> DataFrame:
-    """The ratios and screen of each distinct filing, from amounts that are still text."""
+def listed_ratios(filings: DataFrame) -> DataFrame:
+    """The ratios and screen of each row, from amounts that are still text. Repeats stay.
+
+    This spares a shuffle for whatever goes on to pick one filing of each company year anyway.
+    """
     typed = filings.withColumns(
         {
             "ticker": parse_symbol(F.col("ticker")),
             **{amount: parse_amount(F.col(amount)) for amount in AMOUNTS},
         }
     )
-    return with_ratios(typed).dropDuplicates(["filing_id"])
+    return with_ratios(computed_once(typed, *AMOUNTS))
+
+
+def financial_ratios(filings: DataFrame) -> DataFrame:
+    """The ratios and screen of each filing once. Rows with the same `filing_id` are copies."""
+    return listed_ratios(filings).distinct()
 
 
 def screened(ratios: DataFrame) -> DataFrame:
@@ -100,11 +110,14 @@ def ratio_percentile_ranks(current: DataFrame) -> DataFrame:
     A few years hold all rows, so the ranks come from a sliced scan and not from a window by year.
     """
     peers = ["fiscal_year", "ratio"]
-    values = current.unpivot(list(COMPANY_YEAR), list(RATIOS), "ratio", "ratio_value")
+    companies = materialize(current.select(*COMPANY_YEAR, *RATIOS))
+    values = companies.unpivot(list(COMPANY_YEAR), list(RATIOS), "ratio", "ratio_value")
     values = values.where(F.col("ratio_value").isNotNull())
-    ranked = ranked_values(values, peers, "ratio_value")
+    ranked = materialize(ranked_values(values, peers, "ratio_value"))
     places = ranked.join(exact_median(ranked, peers, "ratio_value"), peers)
-    return salted_join(values, places, [*peers, "ratio_value"], spread_by=["ticker"]).select(
+    tie = [*peers, "ratio_value"]
+    placed = salted_join(values, places, tie, ["ticker"], key_counts=ranked.select(*tie, "count"))
+    return placed.select(
         *COMPANY_YEAR,
         "ratio",
         "ratio_value",

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.skew import ROWS_PER_TASK, salted_join
-from marketlens.session import materialize, materialize_measuring
+from marketlens.operators.skew import (
+    ROWS_PER_TASK,
+    hot_keys,
+    salted_join,
+    with_every_salt,
+    with_one_salt,
+    with_salt_count,
+)
+from marketlens.session import cached, materialize, materialize_measuring
 
 
 def _look_up(links: DataFrame, n_links: int, nodes: DataFrame, end: str) -> DataFrame:
@@ -37,8 +44,10 @@ def _progress(links: DataFrame) -> tuple[int, int]:
     """Count the links, and the nodes that have two roots or both have a root and are one."""
     roles = links.select(F.posexplode(F.array("root", "node")).alias("has_root", "name"))
     n_roots, is_root = F.sum("has_root"), 1 - F.min("has_root")
-    nodes = roles.groupBy("name").agg(n_roots.alias("n"), (n_roots + is_root > 1).alias("unsettled"))
-    return tuple(nodes.agg(F.sum("n"), F.count_if("unsettled")).first())
+    nodes = roles.groupBy("name").agg(
+        n_roots.alias("n_roots"), (n_roots + is_root > 1).alias("unsettled")
+    )
+    return tuple(nodes.agg(F.sum("n_roots"), F.count_if("unsettled")).first())
 
 
 def _least_roots(links: DataFrame) -> DataFrame:
@@ -64,7 +73,8 @@ def page_rank(links: DataFrame, n_iterations: int = 20, damping: float = 0.85) -
 
     A node's rank is the damped sum that reaches it over links plus a floor that is the same for
     all: whatever is needed for ranks to add up to 1. That covers both the random jump and nodes
-    without links, and makes each iteration one join and one aggregation.
+    without links. The links are dealt out once, those of a hub over several tasks, and stay where
+    they are; an iteration shuffles only sums for nodes.
     """
     links, n_links = materialize_measuring(links, F.count("*"))
     ends = links.select(F.posexplode(F.array("source", "target")).alias("incoming", "node"))
@@ -75,17 +85,33 @@ def page_rank(links: DataFrame, n_iterations: int = 20, damping: float = 0.85) -
     if not n_nodes:
         return nodes.withColumn("rank", F.lit(0.0))
 
-    def by_source(rows: DataFrame, lookup: DataFrame) -> DataFrame:
-        return _look_up(rows, n_links, lookup.withColumnRenamed("node", "source"), "source")
-
-    def rank(floor: float) -> Column:
-        return floor + damping * F.coalesce("received", F.lit(0.0))
-
-    shares = materialize(by_source(links, nodes.drop("n_in")))
-    received, floor = nodes.select("node", F.lit(0.0).alias("received")), 1 / n_nodes
-    for _ in range(n_iterations):
-        flows = by_source(shares, received).groupBy(F.col("target").alias("node"))
-        arrived = flows.agg(F.sum(rank(floor) / F.col("n_out")).alias("received"))
-        received, total = materialize_measuring(arrived, F.sum("received"))
-        floor = (1 - damping * total) / n_nodes
-    return nodes.join(received, "node", "left").select(*nodes.columns, rank(floor).alias("rank"))
+    over_links = damping * F.coalesce("received", F.lit(0.0))
+    inflows = [
+        F.sum(1 / F.col("n_out")).alias("per_floor"),
+        F.sum(over_links / F.col("n_out")).alias("passed_on"),
+    ]
+    received = nodes.select("node", F.lit(1).alias("n_salts"), F.lit(0.0).alias("received"))
+    floor = 1 / n_nodes
+    with cached(_dealt_by_source(links, n_links, nodes)) as outgoing:
+        for _ in range(n_iterations):
+            senders = with_every_salt(received.withColumnRenamed("node", "source"))
+            flows = outgoing.join(senders.hint("shuffle_hash"), ["source", "salt"], "left")
+            sums = flows.groupBy(F.col("target").alias("node"), "n_salts").agg(*inflows)
+            # The floor comes in afterwards, so that all iterations share one compiled join.
+            arrived = floor * F.col("per_floor") + F.col("passed_on")
+            sums, total = materialize_measuring(sums, F.sum(arrived))
+            received = sums.select("node", "n_salts", arrived.alias("received"))
+            floor = (1 - damping * total) / n_nodes
+    ranked = nodes.join(received, "node", "left")
+    return ranked.select(*nodes.columns, (floor + over_links).alias("rank"))
+
+
+def _dealt_by_source(links: DataFrame, n_links: int, nodes: DataFrame) -> DataFrame:
+    """Links in even partitions, with their source's `salt` and `n_out` and target's `n_salts`."""
+    sources = nodes.select(F.col("node").alias("source"), "n_out")
+    hubs = hot_keys(sources.withColumnRenamed("n_out", "count"))
+    dealt = with_one_salt(with_salt_count(links, hubs), spread_by=["target"])
+    dealt = dealt.join(with_every_salt(with_salt_count(sources, hubs)), ["source", "salt"])
+    dealt = with_salt_count(dealt, hubs.withColumnRenamed("source", "target"))
+    n_tasks = max(links.sparkSession.sparkContext.defaultParallelism, n_links // ROWS_PER_TASK)
+    return materialize(dealt).repartition(n_tasks, "source", "salt")

@@ -7,43 +7,46 @@ state, so it also runs on streams. A longer list is joined to the texts' tokens
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.mood import label_of
-from marketlens.functions.text import letter_tokens
 
 MAX_INLINE_WORDS = 50_000
 UNKNOWN_LANGUAGE = "unknown"
 
 
-def with_sentiment(rows: DataFrame, text: str, lexicon: DataFrame, key: str) -> DataFrame:
-    """Add `n_matches` and `score` over a text's opinion words, and the `sentiment` of the score.
+def with_sentiment(
+    rows: DataFrame, tokens: Column, lexicon: DataFrame, key: Sequence[str]
+) -> DataFrame:
+    """Add `n_matches` and `score` over a text's `letter_tokens`, and the score's `sentiment`.
 
     The lexicon has one `score` for each `word`, and `key` identifies a row. Negation is ignored.
     """
     words_by_score = _short_list(lexicon.select("score", "word"))
     if words_by_score is not None:
-        scored = _score_inline(rows, text, words_by_score)
+        scored = _score_inline(rows, tokens, words_by_score)
     elif rows.isStreaming:
         raise ValueError(
             f"A lexicon of over {MAX_INLINE_WORDS} words needs a join and an aggregation; "
             "apply it to each batch of the stream with foreachBatch"
         )
     else:
-        matches = _tokens(rows, key, letter_tokens(text)).join(lexicon, "word")
-        sums = matches.groupBy(key).agg(
+        matches = _tokens(rows, key, tokens).join(lexicon, "word")
+        sums = matches.groupBy(*key).agg(
             F.count("*").alias("n_matches"), F.sum("score").alias("score")
         )
-        scored = rows.join(sums, key, "left").fillna(0, ["n_matches", "score"])
+        scored = rows.join(sums, list(key), "left").fillna(0, ["n_matches", "score"])
     return scored.withColumn("sentiment", label_of(F.col("score")))
 
 
-def with_language(rows: DataFrame, text: str, profiles: DataFrame, key: str) -> DataFrame:
-    """Add `lang`, the profile that has most of a text's distinct words, and that count `n_hits`.
+def with_language(
+    rows: DataFrame, tokens: Column, profiles: DataFrame, key: Sequence[str]
+) -> DataFrame:
+    """Add `lang`, the profile that has most of a text's distinct tokens, and that count `n_hits`.
 
     The first code wins a tie, and a text without any hit is "unknown".
     """
@@ -58,16 +61,16 @@ def with_language(rows: DataFrame, text: str, profiles: DataFrame, key: str) ->
         best = F.array_min(F.array(no_profile, *candidates))
         known_tokens = F.array_distinct(_tokens_among(chain(*words_by_lang.values())))
         ranked = (
-            rows.withColumn("tokens", letter_tokens(text))
+            rows.withColumn("tokens", tokens)
             .withColumn("tokens", known_tokens)
             .withColumn("best", best)
             .drop("tokens")
         )
     else:
-        hits = _tokens(rows, key, F.array_distinct(letter_tokens(text))).join(vocabulary, "word")
-        counts = hits.groupBy(key, "lang").count()
+        hits = _tokens(rows, key, F.array_distinct(tokens)).join(vocabulary, "word")
+        counts = hits.groupBy(*key, "lang").count()
         best = F.min(_candidate(F.col("count").cast("int"), F.col("lang")))
-        ranked = rows.join(counts.groupBy(key).agg(best.alias("best")), key, "left")
+        ranked = rows.join(counts.groupBy(*key).agg(best.alias("best")), list(key), "left")
     n_hits = F.coalesce(-F.col("best.minus_hits"), F.lit(0))
     lang = F.when(n_hits > 0, F.col("best.lang")).otherwise(UNKNOWN_LANGUAGE)
     return ranked.withColumns({"lang": lang, "n_hits": n_hits}).drop("best")
@@ -78,8 +81,8 @@ def _candidate(n_hits: Column, lang: Column) -> Column:
     return F.struct((-n_hits).alias("minus_hits"), lang.alias("lang"))
 
 
-def _tokens(rows: DataFrame, key: str, tokens: Column) -> DataFrame:
-    return rows.select(key, F.explode(tokens).alias("word"))
+def _tokens(rows: DataFrame, key: Sequence[str], tokens: Column) -> DataFrame:
+    return rows.select(*key, F.explode(tokens).alias("word"))
 
 
 def _short_list(entries: DataFrame) -> dict | None:
@@ -106,11 +109,13 @@ def _tokens_among(words: Iterable[str]) -> Column:
     return F.expr(f"filter(tokens, token -> {_is_among(words)})")
 
 
-def _score_inline(rows: DataFrame, text: str, words_by_score: dict[int, list[str]]) -> DataFrame:
+def _score_inline(
+    rows: DataFrame, tokens: Column, words_by_score: dict[int, list[str]]
+) -> DataFrame:
     terms = [f"IF({_is_among(words)}, {score}, 0)" for score, words in words_by_score.items()]
     total = F.expr(f"aggregate(tokens, 0L, (total, token) -> {' + '.join(['total', *terms])})")
     return (
-        rows.withColumn("tokens", letter_tokens(text))
+        rows.withColumn("tokens", tokens)
         .withColumn("tokens", _tokens_among(chain(*words_by_score.values())))
         .withColumns({"n_matches": F.size("tokens").cast("bigint"), "score": total})
         .drop("tokens")

@@ -119,7 +119,7 @@ def posts_with_prices(posts: DataFrame, bars: DataFrame) -> DataFrame:
 
 def author_track_record(posts: DataFrame, bars: DataFrame, min_calls: int = 5) -> DataFrame:
     """How often the next move bore out each author's calls. Repeats within a day count once."""
-    calls = (
+    calls = materialize(
         tagged_and_timed(posts)
         .where(F.col("author").isNotNull() & labelled(*POLAR_LABELS))
         .select(lower_case("author").alias("author"), "cashtag", "post_day", "sentiment")

@@ -18,17 +18,18 @@ from marketlens.functions.mood import (
     net_mood,
     polar_counts,
 )
-from marketlens.functions.text import lower_case
+from marketlens.functions.text import letter_tokens, lower_case
 from marketlens.functions.times import HOUR, time_bucket
 from marketlens.operators.labelling import with_language, with_sentiment
 from marketlens.operators.posts import distinct_posts, latest_entries
-from marketlens.operators.scans import filter_parsed
+from marketlens.operators.scans import computed_once
 from marketlens.operators.skew import top_per_group
 
 
 def tagged_and_timed(posts: DataFrame) -> DataFrame:
     """The entries that have a cashtag and a readable time."""
-    return filter_parsed(posts.where(F.col("cashtag").isNotNull()), F.col("post_day").isNotNull())
+    timed = computed_once(posts, "created_at", "post_day")
+    return timed.where("cashtag IS NOT NULL AND post_day IS NOT NULL")
 
 
 def hourly_sentiment_counts(posts: DataFrame) -> DataFrame:
@@ -156,9 +157,10 @@ def distinct_authors(posts: DataFrame, log2_registers: int = 14) -> DataFrame:
 def label_agreement(posts: DataFrame, lexicon: DataFrame, profiles: DataFrame) -> DataFrame:
     """For each language, how the lexicon labels the entries that carry each stored label."""
     stored = F.when(labelled(*LABELS), F.col("sentiment")).otherwise("other")
-    entries = posts.select("entry_id", "title", stored.alias("stored_label"))
-    entries = with_language(entries, "title", profiles, key="entry_id")
-    entries = with_sentiment(entries, "title", lexicon, key="entry_id")
+    words = letter_tokens("title").alias("words")
+    entries = posts.select("entry_id", words, stored.alias("stored_label"))
+    entries = with_language(entries, F.col("words"), profiles, key=["entry_id"])
+    entries = with_sentiment(entries, F.col("words"), lexicon, key=["entry_id"])
     cells = entries.groupBy("lang", "stored_label", F.col("sentiment").alias("computed_label"))
     row_total = F.sum("n_entries").over(Window.partitionBy("lang", "stored_label"))
     counts = cells.agg(F.count("*").alias("n_entries"))

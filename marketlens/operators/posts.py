@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.times import time_bucket, utc_day, utc_instant
-from marketlens.operators.scans import filter_parsed
+from marketlens.operators.scans import computed_once
 
 
 class TimeRange(NamedTuple):
@@ -35,7 +35,8 @@ def created_in(posts: DataFrame, span: TimeRange) -> DataFrame:
     """
     start, end, created = utc_instant(span.start), utc_instant(span.end), F.col("created_at")
     on_those_days = posts.where(F.col("post_day").between(utc_day(start), utc_day(end)))
-    in_range = filter_parsed(on_those_days, (created >= start) & (created < end))
+    timed = computed_once(on_those_days, "created_at")
+    in_range = timed.where((created >= start) & (created < end))
     return in_range.withColumn("timeslice", time_bucket(created))
 
 

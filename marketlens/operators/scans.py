@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def filter_parsed(rows: DataFrame, condition: Column) -> DataFrame:
-    """Filter on columns that were just parsed from text.
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, on which later filters and joins use the `columns` without parsing them anew.
 
-    Spark pushes a plain filter down by copying the parsing into it, once for each mention, though
-    no file can be skipped by it. Exploding an array of one element or none filters in place.
+    Spark pushes a filter down by copying a column's expression into it, once for each mention,
+    though no file can be skipped by parsed text. It cannot push one below the `explode` that its
+    column comes from, so the columns pass through an array of one element.
     """
-    return rows.withColumn("kept", F.explode(F.when(condition, F.lit([True])))).drop("kept")
+    passed = rows.withColumn("computed", F.explode(F.array(F.struct(*columns))))
+    unpacked = {name: F.col("computed")[name] for name in columns}
+    return passed.withColumns(unpacked).drop("computed")
 
 
 def on_all_cores(scan: DataFrame, *by: str) -> DataFrame:

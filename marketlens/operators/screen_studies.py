@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.indicators import bars_ahead
@@ -104,22 +104,22 @@ def filing_sentiment_shift(ratios: DataFrame, moods: DataFrame, n_days: int = 7)
     filing_day = ["ticker", "filed_on"]
     filings = ratios.where(is_placed()).select("filing_id", *filing_day, "screen")
     around = F.sequence(F.date_sub("filed_on", n_days), F.date_add("filed_on", n_days - 1))
-    days = filings.select(*filing_day).distinct()
-    days = days.select("*", cashtag_of("ticker").alias("cashtag"), F.explode(around).alias("post_day"))
+    days = (
+        filings.select(*filing_day)
+        .distinct()
+        .withColumns({"cashtag": cashtag_of("ticker"), "post_day": F.explode(around)})
+    )
+
+    def tallies(name: str, on_side: Column) -> list[Column]:
+        n_posts = sum_where(F.col("n_posts"), on_side)
+        balance = sum_where(F.col("n_positive") - F.col("n_negative"), on_side)
+        return [n_posts.alias(f"n_{name}"), F.try_divide(balance, n_posts).alias(f"net_{name}")]
 
     is_before = F.col("post_day") < F.col("filed_on")
-    n_posts, balance = F.col("n_posts"), F.col("n_positive") - F.col("n_negative")
-    sides = {"before": is_before, "after": ~is_before}
     shifts = (
         days.join(moods, ["cashtag", "post_day"])
         .groupBy(*filing_day)
-        .agg(
-            *[sum_where(n_posts, side).alias(f"n_{name}") for name, side in sides.items()],
-            *[
-                F.try_divide(sum_where(balance, side), sum_where(n_posts, side)).alias(f"net_{name}")
-                for name, side in sides.items()
-            ],
-        )
+        .agg(*tallies("before", is_before), *tallies("after", ~is_before))
     )
     measured = salted_join(filings, shifts, filing_day, spread_by=["filing_id"])
     return measured.select(*filings.columns, "n_before", "n_after", "net_before", "net_after")

@@ -24,20 +24,21 @@ def hot_keys(key_counts: DataFrame) -> DataFrame:
     return largest.select(*on, F.ceil(F.col("count") / ROWS_PER_TASK).alias("n_salts"))
 
 
-def _with_salt(rows: DataFrame, hot: DataFrame, salt: Column) -> DataFrame:
+def with_salt_count(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    """Add the `n_salts` of each row's key, which is 1 unless the key is hot."""
     on = hot.drop("n_salts").columns
-    counted = rows.join(F.broadcast(hot), on, "left").fillna({"n_salts": 1})
-    return counted.withColumn("salt", salt).drop("n_salts")
+    return rows.join(F.broadcast(hot), on, "left").fillna({"n_salts": 1})
 
 
-def with_one_salt(rows: DataFrame, hot: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Deal the rows of each hot key over its salts by a hash, so a retried task deals alike."""
-    return _with_salt(rows, hot, F.pmod(F.xxhash64(*spread_by), "n_salts"))
+def with_one_salt(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Deal rows over their `n_salts` by a hash, so that a retried task deals them alike."""
+    return rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), "n_salts")).drop("n_salts")
 
 
-def with_every_salt(lookup: DataFrame, hot: DataFrame) -> DataFrame:
-    """Copy the row of each hot key to all its salts."""
-    return _with_salt(lookup, hot, F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
+def with_every_salt(lookup: DataFrame) -> DataFrame:
+    """Copy each row to all its `n_salts`."""
+    salts = F.sequence(F.lit(0), F.col("n_salts") - 1)
+    return lookup.withColumn("salt", F.explode(salts)).drop("n_salts")
 
 
 def salted_join(
@@ -54,8 +55,9 @@ def salted_join(
     rows for each key, spares the pass over the rows that finds them.
     """
     hot = hot_keys(rows.groupBy(*on).count() if key_counts is None else key_counts)
-    salted = with_one_salt(rows, hot, spread_by)
-    return salted.join(with_every_salt(lookup, hot), [*on, "salt"], how).drop("salt")
+    dealt = with_one_salt(with_salt_count(rows, hot), spread_by)
+    copied = with_every_salt(with_salt_count(lookup, hot))
+    return dealt.join(copied, [*on, "salt"], how).drop("salt")
 
 
 def top_per_group(

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.jobs.filings import FilingHistory, store_screens
+from marketlens.jobs.filings import FilingHistory, check_filing_files, store_screens
 from marketlens.jobs.training import train_logistic_model
 from marketlens.models import peer_groups
 from marketlens.models.classifiers import distress_examples
@@ -15,8 +15,6 @@ from marketlens.operators import filings
 from marketlens.operators.market import yearly_return_risk
 from marketlens.plans import inputs
 from marketlens.session import scratch_folder
-from marketlens.sources.provider_files import MALFORMED, parse_filing_lines
-from marketlens.sources.sinks import set_aside
 from marketlens.sources.stored_table import Change
 from marketlens.sources.tables import read_table
 
@@ -25,13 +23,13 @@ LATEST_LOAD_FROM = date(2017, 1, 1)
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filings.current_filings(inputs.ratios(spark, data_dir))
+    return filings.current_filings(inputs.listed_ratios(spark, data_dir))
 
 
 def read_filing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each line of the provider's annual-figures files, setting malformed lines aside."""
-    lines = parse_filing_lines(inputs.provider_lines(spark, data_dir))
-    return set_aside(lines, F.col("status") == MALFORMED, scratch_folder(spark, "bad-filing-lines"))
+    lines = inputs.provider_lines(spark, data_dir)
+    return check_filing_files(lines, scratch_folder(spark, "filing-files"))
 
 
 def financial_ratios(spark: SparkSession, data_dir: str) -> DataFrame:

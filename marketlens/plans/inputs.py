@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.models.price_models import assemble_features, training_table
+from marketlens.operators import filings
 from marketlens.operators.bars import daily_returns, price_bars
-from marketlens.operators.filings import financial_ratios
 from marketlens.operators.post_activity import daily_sentiment
 from marketlens.operators.scans import on_all_cores
 from marketlens.operators.signals import with_signals
@@ -38,12 +38,18 @@ def price_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of the second provider's files."""
-    return split_into_lines(read_table(spark, data_dir, "csv_files"))
+    lines = split_into_lines(read_table(spark, data_dir, "csv_files"))
+    return on_all_cores(lines, "file_name", "line_no")
 
 
 def ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct filing with its ratios and screen."""
-    return financial_ratios(read_table(spark, data_dir, "filings"))
+    return filings.financial_ratios(read_table(spark, data_dir, "filings"))
+
+
+def listed_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`ratios` for queries that a filing listed twice cannot affect."""
+    return filings.listed_ratios(read_table(spark, data_dir, "filings"))
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +62,16 @@ def post_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(posts(spark, data_dir), "entry_id")
 
 
+def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded post feed as a table."""
+    return on_all_cores(read_table(spark, data_dir, "post_stream"), "delivery_id")
+
+
+def dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines that were captured from the post feed."""
+    return on_all_cores(read_table(spark, data_dir, "post_dumps"), "line_id")
+
+
 def moods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mood of each cashtag and day."""
     return daily_sentiment(posts(spark, data_dir))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.functions.text import letter_tokens
 from marketlens.jobs import post_reports, post_upkeep, training
-from marketlens.models import text_models
+from marketlens.models import sentiment, topics
 from marketlens.operators import labelling, networks, post_activity, posts, words
 from marketlens.plans import inputs
 from marketlens.session import scratch_folder
@@ -28,14 +29,14 @@ def load_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_post_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort raw feed lines into posts and delete notices, setting broken lines aside."""
-    lines = read_table(spark, data_dir, "post_dumps")
+    lines = inputs.dump_lines(spark, data_dir)
     return post_upkeep.check_dump_lines(lines, scratch_folder(spark, "dump-lines"))
 
 
 def export_post_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery as the flat record that a search index takes, stored as JSON lines."""
     return post_upkeep.export_index_records(
-        read_table(spark, data_dir, "post_stream"),
+        inputs.deliveries(spark, data_dir),
         read_table(spark, data_dir, "lexicon"),
         scratch_folder(spark, "index-records"),
     )
@@ -51,7 +52,7 @@ def merge_post_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a stored post table from feed lines: inserts, higher retweet counts and deletes."""
     table = post_upkeep.PostTable(spark, scratch_folder(spark, "post-table"))
     table.start_from(inputs.posts(spark, data_dir))
-    table.backfill(Change("post_dumps"), read_table(spark, data_dir, "post_dumps"))
+    table.backfill(Change("post_dumps"), inputs.dump_lines(spark, data_dir))
     return table.posts.read()
 
 
@@ -86,14 +87,24 @@ def classify_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every entry positive, negative or neutral from the lexicon."""
     entries = inputs.post_texts(spark, data_dir).select("entry_id", "title")
     lexicon = read_table(spark, data_dir, "lexicon")
-    return labelling.with_sentiment(entries, "title", lexicon, key="entry_id").drop("title")
+    labelled = labelling.with_sentiment(entries, letter_tokens("title"), lexicon, ["entry_id"])
+    return labelled.drop("title")
+
+
+def classify_sentiment_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every entry by sentences, with a model first trained on the stored labels and saved."""
+    model_path = scratch_folder(spark, "sentence-model")
+    examples = sentiment.sentiment_examples(inputs.posts(spark, data_dir))
+    sentiment.fit_sentiment_classifier(examples).save(model_path)
+    return training.label_with_saved_model(inputs.post_texts(spark, data_dir), model_path)
 
 
 def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every entry a language code from the word profiles, or "unknown"."""
     entries = inputs.post_texts(spark, data_dir).select("entry_id", "title")
     profiles = read_table(spark, data_dir, "language_profiles")
-    return labelling.with_language(entries, "title", profiles, key="entry_id").drop("title")
+    labelled = labelling.with_language(entries, letter_tokens("title"), profiles, ["entry_id"])
+    return labelled.drop("title")
 
 
 def sentiment_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,14 +135,14 @@ def learn_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the latest posts with a classifier learnt from the earlier ones."""
-    examples = text_models.sentiment_examples(inputs.posts(spark, data_dir))
+    examples = sentiment.sentiment_examples(inputs.posts(spark, data_dir))
     return training.train_sentiment_classifier(examples, scratch_folder(spark, "sentiment-model"))
 
 
 def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topics of the archive, and their part in each cashtag's positive and negative talk."""
     stop_words = inputs.stop_words(spark, data_dir)
-    return text_models.post_topics(inputs.posts(spark, data_dir), stop_words)
+    return topics.post_topics(inputs.posts(spark, data_dir), stop_words)
 
 
 def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.times import utc_instant
 from marketlens.jobs.price_updates import PriceStore
-from marketlens.jobs.prices import store_bars
+from marketlens.jobs.prices import check_price_files, store_bars
 from marketlens.operators import bars, price_quality
 from marketlens.plans import inputs
 from marketlens.session import scratch_folder
-from marketlens.sources.provider_files import OK, check_price_lines, parse_price_lines
-from marketlens.sources.sinks import set_aside
+from marketlens.sources.provider_files import check_price_lines, parse_price_lines
 from marketlens.sources.stored_table import Change
 from marketlens.sources.tables import read_table
 
@@ -40,8 +39,8 @@ def load_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each line of the provider's price files by its own header, setting bad lines aside."""
-    lines = parse_price_lines(inputs.provider_lines(spark, data_dir))
-    return set_aside(lines, F.col("status") != OK, scratch_folder(spark, "bad-price-lines"))
+    lines = inputs.provider_lines(spark, data_dir)
+    return check_price_files(lines, scratch_folder(spark, "price-files"))
 
 
 def cap_price_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,23 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import mood_studies, screen_studies
-from marketlens.plans.inputs import bars, moods, posts, ratios, signals
+from marketlens.plans.inputs import bars, listed_ratios, moods, posts, ratios, signals
 
 
 def screened_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buy and sell signal with the company's screen as it was known that day."""
-    return screen_studies.screened_signals(signals(spark, data_dir), ratios(spark, data_dir))
+    filings = listed_ratios(spark, data_dir)
+    return screen_studies.screened_signals(signals(spark, data_dir), filings)
 
 
 def screen_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the shares under each screen did in the 60 bars after filing."""
-    return screen_studies.forward_returns(ratios(spark, data_dir), bars(spark, data_dir))
+    return screen_studies.forward_returns(listed_ratios(spark, data_dir), bars(spark, data_dir))
 
 
 def signal_sentiment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether signals do better when the day's posts and the company's screen agree."""
     return screen_studies.signal_outcomes(
-        signals(spark, data_dir), ratios(spark, data_dir), moods(spark, data_dir)
+        signals(spark, data_dir), listed_ratios(spark, data_dir), moods(spark, data_dir)
     )
 
 

@@ -14,7 +14,17 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# These only affect speed and memory. Results are the same in a session built any other way.
+# Results are the same in a session built any other way. These settings are fixed at its start.
+STARTUP = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+}
+
+# These give way to what the cluster has set.
 TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -28,15 +38,8 @@ TUNING = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. Tuning that the cluster or `settings` already names is left alone."""
-    builder = (
-        SparkSession.builder.appName("marketlens")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    """Start a session with the defaults above, which `settings` override."""
+    builder = SparkSession.builder.appName("marketlens").config(map=STARTUP | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     given = spark.sparkContext.getConf()
     for name, value in TUNING.items():

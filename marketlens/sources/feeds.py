@@ -29,7 +29,7 @@ def read_feed(
 
 
 def replay_in_order(
-    rows: DataFrame, arrival: Sequence[str], folder: str, n_batches: int = 3
+    rows: DataFrame, arrival: Sequence[str], folder: str, min_batches: int = 2
 ) -> DataFrame:
     """Stream a recorded feed in the order of its `arrival` columns, for jobs that need that order.
 
@@ -39,13 +39,15 @@ def replay_in_order(
     spark = rows.sparkSession
 
     def write(path: str) -> None:
-        n_files = n_batches * spark.sparkContext.defaultParallelism
+        n_cores = spark.sparkContext.defaultParallelism
+        n_files = max(min_batches * n_cores, rows.rdd.getNumPartitions())
         rows.repartitionByRange(n_files, *arrival).write.parquet(path)
         files, now = Folder(spark, path), time.time_ns() // 1_000_000
         for age, name in enumerate(reversed(files.sizes())):
             files.set_modified(name, now - 1000 * age)
 
     path = resume_stage(spark, folder, write, inputs=", ".join(arrival))
-    files_per_batch = math.ceil(len(Folder(spark, path).sizes()) / n_batches)
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    sizes = Folder(spark, path).sizes().values()
+    n_batches = max(min_batches, sum(sizes) / MAX_BATCH_BYTES)
+    reader = spark.readStream.option("maxFilesPerTrigger", math.ceil(len(sizes) / n_batches))
+    return reader.schema(rows.schema).parquet(path)

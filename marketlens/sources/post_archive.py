@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlens.functions.times import parse_post_time, utc_day
-from marketlens.sources.tables import SCHEMAS, MissingColumnsError, read_parquet
+from marketlens.sources.tables import SCHEMAS, MissingColumnsError
 
 OPTIONAL_COLUMNS = ("latitude", "longitude", "hashtags")
 
@@ -14,33 +15,40 @@ OPTIONAL_COLUMNS = ("latitude", "longitude", "hashtags")
 _FIRST_LOOK_LINES = 1000
 
 
-def read_post_archive(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Read the archive from Parquet or JSON lines, with `created_at` as an instant.
+def read_post_archive(
+    spark: SparkSession, path: str, source_format: str = "parquet", **options: str
+) -> DataFrame:
+    """Read the archive from any Spark source, with `created_at` as an instant.
 
     `post_day` is added as its UTC date. No entry is dropped: an unreadable time gives nulls.
+    A source that lacks a needed column is an error, since it would pass for dirty data.
     """
-    if file_format == "parquet":
-        entries = read_parquet(spark, path, SCHEMAS["post_archive"], OPTIONAL_COLUMNS)
-    elif file_format == "json":
-        entries = spark.read.schema(SCHEMAS["post_archive"]).json(path)
-        _require_json_keys(spark, path, set(entries.columns) - set(OPTIONAL_COLUMNS))
+    schema = StructType.fromDDL(SCHEMAS["post_archive"])
+    needed = set(schema.names) - set(OPTIONAL_COLUMNS)
+    reader = spark.read.format(source_format).options(**options)
+    if source_format == "json":
+        entries, missing = reader.schema(schema).load(path), _absent_keys(spark, path, needed)
     else:
-        raise ValueError(f"A post archive is parquet or json, not {file_format!r}")
-    return with_post_times(entries)
+        entries = reader.load(path)
+        missing = needed - set(entries.columns)
+    if missing:
+        raise MissingColumnsError(path, missing)
+    return with_post_times(entries.to(schema))
 
 
 def with_post_times(entries: DataFrame) -> DataFrame:
-    """Type the entries of an archive that was read from any other store."""
+    """Replace the text in `created_at` by its instant, and add `post_day`."""
     timed = entries.withColumn("created_at", parse_post_time(F.col("created_at")))
     return timed.withColumn("post_day", utc_day("created_at"))
 
 
-def _require_json_keys(spark: SparkSession, path: str, needed: set[str]) -> None:
+def _absent_keys(spark: SparkSession, path: str, keys: set[str]) -> set[str]:
+    """The keys that no line of some JSON files has."""
     lines = spark.read.text(path)
     for some_lines in (lines.limit(_FIRST_LOOK_LINES), lines):
-        keys = some_lines.select(F.explode(F.json_object_keys("value")).alias("key"))
-        found = keys.where(F.col("key").isin(*needed)).distinct().collect()
-        needed = needed - {row.key for row in found}
-        if not needed:
-            return
-    raise MissingColumnsError(path, needed)
+        present = some_lines.select(F.explode(F.json_object_keys("value")).alias("key"))
+        found = present.where(F.col("key").isin(*keys)).distinct().collect()
+        keys = keys - {row.key for row in found}
+        if not keys:
+            break
+    return keys

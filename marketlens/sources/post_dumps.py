@@ -35,7 +35,8 @@ def _with_json_object(lines: DataFrame) -> DataFrame:
     sealed = F.concat(F.lit("["), payload, F.lit(","), seal.cast("string"), F.lit("]"))
     parsed = lines.withColumn("sealed", F.try_parse_json(sealed))
     whole = payload.rlike(r"\A\s*+\{") & (F.try_variant_get("sealed", "$[1]", "bigint") == seal)
-    return parsed.withColumn("object", F.when(whole, F.try_variant_get("sealed", "$[0]", "variant")))
+    first_item = F.try_variant_get("sealed", "$[0]", "variant")
+    return parsed.withColumn("object", F.when(whole, first_item))
 
 
 def parse_dump_lines(lines: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ The inputs are numbered lines, as `text_files` gives them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.parsing import parse_amount, parse_symbol, parse_year
@@ -21,7 +21,7 @@ from marketlens.operators.bars import (
     is_acceptable,
     typed_price_columns,
 )
-from marketlens.sources.text_files import read_lines
+from marketlens.operators.scans import computed_once
 
 # The header name under which the provider sends each column.
 PRICE_HEADERS = {
@@ -77,6 +77,7 @@ def bind_by_header(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     split = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select(
         "file_name",
         "line_no",
+        "line",
         csv_fields(F.col("header")).alias("names"),
         csv_fields(F.col("line")).alias("fields"),
     )
@@ -85,7 +86,7 @@ def bind_by_header(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
         F.when(fits, F.get("fields", F.array_position("names", header) - 1)).alias(column)
         for column, header in headers.items()
     ]
-    return split.select("file_name", "line_no", "names", (~fits).alias("malformed"), *values)
+    return split.select("*", (~fits).alias("malformed"), *values).drop("fields")
 
 
 def parse_price_lines(lines: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def parse_price_lines(lines: DataFrame) -> DataFrame:
     symbol = F.when(named_by_file, file_stem).otherwise(F.col("symbol"))
     typed = bound.withColumn("symbol", symbol).withColumns(typed_price_columns())
     status = F.when(F.col("malformed"), MALFORMED).when(is_acceptable(), OK).otherwise(REJECTED)
-    return typed.select("file_name", "line_no", status.alias("status"), *PRICE_HEADERS)
+    return _with_status(typed, status, PRICE_HEADERS)
 
 
 def parse_filing_lines(lines: DataFrame) -> DataFrame:
@@ -113,7 +114,14 @@ def parse_filing_lines(lines: DataFrame) -> DataFrame:
     )
     has_gaps = F.col("ticker").isNull() | F.exists(F.array(*AMOUNTS), F.isnull)
     status = F.when(F.col("malformed"), MALFORMED).when(has_gaps, INCOMPLETE).otherwise(OK)
-    return typed.select("file_name", "line_no", status.alias("status"), *FILING_HEADERS)
+    return _with_status(typed, status, FILING_HEADERS)
+
+
+def _with_status(typed: DataFrame, status: Column, columns: Iterable[str]) -> DataFrame:
+    """Only a line that is not in order keeps its text, as `bad_line`."""
+    lines = typed.select("file_name", "line_no", status.alias("status"), *columns, "line")
+    bad_line = F.when(F.col("status") != OK, F.col("line"))
+    return computed_once(lines, "status", *columns).withColumn("bad_line", bad_line).drop("line")
 
 
 def check_price_lines(parsed: DataFrame) -> PriceLoad:
@@ -122,13 +130,3 @@ def check_price_lines(parsed: DataFrame) -> PriceLoad:
     last_line = F.max_by(F.struct(*BAR_VALUES), F.struct("file_name", "line_no"))
     days = parsed.where(is_ok).groupBy(*BAR_KEY).agg(last_line.alias("bar"))
     return PriceLoad(days.select(*BAR_KEY, "bar.*"), parsed.where(~is_ok))
-
-
-def read_price_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """`parse_price_lines` over a real folder."""
-    return parse_price_lines(read_lines(spark, folder, is_price_file()))
-
-
-def read_filing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """`parse_filing_lines` over a real folder."""
-    return parse_filing_lines(read_lines(spark, folder, is_filing_file()))

@@ -26,15 +26,17 @@ def write_parquet(rows: DataFrame, path: str, by: str | None = None) -> DataFram
 
     Rebalancing gives a small value one file and still splits a hot value over many tasks.
     """
+    require_new(rows.sparkSession, path)
     writer = rows.hint("rebalance", by).write.partitionBy(by) if by else rows.write
-    writer.parquet(path, mode="errorifexists")
+    writer.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
 def set_aside(rows: DataFrame, is_bad: Column, path: str) -> DataFrame:
     """Copy the bad rows to a quarantine table and return all rows, computing them only once."""
+    require_new(rows.sparkSession, path)
     rows = materialize(rows)
-    rows.where(is_bad).write.parquet(path, mode="errorifexists")
+    rows.where(is_bad).write.parquet(path)
     return rows
 
 
@@ -45,9 +47,10 @@ def write_csv(
 
     With `series`, all rows that agree in its first column go to one file, in order of the others.
     """
+    require_new(rows.sparkSession, path)
     if series:
         rows = rows.repartition(series[0]).sortWithinPartitions(*series)
-    rows.write.options(header=header, **_CSV_DIALECT).csv(path, mode="errorifexists")
+    rows.write.options(header=header, **_CSV_DIALECT).csv(path)
     return read_csv(rows.sparkSession, path, rows.schema.toDDL(), header)
 
 
@@ -64,6 +67,7 @@ def write_delimited_text(
 
     It is meant for reports, whose rows per value are few.
     """
+    require_new(rows.sparkSession, path)
     line = F.concat_ws(",", *[F.coalesce(field.cast("string"), F.lit("null")) for field in fields])
     lines = rows.repartition(one_per).sortWithinPartitions(one_per, *order).select(one_per, line)
-    lines.write.mode("errorifexists").partitionBy(one_per).text(path)
+    lines.write.partitionBy(one_per).text(path)

@@ -118,7 +118,7 @@ class StoredTable:
             return
         incoming = materialize(incoming)
         keys = incoming.select(*on).distinct()
-        files = self._files_holding(keys)
+        files = self._files_holding(incoming.select(*on))
         stored = self._read(files)
         merged = combine(stored.join(keys, list(on), "left_semi"), incoming)
         bystanders = stored.join(keys, list(on), "left_anti")
@@ -139,7 +139,7 @@ class StoredTable:
             return
         if not self._is_small():
             incoming = materialize(incoming)
-        files = self._files_holding(incoming.select(*on).distinct())
+        files = self._files_holding(incoming.select(*on))
         self._commit(change, reduce(self._read(files).unionByName(incoming)), files)
 
     def _latest_version(self) -> _Version:
@@ -163,8 +163,8 @@ class StoredTable:
             return list(self._version.file_sizes)
         in_range = value_range(keys, keys.columns[0])
         stored = self.read().where(in_range).select(*keys.columns, "_metadata.file_name")
-        hits = stored.join(keys, keys.columns, "left_semi").select("file_name").distinct()
-        names = {hit.file_name for hit in hits.collect()}
+        hits = stored.join(keys.distinct(), keys.columns, "left_semi")
+        names = {hit.file_name for hit in hits.select("file_name").distinct().collect()}
         return [file for file in self._version.file_sizes if file.rpartition("/")[2] in names]
 
     def _commit(self, change: Change, rows: DataFrame, replaced: Sequence[str]) -> None:

@@ -28,8 +28,10 @@ def read_lines(spark: SparkSession, folder: str, wanted: Column | None = None) -
     A large file is read in blocks by many tasks. Each task numbers its own lines, and the line
     counts of the blocks then say where each block starts, so no task has to hold a whole file.
     """
+    # Spark gives the name as part of a URL path, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     scanned = spark.read.text(folder, lineSep="\n").select(
-        "_metadata.file_path", "_metadata.file_name", "_metadata.file_block_start", "value"
+        "_metadata.file_path", name.alias("file_name"), "_metadata.file_block_start", "value"
     )
     lines = materialize(
         scanned.where(F.lit(True) if wanted is None else wanted)

@@ -1,4 +1,4 @@
-"""Hand-kept lists: stop words, watched cashtags and language profiles."""
+"""Hand-kept lists: stop words, opinion words, watched cashtags and language profiles."""
 
 from __future__ import annotations
 
@@ -29,6 +29,18 @@ _SPARK_LANGUAGES = {
     "tr": "turkish",
 }
 
+# English opinion words of market talk by score: a start, until a lexicon is learnt from posts.
+_OPINION_WORDS = {
+    3: "bullish excellent outstanding skyrocket soar soared soaring soars",
+    2: """beat beats boom breakout gain gained gains great love outperform profit profitable rally
+        strong surge surged surges undervalued upgrade upgraded win winner""",
+    1: "buy good grow growth improve improved optimistic rebound recover rise rises rising solid",
+    -1: "bad concern decline dip drop drops fall falling falls risky sell slow worried worry",
+    -2: """downgrade downgraded dump hate lawsuit loser loss losses miss missed misses overvalued
+        plunge plunged selloff slump underperform weak""",
+    -3: "awful bankrupt bankruptcy bearish collapse crash crashed disaster fraud terrible",
+}
+
 
 def decode_stop_words(lines: DataFrame) -> DataFrame:
     """The set of words in a table of `line_bytes`. Bytes that are not UTF-8 are skipped."""
@@ -50,6 +62,12 @@ def default_stop_words(spark: SparkSession, language: str = "english") -> DataFr
     return spark.createDataFrame([(word,) for word in words], "word string")
 
 
+def default_lexicon(spark: SparkSession) -> DataFrame:
+    """A small English lexicon of `word` and `score`, for when no other is at hand."""
+    scored = [(word, score) for score, words in _OPINION_WORDS.items() for word in words.split()]
+    return spark.createDataFrame(scored, SCHEMAS["lexicon"])
+
+
 def default_language_profiles(spark: SparkSession) -> DataFrame:
     """Language profiles made of Spark's own stop words."""
     profiles = [

@@ -42,7 +42,8 @@ def preview_posts(
     def show(batch_change: Change, batch: DataFrame) -> None:
         first = batch.orderBy("received_at", "delivery_id", "cashtag").limit(n_rows)
         numbered = first.withColumn("batch_id", F.lit(batch_change.number))
-        numbered.select("batch_id", "cashtag", "created_at", "sentiment", "post_text").show(n_rows, 60)
+        brief = numbered.select("batch_id", "cashtag", "created_at", "sentiment", "post_text")
+        brief.show(n_rows, truncate=60)
         shown.append(batch_change, numbered)
 
     return RunningJob(for_each_batch(posts, show, output, live), shown.read)

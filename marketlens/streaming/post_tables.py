@@ -29,13 +29,15 @@ def pass_on_new_posts(
     a redelivery is known after any time without state on the executors. Each batch reads only the
     stretch of stored ids that it spans.
     """
-    table = StoredTable(deliveries.sparkSession, f"{output}/new_posts", _NEW_POST_SCHEMA, ["post_id"])
+    spark = deliveries.sparkSession
+    table = StoredTable(spark, f"{output}/new_posts", _NEW_POST_SCHEMA, ["post_id"])
 
     def store(change: Change, batch: DataFrame) -> None:
         first = F.min(_in_arrival_order("post_text", "retweet_count"))
         firsts = batch.groupBy("post_id").agg(first.alias("first")).select("post_id", "first.*")
         stored_ids = archive.select("post_id").union(table.read().select("post_id"))
-        seen = stored_ids.where(value_range(batch, "post_id")).distinct()
+        nearby = stored_ids.where(value_range(batch, "post_id")).distinct()
+        seen = nearby.join(batch.select("post_id").distinct(), "post_id", "left_semi")
         table.append(change, firsts.join(seen, "post_id", "left_anti"))
 
     query = for_each_batch(deliveries.select(table.columns), store, output, live)

@@ -90,4 +90,5 @@ def _with_day_prices(posts: DataFrame, bars: DataFrame) -> DataFrame:
     wanted = days.join(posts.select(*_TAG_DAY).distinct(), _TAG_DAY, "left_semi")
     rose = F.col("close_price") > F.col("open_price")
     agrees = F.when(labelled(*POLAR_LABELS), labelled(POSITIVE) == rose)
-    return salted_join(posts, wanted, _TAG_DAY, ["delivery_id"], "left").withColumn("agrees", agrees)
+    priced = salted_join(posts, wanted, _TAG_DAY, ["delivery_id"], "left")
+    return priced.withColumn("agrees", agrees)
