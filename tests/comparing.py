@@ -24,6 +24,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def lines_under(folder: str) -> list[str]:
+    """The lines of the part files in a folder, file by file."""
+    parts = sorted(Path(folder).glob("part-*"))
+    return [line for part in parts for line in part.read_text().splitlines()]
+
+
 def _plain(value):
     return value.replace(tzinfo=None) - value.utcoffset() if _has_zone(value) else value
 

@@ -7,8 +7,7 @@ import os
 import pytest
 
 from marketlens.session import build_session
-
-pytest.register_assert_rewrite("tests.comparing")
+from tests.odd_rows import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +40,12 @@ def large_data() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 
+@pytest.fixture(scope="session")
+def odd_data(spark, tiny_data, tmp_path_factory) -> str:
+    """The smallest sample tables, with nulls, repeats and edge cases added."""
+    return write_odd_tables(tiny_data, tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     """A path that does not exist yet."""
