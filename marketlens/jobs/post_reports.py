@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.text import mask_control_chars
 from marketlens.functions.times import format_utc
 from marketlens.operators.post_activity import hourly_sentiment_counts
 from marketlens.operators.posts import REPORT_DAYS, TimeRange, posts_in_range
@@ -24,7 +25,7 @@ def store_hourly_report(
     """Write a text file of "sentiment,count,hour" lines for each watched tag; return the counts."""
     require_new(posts.sparkSession, path)
     counts = materialize(hourly_sentiment_counts(posts_in_range(posts, watchlist, span)))
-    fields = [F.col("sentiment"), F.col("sentiment_count"), format_utc("timeslice")]
+    fields = [mask_control_chars("sentiment"), F.col("sentiment_count"), format_utc("timeslice")]
     write_delimited_text(counts, fields, path, one_per="cashtag", order=["timeslice", "sentiment"])
     return counts
 
@@ -32,7 +33,8 @@ def store_hourly_report(
 def read_hourly_report(spark: SparkSession, path: str) -> DataFrame:
     """The counts in a stored hourly report. Lines split from the right, as labels are unquoted."""
     label, count, hour = (F.regexp_extract("value", r"(.*),(\d+),([^,]+)", i) for i in (1, 2, 3))
-    lines = spark.read.schema("value string, cashtag string").text(path)
+    # Unlike the text reader, the CSV reader takes a report that has no folder for any tag.
+    lines = spark.read.schema("value string, cashtag string").csv(path, sep="\t", quote="")
     return lines.select(
         "cashtag",
         F.nullif(label, F.lit("null")).alias("sentiment"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.text import is_cashtag, letter_tokens, mentioned_cashtags, upper_case
 from marketlens.functions.times import format_post_time, parse_post_time, utc_day
 from marketlens.operators.labelling import with_sentiment
+from marketlens.operators.lists import listed
 
 # The keys of a search-index record, and the column behind each.
 RECORD_KEYS = {
@@ -48,7 +49,7 @@ def mentionable_tags(watchlist: DataFrame) -> DataFrame:
 def watched_mentions(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Repeat each flat row for every watched `cashtag` that its text mentions, in any case."""
     tagged = posts.withColumn("cashtag", F.explode(mentioned_cashtags("post_text")))
-    return tagged.join(mentionable_tags(watchlist), "cashtag", "left_semi")
+    return listed(tagged, "cashtag", mentionable_tags(watchlist))
 
 
 def enrich(deliveries: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -114,7 +114,8 @@ def ratio_percentile_ranks(current: DataFrame) -> DataFrame:
     values = companies.unpivot(list(COMPANY_YEAR), list(RATIOS), "ratio", "ratio_value")
     values = values.where(F.col("ratio_value").isNotNull())
     ranked = materialize(ranked_values(values, peers, "ratio_value"))
-    places = ranked.join(exact_median(ranked, peers, "ratio_value"), peers)
+    medians = exact_median(ranked, peers, "ratio_value")
+    places = salted_join(ranked, medians, peers, spread_by=["ratio_value"])
     tie = [*peers, "ratio_value"]
     placed = salted_join(values, places, tie, ["ticker"], key_counts=ranked.select(*tie, "count"))
     return placed.select(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.skew import (
-    ROWS_PER_TASK,
     hot_keys,
     salted_join,
     with_every_salt,
@@ -15,10 +14,13 @@ from marketlens.operators.skew import (
 )
 from marketlens.session import cached, materialize, materialize_measuring
 
+# One task gets through this many links in about a second.
+LINKS_PER_TASK = 1_000_000
+
 
 def _look_up(links: DataFrame, n_links: int, nodes: DataFrame, end: str) -> DataFrame:
     """Left-join facts about nodes to one end of the links, splitting hubs if there can be any."""
-    if n_links <= ROWS_PER_TASK:
+    if n_links <= LINKS_PER_TASK:
         return links.join(nodes, end, "left")
     return salted_join(links, nodes, [end], spread_by=links.columns, how="left")
 
@@ -113,5 +115,5 @@ def _dealt_by_source(links: DataFrame, n_links: int, nodes: DataFrame) -> DataFr
     dealt = with_one_salt(with_salt_count(links, hubs), spread_by=["target"])
     dealt = dealt.join(with_every_salt(with_salt_count(sources, hubs)), ["source", "salt"])
     dealt = with_salt_count(dealt, hubs.withColumnRenamed("source", "target"))
-    n_tasks = max(links.sparkSession.sparkContext.defaultParallelism, n_links // ROWS_PER_TASK)
+    n_tasks = max(links.sparkSession.sparkContext.defaultParallelism, n_links // LINKS_PER_TASK)
     return materialize(dealt).repartition(n_tasks, "source", "salt")

@@ -8,40 +8,49 @@ from pyspark.sql import functions as F
 from marketlens.functions.text import lower_case, mentioned_accounts
 from marketlens.operators.graphs import connected_components, page_rank
 from marketlens.operators.skew import salted_join, tiled_pairs
+from marketlens.session import materialize
 
 
 def _post_tags(posts: DataFrame) -> DataFrame:
     return posts.select("post_id", "cashtag").where(F.col("cashtag").isNotNull()).distinct()
 
 
-def _shared_posts(post_tags: DataFrame) -> DataFrame:
-    pairs = tiled_pairs(post_tags, ["post_id"], "cashtag")
-    by_pair = pairs.groupBy(F.col("a").alias("tag_a"), F.col("b").alias("tag_b"))
-    return by_pair.agg(F.count("*").alias("n_both"))
+def _overlaps(post_tags: DataFrame, totals: DataFrame, min_posts: int = 1) -> DataFrame:
+    pairs = (
+        tiled_pairs(post_tags, ["post_id"], "cashtag")
+        .groupBy(F.col("a").alias("tag_a"), F.col("b").alias("tag_b"))
+        .agg(F.count("*").alias("n_both"))
+        .where(F.col("n_both") >= min_posts)
+    )
+    # The tags with the most posts are also those with the most partners.
+    for tag, total in (("tag_a", "n_a"), ("tag_b", "n_b")):
+        lookup, counts = totals.toDF(tag, total), totals.toDF(tag, "count")
+        pairs = salted_join(pairs, lookup, [tag], ["tag_a", "tag_b"], key_counts=counts)
+    jaccard = F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))
+    return pairs.select("tag_a", "tag_b", "n_both", "n_a", "n_b", jaccard.alias("jaccard"))
 
 
 def co_mentions(posts: DataFrame) -> DataFrame:
     """Every two cashtags that share a post, with their post counts and Jaccard similarity."""
     post_tags = _post_tags(posts)
-    totals = post_tags.groupBy("cashtag").count()
-    pairs = _shared_posts(post_tags)
-    for side in "ab":
-        pairs = pairs.join(totals.toDF(f"tag_{side}", f"n_{side}"), f"tag_{side}")
-    jaccard = F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))
-    return pairs.select("tag_a", "tag_b", "n_both", "n_a", "n_b", jaccard.alias("jaccard"))
+    return _overlaps(post_tags, post_tags.groupBy("cashtag").count())
 
 
-def cashtag_groups(posts: DataFrame, min_jaccard: float = 0.04) -> DataFrame:
+def cashtag_groups(posts: DataFrame, min_jaccard: float = 0.04, min_posts: int = 2) -> DataFrame:
     """Group the cashtags that chains of frequent co-mentions connect.
 
-    Two tags are linked if they share at least two posts and are similar enough. A group is named
-    after its first tag, and a tag without links is a group by itself.
+    Two tags are linked if they share `min_posts` posts and are similar enough, so rarer tags are
+    never paired. A group is named after its first tag; a tag without links is a group by itself.
     """
-    links = co_mentions(posts).where((F.col("n_both") >= 2) & (F.col("jaccard") >= min_jaccard))
+    post_tags = materialize(_post_tags(posts))
+    totals = materialize(post_tags.groupBy("cashtag").count())
+    recurring = totals.where(F.col("count") >= min_posts).select("cashtag")
+    linkable = salted_join(post_tags, recurring, ["cashtag"], ["post_id"], key_counts=totals)
+    links = _overlaps(linkable, totals, min_posts).where(F.col("jaccard") >= min_jaccard)
     members = connected_components(links.select("tag_a", "tag_b")).toDF("cashtag", "root")
     sized = salted_join(members, members.groupBy("root").count(), ["root"], ["cashtag"])
-    tags = _post_tags(posts).select("cashtag").distinct()
-    return tags.join(sized, "cashtag", "left").select(
+    grouped = totals.select("cashtag").join(sized, "cashtag", "left")
+    return grouped.select(
         "cashtag",
         F.coalesce("root", "cashtag").alias("group_tag"),
         F.coalesce("count", F.lit(1)).alias("group_size"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.times import time_bucket, utc_day, utc_instant
+from marketlens.operators.lists import listed
 from marketlens.operators.scans import computed_once
 
 
@@ -25,7 +26,7 @@ REPORT_DAYS = TimeRange(datetime(2017, 5, 1), datetime(2017, 5, 11))
 
 def watched(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The entries filed under a tag of the watchlist, spelt exactly so."""
-    return posts.join(watchlist, "cashtag", "left_semi")
+    return listed(posts, "cashtag", watchlist)
 
 
 def created_in(posts: DataFrame, span: TimeRange) -> DataFrame:

@@ -9,19 +9,20 @@ from pyspark.sql import functions as F
 
 from marketlens.session import materialize
 
-# A key with more rows than this is split over several tasks.
-ROWS_PER_TASK = 1_000_000
+# A key gets a salt for every so many rows. Many small parts hash more evenly than a few large.
+ROWS_PER_SALT = 10_000
+MAX_SALTS = 100_000
 
 # Bounds the broadcast list of hot keys. Any key beyond it has under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 
 
 def hot_keys(key_counts: DataFrame) -> DataFrame:
-    """The keys whose `count` is too large for one task, with the `n_salts` to split each into."""
+    """The keys with the largest `count` of rows, and the `n_salts` to split each into."""
     on = key_counts.drop("count").columns
-    large = key_counts.where(F.col("count") > ROWS_PER_TASK)
-    largest = large.orderBy(F.desc("count"), *on).limit(MAX_HOT_KEYS)
-    return largest.select(*on, F.ceil(F.col("count") / ROWS_PER_TASK).alias("n_salts"))
+    large = key_counts.where(F.col("count") > ROWS_PER_SALT)
+    n_salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("n_salts")
+    return large.orderBy(F.desc("count"), *on).limit(MAX_HOT_KEYS).select(*on, n_salts)
 
 
 def with_salt_count(rows: DataFrame, hot: DataFrame) -> DataFrame:

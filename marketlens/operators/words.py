@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.mood import LABELS, POLAR_LABELS, labelled, polar_counts
 from marketlens.functions.statistics import clip
 from marketlens.functions.text import letter_tokens, lower_case, mask_control_chars, spaced_words
+from marketlens.operators.lists import unlisted
 from marketlens.operators.skew import top_per_group
 
 MIN_WORD_LENGTH = 4
@@ -34,7 +35,7 @@ def words_of(
     punctuation trimmed, that is long enough and not a stop word.
     """
     words = F.explode(spaced_words(lower_case(mask_control_chars("title")), min_length))
-    return posts.select(*keep, words.alias("word")).join(stop_words, "word", "left_anti")
+    return unlisted(posts.select(*keep, words.alias("word")), "word", stop_words)
 
 
 def word_frequencies(

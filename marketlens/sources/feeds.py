@@ -8,6 +8,7 @@ import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.sources.folders import Folder
 from marketlens.sources.stages import resume_stage
@@ -41,7 +42,9 @@ def replay_in_order(
     def write(path: str) -> None:
         n_cores = spark.sparkContext.defaultParallelism
         n_files = max(min_batches * n_cores, rows.rdd.getNumPartitions())
-        rows.repartitionByRange(n_files, *arrival).write.parquet(path)
+        # Rows that tie, however many, are split by the partition that they come from.
+        spread = rows.withColumn("origin", F.spark_partition_id())
+        spread.repartitionByRange(n_files, *arrival, "origin").drop("origin").write.parquet(path)
         files, now = Folder(spark, path), time.time_ns() // 1_000_000
         for age, name in enumerate(reversed(files.sizes())):
             files.set_modified(name, now - 1000 * age)

@@ -117,7 +117,8 @@ class StoredTable:
             self._commit(change, combine(self.read(), incoming), replaced=[])
             return
         incoming = materialize(incoming)
-        keys = incoming.select(*on).distinct()
+        # With a shuffle of their own under the join, Spark can split a key that has many rows.
+        keys = incoming.select(*on).distinct().hint("rebalance")
         files = self._files_holding(incoming.select(*on))
         stored = self._read(files)
         merged = combine(stored.join(keys, list(on), "left_semi"), incoming)

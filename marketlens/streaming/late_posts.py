@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.times import HOUR, MINUTE, seconds_between, time_bucket
+from marketlens.operators.scans import computed_once
 from marketlens.session import concurrently
 from marketlens.sources.stored_table import Change, StoredTable
 from marketlens.streaming.running import RunningJob, for_each_batch
@@ -37,7 +38,7 @@ class HourlyClosing:
 
     def start(self, mentions: DataFrame, live: bool = False) -> RunningJob:
         """Follow a stream of `watched_mentions`. The job's result is `counts`."""
-        timed = mentions.where(F.col("created_at").isNotNull())
+        timed = computed_once(mentions, "created_at").where(F.col("created_at").isNotNull())
         rows = timed.withColumn("timeslice", time_bucket("created_at"))
         query = for_each_batch(rows.select(self.late.columns), self._take, self._output, live)
         return RunningJob(query, self.counts.read)

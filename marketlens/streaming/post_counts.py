@@ -7,12 +7,16 @@ arrives. The two jobs that count distinct posts keep their ids in Spark's state
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.indicators import so_far
 from marketlens.functions.mood import NEGATIVE, labelled, polar_counts
 from marketlens.functions.times import MINUTE, seconds_between, time_bucket
+from marketlens.operators.scans import computed_once
 from marketlens.sources.stored_table import Change, StoredTable
 from marketlens.streaming.running import RunningJob, for_each_batch
 
@@ -25,10 +29,26 @@ _SESSION_SCHEMA = """
     n_negative bigint"""
 
 
-def _timed(posts: DataFrame, forget_after: str | None = None) -> DataFrame:
-    timed = posts.where(F.col("created_at").isNotNull())
-    timed = timed.select("cashtag", "post_id", "created_at", "sentiment")
-    return timed.withWatermark("created_at", forget_after) if forget_after else timed
+def _timed(posts: DataFrame) -> DataFrame:
+    narrow = posts.select("cashtag", "post_id", "created_at", "sentiment")
+    return computed_once(narrow, "created_at").where(F.col("created_at").isNotNull())
+
+
+def _ready_to_count(posts: DataFrame, forget_after: str | None) -> DataFrame:
+    """Timed posts, less the copies within each Arrow batch, and with the watermark if there is one.
+
+    On a stream `dropDuplicates` shuffles every row, so a post that is delivered over and over
+    would otherwise swamp the one task that knows it.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    timed = _timed(posts)
+    thinned = timed.mapInArrow(without_copies, timed.schema)
+    return thinned.withWatermark("created_at", forget_after) if forget_after else thinned
 
 
 def keep_hourly_sentiment(
@@ -38,7 +58,7 @@ def keep_hourly_sentiment(
     key = ["timeslice", "cashtag", "sentiment"]
     table = StoredTable(posts.sparkSession, f"{output}/counts", _HOURLY_SCHEMA, key)
     counts = (
-        _timed(posts, forget_after)
+        _ready_to_count(posts, forget_after)
         .select("cashtag", "sentiment", F.window("created_at", "1 hour"), "post_id")
         .dropDuplicates()
         .groupBy("cashtag", "sentiment", "window")
@@ -69,7 +89,7 @@ def keep_negative_alerts(
     # Streams have no distinct count, so each post is entered once in each tally that it belongs to.
     tallies = F.when(labelled(NEGATIVE), F.lit(["all", NEGATIVE])).otherwise(F.lit(["all"]))
     spans = (
-        _timed(posts, forget_after)
+        _ready_to_count(posts, forget_after)
         .withColumn("tally", F.explode(tallies))
         .withColumn("window", F.window("created_at", f"{span_hours} hours", "1 hour"))
         .dropDuplicates(["cashtag", "window", "tally", "post_id"])

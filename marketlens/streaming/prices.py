@@ -14,6 +14,7 @@ from marketlens.functions.mood import POLAR_LABELS, POSITIVE, labelled
 from marketlens.functions.text import cashtag_of
 from marketlens.jobs.price_updates import RESUME_SCHEMA, PriceStore
 from marketlens.operators.bars import BAR_SCHEMA, accepted_rows, settle_bars
+from marketlens.operators.scans import computed_once
 from marketlens.operators.skew import salted_join
 from marketlens.sources.stored_table import Change, StoredTable
 from marketlens.streaming.running import RunningJob, for_each_batch
@@ -59,7 +60,7 @@ def keep_posts_with_bars(
     spark, by_date = posts.sparkSession, ["trade_date", "symbol"]
     bars = StoredTable(spark, f"{output}/bars", BAR_SCHEMA, by_date)
     table = StoredTable(spark, f"{output}/posts", _PRICED_POST_SCHEMA, [*_TAG_DAY, "delivery_id"])
-    post_events = posts.where(F.col("post_day").isNotNull()).select(*_POST_COLUMNS)
+    post_events = computed_once(posts.select(*_POST_COLUMNS), "post_day").dropna(subset="post_day")
     price_events = accepted_rows(price_rows).select(
         cashtag_of("symbol").alias("cashtag"),
         F.col("trade_date").alias("post_day"),

@@ -54,6 +54,10 @@ def test_rankings_are_cut_before_their_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
 
 
+def test_the_watchlist_reaches_the_scan(plan_of):
+    assert "PushedFilters: [In(cashtag" in plan_of("posts_in_range")
+
+
 def test_a_join_of_posts_and_prices_reads_no_text_and_parses_each_value_once(plan_of):
     plan = plan_of("sentiment_return_correlation")
     assert "title" not in plan

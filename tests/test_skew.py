@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketlens.operators import graphs, skew
+from marketlens.operators import graphs, lists, skew
 from marketlens.operators.as_of import as_of_join, dated_facts
 from marketlens.operators.evaluation import area_under_roc
 from marketlens.operators.networks import author_influence
@@ -20,8 +20,8 @@ from tests.samples import entry, table
 @pytest.fixture
 def small_tasks(monkeypatch, set_conf):
     """Make a few hundred rows behave like many: keys turn hot early and partitions stay apart."""
-    for module in (skew, graphs):
-        monkeypatch.setattr(module, "ROWS_PER_TASK", 20)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)
+    monkeypatch.setattr(graphs, "LINKS_PER_TASK", 20)
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
 
@@ -132,3 +132,12 @@ def test_influence_is_page_rank_over_distinct_mentions(spark):
     posts = [entry(n, title, author=author) for n, (author, title) in enumerate(said * 2)]
     links = [("ann", "bob"), ("bob", "cy"), ("bob", "ann"), ("dee", "cy")]
     assert_same_rows(author_influence(table(spark, "post_archive", posts)), _page_rank(links, 20))
+
+
+@pytest.mark.parametrize("max_filter_values", [0, 10])
+def test_lists_filter_alike_whether_inlined_or_joined(spark, monkeypatch, max_filter_values):
+    monkeypatch.setattr(lists, "MAX_FILTER_VALUES", max_filter_values)
+    rows = table(spark, "word string", [("it's",), ("it's",), ("other",), (None,)])
+    values = table(spark, "word string", [("it's",), ("it's",), (None,)])
+    assert rows_of(lists.listed(rows, "word", values)) == [("it's",), ("it's",)]
+    assert rows_of(lists.unlisted(rows, "word", values)) == [(None,), ("other",)]
