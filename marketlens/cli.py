@@ -30,7 +30,7 @@ Options = argparse.Namespace
 def prices(spark: SparkSession, options: Options) -> DataFrame:
     """Turn daily prices into signals, a training table, models and predictions."""
     return run_price_prediction(
-        spark, options.source, options.output, options.format, options.max_bars
+        spark, options.source, options.output, options.format, options.max_bars, options.per_symbol
     )
 
 
@@ -107,9 +107,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--format", choices=formats, default="parquet", help="of the source")
         return command
 
-    job(prices, "parquet", "csv").add_argument(
-        "--max-bars", type=int, help="study only this many bars of each symbol after the warm-up"
-    )
+    pricing = job(prices, "parquet", "csv")
+    pricing.add_argument("--max-bars", type=int, help="of each symbol, after the warm-up")
+    pricing.add_argument("--per-symbol", action="store_true", help="write a file for each symbol")
     job(screens, "parquet", "csv")
     ingesting = job(ingest, "parquet", "json")
     reporting = job(reports, "parquet", "json", "orc")

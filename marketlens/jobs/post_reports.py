@@ -13,7 +13,7 @@ from marketlens.operators.post_activity import hourly_sentiment_counts
 from marketlens.operators.posts import REPORT_DAYS, TimeRange, posts_in_range
 from marketlens.operators.words import word_clouds
 from marketlens.session import concurrently, materialize
-from marketlens.sources.sinks import require_new, write_delimited_text
+from marketlens.sources.sinks import one_file_each, require_new, write_delimited_text
 from marketlens.sources.stages import resume_stage, rows_fingerprint
 
 _WORD_SCHEMA = "sentiment string, word string, n_uses bigint, word_rank int, weight double"
@@ -53,7 +53,8 @@ def store_word_report(
     """Write the word-cloud table with a folder for each watched tag, and return it."""
     require_new(posts.sparkSession, path)
     clouds = materialize(word_clouds(posts_in_range(posts, watchlist, span), stop_words))
-    clouds.repartition("cashtag").write.partitionBy("cashtag").parquet(path)
+    by_tag = one_file_each(clouds, "cashtag", ["sentiment", "word_rank"])
+    by_tag.write.partitionBy("cashtag").parquet(path)
     return clouds
 
 

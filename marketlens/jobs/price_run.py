@@ -26,6 +26,7 @@ def run_price_prediction(
     output: str,
     file_format: str = "parquet",
     max_bars: int | None = None,
+    per_symbol: bool = False,
 ) -> DataFrame:
     """Store bars, signal table, training table, models and predictions; summarise each symbol.
 
@@ -43,17 +44,17 @@ def run_price_prediction(
         lambda path: prices.store_bars(prices.open_prices(spark, source, file_format), path),
     )
     bars = spark.read.schema(BAR_SCHEMA).parquet(f"{checked}/bars")
-    study = f"{checked} with max_bars={max_bars}"
+    study = f"{checked} with {max_bars=}, {per_symbol=}"
 
     def signal_stage() -> str:
         index = price_index(bars, max_bars=max_bars)
-        return stage("price_index", study, partial(write_csv, index, series=BAR_KEY))
+        return stage("price_index", study, lambda path: write_csv(index, path, BAR_KEY, per_symbol))
 
     def model_stages() -> tuple[str, str, str]:
-        store_training = partial(prices.store_training_table, bars, max_bars=max_bars)
-        training = stage("training_table", study, store_training)
+        store = partial(prices.store_training_table, bars, max_bars=max_bars, per_symbol=per_symbol)
+        training = stage("training_table", study, store)
         models = stage("models", training, partial(prices.train_models, spark, training))
-        predict = partial(prices.store_predictions, spark, training, models)
+        predict = partial(prices.store_predictions, spark, training, models, per_symbol=per_symbol)
         return training, models, stage("predictions", models, predict)
 
     index, (training, models, predictions) = concurrently(spark, signal_stage, model_stages)

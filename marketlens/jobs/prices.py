@@ -1,6 +1,7 @@
 """The price jobs: bars, the signal table, the training table, models and predictions.
 
 Each job writes into its own output folder and refuses one that already holds its results.
+With `per_symbol`, CSV goes into a folder for each symbol, whose one file has no symbol column.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from marketlens.models import price_models
 from marketlens.models.factors import DIVERGED
 from marketlens.models.least_squares import Descent
 from marketlens.operators.bars import BAR_KEY, PriceLoad, check_price_rows
+from marketlens.operators.scans import on_all_cores
 from marketlens.operators.signals import price_index
 from marketlens.session import concurrently, materialize
 from marketlens.sources.provider_files import (
@@ -32,7 +34,7 @@ from marketlens.sources.text_files import read_lines
 def open_prices(spark: SparkSession, path: str, file_format: str = "parquet") -> PriceLoad:
     """Check the prices in a Parquet table of raw lines, or in a folder of headered CSV files."""
     if file_format == "parquet":
-        return check_price_rows(read_parquet(spark, path, SCHEMAS["price_rows"]))
+        return check_price_rows(on_all_cores(read_parquet(spark, path, SCHEMAS["price_rows"])))
     if file_format == "csv":
         return check_price_lines(parse_price_lines(read_lines(spark, path, is_price_file())))
     raise ValueError(f"Prices come as parquet or csv, not {file_format!r}")
@@ -65,18 +67,21 @@ def store_price_index(
     output: str,
     thresholds: Thresholds = Thresholds(),
     max_bars: int | None = None,
+    per_symbol: bool = False,
 ) -> DataFrame:
     """Write `price_index` as headerless CSV and the `rejected` lines; return the stored table."""
 
     def store(path: str) -> DataFrame:
-        return write_csv(price_index(prices.bars, thresholds, max_bars), path, series=BAR_KEY)
+        return write_csv(price_index(prices.bars, thresholds, max_bars), path, BAR_KEY, per_symbol)
 
     return _store_beside_rejects(prices, output, "price_index", store)
 
 
-def store_training_table(bars: DataFrame, path: str, max_bars: int | None = None) -> DataFrame:
+def store_training_table(
+    bars: DataFrame, path: str, max_bars: int | None = None, per_symbol: bool = False
+) -> DataFrame:
     """Write the training table as headerless CSV; return it as stored."""
-    return write_csv(price_models.training_table(bars, max_bars), path, series=BAR_KEY)
+    return write_csv(price_models.training_table(bars, max_bars), path, BAR_KEY, per_symbol)
 
 
 def read_training_examples(spark: SparkSession, training_path: str) -> DataFrame:
@@ -93,12 +98,13 @@ def train_models(spark: SparkSession, training_path: str, models_path: str) -> D
 
 
 def store_predictions(
-    spark: SparkSession, training_path: str, models_path: str, path: str
+    spark: SparkSession, training_path: str, models_path: str, path: str, per_symbol: bool = False
 ) -> DataFrame:
     """Score stored training files with saved models into headerless CSV; return it as stored."""
     examples = read_training_examples(spark, training_path)
     models = price_models.load_models(spark, models_path)
-    return write_csv(price_models.predict_closes(examples, models), path)
+    predictions = price_models.predict_closes(examples, models)
+    return write_csv(predictions, path, BAR_KEY if per_symbol else (), per_symbol)
 
 
 def train_by_descent(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,13 @@ BAR_SCHEMA = """
 # A line without one of these is no use to any indicator.
 REQUIRED = ("symbol", "trade_date", "close_price")
 
+_PARSERS = {
+    "symbol": parse_symbol,
+    "trade_date": parse_day,
+    **dict.fromkeys(PRICES, parse_price),
+    "volume": parse_volume,
+}
+
 # The latest download of a day wins. Its values break ties, so row order never decides.
 _PRECEDENCE = (
     "fetched_at",
@@ -40,14 +48,9 @@ class PriceLoad(NamedTuple):
     rejected: DataFrame
 
 
-def typed_price_columns() -> dict[str, Column]:
+def typed_price_columns(columns: Iterable[str] = _PARSERS) -> dict[str, Column]:
     """The typed replacement for each text column of a price line."""
-    return {
-        "symbol": parse_symbol(F.col("symbol")),
-        "trade_date": parse_day(F.col("trade_date")),
-        **{price: parse_price(F.col(price)) for price in PRICES},
-        "volume": parse_volume(F.col("volume")),
-    }
+    return {column: _PARSERS[column](F.col(column)) for column in columns}
 
 
 def is_acceptable() -> Column:
@@ -63,7 +66,7 @@ def accepted_rows(price_rows: DataFrame) -> DataFrame:
 
 def rejected_rows(price_rows: DataFrame) -> DataFrame:
     """The other lines as they came, with the `reason` for rejecting each."""
-    typed = typed_price_columns()
+    typed = typed_price_columns(REQUIRED)
     faults = [F.when(typed[column].isNull(), f"unusable {column}") for column in REQUIRED]
     return price_rows.withColumn("reason", F.concat_ws(", ", *faults)).where(F.col("reason") != "")
 

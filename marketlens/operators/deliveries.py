@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.parsing import is_finite
 from marketlens.functions.text import is_cashtag, letter_tokens, mentioned_cashtags, upper_case
 from marketlens.functions.times import format_post_time, parse_post_time, utc_day
 from marketlens.operators.labelling import with_sentiment
@@ -21,6 +22,7 @@ RECORD_KEYS = {
     "sentiment": "sentiment",
     "hashtags": "hashtags",
 }
+_COORDINATES = ("latitude", "longitude")
 
 
 def flatten(deliveries: DataFrame) -> DataFrame:
@@ -68,7 +70,9 @@ def labelled_mentions(deliveries: DataFrame, watchlist: DataFrame, lexicon: Data
 
 def index_records(deliveries: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each delivery as one line of flat JSON for a search index, with every key present."""
-    posts = enrich(deliveries, lexicon)
+    # JSON has no way to write NaN or an infinity as a number.
+    numbers = {name: F.when(is_finite(F.col(name)), F.col(name)) for name in _COORDINATES}
+    posts = enrich(deliveries, lexicon).withColumns(numbers)
     fields = F.struct(*[F.col(column).alias(key) for key, column in RECORD_KEYS.items()])
     return posts.withColumn("created_text", format_post_time("created_at")).select(
         "delivery_id",

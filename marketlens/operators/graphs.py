@@ -12,7 +12,7 @@ from marketlens.operators.skew import (
     with_one_salt,
     with_salt_count,
 )
-from marketlens.session import cached, materialize, materialize_measuring
+from marketlens.session import cached, materialize, materialize_measuring, n_cores
 
 # One task gets through this many links in about a second.
 LINKS_PER_TASK = 1_000_000
@@ -115,5 +115,5 @@ def _dealt_by_source(links: DataFrame, n_links: int, nodes: DataFrame) -> DataFr
     dealt = with_one_salt(with_salt_count(links, hubs), spread_by=["target"])
     dealt = dealt.join(with_every_salt(with_salt_count(sources, hubs)), ["source", "salt"])
     dealt = with_salt_count(dealt, hubs.withColumnRenamed("source", "target"))
-    n_tasks = max(links.sparkSession.sparkContext.defaultParallelism, n_links // LINKS_PER_TASK)
+    n_tasks = max(n_cores(links.sparkSession), n_links // LINKS_PER_TASK)
     return materialize(dealt).repartition(n_tasks, "source", "salt")

@@ -144,12 +144,14 @@ def distinct_authors(posts: DataFrame, log2_registers: int = 14) -> DataFrame:
         period("month", F.trunc("post_day", "month")),
         period("all", F.lit(None).cast("date")),
     )
+    # Once united with another, a sketch's estimate no longer depends on the order of its items.
+    merged = F.hll_union(F.hll_union_agg("authors"), F.hll_union_agg("authors"))
     return (
         days.select("*", F.inline(periods))
         .groupBy("cashtag", "period", "period_start")
         .agg(
             F.sum("n_entries").alias("n_entries"),
-            F.hll_sketch_estimate(F.hll_union_agg("authors")).alias("n_authors"),
+            F.hll_sketch_estimate(merged).alias("n_authors"),
         )
     )
 

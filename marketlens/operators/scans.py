@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.session import n_cores
+
 
 def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     """The same rows, on which later filters and joins use the `columns` without parsing them anew.
@@ -18,7 +20,7 @@ def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     return passed.withColumns(unpacked).drop("computed")
 
 
-def on_all_cores(scan: DataFrame, *by: str) -> DataFrame:
-    """Deal a file scan out by some columns, but only if its splits would leave most cores idle."""
-    n_cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(n_cores, *by) if 2 * scan.rdd.getNumPartitions() < n_cores else scan
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a file scan out evenly, if its splits would leave most cores idle."""
+    n_tasks = n_cores(scan.sparkSession)
+    return scan.repartition(n_tasks) if 2 * scan.rdd.getNumPartitions() < n_tasks else scan

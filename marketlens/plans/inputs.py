@@ -16,9 +16,14 @@ from marketlens.sources.text_files import split_into_lines
 from marketlens.sources.word_lists import decode_stop_words
 
 
+def price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw price lines."""
+    return on_all_cores(read_table(spark, data_dir, "price_rows"))
+
+
 def bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One settled bar for each symbol and day."""
-    return price_bars(read_table(spark, data_dir, "price_rows"))
+    return price_bars(price_rows(spark, data_dir))
 
 
 def returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +43,7 @@ def price_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of the second provider's files."""
-    lines = split_into_lines(read_table(spark, data_dir, "csv_files"))
-    return on_all_cores(lines, "file_name", "line_no")
+    return on_all_cores(split_into_lines(read_table(spark, data_dir, "csv_files")))
 
 
 def ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,17 +63,17 @@ def posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """`posts` for queries whose main cost is going through the texts."""
-    return on_all_cores(posts(spark, data_dir), "entry_id")
+    return on_all_cores(posts(spark, data_dir))
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded post feed as a table."""
-    return on_all_cores(read_table(spark, data_dir, "post_stream"), "delivery_id")
+    return on_all_cores(read_table(spark, data_dir, "post_stream"))
 
 
 def dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines that were captured from the post feed."""
-    return on_all_cores(read_table(spark, data_dir, "post_dumps"), "line_id")
+    return on_all_cores(read_table(spark, data_dir, "post_dumps"))
 
 
 def moods(spark: SparkSession, data_dir: str) -> DataFrame:

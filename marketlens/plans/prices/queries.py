@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.times import utc_instant
 from marketlens.jobs.price_updates import PriceStore
 from marketlens.jobs.prices import check_price_files, store_bars
-from marketlens.operators import bars, price_quality
+from marketlens.operators import bars, price_quality, splits
 from marketlens.plans import inputs
 from marketlens.session import scratch_folder
 from marketlens.sources.provider_files import check_price_lines, parse_price_lines
@@ -33,7 +33,7 @@ def _loads(price_rows: DataFrame, *cut_offs: datetime) -> list[tuple[Change, Dat
 
 def load_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type raw price lines into one stored bar for each symbol and day, setting bad lines aside."""
-    prices = bars.check_price_rows(read_table(spark, data_dir, "price_rows"))
+    prices = bars.check_price_rows(inputs.price_rows(spark, data_dir))
     return store_bars(prices, scratch_folder(spark, "bars"))
 
 
@@ -77,7 +77,7 @@ def refresh_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each symbol's bad, repeated, conflicting, incomplete and late price lines."""
-    return price_quality.audit_price_rows(read_table(spark, data_dir, "price_rows"))
+    return price_quality.audit_price_rows(inputs.price_rows(spark, data_dir))
 
 
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +85,11 @@ def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_quality.missing_trading_days(inputs.bars(spark, data_dir))
 
 
+def share_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a symbol's traded price jumps only because its shares were split."""
+    return splits.find_splits(inputs.bars(spark, data_dir))
+
+
 def reconcile_price_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which the two providers disagree or one of them has nothing."""
     second = check_price_lines(parse_price_lines(inputs.provider_lines(spark, data_dir)))

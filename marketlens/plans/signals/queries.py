@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.jobs.prices import store_price_index
-from marketlens.operators import backtests, correlations, market, signals, smoothing
+from marketlens.operators import backtests, correlations, market, signals, smoothing, splits
 from marketlens.operators.bars import check_price_rows
 from marketlens.plans import inputs
 from marketlens.session import scratch_folder
@@ -19,7 +19,7 @@ def indicator_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five votes, a buy, hold or sell signal and its same-day score, stored as CSV."""
-    prices = check_price_rows(read_table(spark, data_dir, "price_rows"))
+    prices = check_price_rows(inputs.price_rows(spark, data_dir))
     return store_price_index(prices, scratch_folder(spark, "price-index"))
 
 
@@ -28,6 +28,11 @@ def next_bar_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.price_index(inputs.bars(spark, data_dir), horizon=1)
 
 
+def adjusted_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signal table on adjusted prices, where a split is not mistaken for a crash."""
+    return signals.price_index(splits.adjust_bars(inputs.bars(spark, data_dir)))
+
+
 def rsi_on_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relative strength from nine gains and losses, with its vote."""
     return signals.rsi_on_changes(inputs.bars(spark, data_dir))

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.session import n_cores
 from marketlens.sources.folders import Folder
 from marketlens.sources.stages import resume_stage
 
@@ -40,8 +41,7 @@ def replay_in_order(
     spark = rows.sparkSession
 
     def write(path: str) -> None:
-        n_cores = spark.sparkContext.defaultParallelism
-        n_files = max(min_batches * n_cores, rows.rdd.getNumPartitions())
+        n_files = max(min_batches * n_cores(spark), rows.rdd.getNumPartitions())
         # Rows that tie, however many, are split by the partition that they come from.
         spread = rows.withColumn("origin", F.spark_partition_id())
         spread.repartitionByRange(n_files, *arrival, "origin").drop("origin").write.parquet(path)

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from marketlens.session import materialize
+from marketlens.session import materialize, n_cores
 from marketlens.sources.folders import Folder
 
 # Quotes are doubled and blanks are kept, so that any symbol reads back as it was written.
@@ -41,33 +42,45 @@ def set_aside(rows: DataFrame, is_bad: Column, path: str) -> DataFrame:
 
 
 def write_csv(
-    rows: DataFrame, path: str, series: Sequence[str] = (), header: bool = False
+    rows: DataFrame,
+    path: str,
+    series: Sequence[str] = (),
+    folder_each: bool = False,
+    header: bool = False,
 ) -> DataFrame:
     """Write CSV part files in parallel and return them as read back.
 
     With `series`, all rows that agree in its first column go to one file, in order of the others.
+    With `folder_each` too, that file lies alone in a folder whose name stands in for the column.
     """
     require_new(rows.sparkSession, path)
-    if series:
-        rows = rows.repartition(series[0]).sortWithinPartitions(*series)
-    rows.write.options(header=header, **_CSV_DIALECT).csv(path)
+    ordered = rows.repartition(series[0]).sortWithinPartitions(*series) if series else rows
+    writer = ordered.write.partitionBy(series[0]) if folder_each else ordered.write
+    writer.options(header=header, **_CSV_DIALECT).csv(path)
     return read_csv(rows.sparkSession, path, rows.schema.toDDL(), header)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, header: bool = False) -> DataFrame:
     """Read what `write_csv` wrote, binding columns by position. A damaged line is an error."""
     reader = spark.read.schema(schema).options(header=header, **_CSV_DIALECT)
-    return reader.csv(path, mode="FAILFAST", multiLine=True)
+    rows = reader.csv(path, mode="FAILFAST", multiLine=True)
+    return rows.select(StructType.fromDDL(schema).names)
 
 
-def write_delimited_text(
-    rows: DataFrame, fields: Sequence[Column], path: str, one_per: str, order: Sequence[str]
-) -> None:
-    """Write one text file per value of `one_per`, with unquoted fields and "null" for null.
+def one_file_each(report: DataFrame, column: str, order: Sequence[str]) -> DataFrame:
+    """Arrange a report, which has few rows for any value of `column`, to be written by it.
 
-    It is meant for reports, whose rows per value are few.
+    Opening files costs more than filling them, so even a small report is spread over all cores.
     """
-    require_new(rows.sparkSession, path)
+    spread = report.repartition(n_cores(report.sparkSession), column)
+    return spread.sortWithinPartitions(column, *order)
+
+
+def write_delimited_text(
+    report: DataFrame, fields: Sequence[Column], path: str, one_per: str, order: Sequence[str]
+) -> None:
+    """Write one text file per value of `one_per`, with unquoted fields and "null" for null."""
+    require_new(report.sparkSession, path)
     line = F.concat_ws(",", *[F.coalesce(field.cast("string"), F.lit("null")) for field in fields])
-    lines = rows.repartition(one_per).sortWithinPartitions(one_per, *order).select(one_per, line)
+    lines = one_file_each(report, one_per, order).select(one_per, line)
     lines.write.partitionBy(one_per).text(path)

@@ -46,6 +46,8 @@ def _hand_made(tag: str) -> dict[str, list[dict]]:
             *price_series("FLAT", [50] * 30),
             *price_series(' a,"b ', range(90, 120)),
             *price_series("SHORT", [5] * 11),
+            price_line("SPLIT", 0, 10, adj_close="5"),
+            price_line("SPLIT", 1, 5),
             price_line("NOCLOSE", 0, 5, close_price="NaN"),
             price_line("FLAT", 3, 50, volume="1e15", high_price="-1"),
             price_line("FLAT", 4, 50, trade_date="2016-02-30"),

@@ -38,6 +38,14 @@ def test_author_counts_are_within_a_few_percent(spark, odd_data):
         assert n_authors == pytest.approx(len(set(names) - {None}), rel=0.03)
 
 
+def test_author_counts_ignore_order_and_repeats(spark):
+    crowd = [entry(n, author=f"name{n}") for n in range(9000)]
+    once = with_post_times(table(spark, "post_archive", crowd)).coalesce(1)
+    jumbled = with_post_times(table(spark, "post_archive", crowd[::-1] * 2))
+    estimates = (rows_of(distinct_authors(posts), "n_authors") for posts in (once, jumbled))
+    assert next(estimates) == next(estimates)
+
+
 def test_frequent_words_are_all_found_and_closely_counted(spark, large_data):
     uses, totals = Counter(), Counter()
     exact = word_frequencies(spark, large_data).groupBy("sentiment", "word").sum("n_uses")

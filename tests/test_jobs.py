@@ -81,6 +81,17 @@ def test_a_price_run_keeps_finished_stages_and_redoes_the_rest(spark, tmp_path,
     assert rows_of(rerun, *counts) == [("A", 20, 9, 3, 3, True)]
 
 
+def test_a_price_run_can_write_one_file_for_each_symbol(spark, tmp_path, output):
+    source = write_table(tmp_path, "price_rows", [*LINES, *price_series("007", range(5, 25))])
+    summary = run_price_prediction(spark, source, output, max_bars=30, per_symbol=True)
+    counts = rows_of(summary, "symbol", "n_index_rows", "n_training_rows")
+    assert counts == [("007", 9, 3), ("A", 29, 23), ("B", 29, 23)]
+    for stage, n_fields in {"price_index": 15, "training_table": 13, "predictions": 3}.items():
+        (file,) = Path(output, stage).glob("attempt-*/symbol=A/part-*")
+        lines = file.read_text().splitlines()
+        assert lines == sorted(lines) and len(lines[0].split(",")) == n_fields
+
+
 def test_refreshed_signals_equal_signals_from_scratch(spark, output, monkeypatch):
     monkeypatch.setattr(stored_table, "SMALL_TABLE_BYTES", 0)
     a, b, later = LINES[:60], LINES[60:], datetime(2017, 1, 1)

@@ -1,6 +1,7 @@
 """Sentiment and language labels, and flat records. The posts are made up for the tests."""
 
 import json
+import math
 
 import pytest
 
@@ -77,7 +78,7 @@ def test_index_records_keep_every_key_and_the_whole_text(spark, output):
         geo={"latitude": 1.5, "longitude": -2.0},
         entities={"hashtags": [{"tag_text": "b"}, None, {"tag_text": None}, {"tag_text": "a"}]},
     )
-    bare = delivery(2, None, created_at="junk", retweet_count=None)
+    bare = delivery(2, None, created_at="junk", retweet_count=None, geo={"latitude": math.nan})
     deliveries = table(spark, "post_stream", [full, bare])
 
     exported = export_index_records(deliveries, table(spark, "lexicon", LEXICON), output)

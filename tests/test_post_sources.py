@@ -6,6 +6,8 @@ from datetime import UTC, datetime
 import pytest
 
 from marketlens.jobs.post_upkeep import check_dump_lines
+from marketlens.plans import inputs
+from marketlens.plans.posts.queries import merge_post_dumps
 from marketlens.sources import word_lists
 from marketlens.sources.post_archive import read_post_archive, with_post_times
 from marketlens.sources.post_dumps import parse_dump_lines, read_dump_folder
@@ -94,6 +96,27 @@ def test_dump_lines_read_as_with_a_plain_json_parser(spark, small_data, output):
     assert_same_rows(spark.read.parquet(f"{output}/malformed"), malformed)
 
 
+def test_a_backfill_equals_merging_the_lines_one_by_one(spark, odd_data):
+    columns = ["entry_id", "post_id", "created_at", "author", "title", "retweet_count"]
+    archive = rows_of(inputs.posts(spark, odd_data), *columns)
+    posts = {post_id: ["kept", *content] for _, post_id, *content in archive}
+    dump = sorted(tuple(row.values()) for row in stored_rows(odd_data, "post_dumps"))
+    lines = [_parse_line(payload) for _, payload in dump]
+
+    def null_lowest(count):
+        return count is not None, count or 0
+
+    least_retweeted_first = sorted(lines, key=lambda line: null_lowest(line[4]))
+    news = {line[1]: line[2:6] for line in least_retweeted_first if line[0] == "post"}
+    for post_id, (created_at, text, count, author) in news.items():
+        post = posts.setdefault(post_id, ["inserted", created_at, author, text, count])
+        if null_lowest(count) > null_lowest(post[-1]):
+            post[0], post[-1] = "updated", count
+    deleted = {line[1] for line in lines if line[0] == "delete"}
+    wanted = [(post_id, *post) for post_id, post in posts.items() if post_id not in deleted]
+    assert_same_rows(merge_post_dumps(spark, odd_data), wanted)
+
+
 def test_dump_lines_of_a_folder_are_numbered_across_its_files(spark, tmp_path):
     (tmp_path / "1.json").write_text('{"id":5}\r\n\n{"id":')
     (tmp_path / "2.json").write_text('{"delete":{"id":5}}\n')

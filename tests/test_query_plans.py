@@ -5,6 +5,7 @@ import re
 import pytest
 
 from marketlens.jobs.post_upkeep import store_compacted_archive
+from marketlens.operators import scans
 from marketlens.operators.posts import REPORT_DAYS, created_in
 from marketlens.plans import inputs
 from marketlens.plans.catalog import named_queries
@@ -38,7 +39,9 @@ def explained(capsys):
 
 
 @pytest.fixture
-def plan_of(spark, tiny_data, explained):
+def plan_of(spark, tiny_data, explained, monkeypatch):
+    """A query's plan as it is for input with enough splits to keep every core busy."""
+    monkeypatch.setattr(scans, "n_cores", lambda spark: 1)
     return lambda name: explained(named_queries()[name](spark, tiny_data))
 
 

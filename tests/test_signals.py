@@ -13,6 +13,7 @@ from marketlens.models.price_models import training_table
 from marketlens.operators import signals
 from marketlens.operators.bars import cap_history, check_price_rows, price_bars
 from marketlens.operators.smoothing import smoothed_rsi
+from marketlens.operators.splits import adjust_bars, find_splits
 from tests.comparing import assert_same_rows, records, rows_of
 from tests.samples import day, price_line, price_series, random_walk, table
 
@@ -70,6 +71,22 @@ def test_a_study_of_400_bars_is_the_start_of_the_whole_table(spark):
     assert rows_of(cap_history(bars), "bar_no", "n_cut") == [(n, 40) for n in range(10, 410)]
 
 
+def test_a_split_is_found_and_leaves_adjusted_signals_unchanged(spark):
+    unsplit = price_series("A", CLOSES)
+    traded = [dict(line) for line in unsplit]
+    for line in traded[:14]:
+        for price in ("open_price", "high_price", "low_price", "close_price"):
+            line[price] = str(2 * int(line[price]))
+        line["volume"] = str(int(line["volume"]) // 2)
+    traded[0]["adj_close"] = traded[12]["adj_close"] = traded[16]["adj_close"] = None
+
+    bars = bars_of(spark, traded)
+
+    assert rows_of(find_splits(bars)) == [("A", day(14), 202, 100, 2)]
+    wanted = signals.price_index(bars_of(spark, unsplit))
+    assert_same_rows(signals.price_index(adjust_bars(bars)), wanted)
+
+
 def test_the_latest_line_wins_whole_and_bad_lines_keep_their_text(spark):
     later = datetime(2016, 6, 1)
     lines = [
