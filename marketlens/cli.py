@@ -21,7 +21,7 @@ from marketlens.sources.feeds import read_feed
 from marketlens.sources.post_archive import read_post_archive
 from marketlens.sources.sinks import require_new, write_parquet
 from marketlens.sources.stages import files_fingerprint
-from marketlens.sources.tables import SCHEMAS, read_parquet
+from marketlens.sources.tables import SCHEMAS, MissingColumnsError, read_parquet
 from marketlens.streaming.ingest import archive_posts
 
 Options = argparse.Namespace
@@ -136,9 +136,14 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.run is None:
         for name, function in named_queries().items():
             print(f"{name:30}{function.__doc__}")
-    else:
-        options.run(SparkSession.getActiveSession() or build_session(), options).show(truncate=40)
+        return
+    try:
+        result = options.run(SparkSession.getActiveSession() or build_session(), options)
+    except (FileExistsError, MissingColumnsError) as refusal:
+        parser.exit(1, f"{parser.prog}: {refusal}\n")
+    result.show(truncate=40)

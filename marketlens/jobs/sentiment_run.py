@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from marketlens.jobs.post_reports import run_post_reports
 from marketlens.operators.deliveries import labelled_mentions, mentionable_tags
 from marketlens.operators.posts import REPORT_DAYS, TimeRange
-from marketlens.streaming.ingest import archive_posts
+from marketlens.streaming.ingest import archive_posts, as_entries
 
 
 def run_sentiment(
@@ -25,7 +25,7 @@ def run_sentiment(
     """
     archive = archive_posts(labelled_mentions(deliveries, watchlist, lexicon), output).finish()
     return run_post_reports(
-        archive.withColumnRenamed("post_text", "title"),
+        as_entries(archive),
         mentionable_tags(watchlist),
         stop_words,
         output,

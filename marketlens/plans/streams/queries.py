@@ -110,6 +110,9 @@ def stream_price_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_posts_with_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each live post its day's open and close from the live price feed."""
-    posts = _labelled(_feed(spark, data_dir), data_dir)
-    price_rows, output = _feed(spark, data_dir, "price_rows"), scratch_folder(spark, "priced-posts")
-    return prices.keep_posts_with_bars(posts, price_rows, output).finish()
+    return prices.keep_posts_with_bars(
+        _labelled(_feed(spark, data_dir), data_dir),
+        _feed(spark, data_dir, "price_rows"),
+        read_table(spark, data_dir, "watchlist"),
+        scratch_folder(spark, "priced-posts"),
+    ).finish()

@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.indicators import bars_ahead
 from marketlens.functions.mood import POLAR_LABELS, POSITIVE, labelled
+from marketlens.functions.parsing import parse_symbol
 from marketlens.functions.text import cashtag_of
 from marketlens.jobs.price_updates import RESUME_SCHEMA, PriceStore
 from marketlens.operators.bars import BAR_SCHEMA, accepted_rows, settle_bars
+from marketlens.operators.deliveries import mentionable_tags
+from marketlens.operators.posts import watched
 from marketlens.operators.scans import computed_once
 from marketlens.operators.skew import salted_join
-from marketlens.sources.stored_table import Change, StoredTable
+from marketlens.session import materialize
+from marketlens.sources.stored_table import Change, StoredTable, value_range
 from marketlens.streaming.running import RunningJob, for_each_batch
 
 _SIGNAL_SCHEMA = f"""
@@ -50,27 +54,28 @@ def keep_current_signals(price_rows: DataFrame, output: str, live: bool = False)
 
 
 def keep_posts_with_bars(
-    posts: DataFrame, price_rows: DataFrame, output: str, live: bool = False
+    posts: DataFrame, price_rows: DataFrame, watchlist: DataFrame, output: str, live: bool = False
 ) -> RunningJob:
     """Keep the table `posts`: `labelled_mentions` with their day's open and close, once known.
 
     Spark's stream-stream join cannot revise a row when a price is corrected. So the two feeds run
-    as one stream with one checkpoint, and every batch reprices the tag days that it touches.
+    as one stream with one checkpoint, and every batch reprices the tag days that it touches. Only
+    the prices of the watchlist's symbols can meet a post, so only those are kept, in `bars`.
     """
     spark, by_date = posts.sparkSession, ["trade_date", "symbol"]
     bars = StoredTable(spark, f"{output}/bars", BAR_SCHEMA, by_date)
     table = StoredTable(spark, f"{output}/posts", _PRICED_POST_SCHEMA, [*_TAG_DAY, "delivery_id"])
-    post_events = computed_once(posts.select(*_POST_COLUMNS), "post_day").dropna(subset="post_day")
-    price_events = accepted_rows(price_rows).select(
-        cashtag_of("symbol").alias("cashtag"),
-        F.col("trade_date").alias("post_day"),
-        F.struct(*bars.columns).alias("line"),
+
+    tagged = price_rows.withColumn("cashtag", cashtag_of(parse_symbol(F.col("symbol"))))
+    price_events = accepted_rows(watched(tagged, mentionable_tags(watchlist))).select(
+        "cashtag", F.col("trade_date").alias("post_day"), F.struct(*bars.columns).alias("line")
     )
+    post_events = computed_once(posts.select(*_POST_COLUMNS), "post_day").dropna(subset="post_day")
     is_post = F.col("line").isNull()
 
     def reprice(stored: DataFrame, events: DataFrame) -> DataFrame:
         waiting = stored.select(*_POST_COLUMNS).union(events.where(is_post).select(*_POST_COLUMNS))
-        return _with_day_prices(waiting, bars.read())
+        return _with_day_prices(materialize(waiting), bars.read())
 
     def store(change: Change, events: DataFrame) -> None:
         lines = events.where(~is_post).select("line.*")
@@ -87,9 +92,7 @@ def _with_day_prices(posts: DataFrame, bars: DataFrame) -> DataFrame:
         cashtag_of("symbol").alias("cashtag"),
         "open_price",
         "close_price",
-    )
-    wanted = days.join(posts.select(*_TAG_DAY).distinct(), _TAG_DAY, "left_semi")
+    ).where(value_range(posts, "post_day"))
     rose = F.col("close_price") > F.col("open_price")
     agrees = F.when(labelled(*POLAR_LABELS), labelled(POSITIVE) == rose)
-    priced = salted_join(posts, wanted, _TAG_DAY, ["delivery_id"], "left")
-    return priced.withColumn("agrees", agrees)
+    return salted_join(posts, days, _TAG_DAY, ["delivery_id"], "left").withColumn("agrees", agrees)

@@ -1,4 +1,4 @@
-"""A copy of the sample tables with awkward rows added. The damage is made up for the tests."""
+"""A copy of the sample tables with awkward rows added."""
 
 from __future__ import annotations
 
@@ -27,6 +27,7 @@ _FILLED = {
     "post_stream": ["delivery_id", "post_id", "received_at"],
 }
 
+# Posts with control characters and other debris, made up for the tests.
 _TEXTS = [
     None,
     "",

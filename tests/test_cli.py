@@ -34,6 +34,12 @@ def test_a_named_query_is_shown_and_stored(spark, tiny_data, output, capsys):
     assert spark.read.parquet(output).count() > 0
 
 
+def test_an_existing_output_is_refused_in_one_line(spark, tiny_data, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["query", "financial_ratios", tiny_data, "--output", str(tmp_path)])
+    assert capsys.readouterr().err.startswith(f"marketlens: {tmp_path} already exists")
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

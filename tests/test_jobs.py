@@ -163,6 +163,7 @@ def test_readers_see_the_last_complete_edition_of_a_compacted_archive(spark, out
 
 
 def test_a_backfill_inserts_raises_and_deletes_once(spark, output):
+    # The feed lines, and the cut-off one after them, are made up for the test.
     lines = [
         {"delete": {"id": 5}},
         {"id": 1, "retweet_count": 9, "text": "edited"},

@@ -71,6 +71,7 @@ def test_the_sentiment_model_beats_the_commonest_label(spark, small_data, output
 
 
 def test_a_saved_model_labels_posts_by_their_sentences(spark, output):
+    # The posts and their labels are made up for the test.
     lessons = {"sunny": "positive", "stormy": "negative", "cloudy": "neutral"}
     taught = [entry(n, word, sentiment=lessons[word]) for n, word in enumerate([*lessons] * 5)]
     examples = sentiment.sentiment_examples(with_post_times(table(spark, "post_archive", taught)))
@@ -93,6 +94,7 @@ def test_the_sentence_model_labels_every_entry(spark, odd_data):
 
 def test_topics_separate_two_planted_vocabularies(spark, set_conf):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 30)
+    # The posts are made up for the test, from these words.
     themes = {
         "positive": "launch phone orders design".split(),
         "negative": "court fines probe trial".split(),

@@ -1,4 +1,4 @@
-"""Archives, dumps and word lists. The posts and the corrupted text are made up for the tests."""
+"""Archives, dumps and word lists."""
 
 import json
 from datetime import UTC, datetime
@@ -15,6 +15,7 @@ from marketlens.sources.tables import MissingColumnsError
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import entry, stored_rows, table
 
+# Deliberately broken or oddly typed feed lines, made up for the tests.
 ODD_LINES = [
     "",
     " \t\r",
@@ -140,6 +141,7 @@ def test_an_archive_reads_alike_from_any_format(spark, tmp_path, source_format):
 
 def test_a_stop_word_file_may_have_broken_bytes(spark, tmp_path):
     path = tmp_path / "stop.txt"
+    # The corrupted bytes are made up for the test.
     path.write_bytes(b"wat\xffch\r\n\n \tThe\t\nthe\n\xc3\x9cBER\n\xe2\x82\ncut\xe2\x82x")
     words = rows_of(word_lists.read_stop_word_file(spark, str(path)))
     assert words == [("cutx",), ("the",), ("watch",), ("über",)]

@@ -1,4 +1,4 @@
-"""Headered CSV files with a dialect each. The broken files are made up for the tests."""
+"""Headered CSV files with a dialect each."""
 
 import csv
 import re
@@ -13,6 +13,7 @@ from marketlens.sources.text_files import read_lines, split_into_lines
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import stored_rows, table, write_table
 
+# Deliberately broken files, made up for the tests.
 FILES = {
     "A.csv": '\ufeffClose,"Date",Note,Symbol,Close\r\n5,2017-05-01,"x, ""y""",a,6\r\n\r\n7,20\r\n',
     "b c+.csv": 'Date,Close\n2017-05-01,"8"\nDate,Close\n2017-05-02,9"\n',

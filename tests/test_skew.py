@@ -128,6 +128,7 @@ def test_page_rank_is_unchanged_by_splitting_hubs(spark, small_tasks):
 
 
 def test_influence_is_page_rank_over_distinct_mentions(spark):
+    # The accounts and their posts are made up for the test.
     said = [("Ann", "@BOB @bob @ann"), ("bob", "RT @cy: @ann"), ("dee", "x@cy"), (None, "@eve")]
     posts = [entry(n, title, author=author) for n, (author, title) in enumerate(said * 2)]
     links = [("ann", "bob"), ("bob", "cy"), ("bob", "ann"), ("dee", "cy")]

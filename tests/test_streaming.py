@@ -8,6 +8,7 @@ import pytest
 
 from marketlens.jobs.sentiment_run import run_sentiment
 from marketlens.operators.deliveries import labelled_mentions
+from marketlens.operators.posts import compact
 from marketlens.plans import inputs
 from marketlens.plans.catalog import equivalent_sql
 from marketlens.plans.streams.queries import preview_post_stream
@@ -126,12 +127,14 @@ def test_current_signals_follow_the_price_feed(price_feed, odd_data, output, arr
     assert_matches_sql(result, "stream_price_signals", odd_data)
 
 
-def test_posts_and_bars_meet_in_either_order(feed, price_feed, sample_posts, odd_data, output):
+def test_posts_and_bars_meet_in_any_order(spark, feed, price_feed, sample_posts, odd_data, output):
+    streams = sample_posts, price_feed.stream
+    watchlist = read_table(spark, odd_data, "watchlist")
     halves = (random_halves(stored_rows(odd_data, name)) for name in ("post_stream", "price_rows"))
     for deliveries, price_rows in zip(*halves):
         feed.add(deliveries)
         price_feed.add(price_rows)
-        result = prices.keep_posts_with_bars(sample_posts, price_feed.stream, output).finish()
+        result = prices.keep_posts_with_bars(*streams, watchlist, output).finish()
     assert_matches_sql(result, "stream_posts_with_bars", odd_data)
 
 
@@ -151,6 +154,9 @@ def test_a_sentiment_run_resumes_without_doubling_posts(spark, feed, odd_data, o
     assert Path(output, "archive", "post_day=2017-05-02").is_dir()
 
 
+# The posts in the tests below are made up.
+
+
 def test_a_live_job_archives_posts_as_they_come(feed, posts, output):
     job = ingest.archive_posts(posts, output, live=True)
     try:
@@ -162,6 +168,12 @@ def test_a_live_job_archives_posts_as_they_come(feed, posts, output):
         job.query.stop()
 
 
+def test_compaction_drops_the_redeliveries_of_an_ingested_archive(feed, posts, output):
+    feed.add([delivery(1, "$A"), delivery(2, "$A", post_id=1, retweet_count=4)])
+    entries = ingest.as_entries(ingest.archive_posts(posts, output).finish())
+    assert rows_of(compact(entries), "post_id", "n_entries", "retweet_count") == [(1, 2, 4)]
+
+
 def test_an_alert_is_withdrawn_when_later_posts_undo_it(feed, posts, output):
     feed.add([delivery(1, "$A crash"), delivery(2, "$A fraud"), delivery(3, "$A")])
     assert post_counts.keep_negative_alerts(posts, output).finish().count() == 6
