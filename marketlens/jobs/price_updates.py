@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.votes import score_signal
 from marketlens.operators.bars import BAR_KEY, BAR_SCHEMA, accepted_rows, rejected_rows, settle_bars
 from marketlens.operators.signals import ANCHOR_COLUMNS, INDEX_SCHEMA, resume_signals
-from marketlens.session import concurrently, materialize, materialize_measuring
+from marketlens.session import broadcast_if_few, concurrently, materialize, materialize_measuring
 from marketlens.sources.stored_table import Change, StoredTable, value_range
 from marketlens.sources.tables import SCHEMAS
 
@@ -56,15 +56,20 @@ class PriceStore:
         So each of the load's symbols resumes from its last `stored` signal before the first day
         that the load touches, and files of older bars are not read.
         """
-        since = accepted_rows(price_rows).groupBy("symbol").agg(F.min("trade_date").alias("since"))
-        still_holds = F.when(F.col("trade_date") < F.col("since"), F.struct(*ANCHOR_COLUMNS))
-        candidates = stored.join(since, "symbol").unionByName(since, allowMissingColumns=True)
+        touched = accepted_rows(price_rows).groupBy("symbol")
+        since, n_symbols = materialize_measuring(
+            touched.agg(F.min("trade_date").alias("since")), F.count("*")
+        )
+        earlier = stored.join(broadcast_if_few(since, n_symbols), "symbol")
+        candidates = earlier.unionByName(since, allowMissingColumns=True)
+        still_holds = F.when(F.col("trade_date") < F.col("since"), F.col("trade_date"))
+        anchor = [F.max_by(column, still_holds).alias(column) for column in ANCHOR_COLUMNS]
         anchors, earliest = materialize_measuring(
-            candidates.groupBy("symbol").agg(F.max(still_holds).alias("anchor")),
-            F.min(F.unix_date(F.coalesce("anchor.resume_from", F.lit("0001-01-01").cast("date")))),
+            candidates.groupBy("symbol").agg(*anchor),
+            F.min(F.unix_date(F.coalesce("resume_from", F.lit("0001-01-01").cast("date")))),
         )
         recent = F.col("trade_date") >= F.date_from_unix_date(F.lit(earliest))
-        return resume_signals(self.bars.read().where(recent), anchors)
+        return resume_signals(self.bars.read().where(recent), broadcast_if_few(anchors, n_symbols))
 
     def refresh_index(self, load: Change, price_rows: DataFrame) -> DataFrame:
         """Merge a load, bring the signal table up to date, and return the rows that changed."""

@@ -29,6 +29,7 @@ from marketlens.operators.bars import BAR_KEY
 from marketlens.operators.evaluation import area_under_roc
 from marketlens.operators.filings import COMPANY_YEAR, years_on
 from marketlens.operators.signals import with_next_label
+from marketlens.session import materialize_measuring
 
 
 def _features(values: Sequence[Column]) -> Column:
@@ -40,15 +41,15 @@ def _features(values: Sequence[Column]) -> Column:
 def direction_examples(signals: DataFrame, holdout_from: date = date(2017, 1, 1)) -> DataFrame:
     """For each bar with a successor: scale-free indicators, and whether the next close rose.
 
-    Moves are clipped, so that a split or a bad tick cannot dominate the fit.
+    Moves are measured in typical moves and clipped, so a split or bad tick cannot dominate the fit.
     """
     close = F.col("close_price")
     features = [
         *map(F.col, ("obv_vote", "momentum_vote", "rsi_vote", "stochastic_vote")),
         clip(F.col("rsi") / 50 - 1, -1, 1),
         clip(F.col("k") / 50 - 1, -1, 1),
-        clip(close / F.col("prev_close") - 1, -0.05, 0.05),
-        clip(close / F.col("lagged_close") - 1, -0.15, 0.15),
+        clip((close / F.col("prev_close") - 1) / 0.025, -2, 2),
+        clip((close / F.col("lagged_close") - 1) / 0.075, -2, 2),
     ]
     ahead = with_next_label(signals.withColumn("next_date", bars_ahead("trade_date")))
     return ahead.select(
@@ -83,13 +84,23 @@ def distress_examples(current: DataFrame, holdout_from: int = 2015) -> DataFrame
     )
 
 
-def fit_logistic(examples: DataFrame, penalty: float = 0.01) -> LogisticRegressionModel | None:
-    """Fit on the examples that are not held out; None if there are none."""
+def fit_logistic(
+    examples: DataFrame, penalty: float = 0.01, grid_step: float = 0.25
+) -> LogisticRegressionModel | None:
+    """Fit on the examples that are not held out; None if there are none.
+
+    The features are few and bounded, so one pass counts the examples by the nearest point of a
+    grid. The solver's many iterations then go over those weighted points, not over the data.
+    """
+    point = F.transform("features", lambda value: F.rint(value / grid_step) * grid_step)
     training = examples.where(~F.col("held_out"))
-    if training.isEmpty():
+    counts, n_points = materialize_measuring(
+        training.groupBy("label", point.alias("point")).count(), F.count("*")
+    )
+    if not n_points:
         return None
-    vectors = training.select("label", array_to_vector("features").alias("features"))
-    return LogisticRegression(regParam=penalty, tol=1e-4, family="binomial").fit(vectors)
+    solver = LogisticRegression(weightCol="count", regParam=penalty, tol=1e-4, family="binomial")
+    return solver.fit(counts.withColumn("features", array_to_vector("point")))
 
 
 def score_holdout(examples: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:

@@ -126,7 +126,10 @@ def monthly_signed_volume(bars: DataFrame) -> DataFrame:
 
 
 def resample(bars: DataFrame, periods: tuple[str, ...] = ("week", "month")) -> DataFrame:
-    """One bar for each symbol and calendar period, in one pass for all kinds of period."""
+    """One bar for each symbol and calendar period.
+
+    Bringing each series together first shuffles a bar once, and not once for each kind of period.
+    """
 
     def day_with(column: str) -> Column:
         return F.when(F.col(column).isNotNull(), F.col("trade_date"))
@@ -136,7 +139,8 @@ def resample(bars: DataFrame, periods: tuple[str, ...] = ("week", "month")) -> D
         for period in periods
     ]
     return (
-        bars.select("*", F.inline(F.array(*starts)))
+        bars.repartition("symbol")
+        .select("*", F.inline(F.array(*starts)))
         .groupBy("symbol", "period", "period_start")
         .agg(
             F.count("*").alias("n_bars"),

@@ -33,9 +33,10 @@ def return_peers(
     only a task's best few are shuffled. A long one is joined by date, where no symbol can be hot.
     """
     is_watched = cashtag_of("symbol") == F.col("cashtag")
-    watched = returns.join(watchlist, is_watched, "left_semi")
-    if watchlist.limit(MAX_BROADCAST_SYMBOLS + 1).count() <= MAX_BROADCAST_SYMBOLS:
-        watched = F.broadcast(watched)
+    if len(watchlist.take(MAX_BROADCAST_SYMBOLS + 1)) <= MAX_BROADCAST_SYMBOLS:
+        watched = F.broadcast(returns.join(F.broadcast(watchlist), is_watched, "left_semi"))
+    else:
+        watched = returns.join(watchlist, is_watched, "left_semi")
     market = returns.withColumnsRenamed({"symbol": "peer", "daily_return": "peer_return"})
     candidates = (
         market.join(watched, "trade_date")

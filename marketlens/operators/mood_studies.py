@@ -24,17 +24,20 @@ from marketlens.session import materialize
 _COLLINEAR = 1e-12
 
 
-def with_day_mood(rows: DataFrame, moods: DataFrame) -> DataFrame:
-    """Add the `net` mood of each row's symbol and day; null on a day without posts."""
+def with_day_mood(bars: DataFrame, moods: DataFrame) -> DataFrame:
+    """Add the `net` mood of each bar's symbol and day; null on a day without posts.
+
+    Do this before any window. Freshly settled bars already lie by symbol and day, and do not move.
+    """
     by_symbol = moods.where(F.col("cashtag").startswith("$")).select(
         F.substr("cashtag", F.lit(2)).alias("symbol"), F.col("post_day").alias("trade_date"), "net"
     )
-    return rows.join(by_symbol, list(BAR_KEY), "left")
+    return bars.join(by_symbol, list(BAR_KEY), "left")
 
 
-def _all_returns(bars: DataFrame) -> DataFrame:
+def _moods_and_returns(bars: DataFrame, moods: DataFrame) -> DataFrame:
     """Bars without a return stay, so that leads and lags still count bars."""
-    return bars.select(*BAR_KEY, daily_return().alias("daily_return"))
+    return with_day_mood(bars, moods).select(*BAR_KEY, "net", daily_return().alias("daily_return"))
 
 
 def mood_return_correlation(
@@ -45,9 +48,9 @@ def mood_return_correlation(
         F.struct(F.lit(lead).alias("lead_bars"), bars_ahead("daily_return", lead).alias("shifted"))
         for lead in leads
     ]
-    returns = _all_returns(bars).withColumn("returns", F.array(*shifted))
     return (
-        with_day_mood(returns, moods)
+        _moods_and_returns(bars, moods)
+        .withColumn("returns", F.array(*shifted))
         .where(F.col("net").isNotNull())
         .select("symbol", "net", F.inline("returns"))
         .where(F.col("shifted").isNotNull())
@@ -64,10 +67,7 @@ def mood_return_model(bars: DataFrame, moods: DataFrame, min_days: int = 15) ->
     fitted in one aggregation. A fit that is not unique has null coefficients.
     """
     mood, own, target = F.col("net"), F.col("daily_return"), F.col("next_return")
-    returns = _all_returns(bars).withColumn("next_return", bars_ahead(own))
-    days = with_day_mood(returns, moods).where(
-        mood.isNotNull() & own.isNotNull() & target.isNotNull()
-    )
+    days = _moods_and_returns(bars, moods).withColumn("next_return", bars_ahead(own)).dropna()
     mood_spread, own_spread, shared = F.var_pop(mood), F.var_pop(own), F.covar_pop(mood, own)
     mood_link, own_link = F.covar_pop(mood, target), F.covar_pop(own, target)
     determinant = mood_spread * own_spread - shared * shared

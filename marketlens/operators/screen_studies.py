@@ -14,7 +14,7 @@ from marketlens.operators.as_of import as_of_join, dated_facts
 from marketlens.operators.bars import BAR_KEY
 from marketlens.operators.filings import is_placed, original_filings
 from marketlens.operators.mood_studies import with_day_mood
-from marketlens.operators.signals import with_next_label
+from marketlens.operators.signals import with_next_label, with_signals
 from marketlens.operators.skew import exact_median, ranked_values, salted_join
 from marketlens.session import materialize
 
@@ -46,14 +46,13 @@ def screened_signals(signals: DataFrame, ratios: DataFrame) -> DataFrame:
     return with_known_screen(calls, ratios)
 
 
-def signal_outcomes(signals: DataFrame, ratios: DataFrame, moods: DataFrame) -> DataFrame:
+def signal_outcomes(bars: DataFrame, ratios: DataFrame, moods: DataFrame) -> DataFrame:
     """The next-bar hit rate of buys and sells, by the company's screen and the day's mood."""
-    calls = with_next_label(signals).where(F.col("signal") != HOLD)
-    calls = with_known_screen(calls.select(*BAR_KEY, "signal", "next_label"), ratios)
+    calls = with_next_label(with_signals(with_day_mood(bars, moods))).where(F.col("signal") != HOLD)
     net = F.col("net")
     mood = F.when(net > 0, POSITIVE).when(net < 0, NEGATIVE).when(net == 0, "even")
     return (
-        with_day_mood(calls, moods)
+        with_known_screen(calls.select(*BAR_KEY, "signal", "next_label", "net"), ratios)
         .groupBy(
             "signal",
             F.coalesce("screen", F.lit("unfiled")).alias("screen"),

@@ -85,14 +85,16 @@ def with_signals(
 
 
 def resume_signals(bars: DataFrame, anchors: DataFrame) -> DataFrame:
-    """The rows of `with_signals` after each symbol's `anchor`, without its whole history.
+    """The rows of `with_signals` after each symbol's anchor, without its whole history.
 
-    An anchor is a struct of the `ANCHOR_COLUMNS` of an earlier result row that still holds. Only
+    An anchor is the `symbol` and `ANCHOR_COLUMNS` of an earlier result row that still holds. Only
     the bars from its `resume_from` on are read: they fill the look-back frames, and the anchor
-    supplies the running totals. A null anchor starts the symbol afresh.
+    supplies the running totals. An anchor of nulls starts the symbol afresh.
     """
     day, anchor = F.col("trade_date"), F.col("anchor")
-    needed = bars.join(anchors, "symbol").where(anchor.isNull() | (day >= anchor["resume_from"]))
+    afresh = anchor["trade_date"].isNull()
+    packed = anchors.select("symbol", F.struct(*ANCHOR_COLUMNS).alias("anchor"))
+    needed = bars.join(packed, "symbol").where(afresh | (day >= anchor["resume_from"]))
     resume_from = F.min(day).over(indicators.last_bars(WARM_UP_BARS + indicators.RSI_BARS))
 
     def continued(total: str) -> Column:
@@ -103,7 +105,7 @@ def resume_signals(bars: DataFrame, anchors: DataFrame) -> DataFrame:
     return (
         with_signals(needed.withColumn("resume_from", resume_from))
         .withColumns({"bar_no": continued("bar_no"), "obv": continued("obv")})
-        .where(anchor.isNull() | (day > anchor["trade_date"]))
+        .where(afresh | (day > anchor["trade_date"]))
         .drop("anchor")
     )
 

@@ -9,7 +9,7 @@ from marketlens.jobs import post_reports, post_upkeep, training
 from marketlens.models import sentiment, topics
 from marketlens.operators import labelling, networks, post_activity, posts, words
 from marketlens.plans import inputs
-from marketlens.session import scratch_folder
+from marketlens.session import materialize, scratch_folder
 from marketlens.sources.stored_table import Change
 from marketlens.sources.tables import read_table
 
@@ -94,7 +94,7 @@ def classify_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_sentiment_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every entry by sentences, with a model first trained on the stored labels and saved."""
     model_path = scratch_folder(spark, "sentence-model")
-    examples = sentiment.sentiment_examples(inputs.posts(spark, data_dir))
+    examples = materialize(sentiment.sentiment_examples(inputs.posts(spark, data_dir)))
     sentiment.fit_sentiment_classifier(examples).save(model_path)
     return training.label_with_saved_model(inputs.post_texts(spark, data_dir), model_path)
 

@@ -22,7 +22,7 @@ def screen_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def signal_sentiment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether signals do better when the day's posts and the company's screen agree."""
     return screen_studies.signal_outcomes(
-        signals(spark, data_dir), listed_ratios(spark, data_dir), moods(spark, data_dir)
+        bars(spark, data_dir), listed_ratios(spark, data_dir), moods(spark, data_dir)
     )
 
 

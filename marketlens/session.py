@@ -1,4 +1,4 @@
-"""Spark session defaults, and the shared folder that holds intermediate results."""
+"""Session defaults, and where intermediate results are kept: shared folder, cache or broadcast."""
 
 from __future__ import annotations
 
@@ -11,9 +11,13 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# So many rows of a few short columns take some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+
 # Results are the same in a session built any other way. These settings are fixed at its start.
 STARTUP = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -89,6 +93,11 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     return stored, seen.get["value"] or 0
 
 
+def broadcast_if_few(lookup: DataFrame, n_rows: int) -> DataFrame:
+    """Broadcast a narrow table by its counted rows, where Spark could only guess at its size."""
+    return F.broadcast(lookup) if n_rows <= MAX_BROADCAST_ROWS else lookup
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors during a block. Lost parts are recomputed from lineage."""

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.session import materialize
+from marketlens.session import broadcast_if_few, materialize_measuring
 from marketlens.sources.folders import Folder
 
 # Up to this size, rewriting a table whole is quicker than searching it for the files to rewrite.
@@ -58,6 +58,14 @@ def value_range(rows: DataFrame, column: str) -> Column:
     return F.col(column).between(*bounds) if bounds else F.lit(False)
 
 
+def _fixed_with_keys(incoming: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """A change's rows computed once, and its distinct keys made ready to be joined."""
+    incoming, n_rows = materialize_measuring(incoming, F.count("*"))
+    # With a shuffle of their own under the join, Spark can split a key that has many stored rows.
+    keys = incoming.select(*on).distinct().hint("rebalance")
+    return incoming, broadcast_if_few(keys, n_rows)
+
+
 class StoredTable:
     """The table at `path`, empty until its first change.
 
@@ -113,13 +121,13 @@ class StoredTable:
         """
         if self.has(change):
             return
-        if not self._version.file_sizes:
+        files = list(self._version.file_sizes)
+        if not files:
             self._commit(change, combine(self.read(), incoming), replaced=[])
             return
-        incoming = materialize(incoming)
-        # With a shuffle of their own under the join, Spark can split a key that has many rows.
-        keys = incoming.select(*on).distinct().hint("rebalance")
-        files = self._files_holding(incoming.select(*on))
+        incoming, keys = _fixed_with_keys(incoming, on)
+        if self._is_large():
+            files = self._files_holding(incoming, keys)
         stored = self._read(files)
         merged = combine(stored.join(keys, list(on), "left_semi"), incoming)
         bystanders = stored.join(keys, list(on), "left_anti")
@@ -138,9 +146,10 @@ class StoredTable:
         """
         if self.has(change):
             return
-        if not self._is_small():
-            incoming = materialize(incoming)
-        files = self._files_holding(incoming.select(*on))
+        files = list(self._version.file_sizes)
+        if self._is_large():
+            incoming, keys = _fixed_with_keys(incoming, on)
+            files = self._files_holding(incoming, keys)
         self._commit(change, reduce(self._read(files).unionByName(incoming)), files)
 
     def _latest_version(self) -> _Version:
@@ -156,15 +165,13 @@ class StoredTable:
             return self._spark.range(1).limit(0).select(no_row).select("row.*")
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _is_small(self) -> bool:
-        return sum(self._version.file_sizes.values()) <= SMALL_TABLE_BYTES
+    def _is_large(self) -> bool:
+        return sum(self._version.file_sizes.values()) > SMALL_TABLE_BYTES
 
-    def _files_holding(self, keys: DataFrame) -> list[str]:
-        if self._is_small():
-            return list(self._version.file_sizes)
-        in_range = value_range(keys, keys.columns[0])
-        stored = self.read().where(in_range).select(*keys.columns, "_metadata.file_name")
-        hits = stored.join(keys.distinct(), keys.columns, "left_semi")
+    def _files_holding(self, incoming: DataFrame, keys: DataFrame) -> list[str]:
+        nearby = self.read().where(value_range(incoming, keys.columns[0]))
+        stored_keys = nearby.select(*keys.columns, "_metadata.file_name")
+        hits = stored_keys.join(keys, keys.columns, "left_semi")
         names = {hit.file_name for hit in hits.select("file_name").distinct().collect()}
         return [file for file in self._version.file_sizes if file.rpartition("/")[2] in names]
 

@@ -47,7 +47,8 @@ def keep_current_signals(price_rows: DataFrame, output: str, live: bool = False)
         prices.merge_load(change, batch)
         signals = prices.signals_affected_by(batch, table.read())
         latest = signals.withColumn("is_last", bars_ahead("trade_date").isNull()).where("is_last")
-        table.upsert(change, latest.withColumn("n_bars", F.col("bar_no") + 1), ["symbol"])
+        counted = latest.withColumn("n_bars", F.col("bar_no") + 1).select(table.columns)
+        table.upsert(change, materialize(counted), ["symbol"])
 
     query = for_each_batch(price_rows, store, output, live)
     return RunningJob(query, lambda: table.read().drop("bar_no", "resume_from"))

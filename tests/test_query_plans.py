@@ -21,11 +21,14 @@ SHUFFLES = {
     "model_features": 2,
     "monthly_signed_volume": 2,
     "price_quality_audit": 2,
+    "resample_bars": 2,
     "signal_hit_rates": 2,
     "signal_trades": 2,
     "smoothed_rsi": 2,
     "top_retweeted_posts": 2,
     "momentum_leaders": 3,
+    "sentiment_return_correlation": 4,
+    "sentiment_return_model": 4,
 }
 
 

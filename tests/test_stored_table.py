@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens import session
 from marketlens.sources import stored_table
 from marketlens.sources.stored_table import Change, StoredTable
 from tests.comparing import rows_of
@@ -35,7 +36,9 @@ def test_a_change_counts_once_even_if_it_was_stopped_and_repeated(spark, reopen)
     assert rows_of(reopen().read()) == [(1, 10), (2, 14)]
 
 
-def test_a_change_rewrites_only_the_files_with_its_keys(spark, reopen, monkeypatch, set_conf):
+@pytest.mark.parametrize("few", [0, 100])
+def test_a_change_rewrites_only_the_files_with_its_keys(spark, reopen, monkeypatch, set_conf, few):
+    monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", few)
     monkeypatch.setattr(stored_table, "SMALL_TABLE_BYTES", 0)
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     stored = reopen()
