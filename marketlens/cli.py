@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.jobs.filings import run_screens
 from marketlens.jobs.post_reports import run_post_reports
+from marketlens.jobs.post_upkeep import store_compacted_archive
 from marketlens.jobs.price_run import run_price_prediction
+from marketlens.jobs.price_updates import PriceStore
 from marketlens.jobs.sentiment_run import run_sentiment
 from marketlens.operators.deliveries import labelled_mentions
 from marketlens.operators.posts import REPORT_DAYS, TimeRange
@@ -21,11 +23,19 @@ from marketlens.sources.feeds import read_feed
 from marketlens.sources.post_archive import read_post_archive
 from marketlens.sources.sinks import require_new, write_parquet
 from marketlens.sources.stages import files_fingerprint
+from marketlens.sources.stored_table import Change
 from marketlens.sources.tables import SCHEMAS, MissingColumnsError, read_parquet
+from marketlens.streaming import post_counts
 from marketlens.streaming.ingest import archive_posts
 
 Options = argparse.Namespace
 
+MONITORS = {
+    "counts": post_counts.keep_hourly_sentiment,
+    "alerts": post_counts.keep_negative_alerts,
+    "sessions": post_counts.keep_tag_sessions,
+}
+
 
 def prices(spark: SparkSession, options: Options) -> DataFrame:
     """Turn daily prices into signals, a training table, models and predictions."""
@@ -34,6 +44,13 @@ def prices(spark: SparkSession, options: Options) -> DataFrame:
     )
 
 
+def update(spark: SparkSession, options: Options) -> DataFrame:
+    """Merge a load of price lines into stored bars and signals, and show which signals changed."""
+    price_rows = read_parquet(spark, options.source, SCHEMAS["price_rows"])
+    load = Change(files_fingerprint(spark, options.source))
+    return PriceStore(spark, options.output).refresh_index(load, price_rows)
+
+
 def screens(spark: SparkSession, options: Options) -> DataFrame:
     """Turn annual filings into lists of distressed and of healthy companies."""
     return run_screens(spark, options.source, options.output, options.format)
@@ -41,9 +58,19 @@ def screens(spark: SparkSession, options: Options) -> DataFrame:
 
 def ingest(spark: SparkSession, options: Options) -> DataFrame:
     """Label and archive the posts of a feed that mention the given cashtags."""
-    watchlist = word_lists.watchlist_of(spark, options.tags)
-    posts = labelled_mentions(_feed(spark, options), watchlist, _lexicon(spark, options))
-    return archive_posts(posts, options.output, options.live).finish()
+    return archive_posts(_mentions(spark, options), options.output, options.live).finish()
+
+
+def monitor(spark: SparkSession, options: Options) -> DataFrame:
+    """Keep a table of hourly counts, of alerts or of bursts of talk up to date from a feed."""
+    keep = MONITORS[options.table]
+    return keep(_mentions(spark, options), options.output, live=options.live).finish()
+
+
+def compact(spark: SparkSession, options: Options) -> DataFrame:
+    """Write stored posts anew, by day and without the entries that were stored twice."""
+    posts = read_post_archive(spark, options.source, options.format)
+    return store_compacted_archive(posts, options.output)
 
 
 def reports(spark: SparkSession, options: Options) -> DataFrame:
@@ -83,6 +110,11 @@ def _feed(spark: SparkSession, options: Options) -> DataFrame:
     return read_feed(spark, options.source, SCHEMAS["post_stream"], options.format)
 
 
+def _mentions(spark: SparkSession, options: Options) -> DataFrame:
+    watchlist = word_lists.watchlist_of(spark, options.tags)
+    return labelled_mentions(_feed(spark, options), watchlist, _lexicon(spark, options))
+
+
 def _lexicon(spark: SparkSession, options: Options) -> DataFrame:
     if options.lexicon is None:
         return word_lists.default_lexicon(spark)
@@ -110,14 +142,20 @@ def _parser() -> argparse.ArgumentParser:
     pricing = job(prices, "parquet", "csv")
     pricing.add_argument("--max-bars", type=int, help="of each symbol, after the warm-up")
     pricing.add_argument("--per-symbol", action="store_true", help="write a file for each symbol")
+    job(update, "parquet")
     job(screens, "parquet", "csv")
     ingesting = job(ingest, "parquet", "json")
+    monitoring = job(monitor, "parquet", "json")
+    job(compact, "parquet", "json", "orc")
     reporting = job(reports, "parquet", "json", "orc")
     both = job(sentiment, "parquet", "json")
-    ingesting.add_argument("--live", action="store_true", help="run a batch a second until stopped")
-    for command in (ingesting, reporting, both):
+
+    monitoring.add_argument("--table", choices=MONITORS, required=True)
+    for command in (ingesting, monitoring):
+        command.add_argument("--live", action="store_true", help="a batch a second, until stopped")
+    for command in (ingesting, monitoring, reporting, both):
         command.add_argument("--tags", nargs="+", required=True, help="such as '$ABC'")
-    for command in (ingesting, both):
+    for command in (ingesting, monitoring, both):
         command.add_argument("--lexicon", help="a Parquet table of word and score")
     for command in (reporting, both):
         moment = {"type": datetime.fromisoformat, "help": "in UTC (default: %(default)s)"}

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# The default span of each indicator.
 MOMENTUM_BARS = 10
 AVERAGE_BARS = 10
 RANGE_BARS = 5

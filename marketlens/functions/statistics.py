@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketlens.functions.parsing import is_finite
+
 
 def varies(value: Column | str) -> Column:
     """Whether a group holds two different values.
@@ -15,9 +17,10 @@ def varies(value: Column | str) -> Column:
 
 
 def correlation(x: Column | str, y: Column | str) -> Column:
-    """Pearson's correlation of two non-null columns; null if either is constant."""
+    """Pearson's correlation of two non-null columns; null if either is constant or overflows."""
     spread = F.stddev_pop(x) * F.stddev_pop(y)
-    return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), spread))
+    is_defined = varies(x) & varies(y) & is_finite(spread)
+    return F.when(is_defined, F.try_divide(F.covar_pop(x, y), spread))
 
 
 def sum_where(value: Column, condition: Column) -> Column:

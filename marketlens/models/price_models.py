@@ -16,6 +16,7 @@ from marketlens.operators.bars import BAR_KEY
 from marketlens.operators.evaluation import root_mean_square
 from marketlens.operators.signals import with_indicators
 
+# The number, from 0, of a symbol's first bar in the training table.
 FIRST_TRAINING_BAR = 17
 
 TRAINING_SCHEMA = """

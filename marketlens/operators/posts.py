@@ -21,6 +21,7 @@ class TimeRange(NamedTuple):
     end: datetime
 
 
+# The ten days that reports cover unless they are given others.
 REPORT_DAYS = TimeRange(datetime(2017, 5, 1), datetime(2017, 5, 11))
 
 

@@ -14,6 +14,7 @@ from marketlens.functions.text import letter_tokens, lower_case, mask_control_ch
 from marketlens.operators.lists import unlisted
 from marketlens.operators.skew import top_per_group
 
+# The shortest word that counts, the words in one cloud, and the cloud's range of font sizes.
 MIN_WORD_LENGTH = 4
 CLOUD_WORDS = 600
 SMALLEST_FONT, LARGEST_FONT = 30, 80

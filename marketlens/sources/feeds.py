@@ -17,6 +17,9 @@ from marketlens.sources.stages import resume_stage
 # A backlog is worked off in batches of about this size, each with its own checkpoint.
 MAX_BATCH_BYTES = 64 * 1024**3
 
+# Spark would silently pass over a file that is moved in a week after it was written.
+MAX_FILE_AGE = "36500d"
+
 
 def read_feed(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet"
@@ -26,8 +29,8 @@ def read_feed(
     if Folder(spark, parent or ".").is_file(name):
         # A file stream takes only folders and patterns, so name the file by a pattern.
         path = re.sub(r"(.)\Z", r"[\1]", path)
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return reader.format(file_format).load(path)
+    reader = spark.readStream.options(maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge=MAX_FILE_AGE)
+    return reader.load(path, file_format, schema)
 
 
 def replay_in_order(
@@ -45,9 +48,9 @@ def replay_in_order(
         # Rows that tie, however many, are split by the partition that they come from.
         spread = rows.withColumn("origin", F.spark_partition_id())
         spread.repartitionByRange(n_files, *arrival, "origin").drop("origin").write.parquet(path)
-        files, now = Folder(spark, path), time.time_ns() // 1_000_000
+        files, now = Folder(spark, path), int(time.time())
         for age, name in enumerate(reversed(files.sizes())):
-            files.set_modified(name, now - 1000 * age)
+            files.set_modified(name, now - age)
 
     path = resume_stage(spark, folder, write, inputs=", ".join(arrival))
     sizes = Folder(spark, path).sizes().values()

@@ -20,15 +20,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.session import broadcast_if_few, materialize_measuring
+from marketlens.session import broadcast_if_few, materialize_measuring, n_cores
 from marketlens.sources.folders import Folder
 
 # Up to this size, rewriting a table whole is quicker than searching it for the files to rewrite.
 SMALL_TABLE_BYTES = 8 * 1024 * 1024
 
-# Once this many files are below this size, the next change sweeps them into its own output.
+# A change may write a small file on every core. Once several changes' worth have piled up, the
+# next one sweeps them into its own output.
 SMALL_FILE_BYTES = 8 * 1024 * 1024
-MAX_SMALL_FILES = 32
+SMALL_FILES_PER_CORE = 4
 
 # How long replaced files stay for readers that started before the change.
 READER_GRACE_SECONDS = 6 * 3600
@@ -178,7 +179,8 @@ class StoredTable:
     def _commit(self, change: Change, rows: DataFrame, replaced: Sequence[str]) -> None:
         old = self._version
         small = {file for file, size in old.file_sizes.items() if size < SMALL_FILE_BYTES}
-        swept = small - set(replaced) if len(small) > MAX_SMALL_FILES else set()
+        piled_up = len(small) > SMALL_FILES_PER_CORE * n_cores(self._spark)
+        swept = small - set(replaced) if piled_up else set()
         dropped = swept.union(replaced)
 
         written = self._write(self._read(swept).unionByName(rows.select(self.columns)))
@@ -197,12 +199,18 @@ class StoredTable:
         return {f"{folder}/{name}": size for name, size in self._folder.sizes(folder).items()}
 
     def _retire(self, files: set[str]) -> None:
-        """Remove replaced files after the grace period, but only those that this object wrote."""
+        """Remove replaced files after the grace period, but only those that this object wrote.
+
+        The last file of a write takes along the folder that was made for that write.
+        """
         now = time.monotonic()
         self._replaced.extend((now, file) for file in files & self._own_files)
         self._own_files -= files
         while self._replaced and now - self._replaced[0][0] >= READER_GRACE_SECONDS:
-            self._folder.remove_file(self._replaced.popleft()[1])
+            _, file = self._replaced.popleft()
+            folder, _, name = file.rpartition("/")
+            is_last = folder.startswith("data/") and list(self._folder.sizes(folder)) == [name]
+            self._folder.remove(folder if is_last else file)
 
     @staticmethod
     def _version_file(version: _Version) -> str:

@@ -14,16 +14,20 @@ from tests.samples import stored_rows
     ("command", "source", "results"),
     [
         ("prices", "price_rows", ["price_index", "training_table", "models", "predictions"]),
+        ("update", "price_rows", ["bars", "price_index", "rejected"]),
         ("screens", "filings", ["distressed", "healthy"]),
-        ("ingest", "post_stream", ["archive"]),
-        ("reports", "post_archive", ["hourly_report", "word_report"]),
-        ("sentiment", "post_stream", ["archive", "hourly_report", "word_report"]),
+        ("ingest --tags", "post_stream", ["archive"]),
+        ("monitor --table sessions --tags", "post_stream", ["sessions"]),
+        ("compact", "post_archive", ["attempt-000001/post_day=2017-05-02"]),
+        ("reports --tags", "post_archive", ["hourly_report", "word_report"]),
+        ("sentiment --tags", "post_stream", ["archive", "hourly_report", "word_report"]),
     ],
 )
 def test_a_job_stores_its_results(spark, tiny_data, output, command, source, results):
-    tags = [row["cashtag"] for row in stored_rows(tiny_data, "watchlist")]
-    options = ["--tags", *tags] if source.startswith("post") else []
-    main([command, table_path(tiny_data, source), output, *options])
+    name, *options = command.split()
+    if "--tags" in options:
+        options += [row["cashtag"] for row in stored_rows(tiny_data, "watchlist")]
+    main([name, table_path(tiny_data, source), output, *options])
     for result in results:
         assert any(part.stat().st_size for part in Path(output, result).rglob("part-*"))
 

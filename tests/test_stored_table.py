@@ -62,7 +62,7 @@ def test_a_second_writer_fails_and_overwrites_nothing(spark, reopen):
 
 
 def test_small_files_are_swept_up_and_only_a_runs_own_removed(spark, reopen, output, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_SMALL_FILES", 2)
+    monkeypatch.setattr(stored_table, "SMALL_FILES_PER_CORE", 2.5 / session.n_cores(spark))
     monkeypatch.setattr(stored_table, "READER_GRACE_SECONDS", 0)
     reopen().append(Change("earlier run"), table(spark, SCHEMA, [(0, 0)]))
     inherited = set(Path(output).rglob("part-*"))
@@ -74,3 +74,4 @@ def test_small_files_are_swept_up_and_only_a_runs_own_removed(spark, reopen, out
     assert rows_of(reopen().read(), "id") == [(0,), (1,), (2,), (3,)]
     assert len(stored.read().inputFiles()) == 1
     assert len(set(Path(output).rglob("part-*")) ^ inherited) == 1
+    assert len(list(Path(output, "data").iterdir())) == 2

@@ -1,5 +1,6 @@
 """Streams end with the right tables, however their input is cut and wherever they are stopped."""
 
+import os
 import random
 from datetime import timedelta
 from pathlib import Path
@@ -30,9 +31,9 @@ class Feed:
         self._folder.mkdir()
         self.stream = read_feed(spark, str(self._folder), SCHEMAS[name])
 
-    def add(self, rows) -> None:
+    def add(self, rows) -> Path:
         written = Path(write_table(self._folder.parent, self._name, rows))
-        written.rename(self._folder / f"{len(list(self._folder.iterdir()))}.parquet")
+        return written.rename(self._folder / f"{len(list(self._folder.iterdir()))}.parquet")
 
 
 @pytest.fixture
@@ -168,6 +169,13 @@ def test_a_live_job_archives_posts_as_they_come(feed, posts, output):
         job.query.stop()
 
 
+def test_a_file_that_is_moved_in_long_after_it_was_written_is_read(feed, posts, output):
+    feed.add([delivery(1, "$A")])
+    ingest.archive_posts(posts, output).finish()
+    os.utime(feed.add([delivery(2, "$A")]), (NOON.timestamp(), NOON.timestamp()))
+    assert ingest.archive_posts(posts, output).finish().count() == 2
+
+
 def test_compaction_drops_the_redeliveries_of_an_ingested_archive(feed, posts, output):
     feed.add([delivery(1, "$A"), delivery(2, "$A", post_id=1, retweet_count=4)])
     entries = ingest.as_entries(ingest.archive_posts(posts, output).finish())
