@@ -8,17 +8,14 @@ from pyspark.sql import functions as F
 from marketlens.operators.deliveries import index_records
 from marketlens.operators.posts import compact, distinct_posts
 from marketlens.session import materialize
+from marketlens.sources.post_archive import ENTRY_SCHEMA
 from marketlens.sources.post_dumps import DELETE, MALFORMED, POST, parse_dump_lines
 from marketlens.sources.sinks import require_new, write_parquet
 from marketlens.sources.stages import finished_output, write_stage
 from marketlens.sources.stored_table import Change, StoredTable
 from marketlens.sources.tables import SCHEMAS
 
-_COMPACT_SCHEMA = """
-    post_id bigint, cashtag string, entry_id bigint, n_entries bigint, created_at timestamp,
-    post_day date, author string, title string, retweet_count bigint, sentiment string,
-    latitude double, longitude double, hashtags array<string>"""
-
+_COMPACT_SCHEMA = f"{ENTRY_SCHEMA}, n_entries bigint"
 _POST_SCHEMA = """
     post_id bigint, outcome string, created_at timestamp, author string, post_text string,
     retweet_count bigint"""

@@ -49,6 +49,7 @@ def check_price_files(lines: DataFrame, output: str) -> DataFrame:
 def _store_beside_rejects(
     prices: PriceLoad, output: str, name: str, store: Callable[[str], DataFrame]
 ) -> DataFrame:
+    """The rejects take a scan of their own, which costs less than keeping every parsed line."""
     spark, path, rejects_path = prices.bars.sparkSession, f"{output}/{name}", f"{output}/rejected"
     require_new(spark, path, rejects_path)
     stored, _ = concurrently(

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from marketlens.jobs.post_reports import run_post_reports
 from marketlens.operators.deliveries import labelled_mentions, mentionable_tags
 from marketlens.operators.posts import REPORT_DAYS, TimeRange
-from marketlens.streaming.ingest import archive_posts, as_entries
+from marketlens.sources.post_archive import as_entries
+from marketlens.streaming.ingest import archive_posts
 
 
 def run_sentiment(

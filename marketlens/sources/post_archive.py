@@ -9,7 +9,11 @@ from pyspark.sql.types import StructType
 from marketlens.functions.times import parse_post_time, utc_day
 from marketlens.sources.tables import SCHEMAS, MissingColumnsError
 
-OPTIONAL_COLUMNS = ("latitude", "longitude", "hashtags")
+ENTRY_SCHEMA = """
+    entry_id bigint, post_id bigint, cashtag string, created_at timestamp, author string,
+    title string, retweet_count bigint, sentiment string, latitude double, longitude double,
+    hashtags array<string>, post_day date"""
+OPTIONAL_COLUMNS = ("latitude", "longitude", "hashtags", "post_day")
 
 # Nearly always the first lines show every key, which spares the check a pass over the archive.
 _FIRST_LOOK_LINES = 1000
@@ -18,28 +22,41 @@ _FIRST_LOOK_LINES = 1000
 def read_post_archive(
     spark: SparkSession, path: str, source_format: str = "parquet", **options: str
 ) -> DataFrame:
-    """Read the archive from any Spark source, with `created_at` as an instant.
+    """Read typed entries from any Spark source, also from what ingestion or compaction wrote.
 
-    `post_day` is added as its UTC date. No entry is dropped: an unreadable time gives nulls.
-    A source that lacks a needed column is an error, since it would pass for dirty data.
+    No entry is dropped: an unreadable time gives nulls. A source that lacks a needed column is an
+    error, since it would pass for dirty data.
     """
-    schema = StructType.fromDDL(SCHEMAS["post_archive"])
+    schema = StructType.fromDDL(ENTRY_SCHEMA)
     needed = set(schema.names) - set(OPTIONAL_COLUMNS)
     reader = spark.read.format(source_format).options(**options)
     if source_format == "json":
-        entries, missing = reader.schema(schema).load(path), _absent_keys(spark, path, needed)
+        entries = reader.schema(SCHEMAS["post_archive"]).load(path)
+        missing = _absent_keys(spark, path, needed)
     else:
-        entries = reader.load(path)
+        entries = as_entries(reader.load(path))
         missing = needed - set(entries.columns)
     if missing:
         raise MissingColumnsError(path, missing)
-    return with_post_times(entries.to(schema))
+    return with_post_times(entries).to(schema)
+
+
+def as_entries(ingested: DataFrame) -> DataFrame:
+    """Ingested posts under the column names that reports, compaction and studies take.
+
+    The entries of one delivery share an `entry_id`, which is unique only within a cashtag.
+    """
+    return ingested.withColumnsRenamed({"delivery_id": "entry_id", "post_text": "title"})
 
 
 def with_post_times(entries: DataFrame) -> DataFrame:
-    """Replace the text in `created_at` by its instant, and add `post_day`."""
-    timed = entries.withColumn("created_at", parse_post_time(F.col("created_at")))
-    return timed.withColumn("post_day", utc_day("created_at"))
+    """Make `created_at` an instant and `post_day` its UTC date, unless they are stored so."""
+    types = dict(entries.dtypes)
+    if types["created_at"] == "string":
+        entries = entries.withColumn("created_at", parse_post_time(F.col("created_at")))
+    if types.get("post_day") != "date":
+        entries = entries.withColumn("post_day", utc_day("created_at"))
+    return entries
 
 
 def _absent_keys(spark: SparkSession, path: str, keys: set[str]) -> set[str]:

@@ -32,14 +32,6 @@ def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{output}/archive").select(schema.names)
 
 
-def as_entries(ingested: DataFrame) -> DataFrame:
-    """Ingested posts under the column names that reports, compaction and studies take.
-
-    The entries of one delivery share an `entry_id`, which is unique only within a cashtag.
-    """
-    return ingested.withColumnsRenamed({"delivery_id": "entry_id", "post_text": "title"})
-
-
 def preview_posts(
     posts: DataFrame, output: str, n_rows: int = 10, live: bool = False
 ) -> RunningJob:

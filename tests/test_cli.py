@@ -49,3 +49,9 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == named_queries().keys()
     assert all(purpose.endswith((".", '."')) for purpose in listed.values())
+
+
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    for name, query in named_queries().items():
+        assert f"| `{name}` | {query.__doc__} |" in page

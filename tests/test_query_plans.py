@@ -9,6 +9,8 @@ from marketlens.operators import scans
 from marketlens.operators.posts import REPORT_DAYS, created_in
 from marketlens.plans import inputs
 from marketlens.plans.catalog import named_queries
+from marketlens.sources.post_archive import read_post_archive
+from marketlens.sources.stages import finished_output
 
 # The most shuffles that a query may take. Settling bars takes one, and lining up series another.
 SHUFFLES = {
@@ -72,6 +74,7 @@ def test_a_join_of_posts_and_prices_reads_no_text_and_parses_each_value_once(pla
 
 
 def test_a_time_range_skips_the_folders_of_other_days(spark, tiny_data, output, explained):
-    archive = store_compacted_archive(inputs.posts(spark, tiny_data).limit(5), output)
+    store_compacted_archive(inputs.posts(spark, tiny_data).limit(5), output)
+    archive = read_post_archive(spark, finished_output(spark, output))
     plan = explained(created_in(archive, REPORT_DAYS))
     assert re.search(r"PartitionFilters: .*post_day#\d+ >= 2017-05-01", plan)

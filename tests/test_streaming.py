@@ -7,14 +7,17 @@ from pathlib import Path
 
 import pytest
 
+from marketlens.jobs.post_upkeep import store_compacted_archive
 from marketlens.jobs.sentiment_run import run_sentiment
 from marketlens.operators.deliveries import labelled_mentions
-from marketlens.operators.posts import compact
+from marketlens.operators.posts import REPORT_DAYS, created_in
 from marketlens.plans import inputs
 from marketlens.plans.catalog import equivalent_sql
 from marketlens.plans.streams.queries import preview_post_stream
 from marketlens.sources import stored_table, word_lists
 from marketlens.sources.feeds import read_feed
+from marketlens.sources.post_archive import read_post_archive
+from marketlens.sources.stages import finished_output
 from marketlens.sources.tables import SCHEMAS, read_table
 from marketlens.streaming import ingest, post_counts, post_tables, prices
 from marketlens.streaming.late_posts import HourlyClosing
@@ -176,10 +179,13 @@ def test_a_file_that_is_moved_in_long_after_it_was_written_is_read(feed, posts,
     assert ingest.archive_posts(posts, output).finish().count() == 2
 
 
-def test_compaction_drops_the_redeliveries_of_an_ingested_archive(feed, posts, output):
+def test_an_ingested_archive_can_be_compacted_and_then_reported_on(spark, feed, posts, output):
     feed.add([delivery(1, "$A"), delivery(2, "$A", post_id=1, retweet_count=4)])
-    entries = ingest.as_entries(ingest.archive_posts(posts, output).finish())
-    assert rows_of(compact(entries), "post_id", "n_entries", "retweet_count") == [(1, 2, 4)]
+    ingest.archive_posts(posts, output).finish()
+    store_compacted_archive(read_post_archive(spark, f"{output}/archive"), f"{output}/compacted")
+    compacted = read_post_archive(spark, finished_output(spark, f"{output}/compacted"))
+    reported = created_in(compacted, REPORT_DAYS)
+    assert rows_of(reported, "post_id", "timeslice", "retweet_count") == [(1, NOON, 4)]
 
 
 def test_an_alert_is_withdrawn_when_later_posts_undo_it(feed, posts, output):
