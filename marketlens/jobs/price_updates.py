@@ -54,7 +54,7 @@ class PriceStore:
 
         A running total carries a correction to all of a symbol's later rows, but to no earlier.
         So each of the load's symbols resumes from its last `stored` signal before the first day
-        that the load touches, and files of older bars are not read.
+        that the load touches. Older bars are not even read, unless some symbol has no such signal.
         """
         touched = accepted_rows(price_rows).groupBy("symbol")
         since, n_symbols = materialize_measuring(

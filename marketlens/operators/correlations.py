@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.statistics import correlation
 from marketlens.functions.text import cashtag_of
-from marketlens.operators.skew import tiled_pairs, top_per_group
+from marketlens.operators.skew import pairs_in, tiles, top_per_group
 from marketlens.session import materialize
 
 # With one row for each symbol and date, this many series are a few megabytes for each year.
@@ -88,20 +88,7 @@ def correlated_pairs(
     """
     series = materialize(_unit_series(returns, min_coverage_percent))
     plan = HashPlan.for_search(series.count(), threshold, miss_rate)
-    bucketed = _hash_series(series, plan, seed).select(
-        "trade_year",
-        F.posexplode("buckets").alias("band", "bucket"),
-        F.struct("symbol", "signature").alias("member"),
-    )
-    distance = " + ".join(
-        f"bit_count(a.signature[{word}] ^ b.signature[{word}])" for word in range(_SIGNATURE_WORDS)
-    )
-    candidates = (
-        tiled_pairs(bucketed, ["trade_year", "band", "bucket"], "member")
-        .where(F.expr(distance) <= plan.max_signature_distance)
-        .selectExpr("trade_year", "a.symbol AS symbol_a", "b.symbol AS symbol_b")
-        .distinct()
-    )
+    candidates = _candidates(_hash_series(series, plan, seed), plan)
     for side in "ab":
         vectors = series.withColumnsRenamed({"symbol": f"symbol_{side}", "unit": f"unit_{side}"})
         candidates = candidates.join(vectors, ["trade_year", f"symbol_{side}"])
@@ -162,3 +149,31 @@ def _hash_series(series: DataFrame, plan: HashPlan, seed: int) -> DataFrame:
     return series.mapInPandas(
         take_sides, "trade_year int, symbol string, signature array<bigint>, buckets array<bigint>"
     )
+
+
+def _candidates(hashed: DataFrame, plan: HashPlan) -> DataFrame:
+    """The pairs of symbols that share a bucket and have close signatures.
+
+    Copies of a series meet in every band. Members are therefore sorted by their `home`, their
+    bucket in the first band, and a later band skips the tiles whose members all share one.
+    """
+    member = F.struct(F.col("buckets")[0].alias("home"), "symbol", "signature")
+    bucketed = hashed.select(
+        "trade_year", F.posexplode("buckets").alias("band", "bucket"), member.alias("member")
+    )
+    has_strangers = F.array_min("low_members.home") < F.array_max("high_members.home")
+    tiled = tiles(bucketed, ["trade_year", "band", "bucket"], "member")
+    distance = " + ".join(
+        f"bit_count(a.signature[{word}] ^ b.signature[{word}])" for word in range(_SIGNATURE_WORDS)
+    )
+    return (
+        pairs_in(tiled.where((F.col("band") == 0) | has_strangers))
+        .where("band = 0 OR a.home != b.home")
+        .where(F.expr(distance) <= plan.max_signature_distance)
+        .select(
+            "trade_year",
+            F.least("a.symbol", "b.symbol").alias("symbol_a"),
+            F.greatest("a.symbol", "b.symbol").alias("symbol_b"),
+        )
+        .distinct()
+    )

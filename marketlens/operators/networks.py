@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.text import lower_case, mentioned_accounts
 from marketlens.operators.graphs import connected_components, page_rank
-from marketlens.operators.skew import salted_join, tiled_pairs
+from marketlens.operators.skew import pairs_in, salted_join, tiles
 from marketlens.session import materialize
 
 
@@ -17,7 +17,7 @@ def _post_tags(posts: DataFrame) -> DataFrame:
 
 def _overlaps(post_tags: DataFrame, totals: DataFrame, min_posts: int = 1) -> DataFrame:
     pairs = (
-        tiled_pairs(post_tags, ["post_id"], "cashtag")
+        pairs_in(tiles(post_tags, ["post_id"], "cashtag"))
         .groupBy(F.col("a").alias("tag_a"), F.col("b").alias("tag_b"))
         .agg(F.count("*").alias("n_both"))
         .where(F.col("n_both") >= min_posts)

@@ -140,13 +140,12 @@ def exact_median(ranked: DataFrame, groups: Sequence[str], value: str) -> DataFr
     return central.groupBy(*groups).agg(F.avg(value).alias("median"))
 
 
-def tiled_pairs(
-    rows: DataFrame, groups: Sequence[str], member: str, block_size: int = 256
-) -> DataFrame:
-    """The pairs `a` < `b` of distinct members that share a group, for jobs whose result is pairs.
+def tiles(rows: DataFrame, groups: Sequence[str], member: str, block_size: int = 128) -> DataFrame:
+    """Cut the work of pairing each group's distinct members up, for jobs whose result is pairs.
 
-    Lone members drop out first. A large group is cut into blocks, and each pair of blocks is a
-    tile of bounded size that is shuffled by itself, so the group's work spreads over the cluster.
+    Lone members drop out first. The others are sorted into blocks, and every two blocks of a group
+    make a tile of `low_members` and `high_members`. A tile has a bounded size and is shuffled by
+    itself, so a large group spreads over the cluster.
     """
     ordered = Window.partitionBy(*groups).orderBy(member)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -170,11 +169,14 @@ def tiled_pairs(
         F.max(F.when(F.col("block") == F.col(side), F.col("members"))).alias(f"{side}_members")
         for side in ("low", "high")
     ]
+    return routed.repartition(*tile).groupBy(*tile).agg(*sides).drop("low", "high")
+
+
+def pairs_in(tiled: DataFrame) -> DataFrame:
+    """The pairs `a` < `b` of some `tiles`, beside their group."""
+    groups = tiled.drop("low_members", "high_members").columns
     return (
-        routed.repartition(*tile)
-        .groupBy(*tile)
-        .agg(*sides)
-        .select(*groups, F.explode("low_members").alias("a"), "high_members")
+        tiled.select(*groups, F.explode("low_members").alias("a"), "high_members")
         .select(*groups, "a", F.explode("high_members").alias("b"))
         .where(F.col("a") < F.col("b"))
     )

@@ -101,6 +101,13 @@ def test_hashing_finds_nearly_all_correlated_pairs_and_no_others(spark, market):
     assert all(value == pytest.approx(qualifying[a, b]) for a, b, value in reported)
 
 
+def test_every_pair_in_a_large_group_of_copies_is_found_once(spark, market):
+    copies = {f"COPY{n:03}": np.sin(np.arange(100)) for n in range(300)}
+    found = correlations.correlated_pairs(returns_of(spark, market | copies))
+    pairs = rows_of(found.where("symbol_a LIKE 'COPY%'"), "symbol_a", "symbol_b")
+    assert pairs == list(combinations(copies, 2))
+
+
 def test_peers_are_the_same_for_a_watchlist_too_long_to_broadcast(spark, market, monkeypatch):
     monkeypatch.setattr(correlations, "MAX_BROADCAST_SYMBOLS", 0)
     found = correlations.return_peers(returns_of(spark, market), watchlist_of(spark, ["$S000"]))

@@ -83,7 +83,7 @@ def test_tiles_give_each_pair_once(spark):
     groups = {0: range(23), 1: range(5), 2: range(1), 3: range(10)}
     rows = table(spark, "key int, member int", [(k, m) for k in groups for m in groups[k]])
     wanted = [(key, *pair) for key in groups for pair in combinations(groups[key], 2)]
-    assert rows_of(skew.tiled_pairs(rows, ["key"], "member", block_size=5)) == wanted
+    assert rows_of(skew.pairs_in(skew.tiles(rows, ["key"], "member", block_size=5))) == wanted
 
 
 def test_an_as_of_join_sees_the_days_own_fact_but_no_later_one(spark):
