@@ -6,6 +6,7 @@ import math
 import re
 import time
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ def replay_in_order(
 
     The recording is sorted into files under `folder`, once, so a restart finds the same files.
     A file stream takes files by age, so their modification times are set to follow the order.
+    Where the store does not allow that, the whole recording comes as one batch.
     """
     spark = rows.sparkSession
 
@@ -53,7 +55,9 @@ def replay_in_order(
             files.set_modified(name, now - age)
 
     path = resume_stage(spark, folder, write, inputs=", ".join(arrival))
-    sizes = Folder(spark, path).sizes().values()
-    n_batches = max(min_batches, sum(sizes) / MAX_BATCH_BYTES)
-    reader = spark.readStream.option("maxFilesPerTrigger", math.ceil(len(sizes) / n_batches))
-    return reader.schema(rows.schema).parquet(path)
+    stored, reader = Folder(spark, path), spark.readStream.schema(rows.schema)
+    sizes = stored.sizes()
+    if all(earlier < later for earlier, later in pairwise(map(stored.modified, sizes))):
+        n_batches = max(min_batches, sum(sizes.values()) / MAX_BATCH_BYTES)
+        reader = reader.option("maxFilesPerTrigger", math.ceil(len(sizes) / n_batches))
+    return reader.parquet(path)

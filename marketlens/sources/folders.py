@@ -54,12 +54,13 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def modified(self, name: str) -> float:
+        """A file's modification time, in seconds since 1970."""
+        return self._files.getFileStatus(self._locate(name)).getModificationTime() / 1000
+
     def set_modified(self, name: str, epoch_seconds: int) -> None:
-        """Set a file's modification time. Most object stores cannot, which is an error."""
-        file, millis = self._locate(name), 1000 * epoch_seconds
-        self._files.setTimes(file, millis, -1)
-        if self._files.getFileStatus(file).getModificationTime() != millis:
-            raise OSError(f"The file system of {self.path} cannot set modification times")
+        """Set a file's modification time. Most object stores ignore this."""
+        self._files.setTimes(self._locate(name), 1000 * epoch_seconds, -1)
 
     def remove(self, name: str) -> None:
         """Remove the named entry with all that is in it."""

@@ -15,14 +15,16 @@ from marketlens.plans import inputs
 from marketlens.plans.catalog import equivalent_sql
 from marketlens.plans.streams.queries import preview_post_stream
 from marketlens.sources import stored_table, word_lists
-from marketlens.sources.feeds import read_feed
+from marketlens.sources.feeds import read_feed, replay_in_order
+from marketlens.sources.folders import Folder
 from marketlens.sources.post_archive import read_post_archive
 from marketlens.sources.stages import finished_output
 from marketlens.sources.tables import SCHEMAS, read_table
 from marketlens.streaming import ingest, post_counts, post_tables, prices
 from marketlens.streaming.late_posts import HourlyClosing
+from marketlens.streaming.running import for_each_batch
 from tests.comparing import assert_same_table, rows_of, run_sql
-from tests.samples import NOON, delivery, stored_rows, write_table
+from tests.samples import NOON, delivery, stored_rows, table, write_table
 from tests.stopping import stopped_before_publishing
 
 
@@ -229,6 +231,20 @@ def test_an_hour_is_published_once_and_later_arrivals_go_aside(spark, feed, post
     assert rows_of(closing.late.read(), "delivery_id") == [(4,)]
 
 
+@pytest.mark.parametrize("keeps_times", [True, False])
+def test_a_replay_never_runs_ahead_of_its_order(spark, tmp_path, output, monkeypatch, keeps_times):
+    if not keeps_times:
+        monkeypatch.setattr(Folder, "modified", lambda folder, name: 0)
+    recording = table(spark, "id int", [(n,) for n in random.Random(0).sample(range(500), 500)])
+    stream, batches = replay_in_order(recording, ["id"], f"{tmp_path}/replay", min_batches=3), []
+
+    query = for_each_batch(stream, lambda _, batch: batches.append(rows_of(batch)), output, False)
+    query.awaitTermination()
+
+    assert len(batches) == (3 if keeps_times else 1)
+    assert sum(batches, start=[]) == rows_of(recording)
+
+
 def test_the_preview_shows_ten_posts_of_each_batch(spark, odd_data, capsys):
     shown = preview_post_stream(spark, odd_data)
     assert rows_of(shown.groupBy("batch_id").count()) == [(0, 10), (1, 10)]
