@@ -75,13 +75,15 @@ def compact(spark: SparkSession, options: Options) -> DataFrame:
 
 def reports(spark: SparkSession, options: Options) -> DataFrame:
     """Make the hourly sentiment and the word-cloud report from stored posts."""
+    # Taken before the read, so that posts which arrive in between make the next run start anew.
+    edition = files_fingerprint(spark, options.source)
     return run_post_reports(
         read_post_archive(spark, options.source, options.format),
         word_lists.watchlist_of(spark, options.tags),
         _stop_words(spark, options),
         options.output,
         TimeRange(options.start, options.end),
-        edition=files_fingerprint(spark, options.source),
+        edition,
     )
 
 

@@ -6,8 +6,10 @@ import pytest
 
 from marketlens.cli import main
 from marketlens.plans.catalog import named_queries
+from marketlens.sources.stages import finished_output
 from marketlens.sources.tables import table_path
-from tests.samples import stored_rows
+from tests.comparing import lines_under
+from tests.samples import delivery, stored_rows, write_table
 
 
 @pytest.mark.parametrize(
@@ -32,6 +34,18 @@ def test_a_job_stores_its_results(spark, tiny_data, output, command, source, res
         assert any(part.stat().st_size for part in Path(output, result).rglob("part-*"))
 
 
+def test_reports_follow_an_archive_as_it_grows(spark, tmp_path, output):
+    (tmp_path / "feed").mkdir()
+    for number in (1, 2):
+        # The post is made up for the test.
+        arrived = Path(write_table(tmp_path, "post_stream", [delivery(number, "$A soars")]))
+        arrived.rename(tmp_path / "feed" / f"{number}.parquet")
+        main(["ingest", f"{tmp_path}/feed", f"{tmp_path}/live", "--tags", "$A"])
+        main(["reports", f"{tmp_path}/live/archive", output, "--tags", "$A"])
+        report = finished_output(spark, f"{output}/hourly_report")
+        assert lines_under(f"{report}/cashtag=$A") == [f"positive,{number},2017-05-02 12:00:00"]
+
+
 def test_a_named_query_is_shown_and_stored(spark, tiny_data, output, capsys):
     main(["query", "financial_ratios", tiny_data, "--output", output])
     assert "cash_flow_to_debt" in capsys.readouterr().out
