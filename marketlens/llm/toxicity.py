@@ -2,7 +2,8 @@
 
 A text's features are its distinct words, word pairs and skip-grams, hashed to 64 bits. So wide a
 space keeps harmless words of long texts from colliding with insults, and costs nothing because
-only the few weights that survive the L1 penalty are stored.
+only the few weights that survive the L1 penalty are stored. Features weigh more in a short text
+than in a long one, where a rare word turns up by chance more easily.
 """
 
 from __future__ import annotations
@@ -17,14 +18,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import chain_hashes, changes, list_array
-from marketlens.llm.batches import Columns, from_text, text_slices, unused_name
+from marketlens.llm.batches import Columns, from_text, text_slices, unused_name, with_fields
 from marketlens.llm.tables import labelled_texts
-from marketlens.llm.words import ALPHANUMERIC, split_words
+from marketlens.llm.words import ALPHANUMERIC, Words, split_words
 from marketlens.session import cached, materialize
 
 # A feature joins the words at these distances from its first: a word, a pair, and two skip-grams.
 SHAPES = ((), (1,), (2,), (3,))
 
+# The top two bits of a hash name its shape. Compound features are far more numerous than words, so
+# they take smaller values and need more evidence to get past the L1 penalty.
+SHAPE_SHIFT = 62
+SHAPE_VALUES = np.array([1.0, 0.25, 0.25, 0.25])
+
 # A feature gets a coordinate once it is seen in so many different toxic texts.
 MIN_TOXIC_TEXTS = 2
 EXAMPLES_PER_SHARD = 4_000
@@ -66,26 +72,35 @@ class ToxicityModel:
     weights: np.ndarray
 
 
-def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _words(texts: pa.Array) -> Words:
+    return split_words(texts, ALPHANUMERIC, lower=True)
+
+
+def _length_scales(words: Words) -> np.ndarray:
+    """The factor on each text's features. The floor keeps padding from hiding an insult."""
+    return np.maximum(np.cbrt(150 / (words.counts + 20)), 0.6)
+
+
+def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each of the `SHAPES`, the text number and the hash of every feature of that shape."""
-    words = split_words(texts, ALPHANUMERIC, lower=True)
     hashes, owners = words.hashes(), words.text_numbers()
-    for distances in SHAPES:
+    for shape, distances in enumerate(SHAPES):
         reach = max(distances, default=0)
         n_starts = max(len(hashes) - reach, 0)
         joined = hashes[:n_starts]
         for distance in distances:
             joined = chain_hashes(joined + np.uint64(distance), hashes[distance:][:n_starts])
+        joined = joined >> np.uint64(64 - SHAPE_SHIFT) | np.uint64(shape << SHAPE_SHIFT)
         within = owners[:n_starts] == owners[reach:]
         yield owners[:n_starts][within], joined[within].view(np.int64)
 
 
-def _known_features(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _known_features(words: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text and the place of one of its features in `known`, in order."""
     sieve = np.zeros(SIEVE_SIZE, bool)
     sieve[known & (SIEVE_SIZE - 1)] = True
     pairs = []
-    for owners, hashes in _features(texts):
+    for owners, hashes in _features(words):
         likely = np.flatnonzero(sieve[hashes & (SIEVE_SIZE - 1)])
         places = np.minimum(np.searchsorted(known, hashes[likely]), len(known) - 1)
         pairs.append((owners[likely] << 32 | places)[known[places] == hashes[likely]])
@@ -111,23 +126,24 @@ def fit_toxicity_model(
     labelled = labelled_texts(docs, labels, label, max_examples)
     examples = materialize(labelled.groupBy("text").agg(F.avg("label").alias("label")))
     n_examples, n_toxic = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    odds = (n_toxic + 1) / (n_examples - n_toxic + 1)
     admitted = _admitted_features(examples.where(F.col("label") >= 0.5), max_features)
     if not len(admitted):
-        base_odds = math.log((n_toxic + 1) / (n_examples - n_toxic + 1))
-        return ToxicityModel(base_odds, admitted, np.zeros(0))
+        return ToxicityModel(math.log(odds), admitted, np.zeros(0))
 
     def encode(texts: pa.Array) -> Columns:
-        return {"active": list_array(*_known_features(texts, admitted), len(texts))}
-
-    # The last coordinate is the intercept, which every example has.
-    active = F.array_append(from_text(encode, "active array<int>")["active"], len(admitted))
-    encoded = examples.select(F.xxhash64("text").alias("order"), "label", active.alias("active"))
-    with cached(encoded):
-        values = _feature_values(encoded, len(admitted) + 1, n_toxic, n_examples - n_toxic)
-        state = np.zeros((2, len(values)))
+        words = _words(texts)
+        active = list_array(*_known_features(words, admitted), len(texts))
+        return {"active": active, "scale": _length_scales(words)}
+
+    described = with_fields(examples, from_text(encode, "active array<int>, scale double"))
+    with cached(described.withColumn("order", F.xxhash64("text")).drop("text")) as encoded:
+        values = _feature_values(encoded, admitted, odds)
+        # The last coordinate is the intercept.
+        state = np.zeros((2, len(admitted) + 1))
         for _ in range(learner.n_rounds):
             state = _train_round(encoded, n_examples, learner, values, state)
-    weights = learner.weights(*state) * values
+    weights = learner.weights(*state) * np.append(values, 1)
     used = np.flatnonzero(weights[:-1])
     return ToxicityModel(float(weights[-1]), admitted[used], weights[used])
 
@@ -137,7 +153,7 @@ def _admitted_features(toxic: DataFrame, limit: int) -> np.ndarray:
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            for owners, hashes in _features(batch["text"]):
+            for owners, hashes in _features(_words(batch["text"])):
                 uses = pa.table({"feature": hashes, "text": owners})
                 counted = uses.group_by("feature", use_threads=False)
                 texts = counted.aggregate([("text", "count_distinct")])
@@ -150,34 +166,36 @@ def _admitted_features(toxic: DataFrame, limit: int) -> np.ndarray:
     return np.sort(commonest.toArrow()["feature"].to_numpy())
 
 
-def _feature_values(encoded: DataFrame, size: int, n_toxic: float, n_clean: float) -> np.ndarray:
-    """The value that each feature takes when present: its log-count ratio (Wang and Manning, 2012).
+def _feature_values(encoded: DataFrame, admitted: np.ndarray, odds: float) -> np.ndarray:
+    """The value that each feature takes when present, from its log-count ratio.
 
-    Features that both classes use alike then barely move, so few labels suffice.
+    As in Wang and Manning (2012), features that both classes use alike then barely move, so that
+    few labels suffice. `odds` is the number of toxic examples for each clean one.
     """
     uses = encoded.select(F.explode("active").alias("coordinate"), "label")
-    counts = uses.groupBy("coordinate").agg(F.sum("label"), F.sum(1 - F.col("label"))).toArrow()
-    coordinates, toxic, clean = (column.to_numpy() for column in counts.columns)
-    odds = (n_toxic + 1) / (n_clean + 1)
-    values = np.zeros(size)
-    values[coordinates] = np.abs(np.log((toxic / odds + 1) / (clean + 1))) / 4
-    values[-1] = 1.0
-    return values
+    counts = uses.groupBy("coordinate").agg(F.sum("label"), F.sum(1 - F.col("label")))
+    _, toxic, clean = (column.to_numpy() for column in counts.toArrow().sort_by("coordinate"))
+    log_ratios = np.clip(np.log((toxic / odds + 1) / (clean + 1)), 0, 4)
+    return (log_ratios / 3) ** 3 * SHAPE_VALUES[admitted.view(np.uint64) >> SHAPE_SHIFT]
 
 
 def _train_round(
     encoded: DataFrame, n_examples: int, learner: Ftrl, values: np.ndarray, state: np.ndarray
 ) -> np.ndarray:
     """Let every shard of the examples learn from `state`, and average what they reach."""
-    n_shards = math.ceil(n_examples / EXAMPLES_PER_SHARD)
+    n_shards, columns = math.ceil(n_examples / EXAMPLES_PER_SHARD), ("active", "scale", "label")
     shared = encoded.sparkSession.sparkContext.broadcast((values, state))
 
     def train(shard: pa.Table) -> pa.Table:
         feature_values, start = shared.value
         ordered, reached = shard.sort_by("order"), start.copy()
-        examples = list(zip(ordered["active"].to_numpy(), ordered["label"].to_pylist()))
-        for active, label in examples * learner.epochs_per_round:
-            learner.learn(reached, active, feature_values[active], label)
+        examples = []
+        for active, scale, label in zip(*(ordered[name].to_numpy() for name in columns)):
+            useful = active[feature_values[active] > 0]
+            inputs = np.append(feature_values[useful] * scale, 1)
+            examples.append((np.append(useful, -1), inputs, label))
+        for example in examples * learner.epochs_per_round:
+            learner.learn(reached, *example)
         moved = np.flatnonzero(reached[1] != start[1])
         z, n = (reached - start)[:, moved]
         return pa.table({"coordinate": moved, "z": z, "n": n})
@@ -199,9 +217,10 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Column:
     shared = spark.sparkContext.broadcast((model.intercept, model.features, model.weights))
 
     def score(texts: pa.Array) -> Columns:
-        intercept, features, weights = shared.value
-        owners, places = _known_features(texts, features)
-        log_odds = intercept + np.bincount(owners, weights[places], len(texts))
+        (intercept, features, weights), words = shared.value, _words(texts)
+        owners, places = _known_features(words, features)
+        evidence = np.bincount(owners, weights[places], len(texts))
+        log_odds = intercept + evidence * _length_scales(words)
         return {"score": (1 + np.tanh(log_odds / 2)) / 2}
 
     return from_text(score, "score double")["score"]
