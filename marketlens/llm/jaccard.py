@@ -17,24 +17,20 @@ Shingles are compared by their 64-bit hashes.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.arrays import changes, list_array, offsets_of, ranges
-from marketlens.llm.batches import Columns, from_text, text_or_empty, text_slices, unused_name
+from marketlens.llm.arrays import ranges
+from marketlens.llm.batches import Columns, from_text, text_or_empty, unused_name
 from marketlens.llm.incidence import least_reachable, overlap_counts, set_digest, shingle_matrix
+from marketlens.llm.unique_shingles import count_unique_shingles
 from marketlens.operators.graphs import connected_components
 from marketlens.operators.skew import salted_join
-from marketlens.session import broadcast_if_few, materialize, materialize_measuring, n_cores
-
-# A block of columns holds the shingles of about so much text.
-COLUMN_BLOCK_BYTES = 8 << 20
+from marketlens.session import broadcast_if_few, materialize, materialize_measuring
 
 # A block of rows holds about so much text. Rows count as no smaller than the second figure, which
 # keeps a block to some 500 of them.
@@ -113,23 +109,10 @@ def _with_ids(docs: DataFrame, profile: DataFrame, n_open: int, how: str) -> Dat
 def _profile(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
     """Each `doc_id` with its `n_shingles` and whether it `is_open` to links; and how many are."""
     texts = docs.select(_owner().alias("owner"), text_or_empty().alias("text"))
-    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_blocks = max(math.ceil(n_bytes / COLUMN_BLOCK_BYTES), n_cores(docs.sparkSession))
-
-    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 4 << 20):
-            yield _column_cells(batch, similarity.width, n_blocks)
-
-    cells = texts.mapInArrow(
-        scatter,
-        """block int, owners array<bigint>, sizes array<int>, n_private array<int>,
-        private binary, common binary""",
-    )
-    blocks = cells.repartition(n_blocks, "block").groupBy("block")
-    counted = blocks.applyInArrow(_count_unique, "owner bigint, n_shingles int, n_unique int")
+    counted = count_unique_shingles(texts, similarity.width)
     rows = docs.select(_owner().alias("owner"), "doc_id", F.lit(1).alias("n_rows"))
     by_owner = rows.unionByName(counted, allowMissingColumns=True).groupBy("owner")
-    size, n_unique = (F.coalesce(F.sum(name), F.lit(0)) for name in ("n_shingles", "n_unique"))
+    size, n_unique = F.sum("n_shingles"), F.sum("n_unique")
     is_open = (F.sum("n_rows") > 1) | ((size > 0) & similarity.can_link(size - n_unique, size))
     profile = by_owner.agg(
         F.max("doc_id").alias("doc_id"), size.alias("n_shingles"), is_open.alias("is_open")
@@ -137,66 +120,6 @@ def _profile(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
     return materialize_measuring(profile.drop("owner"), F.count_if("is_open"))
 
 
-def _column_cells(batch: pa.RecordBatch, width: int, n_blocks: int) -> pa.RecordBatch:
-    """Cut a slice's matrix into blocks of columns, with each of its shingles sent on only once.
-
-    Shingles that several of the slice's texts have are `common`. The others are `private`, and are
-    listed owner by owner. Within its block, 32 bits name a shingle. A collision can only make a
-    shingle look shared, which keeps a document open for nothing but never loses a link.
-    """
-    matrix = shingle_matrix(batch["text"], width)
-    block_of, names = (matrix.shingles >> 32) % n_blocks, matrix.shingles.astype(np.uint32)
-    is_common = matrix.column_counts() > 1
-
-    # A cell is one row within one block.
-    cells = block_of[matrix.columns] * matrix.n_rows + matrix.rows
-    column_bits = len(names).bit_length()
-    entries = np.sort(cells << column_bits | matrix.columns)
-    cells, columns = entries >> column_bits, entries & (1 << column_bits) - 1
-    starts, is_private = np.flatnonzero(changes(cells)), ~is_common[columns]
-    cell_blocks, cell_rows = np.divmod(cells[starts], matrix.n_rows)
-    blocks, places = np.unique(cell_blocks, return_inverse=True)
-
-    def packed(chosen: np.ndarray) -> pa.Array:
-        bounds = 4 * np.append(np.searchsorted(block_of[chosen], blocks), len(chosen))
-        buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(names[chosen])]
-        return pa.Array.from_buffers(pa.binary(), len(blocks), buffers)
-
-    common = np.flatnonzero(is_common)
-    per_cell = {
-        "owners": batch["owner"].take(cell_rows),
-        "sizes": np.diff(starts, append=len(cells)).astype(np.int32),
-        "n_private": np.add.reduceat(is_private, starts, dtype=np.int32),
-    }
-    return pa.record_batch(
-        {
-            "block": blocks.astype(np.int32),
-            **{name: list_array(places, values, len(blocks)) for name, values in per_cell.items()},
-            "private": packed(columns[is_private]),
-            "common": packed(common[np.argsort(block_of[common])]),
-        }
-    )
-
-
-def _count_unique(block: pa.Table) -> pa.Table:
-    """For each owner in a block of columns, its shingles there, and those that no other has."""
-    private, common = (
-        np.frombuffer(b"".join(block[name].to_pylist()), np.uint32)
-        for name in ("private", "common")
-    )
-    names = np.concatenate([private, common]).astype(np.int64)
-    entries = np.sort(names << 31 | np.arange(len(names)))
-    is_first = changes(entries >> 31)
-    is_unique = np.zeros(len(names), bool)
-    is_unique[entries[is_first & np.roll(is_first, -1)] & 0x7FFFFFFF] = True
-
-    owners, sizes, n_private = (
-        pc.list_flatten(block[name]) for name in ("owners", "sizes", "n_private")
-    )
-    n_unique = np.diff(offsets_of(is_unique)[offsets_of(n_private.to_numpy())])
-    return pa.table({"owner": owners, "n_shingles": sizes, "n_unique": n_unique.astype(np.int32)})
-
-
 def _group(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Number the rows as `member`, and find for each its `n_links` and its group's `leader`.
 

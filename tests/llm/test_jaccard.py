@@ -7,7 +7,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from marketlens.llm import incidence, jaccard, queries
+from marketlens.llm import incidence, jaccard, queries, unique_shingles
 from marketlens.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups
 from marketlens.llm.tables import read_corpus_table
 from tests.comparing import rows_of
@@ -64,6 +64,17 @@ def test_sparse_and_dense_columns_add_up_to_the_overlaps(monkeypatch):
     assert found.tolist() == [[len(a & b) for b in sets[70:]] for a in sets[:90]]
 
 
+def test_unique_shingles_are_counted_exactly_over_many_sparse_blocks(spark, monkeypatch, set_conf):
+    monkeypatch.setattr(unique_shingles, "COLUMN_BLOCK_BYTES", 10_000)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    texts = [text or "" for _, text in corpus()] + ["a b c d", "a b c d", "b c d e"] * 2 + ["a b c"]
+    sets = [shingles(text, 3) for text in texts]
+    uses = Counter(shingle for one in sets for shingle in one)
+    wanted = [(n, len(one), sum(uses[x] == 1 for x in one)) for n, one in enumerate(sets)]
+    found = unique_shingles.count_unique_shingles(documents(spark, texts, "owner"), 3)
+    assert rows_of(found) == wanted
+
+
 @pytest.mark.parametrize("similarity", [Similarity(3, 90), Similarity(5, 80), Similarity(1, 50)])
 def test_groups_and_link_counts_are_exact_over_many_blocks(spark, monkeypatch, similarity):
     monkeypatch.setattr(jaccard, "ROW_BLOCK_BYTES", 40_000)
