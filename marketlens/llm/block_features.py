@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -34,30 +35,33 @@ HIDDEN = re.compile(
     r"""(?i)display\s*:\s*none|aria-hidden\s*=\s*.?true|^(?:[^"']|"[^"]*"|'[^']*')*?\shidden\b"""
 )
 NOTICE = re.compile(r"©|rights reserved|cookies|privacy policy|subscribe|sign (?:in|up)|newsletter")
+SIDE_HEADING = re.compile(
+    r"(?i)(\d+ |reader |user )?(comments?|replies|responses)\W*\d*\W*|leave a \w+"
+    r"|related( \w+)?|most (read|popular)|advertisement"
+)
+SENTENCE_ENDS = tuple('.!?…。"”')
+WITHOUT_DIGITS = str.maketrans("", "", "0123456789")
+
+# A container with a title and more than a slogan is the main one, unless another has far more.
+TITLE_BONUS = 6
+MAX_SLOGAN_CHARS = 100
 
 LENGTH_STEPS = (12, 30, 70, 150, 300)
 LINK_STEPS = (0.0, 0.5, 0.9)
 PURPOSES = ("unknown", "content", "furniture", "comments", "hidden")
-# Elements that only structure the text of their parent. Any other one is a container.
+# Elements that only structure their parent's text. Most others are containers.
 FLOW_TAGS = HEADINGS | set(
-    "blockquote caption dd dl dt figcaption figure hgroup li ol p pre ul".split()
+    "blockquote dd dl figure hgroup li ol p pre table tbody tfoot thead tr ul".split()
 )
-TABLE_TAGS = {"table", "tbody", "td", "tfoot", "th", "thead", "tr"}
 
 TAGS = ("body", *sorted(BLOCK_TAGS))
 TAG_NUMBERS = {tag: number for number, tag in enumerate(TAGS)}
-TRAITS = (
-    "ends_sentence",
-    "sounds_like_notice",
-    "in_main_container",
-    "directly_in_main_container",
-    "in_sibling_of_same_kind",
-    "in_title_container",
-    "before_title",
-    "title_of_main_container",
-    "in_one_of_many_small_boxes",
-    "outside_marked_content",
+REGIONS = (
+    *("in_main", "directly_in_main", "just_below_main", "in_twin_of_main"),
+    *("near_title", "beside_title", "in_small_box", "beside_small_boxes", "beside_links"),
+    *("under_byline", "outside_marked_content", "in_article", "outside_article"),
 )
+TRAITS = ("ends_sentence", "is_notice", "before_title", "is_title", "is_first", "is_last", *REGIONS)
 FEATURES = (
     "bias",
     *(f"tag_{tag}" for tag in TAGS),
@@ -68,6 +72,7 @@ FEATURES = (
     *(f"container_link_share_above_{step}" for step in LINK_STEPS),
     "container_share_of_text",
     *TRAITS,
+    *(f"unmarked_{trait}" for trait in TRAITS),
 )
 
 
@@ -79,8 +84,8 @@ class Ancestry(NamedTuple):
     container: Element  # the nearest element on the path that is a container
 
 
-def _own_purpose(element: Element, inherited: str) -> str:
-    """What an element is marked as. Within comments and hidden parts, nothing is content again."""
+def _own_mark(element: Element) -> str:
+    """What an element's own tag and attributes say that it is for."""
     words = set()
     if element.attributes:
         if HIDDEN.search(element.attributes):
@@ -88,16 +93,11 @@ def _own_purpose(element: Element, inherited: str) -> str:
         for name in " ".join(NAMES.findall(element.attributes)).split():
             parts = {part.lower() for part in NAME_WORDS.findall(name)}
             words |= set() if parts & LAYOUT_WORDS else parts
-    if inherited in ("comments", "hidden"):
-        return inherited
     if words & COMMENT_WORDS:
         return "comments"
-    if element.tag == "main":
-        return "content"
-    if element.tag in FURNITURE_TAGS or words & FURNITURE_WORDS:
+    if element.tag in FURNITURE_TAGS or (words & FURNITURE_WORDS and element.tag != "main"):
         return "furniture"
-    is_content = element.tag in CONTENT_TAGS or words & CONTENT_WORDS
-    return "content" if is_content and inherited == "unknown" else inherited
+    return "content" if element.tag in CONTENT_TAGS or words & CONTENT_WORDS else "unknown"
 
 
 class Outline:
@@ -105,16 +105,31 @@ class Outline:
 
     def __init__(self, blocks: list[Block]) -> None:
         self.elements = _parents_first(blocks)
+        self.marks = {element: _own_mark(element) for element in self.elements}
         self.chars, self.link_chars, self.n_blocks = Counter(), Counter(), Counter()
-        self.n_titles = Counter(block.element for block in blocks if block.element.tag == "h1")
+        # Titles and content marks are signs of an article.
+        self.n_signs = Counter(
+            one for one, mark in self.marks.items() if one.tag == "h1" or mark == "content"
+        )
+        first_children = {element.parent: element for element in reversed(self.elements)}
         for block in blocks:
-            self.chars[block.element] += len(block.text)
-            self.link_chars[block.element] += len(block.text) * block.link_share
-            self.n_blocks[block.element] += 1
-        for totals in (self.chars, self.link_chars, self.n_blocks, self.n_titles):
+            element = block.element
+            self.chars[element] += len(block.text)
+            self.link_chars[element] += len(block.text) * block.link_share
+            self.n_blocks[element] += 1
+            opens_box = element.tag in HEADINGS and first_children[element.parent] is element
+            if opens_box and element.tag != "h1" and SIDE_HEADING.fullmatch(block.text):
+                self.marks[element.parent] = "furniture"
+        for totals in (self.chars, self.link_chars, self.n_blocks, self.n_signs):
             for element in self.elements[:0:-1]:
                 totals[element.parent] += totals[element]
 
+        self.kinds = defaultdict(list)
+        for element in self.elements:
+            if element.tag not in FLOW_TAGS:
+                self.kinds[_kind(element)].append(element)
+        # Like table cells, a row of equal wrappers around one block each stands for paragraphs.
+        self.cells = self.repeated_boxes(most_blocks=1)
         root = self.elements[0]
         self.ancestry = {root: Ancestry(1, "unknown", root)}
         for element in self.elements[1:]:
@@ -122,13 +137,16 @@ class Outline:
         self.main = self._main_container(blocks)
 
     def _descend(self, element: Element, above: Ancestry) -> Ancestry:
-        purpose = _own_purpose(element, above.purpose)
-        if purpose == "furniture" != above.purpose and self.n_titles[element]:
+        """A mark overrides the inherited one only if it comes later among the `PURPOSES`."""
+        mark = self.marks[element]
+        if mark == "furniture" and self.n_signs[element]:
             # An article's own header holds its title, and some sites wrap everything in a form.
-            wraps_page = 2 * self.chars[element] > self.chars[self.elements[0]]
-            purpose = above.purpose if wraps_page or above.purpose == "content" else purpose
-        lays_out_page = element.tag == "td" and self.n_blocks[element] > 1
-        flows = element.tag in FLOW_TAGS or (element.tag in TABLE_TAGS and not lays_out_page)
+            is_most = 2 * self.chars[element] > self.chars[self.elements[0]]
+            is_wrapper = is_most and element.tag in ("div", "form")
+            heads_article = above.purpose == "content" and self.n_blocks[element] <= 3
+            mark = "unknown" if is_wrapper or (heads_article and element.tag != "aside") else mark
+        purpose = max(above.purpose, mark, key=PURPOSES.index)
+        flows = element.tag in FLOW_TAGS or (element in self.cells and purpose == above.purpose)
         tags = above.tags | 1 << TAG_NUMBERS[element.tag]
         return Ancestry(tags, purpose, above.container if flows else element)
 
@@ -137,33 +155,37 @@ class Outline:
         scores = Counter({self.elements[0]: 0})
         for block in blocks:
             _, purpose, container = self.ancestry[block.element]
-            if purpose in ("unknown", "content"):
+            if purpose in ("unknown", "content") and block.element.tag not in HEADINGS:
                 prose = len(block.text) * (1 - block.link_share) * (1 + (purpose == "content"))
                 scores[container] += prose
                 if container.parent:
                     scores[self.ancestry[container.parent].container] += prose / 2
-        titled = {self.ancestry[b.element].container for b in blocks if b.element.tag == "h1"}
-        return max(scores, key=lambda element: scores[element] * (3 if element in titled else 1))
+        for titled in {self.ancestry[b.element].container for b in blocks if b.element.tag == "h1"}:
+            if titled.parent and scores[titled] > MAX_SLOGAN_CHARS:
+                scores[titled] *= TITLE_BONUS
+        unlinked = {one: 1 - self.link_chars[one] / self.chars[one] for one in scores}
+        return max(scores, key=lambda one: scores[one] * unlinked[one] ** 3)
 
     def within(self, chosen: set[Element]) -> set[Element]:
         """The chosen elements and all below them."""
         inside = set(chosen)
-        inside.update(element for element in self.elements if element.parent in inside)
+        for element in self.elements if chosen else ():
+            if element.parent in inside:
+                inside.add(element)
         return inside
 
-    def small_boxes(self) -> set[Element]:
-        """Containers of a few blocks with siblings of their kind, as comments and teasers are."""
-        boxes = [
+    def repeated_boxes(self, most_blocks: int) -> set[Element]:
+        """The elements with siblings of their kind, where none of them has over `most_blocks`."""
+        return {
             element
-            for element in self.elements
-            if self.ancestry[element].container is element and 2 <= self.n_blocks[element] <= 4
-        ]
-        n_alike = Counter(map(_kind, boxes))
-        return {box for box in boxes if n_alike[_kind(box)] > 1}
+            for alike in self.kinds.values()
+            if len(alike) > 1 and max(map(self.n_blocks.get, alike)) <= most_blocks
+            for element in alike
+        }
 
 
 def _kind(element: Element) -> tuple:
-    return element.parent, element.tag, re.sub(r"\d+", "", element.attributes)
+    return element.parent, element.tag, element.attributes.translate(WITHOUT_DIGITS)
 
 
 def _parents_first(blocks: list[Block]) -> list[Element]:
@@ -178,26 +200,59 @@ def _parents_first(blocks: list[Block]) -> list[Element]:
     return list(seen)
 
 
-def _describe(blocks: list[Block]) -> list[tuple]:
-    """For each block of a page, seven measures and then its `TRAITS`."""
-    outline = Outline(blocks)
-    main, page_chars = outline.main, outline.chars[outline.elements[0]]
-    alike = [e for e in outline.elements if (e.parent, e.tag) == (main.parent, main.tag)]
-    in_main = outline.within({main})
-    in_sibling = outline.within({e for e in alike if e.attributes == main.attributes} - {main})
-    in_box = outline.within(outline.small_boxes())
-    is_marked = any(facts.purpose == "content" for facts in outline.ancestry.values())
+def _is_byline(block: Block) -> bool:
+    """Whether a block looks like the name over a comment."""
+    is_short = len(block.text) < 30 and block.element.tag not in HEADINGS
+    return is_short and not block.text.endswith(SENTENCE_ENDS)
+
+
+def _regions(blocks: list[Block], outline: Outline) -> tuple[dict[str, set[Element]], int]:
+    """The elements in each of the `REGIONS`, and the place of the article's title or -1."""
+    main, ancestry, elements = outline.main, outline.ancestry, outline.elements
 
+    def held_by(containers: Iterable[Element]) -> set[Element]:
+        chosen = set(containers)
+        return {one for one in elements if ancestry[one].container in chosen} if chosen else chosen
+
+    in_main = outline.within({main})
     main_places = [place for place, block in enumerate(blocks) if block.element in in_main]
     titles = [place for place in range(main_places[-1] + 1) if blocks[place].element.tag == "h1"]
     title = min(titles, key=lambda place: abs(place - main_places[0]), default=-1)
-    title_container = outline.ancestry[blocks[title].element].container if titles else None
+    titled = {ancestry[blocks[title].element].container} if titles else set()
+
+    placed = [(ancestry[block.element].container, block) for block in blocks]
+    n_links = Counter(box for box, block in placed if block.link_share > 0.9)
+    # Comments and teasers come as a list of small boxes.
+    boxes = outline.repeated_boxes(most_blocks=4) - outline.cells
+    marked = {one for one in elements if ancestry[one].purpose == "content"}
+    in_article = outline.within({one for one in marked if one.tag == "article"})
+    regions = {
+        "in_main": in_main,
+        "directly_in_main": held_by([main]),
+        "just_below_main": held_by(one for one in in_main if one.parent is main),
+        "in_twin_of_main": outline.within(set(outline.kinds[_kind(main)]) - {main}),
+        "near_title": outline.within(titled - {elements[0]}),
+        "beside_title": held_by(titled),
+        "in_small_box": outline.within(boxes),
+        "beside_small_boxes": held_by(box.parent for box in boxes),
+        "beside_links": held_by(box for box, count in n_links.items() if count > 1),
+        "under_byline": held_by(box for box, top in dict(placed[::-1]).items() if _is_byline(top)),
+        "outside_marked_content": set(elements) - marked if marked else set(),
+        "in_article": in_article & marked,
+        "outside_article": set(elements) - in_article if in_article else set(),
+    }
+    return regions, title
+
 
-    described = []
+def _describe(blocks: list[Block]) -> Iterator[tuple]:
+    """For each block of a page, seven measures and then its `TRAITS`."""
+    outline = Outline(blocks)
+    by_name, title = _regions(blocks, outline)
+    regions, page_chars = [by_name[name] for name in REGIONS], outline.chars[outline.elements[0]]
     for place, block in enumerate(blocks):
         element, text = block.element, block.text
         tags, purpose, container = outline.ancestry[element]
-        measures = (
+        yield (
             TAG_NUMBERS[element.tag],
             tags,
             PURPOSES.index(purpose),
@@ -205,21 +260,14 @@ def _describe(blocks: list[Block]) -> list[tuple]:
             block.link_share,
             outline.link_chars[container] / outline.chars[container],
             outline.chars[container] / page_chars,
-        )
-        traits = (
-            text[-1] in ".!?…。\"”",
+            text.endswith(SENTENCE_ENDS),
             len(text) < 300 and NOTICE.search(text.lower()) is not None,
-            element in in_main,
-            container is main,
-            element in in_sibling,
-            container is title_container,
             place < title,
             place == title,
-            element in in_box,
-            is_marked and purpose == "unknown",
+            place == 0 and len(blocks) > 1,
+            place == len(blocks) - 1 > 0,
+            *[element in region for region in regions],
         )
-        described.append(measures + traits)
-    return described
 
 
 def block_features(pages: list[list[Block]]) -> np.ndarray:
@@ -237,5 +285,6 @@ def block_features(pages: list[list[Block]]) -> np.ndarray:
         container_links > LINK_STEPS,
         share,
         table[:, 7:],
+        table[:, 7:] * (purpose == PURPOSES.index("unknown")),
     ]
     return np.hstack(columns, dtype=np.float32)

@@ -63,7 +63,7 @@ def fit_block_model(labelled: DataFrame, max_runs: int = 2_000) -> ChainModel:
         return block_features(pages), np.array(labels), np.array([len(page) for page in pages])
 
     examples = labelled.select(text_or_empty("html").alias("text"), text_or_empty().alias("wanted"))
-    return fit_chain(examples, describe, np.zeros(len(FEATURES)), max_runs)
+    return fit_chain(examples, describe, np.zeros(len(FEATURES)), max_runs, l2=0.3)
 
 
 def _block_labels(texts: list[str], wanted: list[str]) -> list[int]:
