@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +23,12 @@ from marketlens.functions.ratios import (
     HEAVY_DEBT,
     RATIOS,
 )
-from marketlens.functions.statistics import clip
+from marketlens.functions.statistics import clip, dot_product
 from marketlens.functions.votes import flag
 from marketlens.operators.bars import BAR_KEY
 from marketlens.operators.evaluation import area_under_roc
 from marketlens.operators.filings import COMPANY_YEAR, years_on
 from marketlens.operators.signals import with_next_label
-from marketlens.session import materialize_measuring
 
 
 def _features(values: Sequence[Column]) -> Column:
@@ -84,23 +83,13 @@ def distress_examples(current: DataFrame, holdout_from: int = 2015) -> DataFrame
     )
 
 
-def fit_logistic(
-    examples: DataFrame, penalty: float = 0.01, grid_step: float = 0.25
-) -> LogisticRegressionModel | None:
-    """Fit on the examples that are not held out; None if there are none.
-
-    The features are few and bounded, so one pass counts the examples by the nearest point of a
-    grid. The solver's many iterations then go over those weighted points, not over the data.
-    """
-    point = F.transform("features", lambda value: F.rint(value / grid_step) * grid_step)
+def fit_logistic(examples: DataFrame, penalty: float = 0.01) -> LogisticRegressionModel | None:
+    """Fit on all examples that are not held out; None if there are none."""
     training = examples.where(~F.col("held_out"))
-    counts, n_points = materialize_measuring(
-        training.groupBy("label", point.alias("point")).count(), F.count("*")
-    )
-    if not n_points:
+    if training.isEmpty():
         return None
-    solver = LogisticRegression(weightCol="count", regParam=penalty, tol=1e-4, family="binomial")
-    return solver.fit(counts.withColumn("features", array_to_vector("point")))
+    solver = LogisticRegression(regParam=penalty, tol=1e-4, family="binomial")
+    return solver.fit(training.select("label", array_to_vector("features").alias("features")))
 
 
 def score_holdout(examples: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
@@ -112,8 +101,9 @@ def score_holdout(examples: DataFrame, model: LogisticRegressionModel | None) ->
     if model is None:
         scored = holdout.withColumn("chance", F.lit(0.5))
     else:
-        scored = model.transform(holdout.withColumn("features", array_to_vector("features")))
-        scored = scored.withColumn("chance", vector_to_array("probability")[1])
+        weighted = holdout.withColumn("weights", F.lit(model.coefficients.toArray().tolist()))
+        log_odds = model.intercept + dot_product("features", "weights", model.numFeatures)
+        scored = weighted.withColumn("chance", 1 / (1 + F.exp(-log_odds)))
     kept = examples.drop("features", "held_out").columns
     return scored.select(*kept, "chance", flag(F.col("chance") > 0.5).alias("predicted"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
@@ -14,6 +15,7 @@ from marketlens.functions.mood import LABELS, label_of, labelled, polar_counts
 from marketlens.functions.text import letter_tokens, sentences
 from marketlens.functions.times import utc_instant
 from marketlens.operators.posts import distinct_posts
+from marketlens.session import materialize
 
 
 def sentiment_examples(
@@ -80,6 +82,19 @@ def label_by_sentences(posts: DataFrame, model: PipelineModel) -> DataFrame:
     )
 
 
+def label_cross_fitted(posts: DataFrame, n_folds: int = 2) -> DataFrame:
+    """`label_by_sentences` for a whole archive, as a second opinion on its own noisy labels.
+
+    Posts are dealt into folds by id, and each fold is labelled by a model of all the others.
+    """
+    examples = materialize(sentiment_examples(posts))
+    fold, labelled_folds = F.pmod(F.xxhash64("post_id"), F.lit(n_folds)), []
+    for number in range(n_folds):
+        model = fit_sentiment_classifier(examples.withColumn("held_out", fold == number))
+        labelled_folds.append(label_by_sentences(posts.where(fold == number), model))
+    return reduce(DataFrame.union, labelled_folds)
+
+
 def confusion_report(predictions: DataFrame) -> DataFrame:
     """One row with the accuracy and the count of each pair of stored and predicted label."""
     cells = predictions.groupBy("sentiment", "predicted").count()

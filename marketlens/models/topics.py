@@ -1,8 +1,9 @@
-"""The topics of posts.
+"""The topics of posts, learnt within each language so that they do not just tell languages apart.
 
 A post is too short to blend topics, so the model is a mixture of unigrams, in which each post has
-one. It is fitted by expectation-maximisation over all posts. A pass adds up one fixed-size table
-of counts in each task, so only those tables are shuffled and the model's size does not grow.
+one. Every word counts: words are hashed into buckets, which bounds the model whatever the
+vocabulary. Expectation-maximisation runs over all posts until the likelihood levels off. A pass
+adds up one table of counts in each task, and only those tables are shuffled.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,53 +19,61 @@ from pyspark.sql import functions as F
 from marketlens.functions.mood import POLAR_LABELS, net_mood, polar_counts
 from marketlens.functions.text import letter_tokens
 from marketlens.models import mixtures
+from marketlens.operators.labelling import with_language
+from marketlens.operators.lists import unlisted
 from marketlens.operators.posts import latest_entries
+from marketlens.operators.skew import top_per_group
 from marketlens.operators.words import MIN_WORD_LENGTH
-from marketlens.session import materialize
+from marketlens.session import cached, materialize
 
 # The dense steps travel with the tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(mixtures)
 
 _LINKS_TAGS_AND_NAMES = r"https?://\S+|[$@]\w+"
+_POST_KEY = ["post_id", "cashtag"]
 
 
 def post_topics(
     posts: DataFrame,
     stop_words: DataFrame,
-    n_topics: int = 8,
-    vocabulary_size: int = 4096,
-    n_passes: int = 10,
+    profiles: DataFrame,
+    n_topics: int = 6,
+    n_buckets: int = 1 << 20,
+    tolerance: float = 1e-3,
     n_top_words: int = 8,
     seed: int = 0,
 ) -> DataFrame:
-    """Learn topics, and split each cashtag's posts over them.
+    """Learn `n_topics` topics in each language of `profiles`, and split each tag's posts over them.
 
-    A post without any word of the vocabulary has the null topic. `positive_share` and
+    A post with nothing but stop words and short words has the null topic. `positive_share` and
     `negative_share` are a topic's part in the tag's posts of each kind, so the topics that drive
     the mood are those in which the two differ.
     """
-    prose = F.regexp_replace("title", _LINKS_TAGS_AND_NAMES, " ")
-    tagged = posts.where(F.col("cashtag").isNotNull())
-    texts = materialize(
-        latest_entries(tagged, ["post_id", "cashtag"], ["title", "sentiment"]).select(
-            "cashtag", "sentiment", letter_tokens(prose, MIN_WORD_LENGTH).alias("words")
-        )
-    )
-    vocabulary = _commonest_words(texts, stop_words, vocabulary_size)
-    numbered = materialize(texts.withColumn("words", _word_numbers("words", vocabulary)))
-
-    counts = np.random.default_rng(seed).gamma(4, size=(n_topics, len(vocabulary) + 1))
-    for _ in range(n_passes):
-        counts = _expected_counts(numbered, *mixtures.estimate(counts))
-
-    topic = F.when(F.size("words") > 0, _likeliest_topic("words", *mixtures.estimate(counts)))
-    by_topic = numbered.withColumn("topic", topic).groupBy("cashtag", "topic")
+    texts = materialize(_content_words(posts, stop_words, profiles))
+    languages = sorted(row.lang for row in texts.select("lang").distinct().collect())
+    buckets_each = max(n_buckets // max(len(languages), 1), 1)
+    language = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
+
+    def bucket(word: Column) -> Column:
+        return F.col("language") * buckets_each + F.pmod(F.xxhash64(word), F.lit(buckets_each))
+
+    hashed = texts.withColumn("language", language)
+    hashed = hashed.withColumn("buckets", F.transform("words", bucket))
+    used = np.sort(hashed.select(F.explode("buckets")).distinct().toArrow()[0].to_numpy())
+    numbered = hashed.withColumn("numbers", _places_in(used, "buckets"))
+    with cached(numbered):
+        compact = numbered.select("language", F.col("numbers").alias("words"))
+        shape = (n_topics, len(used) + len(languages))
+        start = np.random.default_rng(seed).gamma(4, size=shape)
+        logs = _fit(compact, start, used // buckets_each, tolerance)
+        topic = F.when(F.size("words") > 0, _likeliest_topic(logs, len(used)))
+        assigned = materialize(numbered.select(*texts.columns, topic.alias("topic")))
+
+    by_topic = assigned.groupBy("cashtag", "lang", "topic")
+    counts = by_topic.agg(F.count("*").alias("n_posts"), *polar_counts())
     of_tag = Window.partitionBy("cashtag")
-    return by_topic.agg(F.count("*").alias("n_posts"), *polar_counts()).select(
-        "cashtag",
-        "topic",
-        F.get(F.lit(_telling_words(counts, vocabulary, n_top_words)), "topic").alias("top_words"),
-        *("n_posts", "n_positive", "n_negative"),
+    return counts.join(_telling_words(assigned, n_top_words), ["lang", "topic"], "left").select(
+        *("cashtag", "lang", "topic", "top_words", "n_posts", "n_positive", "n_negative"),
         net_mood().alias("net"),
         *[
             F.try_divide(f"n_{label}", F.sum(f"n_{label}").over(of_tag)).alias(f"{label}_share")
@@ -74,50 +82,75 @@ def post_topics(
     )
 
 
-def _commonest_words(texts: DataFrame, stop_words: DataFrame, size: int) -> list[str]:
-    counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    commonest = counts.join(stop_words, "word", "left_anti").orderBy(F.desc("count"), "word")
-    return [row.word for row in commonest.limit(size).collect()]
+def _content_words(posts: DataFrame, stop_words: DataFrame, profiles: DataFrame) -> DataFrame:
+    """For each post and tag: its `sentiment`, its `lang`, and its `words` less the stop words."""
+    entries = latest_entries(posts.dropna(subset="cashtag"), _POST_KEY, ["title", "sentiment"])
+    prose = letter_tokens(F.regexp_replace("title", _LINKS_TAGS_AND_NAMES, " "))
+    split = entries.select(*_POST_KEY, "sentiment", prose.alias("words"))
+    placed = with_language(split, F.col("words"), profiles, _POST_KEY)
+    long_words = F.filter("words", lambda word: F.length(word) >= MIN_WORD_LENGTH)
+    # The added null is no stop word, so that a post stays even if all its words go.
+    uses = placed.withColumn("word", F.explode(F.array_append(long_words, None)))
+    by_post = unlisted(uses, "word", stop_words).groupBy(*_POST_KEY, "sentiment", "lang")
+    return by_post.agg(F.collect_list("word").alias("words")).drop("post_id")
 
 
-def _word_numbers(words: str, vocabulary: list[str]) -> Column:
-    """Each word's position in the vocabulary; other words are left out."""
-
+def _places_in(used: np.ndarray, buckets: str) -> Column:
     @F.arrow_udf("array<int>")
     def look_up(posts: pa.Array) -> pa.Array:
-        numbers = pc.index_in(posts.values, pa.array(vocabulary, posts.type.value_type))
-        known_before = np.concatenate([[0], np.cumsum(numbers.is_valid())]).astype(np.int32)
-        return pa.ListArray.from_arrays(known_before[posts.offsets], numbers.drop_null())
+        places = np.searchsorted(used, posts.values).astype(np.int32)
+        return pa.ListArray.from_arrays(posts.offsets, places)
+
+    return look_up(buckets)
 
-    return look_up(words)
 
+def _fit(
+    posts: DataFrame, counts: np.ndarray, word_languages: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Improve a model until a pass gains less than the last, and under `tolerance` of the total."""
+    reached, last_gain = -np.inf, np.inf
+    while True:
+        logs = mixtures.estimate(counts, word_languages)
+        counts, log_likelihood = _expected_counts(posts, logs, len(word_languages))
+        gain = log_likelihood - reached
+        if gain <= 0 or gain <= min(last_gain, -tolerance * log_likelihood):
+            return mixtures.estimate(counts, word_languages)
+        reached, last_gain = log_likelihood, gain
 
-def _expected_counts(posts: DataFrame, log_shares: np.ndarray, log_words: np.ndarray) -> np.ndarray:
-    n_topics, n_words = log_words.shape
-    topics = [f"topic_{number}" for number in range(n_topics)]
+
+def _expected_counts(posts: DataFrame, logs: np.ndarray, n_words: int) -> tuple[np.ndarray, float]:
+    n_topics, n_columns = logs.shape
+    sums = [*(f"topic_{number}" for number in range(n_topics)), "log_likelihood"]
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((n_topics, n_words + 1))
+        counts = np.zeros((n_topics + 1, n_columns))
         for batch in batches:
-            counts += mixtures.expected_counts(batch["words"], log_shares, log_words)
-        yield pa.record_batch([np.arange(n_words + 1), *counts], names=["word", *topics])
+            counts[-1, 0] += mixtures.add_counts(counts, batch, logs, n_words)
+        seen = np.flatnonzero(counts.any(axis=0))
+        yield pa.record_batch([seen, *counts[:, seen]], names=["column", *sums])
 
-    schema = ", ".join(["word bigint", *(f"{topic} double" for topic in topics)])
-    sums = posts.select("words").mapInArrow(tally, schema).groupBy("word").sum(*topics)
-    return np.array(sums.toArrow().sort_by("word").drop_columns("word").columns)
+    schema = ", ".join(["column bigint", *(f"{name} double" for name in sums)])
+    summed = posts.mapInArrow(tally, schema).groupBy("column").sum(*sums).toArrow()
+    counts = np.zeros((n_topics + 1, n_columns))
+    counts[:, summed["column"].to_numpy()] = [values.to_numpy() for values in summed.columns[1:]]
+    return counts[:-1], counts[-1].sum()
 
 
-def _likeliest_topic(words: str, log_shares: np.ndarray, log_words: np.ndarray) -> Column:
+def _likeliest_topic(logs: np.ndarray, n_words: int) -> Column:
     @F.arrow_udf("int")
-    def likeliest(posts: pa.Array) -> pa.Array:
-        chances = mixtures.memberships(posts, log_shares, log_words)
-        return pa.array(chances.argmax(axis=0), pa.int32())
-
-    return likeliest(words)
-
-
-def _telling_words(counts: np.ndarray, vocabulary: list[str], n: int) -> list[str]:
-    """For each topic, the `n` words that are both frequent in it and mostly its own."""
-    uses = counts[:, :-1]
-    order = np.argsort(-uses * uses / uses.sum(axis=0), kind="stable")
-    return [" ".join(vocabulary[word] for word in topic[:n]) for topic in order]
+    def likeliest(language: pa.Array, words: pa.Array) -> pa.Array:
+        posts = pa.record_batch({"language": language, "words": words})
+        return pa.array(mixtures.memberships(posts, logs, n_words)[0].argmax(axis=0), pa.int32())
+
+    return likeliest("language", "numbers")
+
+
+def _telling_words(assigned: DataFrame, n: int) -> DataFrame:
+    """For each topic, its `top_words`: the `n` that are frequent in it and mostly its own."""
+    topic = ["lang", "topic"]
+    uses = assigned.select(*topic, F.explode("words").alias("word")).groupBy(*topic, "word").count()
+    in_all_topics = F.sum("count").over(Window.partitionBy("lang", "word"))
+    weighed = uses.withColumn("weight", F.col("count") ** 2 / in_all_topics)
+    best = top_per_group(weighed, topic, [F.desc("weight"), "word"], n, "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return best.groupBy(*topic).agg(F.array_join(in_order, " ").alias("top_words"))

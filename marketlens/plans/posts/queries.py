@@ -9,7 +9,7 @@ from marketlens.jobs import post_reports, post_upkeep, training
 from marketlens.models import sentiment, topics
 from marketlens.operators import labelling, networks, post_activity, posts, words
 from marketlens.plans import inputs
-from marketlens.session import materialize, scratch_folder
+from marketlens.session import scratch_folder
 from marketlens.sources.stored_table import Change
 from marketlens.sources.tables import read_table
 
@@ -91,12 +91,9 @@ def classify_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.drop("title")
 
 
-def classify_sentiment_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every entry by sentences, with a model first trained on the stored labels and saved."""
-    model_path = scratch_folder(spark, "sentence-model")
-    examples = materialize(sentiment.sentiment_examples(inputs.posts(spark, data_dir)))
-    sentiment.fit_sentiment_classifier(examples).save(model_path)
-    return training.label_with_saved_model(inputs.post_texts(spark, data_dir), model_path)
+def cross_fitted_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every entry by sentences, with a model learnt from the stored labels of other posts."""
+    return sentiment.label_cross_fitted(inputs.post_texts(spark, data_dir))
 
 
 def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +137,10 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topics of the archive, and their part in each cashtag's positive and negative talk."""
+    """The topics in each language, and their part in each cashtag's positive and negative talk."""
     stop_words = inputs.stop_words(spark, data_dir)
-    return topics.post_topics(inputs.posts(spark, data_dir), stop_words)
+    profiles = read_table(spark, data_dir, "language_profiles")
+    return topics.post_topics(inputs.posts(spark, data_dir), stop_words, profiles)
 
 
 def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

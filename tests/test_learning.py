@@ -7,14 +7,16 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.jobs import training
-from marketlens.models import peer_groups, sentiment, topics
+from marketlens.models import classifiers, peer_groups, sentiment, topics
 from marketlens.operators.filings import current_filings
 from marketlens.plans import inputs
 from marketlens.plans.filings import queries as filing_queries
 from marketlens.plans.forecasts.queries import direction_classifier
 from marketlens.plans.posts import queries as post_queries
+from marketlens.session import materialize_measuring
 from marketlens.sources.post_archive import with_post_times
 from tests.comparing import lines_under, records, rows_of
 from tests.samples import entry, table
@@ -58,6 +60,14 @@ def test_held_out_labels_reach_the_metrics_but_not_the_model(spark, tmp_path):
     assert train("contrary", lambda n: 1 - n) == (chances, (0, 0))
 
 
+def test_a_fine_feature_is_learnt_and_the_fresh_model_scores(spark):
+    rows = [(n, [0.1 if n % 2 else -0.1], n % 2, n >= 40) for n in range(50)]
+    given = table(spark, "id int, features array<double>, label int, held_out boolean", rows)
+    examples, _ = materialize_measuring(given, F.count("*"))
+    scored = classifiers.score_holdout(examples, classifiers.fit_logistic(examples))
+    assert all(abs(chance - label) < 0.1 for label, chance in rows_of(scored, "label", "chance"))
+
+
 def test_the_sentiment_model_beats_the_commonest_label(spark, small_data, output):
     examples = sentiment.sentiment_examples(inputs.posts(spark, small_data))
     predictions = training.train_sentiment_classifier(examples, output)
@@ -87,33 +97,60 @@ def test_a_saved_model_labels_posts_by_their_sentences(spark, output):
     ]
 
 
-def test_the_sentence_model_labels_every_entry(spark, odd_data):
-    labelled = post_queries.classify_sentiment_by_model(spark, odd_data).dropna()
-    assert rows_of(labelled, "entry_id") == rows_of(inputs.posts(spark, odd_data), "entry_id")
+def test_cross_fitted_labels_cover_every_entry_and_beat_the_commonest_label(spark, small_data):
+    labelled = post_queries.cross_fitted_sentiment(spark, small_data)
+    found = dict(rows_of(labelled, "entry_id", "sentiment"))
+    stored = dict(rows_of(inputs.posts(spark, small_data), "entry_id", "sentiment"))
+    assert found.keys() == stored.keys()
+    accuracy = np.mean([found[key] == label for key, label in stored.items()])
+    assert accuracy > max(Counter(stored.values()).values()) / len(stored) + 0.1
+
 
+def test_a_cross_fitted_label_owes_nothing_to_the_posts_own(spark):
+    # Each made-up post has a word that no other has, so only a leak could recover its label.
+    labels = random.Random(0).choices(["positive", "negative"], k=100)
+    posts = [entry(n, "x" * (n + 1), sentiment=label) for n, label in enumerate(labels)]
+    labelled = sentiment.label_cross_fitted(with_post_times(table(spark, "post_archive", posts)))
+    found = rows_of(labelled, "entry_id", "sentiment")
+    assert sum(label == labels[n] for n, label in found) < 70
 
-def test_topics_separate_two_planted_vocabularies(spark, set_conf):
+
+def test_topics_of_rare_words_are_found_within_each_of_two_languages(spark, set_conf):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 30)
     # The posts are made up for the test, from these words.
     themes = {
-        "positive": "launch phone orders design".split(),
-        "negative": "court fines probe trial".split(),
+        ("en", "positive"): "launch phone orders design".split(),
+        ("en", "negative"): "court fines probe trial".split(),
+        ("de", "positive"): "umsatz rekord gewinn auftrag".split(),
+        ("de", "negative"): "klage strafe prozess urteil".split(),
     }
-    chance = random.Random(0)
+    profiles, chance = {"en": ["about"], "de": ["und"]}, random.Random(0)
     posts = [
-        entry(n, "$AAA about " + " ".join(chance.choices(themes[mood], k=5)), sentiment=mood)
-        for n, mood in enumerate([*themes] * 50)
+        entry(n, " ".join(profiles[lang] + chance.choices(themes[lang, mood], k=5)), sentiment=mood)
+        for n, (lang, mood) in enumerate([*themes] * 25)
     ]
-    archive = table(spark, "post_archive", [*posts, entry(-1, None), entry(-2, "about it")])
-    stop_words = table(spark, "word string", [("about",)])
-
-    found = records(topics.post_topics(archive, stop_words, n_topics=2, n_top_words=4))
-
-    by_words = {frozenset((row["top_words"] or "").split()): row for row in found}
-    assert by_words.pop(frozenset())["n_posts"] == 2
-    for mood, words in themes.items():
-        topic = by_words[frozenset(words)]
-        assert (topic["n_posts"], topic[f"{mood}_share"]) == (50, 1)
+    commoner = ["".join(chance.choices("bcdfghjklm", k=8)) for _ in range(5_000)] * 50
+    posts += [entry(-1, None), entry(-2, "about it"), entry(-3, " ".join(commoner))]
+
+    found = topics.post_topics(
+        table(spark, "post_archive", posts),
+        table(spark, "word string", [("about",)]),
+        table(spark, "language_profiles", profiles.items()),
+        n_topics=2,
+        n_top_words=4,
+    )
+
+    rows = {(row["lang"], *sorted((row["top_words"] or "").split())): row for row in records(found)}
+    assert rows[("en",)]["n_posts"] == rows[("unknown",)]["n_posts"] == 1
+    for (lang, mood), words in themes.items():
+        topic = rows[lang, *sorted(words)]
+        assert (topic["n_posts"], topic[f"{mood}_share"]) == (25, 0.5)
+
+
+def test_the_topic_query_places_every_tagged_post(spark, odd_data):
+    found = post_queries.post_topics(spark, odd_data).groupBy("cashtag").sum("n_posts")
+    tagged = inputs.posts(spark, odd_data).select("cashtag", "post_id").dropna().distinct()
+    assert rows_of(found) == rows_of(tagged.groupBy("cashtag").count())
 
 
 def test_peer_groups_separate_planted_kinds_despite_outliers_and_gaps(spark):
