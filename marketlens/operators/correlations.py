@@ -76,7 +76,7 @@ def correlated_pairs(
     returns: DataFrame,
     threshold: float = 0.8,
     min_coverage_percent: int = 80,
-    miss_rate: float = 0.01,
+    miss_rate: float = 0.03,
     seed: int = 0,
 ) -> DataFrame:
     """Pairs of symbols whose returns in a year correlate by at least `threshold`.
@@ -87,8 +87,9 @@ def correlated_pairs(
     true; one at the threshold is missed with probability `miss_rate`, closer ones far less often.
     """
     series = materialize(_unit_series(returns, min_coverage_percent))
-    plan = HashPlan.for_search(series.count(), threshold, miss_rate)
-    candidates = _candidates(_hash_series(series, plan, seed), plan)
+    (largest_year,) = series.groupBy("trade_year").count().agg(F.max("count")).first()
+    plan = HashPlan.for_search(largest_year or 0, threshold, miss_rate)
+    candidates = _candidates(materialize(_hash_series(series, plan, seed)), plan)
     for side in "ab":
         vectors = series.withColumnsRenamed({"symbol": f"symbol_{side}", "unit": f"unit_{side}"})
         candidates = candidates.join(vectors, ["trade_year", f"symbol_{side}"])
@@ -154,14 +155,15 @@ def _hash_series(series: DataFrame, plan: HashPlan, seed: int) -> DataFrame:
 def _candidates(hashed: DataFrame, plan: HashPlan) -> DataFrame:
     """The pairs of symbols that share a bucket and have close signatures.
 
-    Copies of a series meet in every band. Members are therefore sorted by their `home`, their
-    bucket in the first band, and a later band skips the tiles whose members all share one.
+    Copies of a series meet in every band. So each member carries its `home`, its bucket in the
+    first band, and a later band skips the pairs and whole tiles whose members share one.
     """
     member = F.struct(F.col("buckets")[0].alias("home"), "symbol", "signature")
     bucketed = hashed.select(
         "trade_year", F.posexplode("buckets").alias("band", "bucket"), member.alias("member")
     )
-    has_strangers = F.array_min("low_members.home") < F.array_max("high_members.home")
+    homes = F.concat("low_members.home", "high_members.home")
+    has_strangers = F.array_min(homes) < F.array_max(homes)
     tiled = tiles(bucketed, ["trade_year", "band", "bucket"], "member")
     distance = " + ".join(
         f"bit_count(a.signature[{word}] ^ b.signature[{word}])" for word in range(_SIGNATURE_WORDS)

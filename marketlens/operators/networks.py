@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import lower_case, mentioned_accounts
@@ -12,28 +12,33 @@ from marketlens.session import materialize
 
 
 def _post_tags(posts: DataFrame) -> DataFrame:
-    return posts.select("post_id", "cashtag").where(F.col("cashtag").isNotNull()).distinct()
+    return materialize(posts.select("post_id", "cashtag").dropna(subset="cashtag").distinct())
 
 
-def _overlaps(post_tags: DataFrame, totals: DataFrame, min_posts: int = 1) -> DataFrame:
-    pairs = (
-        pairs_in(tiles(post_tags, ["post_id"], "cashtag"))
-        .groupBy(F.col("a").alias("tag_a"), F.col("b").alias("tag_b"))
-        .agg(F.count("*").alias("n_both"))
-        .where(F.col("n_both") >= min_posts)
-    )
-    # The tags with the most posts are also those with the most partners.
-    for tag, total in (("tag_a", "n_a"), ("tag_b", "n_b")):
-        lookup, counts = totals.toDF(tag, total), totals.toDF(tag, "count")
-        pairs = salted_join(pairs, lookup, [tag], ["tag_a", "tag_b"], key_counts=counts)
-    jaccard = F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))
-    return pairs.select("tag_a", "tag_b", "n_both", "n_a", "n_b", jaccard.alias("jaccard"))
+def _jaccard() -> Column:
+    return F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))
 
 
 def co_mentions(posts: DataFrame) -> DataFrame:
     """Every two cashtags that share a post, with their post counts and Jaccard similarity."""
     post_tags = _post_tags(posts)
-    return _overlaps(post_tags, post_tags.groupBy("cashtag").count())
+    return _overlaps(post_tags, materialize(post_tags.groupBy("cashtag").count()))
+
+
+def _overlaps(post_tags: DataFrame, totals: DataFrame, min_jaccard: float = 0.0) -> DataFrame:
+    """The pairs of the tags in `totals` that are similar enough.
+
+    Each tag carries its count. The similarity is at most the ratio of the two counts, so pairs of
+    very unequal tags are dropped before they are shuffled.
+    """
+    counted = salted_join(post_tags, totals, ["cashtag"], ["post_id"], key_counts=totals)
+    members = materialize(counted.select("post_id", F.struct("cashtag", "count").alias("tag")))
+    paired = pairs_in(tiles(members, ["post_id"], "tag"))
+    pairs = paired.select("a.*", "b.*").toDF("tag_a", "n_a", "tag_b", "n_b")
+    possible = pairs.where(F.least("n_a", "n_b") / F.greatest("n_a", "n_b") >= min_jaccard)
+    counts = possible.groupBy(*pairs.columns).agg(F.count("*").alias("n_both"))
+    similar = counts.where(_jaccard() >= min_jaccard)
+    return similar.select("tag_a", "tag_b", "n_both", "n_a", "n_b", _jaccard().alias("jaccard"))
 
 
 def cashtag_groups(posts: DataFrame, min_jaccard: float = 0.04, min_posts: int = 2) -> DataFrame:
@@ -42,11 +47,10 @@ def cashtag_groups(posts: DataFrame, min_jaccard: float = 0.04, min_posts: int =
     Two tags are linked if they share `min_posts` posts and are similar enough, so rarer tags are
     never paired. A group is named after its first tag; a tag without links is a group by itself.
     """
-    post_tags = materialize(_post_tags(posts))
+    post_tags = _post_tags(posts)
     totals = materialize(post_tags.groupBy("cashtag").count())
-    recurring = totals.where(F.col("count") >= min_posts).select("cashtag")
-    linkable = salted_join(post_tags, recurring, ["cashtag"], ["post_id"], key_counts=totals)
-    links = _overlaps(linkable, totals, min_posts).where(F.col("jaccard") >= min_jaccard)
+    recurring = totals.where(F.col("count") >= min_posts)
+    links = _overlaps(post_tags, recurring, min_jaccard).where(F.col("n_both") >= min_posts)
     members = connected_components(links.select("tag_a", "tag_b")).toDF("cashtag", "root")
     sized = salted_join(members, members.groupBy("root").count(), ["root"], ["cashtag"])
     grouped = totals.select("cashtag").join(sized, "cashtag", "left")

@@ -143,25 +143,17 @@ def exact_median(ranked: DataFrame, groups: Sequence[str], value: str) -> DataFr
 def tiles(rows: DataFrame, groups: Sequence[str], member: str, block_size: int = 128) -> DataFrame:
     """Cut the work of pairing each group's distinct members up, for jobs whose result is pairs.
 
-    Lone members drop out first. The others are sorted into blocks, and every two blocks of a group
-    make a tile of `low_members` and `high_members`. A tile has a bounded size and is shuffled by
-    itself, so a large group spreads over the cluster.
+    Groups are counted first, and lone members drop out. The others are hashed into blocks of about
+    `block_size`, and every two blocks of a group make a tile of `low_members` and `high_members`.
+    Each tile is shuffled by itself, so no task ever holds a large group.
     """
-    ordered = Window.partitionBy(*groups).orderBy(member)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = rows.select(
-        *groups,
-        member,
-        F.floor((F.row_number().over(ordered) - 1) / block_size).alias("block"),
-        F.count("*").over(whole).alias("n_members"),
-    )
-    blocks = (
-        numbered.where(F.col("n_members") > 1)
-        .groupBy(*groups, "n_members", "block")
-        .agg(F.collect_list(member).alias("members"))
-    )
-    last_block = F.floor((F.col("n_members") - 1) / block_size)
-    routed = blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), last_block))).withColumns(
+    counts = materialize(rows.groupBy(*groups).count().where(F.col("count") > 1))
+    sizes = counts.select(*groups, F.ceil(F.col("count") / block_size).alias("n_blocks"))
+    sized = salted_join(rows, sizes, groups, [member], key_counts=counts)
+    block = F.pmod(F.xxhash64(member, F.lit("block")), "n_blocks").alias("block")
+    blocks = sized.groupBy(*groups, "n_blocks", block).agg(F.collect_list(member).alias("members"))
+    partner = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    routed = blocks.withColumn("partner", partner).withColumns(
         {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
     )
     tile = [*groups, "low", "high"]
@@ -169,14 +161,16 @@ def tiles(rows: DataFrame, groups: Sequence[str], member: str, block_size: int =
         F.max(F.when(F.col("block") == F.col(side), F.col("members"))).alias(f"{side}_members")
         for side in ("low", "high")
     ]
-    return routed.repartition(*tile).groupBy(*tile).agg(*sides).drop("low", "high")
+    tiled = routed.repartition(*tile).groupBy(*tile).agg(*sides)
+    return tiled.withColumn("is_diagonal", F.col("low") == F.col("high")).drop("low", "high")
 
 
 def pairs_in(tiled: DataFrame) -> DataFrame:
     """The pairs `a` < `b` of some `tiles`, beside their group."""
-    groups = tiled.drop("low_members", "high_members").columns
+    groups = tiled.drop("low_members", "high_members", "is_diagonal").columns
     return (
-        tiled.select(*groups, F.explode("low_members").alias("a"), "high_members")
-        .select(*groups, "a", F.explode("high_members").alias("b"))
-        .where(F.col("a") < F.col("b"))
+        tiled.withColumn("a", F.explode("low_members"))
+        .withColumn("b", F.explode("high_members"))
+        .where(~F.col("is_diagonal") | (F.col("a") < F.col("b")))
+        .select(*groups, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     )

@@ -86,6 +86,16 @@ def test_tiles_give_each_pair_once(spark):
     assert rows_of(skew.pairs_in(skew.tiles(rows, ["key"], "member", block_size=5))) == wanted
 
 
+def test_no_task_holds_a_very_large_group(spark, small_tasks, capsys):
+    group = spark.range(2_000).withColumn("key", F.lit(0))
+    tiled = skew.tiles(group, ["key"], "id", block_size=100)
+    tiled.explain()
+    assert "Window" not in capsys.readouterr().out
+    placed = rows_of(tiled.select(F.spark_partition_id(), F.size("low_members")))
+    assert len(placed) == 20 * 21 // 2 and max(size for _, size in placed) < 150
+    assert max(Counter(task for task, _ in placed).values()) < len(placed) / 4
+
+
 def test_an_as_of_join_sees_the_days_own_fact_but_no_later_one(spark):
     events = table(spark, "name string, at int", [("a", 2), ("a", 2), ("a", 5), ("b", 1)])
     facts = dated_facts(events, F.col("name"), F.col("at"), F.struct("at"))
