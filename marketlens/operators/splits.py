@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.indicators import along_series, bars_back, so_far
+from marketlens.functions.indicators import along_series, bars_ahead, bars_back, so_far
 from marketlens.operators.bars import BAR_KEY
 
 
@@ -20,15 +20,24 @@ def find_splits(bars: DataFrame, min_ratio: float = 1.2) -> DataFrame:
     """The first bar after each split, with the new shares for each old one as `split_ratio`.
 
     Dividends move the adjustment too, but by less than `min_ratio`. A reverse split has a ratio
-    below 1. Bars without an adjusted close are passed over.
+    below 1. One bad close or adjusted close is no split: the traded price must move by about the
+    ratio, and the adjustment must be steady on both sides. Bars without one are passed over.
     """
+
+    def is_about_one(ratio: Column) -> Column:
+        return F.coalesce(ratio.between(1 / min_ratio, min_ratio), F.lit(True))
+
+    ratio = F.col("split_ratio")
     steps = bars.where(F.col("adj_close").isNotNull()).select(
         *BAR_KEY,
         bars_back("close_price").alias("prev_close"),
         "close_price",
         F.try_divide(_adjustment(), bars_back(_adjustment())).alias("split_ratio"),
     )
-    return steps.where(~F.col("split_ratio").between(1 / min_ratio, min_ratio))
+    stands_alone = is_about_one(bars_back(ratio)) & is_about_one(bars_ahead(ratio))
+    price_follows = is_about_one(ratio * F.col("close_price") / F.col("prev_close"))
+    judged = steps.withColumn("is_split", ~is_about_one(ratio) & stands_alone & price_follows)
+    return judged.where("is_split").drop("is_split")
 
 
 def adjust_bars(bars: DataFrame) -> DataFrame:
