@@ -7,11 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.indicators import bars_ahead, daily_return
-from marketlens.functions.mood import POLAR_LABELS, POSITIVE, labelled
+from marketlens.functions.indicators import along_series, bars_ahead, daily_return, so_far
+from marketlens.functions.mood import NEGATIVE, POLAR_LABELS, POSITIVE, labelled
 from marketlens.functions.statistics import correlation, varies
 from marketlens.functions.text import cashtag_of, lower_case
 from marketlens.operators.as_of import as_of_join, dated_facts
@@ -86,6 +86,59 @@ def mood_return_model(bars: DataFrame, moods: DataFrame, min_days: int = 15) ->
     return fits.where(F.col("n_days") >= min_days)
 
 
+def event_study(
+    bars: DataFrame,
+    moods: DataFrame,
+    min_posts: int = 3,
+    min_net: float = 0.5,
+    reach: int = 5,
+    fit_bars: int = 120,
+    min_returns: int = 60,
+) -> DataFrame:
+    """The mean return beyond the market's doing, up to `reach` bars around days of one-sided talk.
+
+    Each event gets its own market model, fitted on the `fit_bars` before its window. Events and
+    their neighbours are read off one sorted pass along each series, so no event is joined to a
+    history, and only sums for each mood and offset are shuffled afterwards.
+    """
+    own, market = F.col("daily_return"), F.col("market_return")
+    strong = moods.where((F.col("n_posts") >= min_posts) & (F.abs("net") >= min_net))
+    days = materialize(_moods_and_returns(bars, strong))
+    # One row for each date, however large the market is.
+    market_days = F.broadcast(days.groupBy("trade_date").agg(F.avg(own).alias("market_return")))
+    talked_about = days.join(days.dropna(subset="net"), "symbol", "left_semi")
+
+    past = along_series().rowsBetween(-reach - fit_bars, -reach - 1)
+    paired = F.when(own.isNotNull(), market)
+    nearby = [
+        F.struct(
+            F.lit(offset).alias("offset_bars"),
+            bars_ahead(own, offset).alias("daily_return"),
+            bars_ahead(market, offset).alias("market_return"),
+        )
+        for offset in range(-reach, reach + 1)
+    ]
+    fitted = talked_about.join(market_days, "trade_date").select(
+        F.when(F.col("net") > 0, POSITIVE).when(F.col("net") < 0, NEGATIVE).alias("mood"),
+        F.count(own).over(past).alias("n_returns"),
+        (F.min(paired).over(past) < F.max(paired).over(past)).alias("market_varies"),
+        F.regr_intercept(own, market).over(past).alias("alpha"),
+        F.regr_slope(own, market).over(past).alias("beta"),
+        F.array(*nearby).alias("nearby"),
+    )
+    is_fitted = (F.col("n_returns") >= min_returns) & F.col("market_varies")
+    events = fitted.where(F.col("mood").isNotNull() & is_fitted)
+    around = events.select("mood", "alpha", "beta", F.inline("nearby")).where(own.isNotNull())
+    abnormal = own - F.col("alpha") - F.col("beta") * market
+    means = around.groupBy("mood", "offset_bars").agg(
+        F.count("*").alias("n_events"),
+        F.avg(abnormal).alias("mean_abnormal"),
+        F.stddev_samp(abnormal).alias("sd_abnormal"),
+    )
+    up_to_offset = so_far(Window.partitionBy("mood").orderBy("offset_bars"))
+    return means.withColumn("cumulative_abnormal", F.sum("mean_abnormal").over(up_to_offset))
+
+
 def with_prices(rows: DataFrame, bars: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Add the last close up to each row's `post_day`, and the move to the first bar after it.
 

@@ -41,6 +41,11 @@ def sentiment_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return mood_studies.mood_return_model(bars(spark, data_dir), moods(spark, data_dir))
 
 
+def sentiment_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How shares move, beyond what the market explains, around days of strongly one-sided talk."""
+    return mood_studies.event_study(bars(spark, data_dir), moods(spark, data_dir))
+
+
 def posts_with_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry with the close of its day and the price move that followed."""
     return mood_studies.posts_with_prices(posts(spark, data_dir), bars(spark, data_dir))
