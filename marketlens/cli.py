@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.jobs.filings import run_screens
+from marketlens.jobs.filings import run_company_screens, run_screens
 from marketlens.jobs.post_reports import run_post_reports
 from marketlens.jobs.post_upkeep import store_compacted_archive
 from marketlens.jobs.price_run import run_price_prediction
@@ -26,7 +26,7 @@ from marketlens.sources.stages import files_fingerprint
 from marketlens.sources.stored_table import Change
 from marketlens.sources.tables import SCHEMAS, MissingColumnsError, read_parquet
 from marketlens.streaming import post_counts
-from marketlens.streaming.ingest import archive_posts
+from marketlens.streaming.ingest import archive_posts, publish_posts
 
 Options = argparse.Namespace
 
@@ -40,7 +40,7 @@ MONITORS = {
 def prices(spark: SparkSession, options: Options) -> DataFrame:
     """Turn daily prices into signals, a training table, models and predictions."""
     return run_price_prediction(
-        spark, options.source, options.output, options.format, options.max_bars, options.per_symbol
+        spark, options.source, options.output, options.format, options.per_symbol
     )
 
 
@@ -56,6 +56,25 @@ def screens(spark: SparkSession, options: Options) -> DataFrame:
     return run_screens(spark, options.source, options.output, options.format)
 
 
+def companies(spark: SparkSession, options: Options) -> DataFrame:
+    """Screen a folder of annual-figures files, and write each company its own two lists."""
+    return run_company_screens(spark, options.source, options.output)
+
+
+def publish(spark: SparkSession, options: Options) -> DataFrame:
+    """Send the posts of a feed that mention the given cashtags to a store, as flat records."""
+    return publish_posts(
+        _feed(spark, options),
+        word_lists.watchlist_of(spark, options.tags),
+        _lexicon(spark, options),
+        options.output,
+        options.store,
+        options.location,
+        dict(options.option),
+        options.live,
+    ).finish()
+
+
 def ingest(spark: SparkSession, options: Options) -> DataFrame:
     """Label and archive the posts of a feed that mention the given cashtags."""
     return archive_posts(_mentions(spark, options), options.output, options.live).finish()
@@ -138,26 +157,31 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         command.add_argument("source", help="the input file or folder")
         command.add_argument("output", help="the folder for the results")
-        command.add_argument("--format", choices=formats, default="parquet", help="of the source")
+        command.add_argument("--format", choices=formats, default=formats[0], help="of the source")
         return command
 
     pricing = job(prices, "parquet", "csv")
-    pricing.add_argument("--max-bars", type=int, help="of each symbol, after the warm-up")
     pricing.add_argument("--per-symbol", action="store_true", help="write a file for each symbol")
     job(update, "parquet")
     job(screens, "parquet", "csv")
+    job(companies, "csv")
     ingesting = job(ingest, "parquet", "json")
+    publishing = job(publish, "parquet", "json")
     monitoring = job(monitor, "parquet", "json")
     job(compact, "parquet", "json", "orc")
     reporting = job(reports, "parquet", "json", "orc")
     both = job(sentiment, "parquet", "json")
 
+    publishing.add_argument("--store", default="json", help="any format that Spark can stream to")
+    publishing.add_argument("--location", help="of the store (default: OUTPUT/records)")
+    setting = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")}
+    publishing.add_argument("--option", help="a setting of the store", **setting)
     monitoring.add_argument("--table", choices=MONITORS, required=True)
-    for command in (ingesting, monitoring):
+    for command in (ingesting, publishing, monitoring):
         command.add_argument("--live", action="store_true", help="a batch a second, until stopped")
-    for command in (ingesting, monitoring, reporting, both):
+    for command in (ingesting, publishing, monitoring, reporting, both):
         command.add_argument("--tags", nargs="+", required=True, help="such as '$ABC'")
-    for command in (ingesting, monitoring, both):
+    for command in (ingesting, publishing, monitoring, both):
         command.add_argument("--lexicon", help="a Parquet table of word and score")
     for command in (reporting, both):
         moment = {"type": datetime.fromisoformat, "help": "in UTC (default: %(default)s)"}

@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.parsing import parse_symbol
-from marketlens.functions.ratios import DISTRESSED, HEALTHY
+from marketlens.functions.ratios import DISTRESSED, HEALTHY, NEITHER, RATIOS
 from marketlens.operators import filings as filing_ops
 from marketlens.operators.filings import COMPANY_YEAR, FILING_ORDER
 from marketlens.session import materialize
-from marketlens.sources.provider_files import MALFORMED, is_filing_file, parse_filing_lines
-from marketlens.sources.sinks import require_new, set_aside, write_csv
-from marketlens.sources.stored_table import Change, StoredTable
+from marketlens.sources.provider_files import (
+    MALFORMED,
+    filing_company,
+    is_filing_file,
+    parse_filing_lines,
+)
+from marketlens.sources.sinks import require_new, set_aside, write_csv, write_csv_folders
+from marketlens.sources.stored_table import AppendedTable, Change, StoredTable
 from marketlens.sources.tables import SCHEMAS, read_parquet
-from marketlens.sources.text_files import read_lines
+from marketlens.sources.text_files import list_files, read_lines
 
 _VERSION_SCHEMA = """
     filing_id bigint, ticker string, fiscal_year int, version_no int, filed_on date, valid_to date,
@@ -56,13 +61,41 @@ def run_screens(
     return store_screens(ratios, output)
 
 
+def store_company_screens(files: DataFrame, lines: DataFrame, output: str) -> DataFrame:
+    """Write each company its own two lists as CSV, under `output/company=NAME/screen=SCREEN`.
+
+    A company is a file of annual figures, and each of its lines is screened by itself. Returns how
+    many lines each `file_name` of `files` had, and how many went where.
+    """
+    require_new(files.sparkSession, output)
+    outcome = F.when(F.col("status") == MALFORMED, MALFORMED).otherwise(F.col("screen"))
+    screened = filing_ops.with_ratios(parse_filing_lines(lines)).withColumn("screen", outcome)
+    judged = materialize(screened.select(*RATIOS, "ticker", filing_company(), "screen"))
+    passes, key = F.col("screen").isin(DISTRESSED, HEALTHY), ["company", "screen"]
+    stored = write_csv_folders(judged.where(passes), output, key)
+
+    companies = files.where(is_filing_file()).select(filing_company(), F.lit(None))
+    outcomes = stored.select(key).union(judged.where(~passes).select(key)).union(companies)
+    counts = [
+        F.count_if(F.col("screen") == name).alias(f"n_{name}")
+        for name in (MALFORMED, DISTRESSED, HEALTHY, NEITHER)
+    ]
+    return outcomes.groupBy("company").agg(F.count("screen").alias("n_lines"), *counts)
+
+
+def run_company_screens(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """`store_company_screens` for a folder of headered CSV files."""
+    lines = read_lines(spark, folder, is_filing_file())
+    return store_company_screens(list_files(spark, folder), lines, output)
+
+
 class FilingHistory:
     """The tables `versions` and `unplaced`, the filings without ticker, year or date."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        layout = ("fiscal_year", "ticker", "filing_id")
-        self.versions = StoredTable(spark, f"{folder}/versions", _VERSION_SCHEMA, layout)
-        self.unplaced = StoredTable(spark, f"{folder}/unplaced", SCHEMAS["filings"])
+        by_year = {"fiscal_year": "{}"}
+        self.versions = StoredTable(spark, f"{folder}/versions", _VERSION_SCHEMA, by_year)
+        self.unplaced = AppendedTable(spark, f"{folder}/unplaced", SCHEMAS["filings"])
 
     def merge_load(self, load: Change, filings: DataFrame) -> None:
         """Renumber the company years that a load touches. Loads may come in any order."""

@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.text import mask_control_chars
 from marketlens.functions.times import format_utc
 from marketlens.operators.post_activity import hourly_sentiment_counts
 from marketlens.operators.posts import REPORT_DAYS, TimeRange, posts_in_range
 from marketlens.operators.words import word_clouds
 from marketlens.session import concurrently, materialize
+from marketlens.sources.folders import Folder
 from marketlens.sources.sinks import one_file_each, require_new, write_delimited_text
 from marketlens.sources.stages import resume_stage, rows_fingerprint
 
@@ -22,19 +22,25 @@ _WORD_SCHEMA = "sentiment string, word string, n_uses bigint, word_rank int, wei
 def store_hourly_report(
     posts: DataFrame, watchlist: DataFrame, path: str, span: TimeRange = REPORT_DAYS
 ) -> DataFrame:
-    """Write a text file of "sentiment,count,hour" lines for each watched tag; return the counts."""
+    """Write a text file of "sentiment,count,hour" lines for each watched tag; return the counts.
+
+    Labels are written as they are, except that a line break in one becomes "?".
+    """
     require_new(posts.sparkSession, path)
     counts = materialize(hourly_sentiment_counts(posts_in_range(posts, watchlist, span)))
-    fields = [mask_control_chars("sentiment"), F.col("sentiment_count"), format_utc("timeslice")]
+    label = F.translate("sentiment", "\r\n", "??")
+    fields = [label, F.col("sentiment_count"), format_utc("timeslice")]
     write_delimited_text(counts, fields, path, one_per="cashtag", order=["timeslice", "sentiment"])
     return counts
 
 
 def read_hourly_report(spark: SparkSession, path: str) -> DataFrame:
     """The counts in a stored hourly report. Lines split from the right, as labels are unquoted."""
-    label, count, hour = (F.regexp_extract("value", r"(.*),(\d+),([^,]+)", i) for i in (1, 2, 3))
-    # Unlike the text reader, the CSV reader takes a report that has no folder for any tag.
-    lines = spark.read.schema("value string, cashtag string").csv(path, sep="\t", quote="")
+    pattern = r"(?s)(.*),(\d+),([^,]+)"
+    label, count, hour = (F.regexp_extract("value", pattern, group) for group in (1, 2, 3))
+    schema = "value string, cashtag string"
+    has_tags = bool(Folder(spark, path).sizes())
+    lines = spark.read.schema(schema).text(path) if has_tags else spark.createDataFrame([], schema)
     return lines.select(
         "cashtag",
         F.nullif(label, F.lit("null")).alias("sentiment"),

@@ -12,7 +12,7 @@ from marketlens.sources.post_archive import ENTRY_SCHEMA
 from marketlens.sources.post_dumps import DELETE, MALFORMED, POST, parse_dump_lines
 from marketlens.sources.sinks import require_new, write_parquet
 from marketlens.sources.stages import finished_output, write_stage
-from marketlens.sources.stored_table import Change, StoredTable
+from marketlens.sources.stored_table import AppendedTable, Change, StoredTable, by_hash
 from marketlens.sources.tables import SCHEMAS
 
 _COMPACT_SCHEMA = f"{ENTRY_SCHEMA}, n_entries bigint"
@@ -37,7 +37,7 @@ def read_compacted_archive(spark: SparkSession, path: str) -> DataFrame:
 def export_index_records(deliveries: DataFrame, lexicon: DataFrame, path: str) -> DataFrame:
     """Write every delivery's search-index record as JSON lines; return the records."""
     require_new(deliveries.sparkSession, path)
-    records = materialize(index_records(deliveries, lexicon))
+    records = index_records(deliveries, lexicon)
     records.select("record").write.text(path)
     return records
 
@@ -64,13 +64,14 @@ class PostTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.posts = StoredTable(spark, f"{folder}/posts", _POST_SCHEMA, ["post_id"])
-        self.malformed = StoredTable(spark, f"{folder}/malformed", SCHEMAS["post_dumps"])
+        by_id = {"post_id": by_hash(spark)}
+        self.posts = StoredTable(spark, f"{folder}/posts", _POST_SCHEMA, by_id)
+        self.malformed = AppendedTable(spark, f"{folder}/malformed", SCHEMAS["post_dumps"])
 
     def start_from(self, archive: DataFrame) -> None:
         """Fill the table with each archived post's last entry, unless that was done before."""
         posts = distinct_posts(archive.withColumnRenamed("title", "post_text"), *_POST_FIELDS)
-        self.posts.append(Change("archive"), posts.withColumn("outcome", F.lit("kept")))
+        self.posts.replace(Change("archive"), (), posts.withColumn("outcome", F.lit("kept")))
 
     def backfill(self, load: Change, lines: DataFrame) -> None:
         """Insert a dump's new posts, raise known posts' retweet counts and honour its deletes."""

@@ -25,7 +25,6 @@ def run_price_prediction(
     source: str,
     output: str,
     file_format: str = "parquet",
-    max_bars: int | None = None,
     per_symbol: bool = False,
 ) -> DataFrame:
     """Store bars, signal table, training table, models and predictions; summarise each symbol.
@@ -44,14 +43,14 @@ def run_price_prediction(
         lambda path: prices.store_bars(prices.open_prices(spark, source, file_format), path),
     )
     bars = spark.read.schema(BAR_SCHEMA).parquet(f"{checked}/bars")
-    study = f"{checked} with {max_bars=}, {per_symbol=}"
+    study = f"{checked} with {per_symbol=}"
 
     def signal_stage() -> str:
-        index = price_index(bars, max_bars=max_bars)
+        index = price_index(bars)
         return stage("price_index", study, lambda path: write_csv(index, path, BAR_KEY, per_symbol))
 
     def model_stages() -> tuple[str, str, str]:
-        store = partial(prices.store_training_table, bars, max_bars=max_bars, per_symbol=per_symbol)
+        store = partial(prices.store_training_table, bars, per_symbol=per_symbol)
         training = stage("training_table", study, store)
         models = stage("models", training, partial(prices.train_models, spark, training))
         predict = partial(prices.store_predictions, spark, training, models, per_symbol=per_symbol)

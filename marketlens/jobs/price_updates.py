@@ -9,28 +9,37 @@ from marketlens.functions.votes import score_signal
 from marketlens.operators.bars import BAR_KEY, BAR_SCHEMA, accepted_rows, rejected_rows, settle_bars
 from marketlens.operators.signals import ANCHOR_COLUMNS, INDEX_SCHEMA, resume_signals
 from marketlens.session import broadcast_if_few, concurrently, materialize, materialize_measuring
-from marketlens.sources.stored_table import Change, StoredTable, value_range
+from marketlens.sources.stored_table import BY_YEAR, AppendedTable, Change, StoredTable, by_hash
 from marketlens.sources.tables import SCHEMAS
 
 # The columns that a stored signal needs, beside its own, for later ones to resume from it.
 RESUME_SCHEMA = "bar_no int, resume_from date"
 
-# A load is mostly about the last few days, so a layout by date leaves most files untouched.
-_BY_DATE = ("trade_date", "symbol")
+# A symbol without a stored signal in so many days before a load starts afresh.
+_ANCHOR_DAYS = 30
 
 _REPORTED = ("obv", "votes", "signal", "label")
+_CHANGE_SCHEMA = """
+    symbol string, trade_date date, change string, old_obv bigint, new_obv bigint, old_votes int,
+    new_votes int, old_signal int, new_signal int, old_label int, new_label int"""
 
 
 class PriceStore:
-    """The tables `bars`, `rejected` and `price_index` in one folder."""
+    """The tables `bars`, `rejected`, `price_index` and `changes` in one folder.
+
+    Bars and signals are partitioned by a hash of the symbol and by year. A daily load thus rewrites
+    only the current year, and an old correction only its symbol's bucket.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         bar_schema = f"{BAR_SCHEMA}, first_fetched_at timestamp, n_loads int"
         reject_schema = f"{SCHEMAS['price_rows']}, reason string"
         index_schema = f"{INDEX_SCHEMA}, {RESUME_SCHEMA}"
-        self.bars = StoredTable(spark, f"{folder}/bars", bar_schema, _BY_DATE)
-        self.rejected = StoredTable(spark, f"{folder}/rejected", reject_schema)
-        self.index = StoredTable(spark, f"{folder}/price_index", index_schema, _BY_DATE)
+        partitioning = {"symbol": by_hash(spark), "trade_date": BY_YEAR}
+        self.bars = StoredTable(spark, f"{folder}/bars", bar_schema, partitioning)
+        self.rejected = AppendedTable(spark, f"{folder}/rejected", reject_schema)
+        self.index = StoredTable(spark, f"{folder}/price_index", index_schema, partitioning)
+        self.changes = AppendedTable(spark, f"{folder}/changes", _CHANGE_SCHEMA)
 
     def merge_load(self, load: Change, price_rows: DataFrame) -> None:
         """Merge a load of raw lines into the bars, and set its bad lines aside.
@@ -45,41 +54,48 @@ class PriceStore:
         )
         concurrently(
             price_rows.sparkSession,
-            lambda: self.bars.fold(load, incoming, _BY_DATE, _settle_again),
+            lambda: self.bars.fold(load, incoming, _settle_again),
             lambda: self.rejected.append(load, rejected_rows(price_rows)),
         )
 
-    def signals_affected_by(self, price_rows: DataFrame, stored: DataFrame) -> DataFrame:
-        """Recompute the signals that a merged load may have changed, and no others.
+    def signals_affected_by(self, price_rows: DataFrame, signals: StoredTable) -> DataFrame:
+        """Recompute the signals that a merged load may have changed.
 
         A running total carries a correction to all of a symbol's later rows, but to no earlier.
-        So each of the load's symbols resumes from its last `stored` signal before the first day
-        that the load touches. Older bars are not even read, unless some symbol has no such signal.
+        So each of the load's symbols resumes from its last row in `signals` before the first day
+        that the load touches. Partitions with older signals and bars are not read.
         """
         touched = accepted_rows(price_rows).groupBy("symbol")
         since, n_symbols = materialize_measuring(
             touched.agg(F.min("trade_date").alias("since")), F.count("*")
         )
-        earlier = stored.join(broadcast_if_few(since, n_symbols), "symbol")
+        shortly_before = since.withColumn("trade_date", F.date_sub("since", _ANCHOR_DAYS))
+        nearby = signals.read(signals.parts_like(shortly_before, onward=True))
+        earlier = nearby.join(broadcast_if_few(since, n_symbols), "symbol")
         candidates = earlier.unionByName(since, allowMissingColumns=True)
         still_holds = F.when(F.col("trade_date") < F.col("since"), F.col("trade_date"))
         anchor = [F.max_by(column, still_holds).alias(column) for column in ANCHOR_COLUMNS]
-        anchors, earliest = materialize_measuring(
-            candidates.groupBy("symbol").agg(*anchor),
-            F.min(F.unix_date(F.coalesce("resume_from", F.lit("0001-01-01").cast("date")))),
-        )
-        recent = F.col("trade_date") >= F.date_from_unix_date(F.lit(earliest))
-        return resume_signals(self.bars.read().where(recent), broadcast_if_few(anchors, n_symbols))
+        anchors = materialize(candidates.groupBy("symbol").agg(*anchor))
+
+        first_needed = F.coalesce("resume_from", F.lit("0001-01-01").cast("date"))
+        needed = self.bars.parts_like(anchors.withColumn("trade_date", first_needed), onward=True)
+        return resume_signals(self.bars.read(needed), broadcast_if_few(anchors, n_symbols))
 
     def refresh_index(self, load: Change, price_rows: DataFrame) -> DataFrame:
-        """Merge a load, bring the signal table up to date, and return the rows that changed."""
+        """Merge a load, bring the signal table up to date, and return the rows that changed.
+
+        These go into `changes` before the table moves on, so a stop or a rerun cannot lose them.
+        """
         self.merge_load(load, price_rows)
-        before = self.index.read()
         scores = score_signal(F.col("signal"), F.col("label"))
-        signals = self.signals_affected_by(price_rows, before).withColumns(scores)
+        signals = self.signals_affected_by(price_rows, self.index).withColumns(scores)
         fresh = materialize(signals.select(self.index.columns))
-        self.index.upsert(load, fresh, _BY_DATE)
-        return index_changes(before.where(value_range(fresh, "trade_date")), fresh)
+        parts = self.index.parts_like(fresh)
+        before = self.index.read(parts)
+        report = self.changes.append(load, index_changes(before, fresh))
+        unaffected = before.join(fresh, list(BAR_KEY), "left_anti")
+        self.index.replace(load, parts, unaffected.unionByName(fresh))
+        return report
 
 
 def _settle_again(bars: DataFrame) -> DataFrame:

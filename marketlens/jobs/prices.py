@@ -64,25 +64,19 @@ def store_bars(prices: PriceLoad, output: str) -> DataFrame:
 
 
 def store_price_index(
-    prices: PriceLoad,
-    output: str,
-    thresholds: Thresholds = Thresholds(),
-    max_bars: int | None = None,
-    per_symbol: bool = False,
+    prices: PriceLoad, output: str, thresholds: Thresholds = Thresholds(), per_symbol: bool = False
 ) -> DataFrame:
     """Write `price_index` as headerless CSV and the `rejected` lines; return the stored table."""
 
     def store(path: str) -> DataFrame:
-        return write_csv(price_index(prices.bars, thresholds, max_bars), path, BAR_KEY, per_symbol)
+        return write_csv(price_index(prices.bars, thresholds), path, BAR_KEY, per_symbol)
 
     return _store_beside_rejects(prices, output, "price_index", store)
 
 
-def store_training_table(
-    bars: DataFrame, path: str, max_bars: int | None = None, per_symbol: bool = False
-) -> DataFrame:
+def store_training_table(bars: DataFrame, path: str, per_symbol: bool = False) -> DataFrame:
     """Write the training table as headerless CSV; return it as stored."""
-    return write_csv(price_models.training_table(bars, max_bars), path, BAR_KEY, per_symbol)
+    return write_csv(price_models.training_table(bars), path, BAR_KEY, per_symbol)
 
 
 def read_training_examples(spark: SparkSession, training_path: str) -> DataFrame:

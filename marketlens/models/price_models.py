@@ -42,9 +42,9 @@ FEATURE_DIVISORS = {
 N_FEATURES = len(FEATURE_DIVISORS)
 
 
-def training_table(bars: DataFrame, max_bars: int | None = None) -> DataFrame:
+def training_table(bars: DataFrame) -> DataFrame:
     """Prices and indicators from each symbol's eighteenth bar on. Rows with gaps stay."""
-    settled = with_indicators(bars, max_bars).where(F.col("bar_no") >= FIRST_TRAINING_BAR)
+    settled = with_indicators(bars).where(F.col("bar_no") >= FIRST_TRAINING_BAR)
     return settled.select(*TRAINING_COLUMNS)
 
 

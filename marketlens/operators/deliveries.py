@@ -9,7 +9,7 @@ from marketlens.functions.parsing import is_finite
 from marketlens.functions.text import is_cashtag, letter_tokens, mentioned_cashtags, upper_case
 from marketlens.functions.times import format_post_time, parse_post_time, utc_day
 from marketlens.operators.labelling import with_sentiment
-from marketlens.operators.lists import listed
+from marketlens.operators.lists import any_listed, listed
 
 # The keys of a search-index record, and the column behind each.
 RECORD_KEYS = {
@@ -54,6 +54,12 @@ def watched_mentions(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
     return listed(tagged, "cashtag", mentionable_tags(watchlist))
 
 
+def watched_deliveries(deliveries: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """The deliveries whose text mentions any watched tag, each once."""
+    tags = mentioned_cashtags("post_text")
+    return any_listed(deliveries, tags, mentionable_tags(watchlist).toDF("word"))
+
+
 def enrich(deliveries: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Flat rows with the `sentiment` of each text."""
     return with_sentiment(flatten(deliveries), letter_tokens("post_text"), lexicon, ["delivery_id"])
@@ -68,13 +74,19 @@ def labelled_mentions(deliveries: DataFrame, watchlist: DataFrame, lexicon: Data
     return with_sentiment(mentions, letter_tokens("post_text"), lexicon, ["delivery_id", "cashtag"])
 
 
-def index_records(deliveries: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Each delivery as one line of flat JSON for a search index, with every key present."""
+def flat_records(deliveries: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Each delivery's id and the columns behind the `RECORD_KEYS`."""
     # JSON has no way to write NaN or an infinity as a number.
     numbers = {name: F.when(is_finite(F.col(name)), F.col(name)) for name in _COORDINATES}
     posts = enrich(deliveries, lexicon).withColumns(numbers)
+    dated = posts.withColumn("created_text", format_post_time("created_at"))
+    return dated.select("delivery_id", *RECORD_KEYS.values())
+
+
+def index_records(deliveries: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Each delivery as one line of flat JSON for a search index, with every key present."""
     fields = F.struct(*[F.col(column).alias(key) for key, column in RECORD_KEYS.items()])
-    return posts.withColumn("created_text", format_post_time("created_at")).select(
+    return flat_records(deliveries, lexicon).select(
         "delivery_id",
         "created_text",
         "sentiment",

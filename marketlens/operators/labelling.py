@@ -1,7 +1,7 @@
 """Sentiment and language labels from word lists.
 
 A list of ordinary size becomes hash-set lookups inside one expression: no join, no shuffle and no
-state, so it also runs on streams. A longer list is joined to the texts' tokens instead.
+state. A longer list is joined to the texts' tokens instead. Sentiment runs on streams either way.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.mood import label_of
+from marketlens.operators.lists import with_matches
 
 MAX_INLINE_WORDS = 50_000
 UNKNOWN_LANGUAGE = "unknown"
@@ -30,10 +31,7 @@ def with_sentiment(
     if words_by_score is not None:
         scored = _score_inline(rows, tokens, words_by_score)
     elif rows.isStreaming:
-        raise ValueError(
-            f"A lexicon of over {MAX_INLINE_WORDS} words needs a join and an aggregation; "
-            "apply it to each batch of the stream with foreachBatch"
-        )
+        scored = with_matches(rows, tokens, lexicon)
     else:
         matches = _tokens(rows, key, tokens).join(lexicon, "word")
         sums = matches.groupBy(*key).agg(

@@ -7,11 +7,19 @@ joined, and Spark broadcasts it or splits the hot partitions as it sees fit.
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.session import n_cores
+
 MAX_FILTER_VALUES = 2_000
 
+# `with_matches` splits every word over so many salts, and gathers rows in so many groups a core.
+WORD_SALTS = 16
+GROUPS_PER_CORE = 32
+
 
 def listed(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
     """The rows whose `column` is in the same column of `values`."""
@@ -29,6 +37,49 @@ def unlisted(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
     return rows.where(~is_listed.eqNullSafe(True))
 
 
+def any_listed(rows: DataFrame, words: Column, values: DataFrame) -> DataFrame:
+    """The rows whose array `words` holds any `word` of `values`. This works on streams too."""
+    found = values.limit(MAX_FILTER_VALUES + 1).collect()
+    if len(found) <= MAX_FILTER_VALUES:
+        return rows.where(F.exists(words, lambda word: word.isin([row.word for row in found])))
+    matched = with_matches(rows, words, values.withColumn("score", F.lit(0)))
+    return matched.where(F.col("n_matches") > 0).select(rows.columns)
+
+
+def with_matches(rows: DataFrame, words: Column, scores: DataFrame) -> DataFrame:
+    """Add how many of a row's `words` a table of any size lists, and the sum of their `score`.
+
+    Spark's own aggregation would need state on a stream. Here a row and its joined words meet
+    again in a grouped Arrow function, which keeps none and so runs batch by batch.
+    """
+    named = rows.select(F.struct("*").alias("row"), F.expr("uuid()").alias("id"), words.alias("w"))
+    # The row itself rides along as a null word in front of the others.
+    exploded = named.select("row", "id", F.posexplode(F.array_prepend("w", None)))
+    entries = exploded.select(
+        "id",
+        F.when(F.col("pos") == 0, F.array("row")).alias("row"),
+        F.col("col").alias("word"),
+        F.xxhash64("id").alias("hash"),
+    )
+    salt = F.when(F.isnull("word"), F.col("hash")).otherwise(F.pmod("hash", F.lit(WORD_SALTS)))
+    salts = F.explode(F.sequence(F.lit(0), F.lit(WORD_SALTS - 1))).alias("salt")
+    salted = scores.select("word", F.col("score").cast("long"), salts)
+    joined = entries.withColumn("salt", salt).join(salted, ["word", "salt"], "left")
+
+    def add_up(group: pa.Table) -> pa.Table:
+        heads = group.filter(group["row"].is_valid())
+        sums = group.group_by("id").aggregate([("score", "count"), ("score", "sum")])
+        sums = sums.take(pc.index_in(heads["id"], sums["id"]))
+        totals = {"n_matches": sums["score_count"], "score": sums["score_sum"].fill_null(0)}
+        return pa.table({"row": heads["row"], **totals})
+
+    group = F.pmod("hash", F.lit(GROUPS_PER_CORE * n_cores(rows.sparkSession))).alias("group")
+    useful = joined.dropna(how="all", subset=["row", "score"]).select(group, "id", "row", "score")
+    schema = useful.select("row", F.col("score").alias("n_matches"), "score").schema
+    summed = useful.groupBy("group").applyInArrow(add_up, schema)
+    return summed.select(F.inline("row"), "n_matches", "score")
+
+
 def _as_filter(values: DataFrame, column: str) -> Column | None:
     found = values.select(column).limit(MAX_FILTER_VALUES + 1).collect()
     if len(found) > MAX_FILTER_VALUES:

@@ -30,13 +30,12 @@ INDEX_SCHEMA = """
 INDEX_COLUMNS = tuple(field.split()[0] for field in INDEX_SCHEMA.split(","))
 
 
-def with_indicators(bars: DataFrame, max_bars: int | None = None) -> DataFrame:
+def with_indicators(bars: DataFrame) -> DataFrame:
     """The bars from each symbol's twelfth on, with `bar_no`, `change` and all indicators added.
 
     Lags, the range and the average see the warm-up bars; on-balance volume and relative strength
     start after them, and their first bar is left out as having nothing to compare with. Relative
-    strength weighs price levels here; `rsi_on_changes` is the more usual kind. `max_bars` ends
-    each series that many bars after the warm-up, for studies of a fixed length.
+    strength weighs price levels here; `rsi_on_changes` is the more usual kind.
     """
     bar_no, close, change = F.col("bar_no"), F.col("close_price"), F.col("change")
     looked_back = bars.withColumns(
@@ -53,8 +52,6 @@ def with_indicators(bars: DataFrame, max_bars: int | None = None) -> DataFrame:
         }
     )
     studied = looked_back.where(bar_no >= WARM_UP_BARS)
-    if max_bars is not None:
-        studied = studied.where(bar_no < WARM_UP_BARS + max_bars)
     return studied.withColumns(
         {
             "k": indicators.stochastic_k(close, F.col("lowest_low"), F.col("highest_high")),
@@ -65,11 +62,9 @@ def with_indicators(bars: DataFrame, max_bars: int | None = None) -> DataFrame:
     ).where(bar_no > WARM_UP_BARS)
 
 
-def with_signals(
-    bars: DataFrame, thresholds: Thresholds = Thresholds(), max_bars: int | None = None
-) -> DataFrame:
+def with_signals(bars: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """`with_indicators`, plus the five votes, their sum, the `signal` and the day's `label`."""
-    voted = with_indicators(bars, max_bars).withColumns(
+    voted = with_indicators(bars).withColumns(
         {
             "obv_vote": votes.rising_vote(F.col("obv_change")),
             "momentum_vote": votes.rising_vote(F.col("momentum")),
@@ -117,17 +112,14 @@ def with_next_label(signals: DataFrame) -> DataFrame:
 
 
 def price_index(
-    bars: DataFrame,
-    thresholds: Thresholds = Thresholds(),
-    max_bars: int | None = None,
-    horizon: int = 0,
+    bars: DataFrame, thresholds: Thresholds = Thresholds(), horizon: int = 0
 ) -> DataFrame:
     """The signal table: votes, signal, and its score against the move `horizon` bars later.
 
     At horizon 0 the votes have already seen the move that they are scored on, so a buy is never
     wrong. Only a horizon of 1 or more measures a forecast; rows without that bar are left out.
     """
-    signals = with_signals(bars, thresholds, max_bars)
+    signals = with_signals(bars, thresholds)
     if horizon:
         signals = signals.withColumn("label", indicators.bars_ahead("label", horizon))
         signals = signals.where(F.col("label").isNotNull())

@@ -7,7 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.jobs.filings import FilingHistory, check_filing_files, store_screens
+from marketlens.jobs.filings import (
+    FilingHistory,
+    check_filing_files,
+    store_company_screens,
+    store_screens,
+)
 from marketlens.jobs.training import train_logistic_model
 from marketlens.models import peer_groups
 from marketlens.models.classifiers import distress_examples
@@ -42,6 +47,12 @@ def company_screens(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_screens(inputs.ratios(spark, data_dir), scratch_folder(spark, "screens"))
 
 
+def company_screen_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen each company's file of annual figures into its own two lists, and count its lines."""
+    files, lines = read_table(spark, data_dir, "csv_files"), inputs.provider_lines(spark, data_dir)
+    return store_company_screens(files, lines, scratch_folder(spark, "company-screens"))
+
+
 def filing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored amendment history of each company year, for reading screens as of any date."""
     history = FilingHistory(spark, scratch_folder(spark, "filing-history"))

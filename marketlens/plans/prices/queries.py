@@ -13,7 +13,7 @@ from marketlens.jobs.prices import check_price_files, store_bars
 from marketlens.operators import bars, price_quality, splits
 from marketlens.plans import inputs
 from marketlens.session import scratch_folder
-from marketlens.sources.provider_files import check_price_lines, parse_price_lines
+from marketlens.sources.provider_files import last_lines, parse_price_lines
 from marketlens.sources.stored_table import Change
 from marketlens.sources.tables import read_table
 
@@ -92,5 +92,5 @@ def share_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_price_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which the two providers disagree or one of them has nothing."""
-    second = check_price_lines(parse_price_lines(inputs.provider_lines(spark, data_dir)))
-    return price_quality.reconcile(inputs.bars(spark, data_dir), second.bars)
+    second = last_lines(parse_price_lines(inputs.provider_lines(spark, data_dir)))
+    return price_quality.reconcile(inputs.bars(spark, data_dir), second)

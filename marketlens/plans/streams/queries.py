@@ -6,16 +6,21 @@ others get it replayed in order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.jobs.sentiment_run import run_sentiment
-from marketlens.operators.deliveries import flatten, labelled_mentions, watched_mentions
+from marketlens.operators.deliveries import labelled_mentions
 from marketlens.plans import inputs
 from marketlens.session import scratch_folder
-from marketlens.sources.feeds import read_feed, replay_in_order
+from marketlens.sources.feeds import read_feed
 from marketlens.sources.tables import SCHEMAS, read_table, table_path
 from marketlens.streaming import ingest, post_counts, post_tables, prices
 from marketlens.streaming.late_posts import HourlyClosing
+from marketlens.streaming.replay import replay_in_order
+from marketlens.streaming.running import RunningJob
 
 # The columns that put each feed's rows in the order in which they came.
 _ARRIVAL = {
@@ -28,9 +33,11 @@ def _feed(spark: SparkSession, data_dir: str, name: str = "post_stream") -> Data
     return read_feed(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
-def _ordered_feed(spark: SparkSession, data_dir: str, name: str = "post_stream") -> DataFrame:
+def _replay(
+    spark: SparkSession, data_dir: str, name: str, start: Callable[[DataFrame], RunningJob]
+) -> DataFrame:
     recording = read_table(spark, data_dir, name)
-    return replay_in_order(recording, _ARRIVAL[name], scratch_folder(spark, "replay"))
+    return replay_in_order(recording, _ARRIVAL[name], scratch_folder(spark, "replay"), start)
 
 
 def _labelled(deliveries: DataFrame, data_dir: str) -> DataFrame:
@@ -47,8 +54,22 @@ def ingest_post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first ten flattened, labelled posts of each batch while the stream runs."""
-    posts = _labelled(_ordered_feed(spark, data_dir), data_dir)
-    return ingest.preview_posts(posts, scratch_folder(spark, "preview")).finish()
+    output = scratch_folder(spark, "preview")
+
+    def start(deliveries: DataFrame) -> RunningJob:
+        return ingest.preview_posts(_labelled(deliveries, data_dir), output)
+
+    return _replay(spark, data_dir, "post_stream", start)
+
+
+def publish_post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send each live post about a watched cashtag to a store of JSON lines, as one flat record."""
+    return ingest.publish_posts(
+        _feed(spark, data_dir),
+        read_table(spark, data_dir, "watchlist"),
+        read_table(spark, data_dir, "lexicon"),
+        scratch_folder(spark, "published-posts"),
+    ).finish()
 
 
 def sentiment_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +104,8 @@ def stream_tag_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close each hour's count ten minutes after the hour, and route later arrivals aside."""
     watchlist = read_table(spark, data_dir, "watchlist")
-    mentions = watched_mentions(flatten(_ordered_feed(spark, data_dir)), watchlist)
     closing = HourlyClosing(spark, scratch_folder(spark, "hourly-closing"))
-    counts = closing.start(mentions).finish()
+    counts = _replay(spark, data_dir, "post_stream", partial(closing.start, watchlist=watchlist))
     closing.close_remaining_hours()
     return counts
 
@@ -93,7 +113,8 @@ def stream_late_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each post once, leaving out redeliveries and posts that are already archived."""
     archive, output = inputs.posts(spark, data_dir), scratch_folder(spark, "new-posts")
-    return post_tables.pass_on_new_posts(_ordered_feed(spark, data_dir), archive, output).finish()
+    start = partial(post_tables.pass_on_new_posts, archive=archive, output=output)
+    return _replay(spark, data_dir, "post_stream", start)
 
 
 def stream_upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +125,8 @@ def stream_upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_price_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each symbol's current signal up to date as prices, late days and corrections arrive."""
-    price_rows = _ordered_feed(spark, data_dir, "price_rows")
-    return prices.keep_current_signals(price_rows, scratch_folder(spark, "live-signals")).finish()
+    start = partial(prices.keep_current_signals, output=scratch_folder(spark, "live-signals"))
+    return _replay(spark, data_dir, "price_rows", start)
 
 
 def stream_posts_with_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,18 +2,11 @@
 
 from __future__ import annotations
 
-import math
 import re
-import time
-from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marketlens.session import n_cores
 from marketlens.sources.folders import Folder
-from marketlens.sources.stages import resume_stage
 
 # A backlog is worked off in batches of about this size, each with its own checkpoint.
 MAX_BATCH_BYTES = 64 * 1024**3
@@ -32,32 +25,3 @@ def read_feed(
         path = re.sub(r"(.)\Z", r"[\1]", path)
     reader = spark.readStream.options(maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge=MAX_FILE_AGE)
     return reader.load(path, file_format, schema)
-
-
-def replay_in_order(
-    rows: DataFrame, arrival: Sequence[str], folder: str, min_batches: int = 2
-) -> DataFrame:
-    """Stream a recorded feed in the order of its `arrival` columns, for jobs that need that order.
-
-    The recording is sorted into files under `folder`, once, so a restart finds the same files.
-    A file stream takes files by age, so their modification times are set to follow the order.
-    Where the store does not allow that, the whole recording comes as one batch.
-    """
-    spark = rows.sparkSession
-
-    def write(path: str) -> None:
-        n_files = max(min_batches * n_cores(spark), rows.rdd.getNumPartitions())
-        # Rows that tie, however many, are split by the partition that they come from.
-        spread = rows.withColumn("origin", F.spark_partition_id())
-        spread.repartitionByRange(n_files, *arrival, "origin").drop("origin").write.parquet(path)
-        files, now = Folder(spark, path), int(time.time())
-        for age, name in enumerate(reversed(files.sizes())):
-            files.set_modified(name, now - age)
-
-    path = resume_stage(spark, folder, write, inputs=", ".join(arrival))
-    stored, reader = Folder(spark, path), spark.readStream.schema(rows.schema)
-    sizes = stored.sizes()
-    if all(earlier < later for earlier, later in pairwise(map(stored.modified, sizes))):
-        n_batches = max(min_batches, sum(sizes.values()) / MAX_BATCH_BYTES)
-        reader = reader.option("maxFilesPerTrigger", math.ceil(len(sizes) / n_batches))
-    return reader.parquet(path)

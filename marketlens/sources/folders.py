@@ -1,4 +1,7 @@
-"""The few file operations that jobs need, on any file system that Spark can write to."""
+"""The few file operations that jobs need, on any file system that Spark can write to.
+
+PySpark has no public way to Hadoop's file systems, so this module alone reaches into the JVM.
+"""
 
 from __future__ import annotations
 
@@ -34,6 +37,11 @@ class Folder:
         found = sorted((entry.getPath().getName(), entry.getLen()) for entry in entries)
         return {entry: size for entry, size in found if not entry.startswith(("_", "."))}
 
+    def parents_of(self, pattern: str) -> list[str]:
+        """The full paths of the folders whose entries match a glob pattern."""
+        matches = self._files.globStatus(self._locate(pattern)) or ()
+        return [entry.getPath().getParent().toString() for entry in matches]
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._locate(name))
@@ -54,14 +62,8 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
-    def modified(self, name: str) -> float:
-        """A file's modification time, in seconds since 1970."""
-        return self._files.getFileStatus(self._locate(name)).getModificationTime() / 1000
-
-    def set_modified(self, name: str, epoch_seconds: int) -> None:
-        """Set a file's modification time. Most object stores ignore this."""
-        self._files.setTimes(self._locate(name), 1000 * epoch_seconds, -1)
-
-    def remove(self, name: str) -> None:
-        """Remove the named entry with all that is in it."""
-        self._files.delete(self._locate(name), True)
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another name within the folder, which must be free."""
+        target = self._locate(new_name)
+        if self._files.exists(target) or not self._files.rename(self._locate(name), target):
+            raise FileExistsError(f"{self.path}/{name} could not become {new_name}")

@@ -19,6 +19,7 @@ from marketlens.operators.bars import (
     BAR_VALUES,
     PriceLoad,
     is_acceptable,
+    settle_bars,
     typed_price_columns,
 )
 from marketlens.operators.scans import computed_once
@@ -56,6 +57,11 @@ def is_filing_file() -> Column:
     return F.col("file_name").endswith("_fundamentals.csv")
 
 
+def filing_company() -> Column:
+    """The `company` that a file of annual figures is named after."""
+    return F.regexp_replace("file_name", r"_fundamentals\.csv\z", "").alias("company")
+
+
 def is_price_file() -> Column:
     """Whether `file_name` names a file of daily prices."""
     return F.col("file_name").endswith(".csv") & ~is_filing_file()
@@ -125,8 +131,14 @@ def _with_status(typed: DataFrame, status: Column, columns: Iterable[str]) -> Da
 
 
 def check_price_lines(parsed: DataFrame) -> PriceLoad:
-    """Parsed price lines to bars and rejects. Of a day's lines, the last in the last file wins."""
+    """Parsed price lines to bars and rejects. A day's lines are ranked by value, not by order."""
     is_ok = F.col("status") == OK
+    undated = parsed.where(is_ok).withColumn("fetched_at", F.lit(None).cast("timestamp"))
+    return PriceLoad(settle_bars(undated), parsed.where(~is_ok))
+
+
+def last_lines(parsed: DataFrame) -> DataFrame:
+    """The provider's last word on each day: its last usable line in the last file."""
     last_line = F.max_by(F.struct(*BAR_VALUES), F.struct("file_name", "line_no"))
-    days = parsed.where(is_ok).groupBy(*BAR_KEY).agg(last_line.alias("bar"))
-    return PriceLoad(days.select(*BAR_KEY, "bar.*"), parsed.where(~is_ok))
+    days = parsed.where(F.col("status") == OK).groupBy(*BAR_KEY).agg(last_line.alias("bar"))
+    return days.select(*BAR_KEY, "bar.*")

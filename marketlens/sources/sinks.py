@@ -14,6 +14,9 @@ from marketlens.sources.folders import Folder
 # Quotes are doubled and blanks are kept, so that any symbol reads back as it was written.
 _CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# A quoted field may hold a line break, so a CSV file is read by one task. This bounds its size.
+MAX_CSV_FILE_ROWS = 1_000_000
+
 
 def require_new(spark: SparkSession, *paths: str) -> None:
     """Fail before any work is done if one of a job's outputs is already there."""
@@ -50,16 +53,25 @@ def write_csv(
 ) -> DataFrame:
     """Write CSV part files in parallel and return them as read back.
 
-    With `series`, all rows that agree in its first column go to one file, in order of the others.
-    With `folder_each` too, that file lies alone in a folder whose name stands in for the column.
+    With `series`, all rows that agree in its first column lie together, in order of the others.
+    With `folder_each` too, they lie alone in a folder whose name stands in for the column.
     """
     require_new(rows.sparkSession, path)
     ordered = rows.repartition(series[0]).sortWithinPartitions(*series) if series else rows
     writer = ordered.write.partitionBy(series[0]) if folder_each else ordered.write
-    writer.options(header=header, **_CSV_DIALECT).csv(path)
+    writer.options(header=header, maxRecordsPerFile=MAX_CSV_FILE_ROWS, **_CSV_DIALECT).csv(path)
     return read_csv(rows.sparkSession, path, rows.schema.toDDL(), header)
 
 
+def write_csv_folders(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
+    """Write headerless CSV in nested folders for the text columns `by`; return it as read back."""
+    require_new(rows.sparkSession, path)
+    writer = rows.hint("rebalance", *by).write.partitionBy(*by)
+    writer.options(maxRecordsPerFile=MAX_CSV_FILE_ROWS, **_CSV_DIALECT).csv(path)
+    # A folder's name cannot tell an empty text from null.
+    return read_csv(rows.sparkSession, path, rows.schema.toDDL()).fillna("", list(by))
+
+
 def read_csv(spark: SparkSession, path: str, schema: str, header: bool = False) -> DataFrame:
     """Read what `write_csv` wrote, binding columns by position. A damaged line is an error."""
     reader = spark.read.schema(schema).options(header=header, **_CSV_DIALECT)

@@ -1,38 +1,42 @@
-"""A Parquet table that loads and streams can merge into, without a table format's extra jars.
+"""Parquet tables that loads and streams change safely: a Spark write, then one atomic publish.
 
-A change rewrites only the files that hold its keys, and then publishes a new list of the table's
-files. Until that list appears readers see the previous table whole, so a job may stop anywhere.
-The list also records which changes are in, so repeating one after a restart does nothing.
-A table has one writer at a time.
+A change goes into a new folder, and counts once its small marker file appears. Until then readers
+see the previous table whole, so a job may stop anywhere, and repeating a change that is already in
+does nothing. Only folders are tracked, never files, and nothing is deleted. A table has one writer.
 """
 
 from __future__ import annotations
 
 import json
-import time
 import uuid
-from collections import deque
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.session import broadcast_if_few, materialize_measuring, n_cores
+from marketlens.session import broadcast_if_few, materialize, materialize_measuring, n_cores
 from marketlens.sources.folders import Folder
+from marketlens.sources.stages import FINISHED_MARKER, resume_stage
 
-# Up to this size, rewriting a table whole is quicker than searching it for the files to rewrite.
-SMALL_TABLE_BYTES = 8 * 1024 * 1024
+# The numbers that name one partition of a table.
+Part = tuple[int, ...]
 
-# A change may write a small file on every core. Once several changes' worth have piled up, the
-# next one sweeps them into its own output.
-SMALL_FILE_BYTES = 8 * 1024 * 1024
-SMALL_FILES_PER_CORE = 4
+# Ways to partition by a column: SQL that turns its value, written {}, into a whole number.
+BY_YEAR = "year({})"
+BY_DATE = "unix_date({})"
+BY_UTC_DAY = "floor(unix_seconds({}) / 86400)"
 
-# How long replaced files stay for readers that started before the change.
-READER_GRACE_SECONDS = 6 * 3600
+
+def n_buckets(spark: SparkSession) -> int:
+    """How many buckets suit a new table on this cluster."""
+    return max(n_cores(spark) // 2, 2)
+
+
+def by_hash(spark: SparkSession) -> str:
+    """Partitioning into `n_buckets` by a hash of the value."""
+    return f"pmod(xxhash64({{}}), {n_buckets(spark)})"
 
 
 class Change(NamedTuple):
@@ -42,71 +46,84 @@ class Change(NamedTuple):
     number: int = 0
 
 
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    file_sizes: dict[str, int] = field(default_factory=dict)
-    applied: dict[str, int] = field(default_factory=dict)
+def _read(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    if folders:
+        return spark.read.schema(schema).parquet(*folders)
+    return spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
 
-def value_range(rows: DataFrame, column: str) -> Column:
-    """A filter for the span of values that `rows` has in a column, for Parquet to skip data by.
+class AppendedTable:
+    """A table at `path` that only grows. Each change is a stage of its own."""
 
-    The two ends travel as Arrow values and text, which no local time zone or early year upsets.
-    """
-    ends = rows.select(F.array_compact(F.array(F.min(column), F.max(column)))).toArrow()[0][0]
-    bounds = [F.lit(str(end)).cast(rows.schema[column].dataType) for end in ends.as_py()]
-    return F.col(column).between(*bounds) if bounds else F.lit(False)
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._spark, self._folder = spark, Folder(spark, path)
+        self._schema = StructType.fromDDL(schema)
+        self.columns = self._schema.names
 
+    def append(self, change: Change, rows: DataFrame) -> DataFrame:
+        """Add rows unless the change is in already. Returns the change's rows as stored."""
+        stage = f"{uuid.uuid5(uuid.NAMESPACE_URL, change.source).hex}-{change.number}"
+        writer = rows.select(self.columns).hint("rebalance").write
+        folder = resume_stage(self._spark, f"{self._folder.path}/{stage}", writer.parquet, "")
+        return _read(self._spark, self._schema, [folder])
 
-def _fixed_with_keys(incoming: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """A change's rows computed once, and its distinct keys made ready to be joined."""
-    incoming, n_rows = materialize_measuring(incoming, F.count("*"))
-    # With a shuffle of their own under the join, Spark can split a key that has many stored rows.
-    keys = incoming.select(*on).distinct().hint("rebalance")
-    return incoming, broadcast_if_few(keys, n_rows)
+    def read(self) -> DataFrame:
+        """The rows of all changes so far."""
+        return _read(self._spark, self._schema, self._folder.parents_of(f"*/*/{FINISHED_MARKER}"))
 
 
 class StoredTable:
-    """The table at `path`, empty until its first change.
+    """A table at `path` in which a change rewrites just the partitions that it touches.
 
-    Each change is sorted over its files by the `layout` columns. Lead with the column in which a
-    typical change is narrow, such as a time, and end with enough others to split a hot value.
-    A table that is only appended to needs no layout.
+    `partitioning` maps key columns to ways of partitioning. Choose them so that a typical change
+    is narrow and the partitions number some thousands at most. A table that exists keeps its own.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, layout: Sequence[str] = ()
+        self, spark: SparkSession, path: str, schema: str, partitioning: Mapping[str, str]
     ) -> None:
-        self._spark = spark
-        self._folder = Folder(spark, path)
+        self._spark, self._folder = spark, Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
-        self._layout = list(layout)
-        self._own_files: set[str] = set()
-        self._replaced: deque[tuple[float, str]] = deque()
-        self._version = self._latest_version()
-
-    @property
-    def columns(self) -> list[str]:
-        """The table's column names. A change's other columns are not stored."""
-        return self._schema.names
-
-    def read(self) -> DataFrame:
-        """The rows as of opening the table, or of the last change made through this object."""
-        return self._read(self._version.file_sizes)
+        self.columns = self._schema.names
+        self._version = {"number": 0, "partitioning": partitioning, "applied": {}, "folders": []}
+        if markers := self._folder.sizes("versions"):
+            self._version = json.loads(self._folder.read_text(f"versions/{max(markers)}"))
 
     def has(self, change: Change) -> bool:
         """Whether a change is already in the table."""
-        return self._version.applied.get(change.source, -1) >= change.number
+        return self._version["applied"].get(change.source, -1) >= change.number
 
-    def append(self, change: Change, rows: DataFrame) -> None:
-        """Add rows."""
-        if not self.has(change):
-            self._commit(change, rows, replaced=[])
+    def folders(self) -> dict[Part, str]:
+        """Where each partition lies now, under the table's path. Other folders are obsolete."""
+        return {
+            tuple(int(level.partition("=")[2]) for level in folder.split("/")[2:]): folder
+            for folder in self._version["folders"]
+        }
 
-    def upsert(self, change: Change, rows: DataFrame, on: Sequence[str]) -> None:
-        """Add rows in place of the stored ones that equal them in the `on` columns."""
-        self.merge(change, rows.select(self.columns), on, lambda stored, incoming: incoming)
+    def parts_like(self, rows: DataFrame, onward: bool = False) -> set[Part]:
+        """The stored partitions that can hold rows like these, by the columns that they have.
+
+        With `onward`, those that come later by the last such column count as well.
+        """
+        stored, partitioning = self.folders(), self._version["partitioning"]
+        given = [place for place, column in enumerate(partitioning) if column in rows.columns]
+        if not stored or not given:
+            return set(stored)
+        numbers = [self._numbers()[place] for place in given]
+        wanted = set(map(tuple, rows.selectExpr(*numbers).distinct().collect()))
+        firsts = {key[:-1]: key for key in sorted(wanted, reverse=True)}
+
+        def matches(key: Part) -> bool:
+            return key[:-1] in firsts and key >= firsts[key[:-1]] if onward else key in wanted
+
+        return {part for part in stored if matches(tuple(part[place] for place in given))}
+
+    def read(self, parts: Iterable[Part] | None = None) -> DataFrame:
+        """All rows or those of some partitions, as of the last change that this object has seen."""
+        folders = self.folders()
+        chosen = folders.keys() if parts is None else folders.keys() & parts
+        paths = [f"{self._folder.path}/{folders[part]}" for part in sorted(chosen)]
+        return _read(self._spark, self._schema, paths)
 
     def merge(
         self,
@@ -122,96 +139,61 @@ class StoredTable:
         """
         if self.has(change):
             return
-        files = list(self._version.file_sizes)
-        if not files:
-            self._commit(change, combine(self.read(), incoming), replaced=[])
+        if not self.folders():
+            self.replace(change, (), combine(self.read(), incoming))
             return
-        incoming, keys = _fixed_with_keys(incoming, on)
-        if self._is_large():
-            files = self._files_holding(incoming, keys)
-        stored = self._read(files)
+        incoming, n_rows = materialize_measuring(incoming, F.count("*"))
+        # With a shuffle of their own under the join, Spark can split a key with many stored rows.
+        keys = broadcast_if_few(incoming.select(*on).distinct().hint("rebalance"), n_rows)
+        parts = self.parts_like(incoming.select(*on))
+        stored = self.read(parts)
         merged = combine(stored.join(keys, list(on), "left_semi"), incoming)
         bystanders = stored.join(keys, list(on), "left_anti")
-        self._commit(change, bystanders.unionByName(merged.select(self.columns)), files)
+        self.replace(change, parts, bystanders.unionByName(merged.select(self.columns)))
+
+    def upsert(self, change: Change, rows: DataFrame, on: Sequence[str]) -> None:
+        """Add rows in place of the stored ones that equal them in the `on` columns."""
+        self.merge(change, rows.select(self.columns), on, lambda stored, incoming: incoming)
 
     def fold(
-        self,
-        change: Change,
-        incoming: DataFrame,
-        on: Sequence[str],
-        reduce: Callable[[DataFrame], DataFrame],
+        self, change: Change, incoming: DataFrame, reduce: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Merge by an aggregation: `reduce` makes one row of each key's stored and incoming rows.
 
         It must leave a key's only row as it is. That makes this cheaper than `merge`.
         """
+        if not self.has(change):
+            incoming = materialize(incoming) if self.folders() else incoming
+            parts = self.parts_like(incoming)
+            self.replace(change, parts, reduce(self.read(parts).unionByName(incoming)))
+
+    def replace(self, change: Change, parts: Collection[Part], rows: DataFrame) -> None:
+        """Put `rows` in place of some partitions. They may also start new ones."""
         if self.has(change):
             return
-        files = list(self._version.file_sizes)
-        if self._is_large():
-            incoming, keys = _fixed_with_keys(incoming, on)
-            files = self._files_holding(incoming, keys)
-        self._commit(change, reduce(self._read(files).unionByName(incoming)), files)
-
-    def _latest_version(self) -> _Version:
-        names = self._folder.sizes("versions")
-        if not names:
-            return _Version()
-        return _Version(**json.loads(self._folder.read_text(f"versions/{max(names)}")))
-
-    def _read(self, files: Iterable[str]) -> DataFrame:
-        paths = [f"{self._folder.path}/{name}" for name in files]
-        if not paths:
-            no_row = F.lit(None).cast(self._schema).alias("row")
-            return self._spark.range(1).limit(0).select(no_row).select("row.*")
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def _is_large(self) -> bool:
-        return sum(self._version.file_sizes.values()) > SMALL_TABLE_BYTES
-
-    def _files_holding(self, incoming: DataFrame, keys: DataFrame) -> list[str]:
-        nearby = self.read().where(value_range(incoming, keys.columns[0]))
-        stored_keys = nearby.select(*keys.columns, "_metadata.file_name")
-        hits = stored_keys.join(keys, keys.columns, "left_semi")
-        names = {hit.file_name for hit in hits.select("file_name").distinct().collect()}
-        return [file for file in self._version.file_sizes if file.rpartition("/")[2] in names]
-
-    def _commit(self, change: Change, rows: DataFrame, replaced: Sequence[str]) -> None:
-        old = self._version
-        small = {file for file, size in old.file_sizes.items() if size < SMALL_FILE_BYTES}
-        piled_up = len(small) > SMALL_FILES_PER_CORE * n_cores(self._spark)
-        swept = small - set(replaced) if piled_up else set()
-        dropped = swept.union(replaced)
-
-        written = self._write(self._read(swept).unionByName(rows.select(self.columns)))
-        kept = {file: size for file, size in old.file_sizes.items() if file not in dropped}
-        new = _Version(old.number + 1, kept | written, old.applied | dict([change]))
-        self._folder.publish_text(self._version_file(new), json.dumps(asdict(new)))
-        self._version = new
-
-        self._own_files.update(written, [self._version_file(new)])
-        self._retire(dropped | {self._version_file(old)})
-
-    def _write(self, rows: DataFrame) -> dict[str, int]:
-        folder = f"data/{uuid.uuid4().hex}"
-        laid_out = rows.orderBy(*self._layout) if self._layout else rows.hint("rebalance")
-        laid_out.write.parquet(f"{self._folder.path}/{folder}")
-        return {f"{folder}/{name}": size for name, size in self._folder.sizes(folder).items()}
-
-    def _retire(self, files: set[str]) -> None:
-        """Remove replaced files after the grace period, but only those that this object wrote.
-
-        The last file of a write takes along the folder that was made for that write.
-        """
-        now = time.monotonic()
-        self._replaced.extend((now, file) for file in files & self._own_files)
-        self._own_files -= files
-        while self._replaced and now - self._replaced[0][0] >= READER_GRACE_SECONDS:
-            _, file = self._replaced.popleft()
-            folder, _, name = file.rpartition("/")
-            is_last = folder.startswith("data/") and list(self._folder.sizes(folder)) == [name]
-            self._folder.remove(folder if is_last else file)
-
-    @staticmethod
-    def _version_file(version: _Version) -> str:
-        return f"versions/{version.number:012d}.json"
+        kept = {part: folder for part, folder in self.folders().items() if part not in parts}
+        version = self._version | {
+            "number": self._version["number"] + 1,
+            "applied": self._version["applied"] | dict([change]),
+            "folders": [*kept.values(), *self._write(rows)],
+        }
+        names = [folder.split("/", 2)[2] for folder in version["folders"]]
+        if len(set(names)) < len(names):
+            raise ValueError(f"{change} has rows for a partition that it does not replace")
+        self._folder.publish_text(f"versions/{version['number']:012d}.json", json.dumps(version))
+        self._version = version
+
+    def _numbers(self) -> list[str]:
+        ways = self._version["partitioning"].items()
+        return [f"coalesce({way.format(column)}, 0) AS {column}_part" for column, way in ways]
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        keys = list(self._version["partitioning"])
+        levels, folder = [f"{column}_part" for column in keys], f"data/{uuid.uuid4().hex}"
+        laid_out = rows.selectExpr(*self.columns, *self._numbers()).hint("rebalance", *levels)
+        writer = laid_out.sortWithinPartitions(*levels, *keys).write.partitionBy(*levels)
+        writer.parquet(f"{self._folder.path}/{folder}")
+        written = [folder]
+        for _ in levels:
+            written = [f"{path}/{name}" for path in written for name in self._folder.sizes(path)]
+        return written

@@ -6,10 +6,12 @@ LF and CRLF end a line, and a byte-order mark at the start of a file is dropped.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.session import materialize
+from marketlens.sources.folders import Folder
 
 
 def split_into_lines(files: DataFrame) -> DataFrame:
@@ -22,6 +24,12 @@ def split_into_lines(files: DataFrame) -> DataFrame:
     return lines.select("file_name", (F.col("position") + 1).alias("line_no"), "line", "header")
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every `file_name` in a folder, with the empty files that Spark's readers pass over."""
+    names = pa.array(list(Folder(spark, folder).sizes()), pa.string())
+    return spark.createDataFrame(pa.table({"file_name": names}))
+
+
 def read_lines(spark: SparkSession, folder: str, wanted: Column | None = None) -> DataFrame:
     """The lines of the files in a folder whose `file_name` is `wanted`.
 

@@ -1,12 +1,15 @@
-"""Archiving and previewing the live posts. The input is a stream of `labelled_mentions`."""
+"""Archiving and previewing a stream of `labelled_mentions`, and publishing the live posts."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.sources.stored_table import Change, StoredTable
+from marketlens.operators.deliveries import RECORD_KEYS, flat_records, watched_deliveries
+from marketlens.sources.stored_table import AppendedTable, Change
 from marketlens.streaming.running import RunningJob, for_each_batch, start
 
 ARCHIVE_SCHEMA = """
@@ -32,12 +35,40 @@ def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{output}/archive").select(schema.names)
 
 
+def publish_posts(
+    deliveries: DataFrame,
+    watchlist: DataFrame,
+    lexicon: DataFrame,
+    output: str,
+    store_format: str = "json",
+    location: str | None = None,
+    options: Mapping[str, str] | None = None,
+    live: bool = False,
+) -> RunningJob:
+    """Append one flat record for each delivery about a watched tag to any store Spark can write.
+
+    `output` holds the checkpoint, and the records too unless they get a `location`. Spark's file
+    formats take each batch exactly once; other stores give what their own sink guarantees.
+    """
+    keyed = [F.col(column).alias(key) for key, column in RECORD_KEYS.items()]
+    records = flat_records(watched_deliveries(deliveries, watchlist), lexicon).select(keyed)
+    settings = {"path": location or f"{output}/records", "ignoreNullFields": "false"}
+    settings.update(options or {})
+
+    def read_back() -> DataFrame:
+        reader = records.sparkSession.read.format(store_format).options(**settings)
+        return reader.schema(records.schema).load().withColumnsRenamed(RECORD_KEYS)
+
+    writer = records.writeStream.format(store_format).options(**settings)
+    return RunningJob(start(writer, output, live), read_back)
+
+
 def preview_posts(
     posts: DataFrame, output: str, n_rows: int = 10, live: bool = False
 ) -> RunningJob:
     """Print the first posts to arrive in each batch, and keep them in the table `shown`."""
     schema = f"batch_id bigint, {ARCHIVE_SCHEMA}"
-    shown = StoredTable(posts.sparkSession, f"{output}/shown", schema)
+    shown = AppendedTable(posts.sparkSession, f"{output}/shown", schema)
 
     def show(batch_change: Change, batch: DataFrame) -> None:
         first = batch.orderBy("received_at", "delivery_id", "cashtag").limit(n_rows)

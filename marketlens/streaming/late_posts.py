@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.times import HOUR, MINUTE, seconds_between, time_bucket
+from marketlens.operators.deliveries import flatten, watched_mentions
 from marketlens.operators.scans import computed_once
-from marketlens.session import concurrently
-from marketlens.sources.stored_table import Change, StoredTable
+from marketlens.session import cached, concurrently
+from marketlens.sources.stored_table import BY_UTC_DAY, AppendedTable, Change, Part, StoredTable
 from marketlens.streaming.running import RunningJob, for_each_batch
 
 _HOUR_KEY = ["timeslice", "cashtag"]
@@ -32,41 +33,57 @@ class HourlyClosing:
     def __init__(self, spark: SparkSession, output: str, grace_seconds: int = 10 * MINUTE) -> None:
         self._output = output
         self._open_seconds = HOUR + grace_seconds
-        self.counts = StoredTable(spark, f"{output}/counts", _COUNT_SCHEMA, _HOUR_KEY)
-        self.published = StoredTable(spark, f"{output}/published", _PUBLISHED_SCHEMA)
-        self.late = StoredTable(spark, f"{output}/late", _LATE_SCHEMA)
+        by_day = {"timeslice": BY_UTC_DAY}
+        self.counts = StoredTable(spark, f"{output}/counts", _COUNT_SCHEMA, by_day)
+        self.published = StoredTable(spark, f"{output}/published", _PUBLISHED_SCHEMA, by_day)
+        self.late = AppendedTable(spark, f"{output}/late", _LATE_SCHEMA)
 
-    def start(self, mentions: DataFrame, live: bool = False) -> RunningJob:
-        """Follow a stream of `watched_mentions`. The job's result is `counts`."""
-        timed = computed_once(mentions, "created_at").where(F.col("created_at").isNotNull())
-        rows = timed.withColumn("timeslice", time_bucket("created_at"))
-        query = for_each_batch(rows.select(self.late.columns), self._take, self._output, live)
-        return RunningJob(query, self.counts.read)
+    def start(self, deliveries: DataFrame, watchlist: DataFrame, live: bool = False) -> RunningJob:
+        """Follow a stream of raw deliveries. The job's result is `counts`.
+
+        Only watched and timed ones are counted, but every delivery moves the clock.
+        """
+
+        def take(change: Change, batch: DataFrame) -> None:
+            timed = computed_once(watched_mentions(flatten(batch), watchlist), "created_at")
+            hourly = timed.withColumn("timeslice", time_bucket("created_at"))
+            with cached(hourly.dropna(subset="created_at").select(self.late.columns)) as mentions:
+                self._count(change, mentions)
+                days = self.counts.parts_like(mentions) | self._days_with_open_hours()
+            clock = batch.select(F.max("received_at")).scalar()
+            self._publish(change, days, self._is_closed_at(clock))
+
+        return RunningJob(for_each_batch(deliveries, take, self._output, live), self.counts.read)
 
     def close_remaining_hours(self) -> None:
         """Publish the hours that are still open. Call it only when the feed has ended for good."""
-        self._publish(Change("end of feed"), self.counts.read())
+        self._publish(Change("end of feed"), self._days_with_open_hours(), F.lit(True))
 
     def _is_closed_at(self, moment: Column | str) -> Column:
         return seconds_between("timeslice", moment) > self._open_seconds
 
-    def _take(self, change: Change, batch: DataFrame) -> None:
+    def _days_with_open_hours(self) -> set[Part]:
+        """Hours close in order, so none is open before the last day that has a published one."""
+        last_published = max(self.published.folders(), default=())
+        return {day for day in self.counts.folders() if day >= last_published}
+
+    def _count(self, change: Change, mentions: DataFrame) -> None:
         is_late = self._is_closed_at("received_at")
-        tallies = batch.groupBy(*_HOUR_KEY).agg(
+        tallies = mentions.groupBy(*_HOUR_KEY).agg(
             F.count_if(~is_late).alias("n_on_time"),
             F.count_if(is_late).alias("n_late"),
             F.floor(F.max(seconds_between("created_at", "received_at"))).alias("max_delay_seconds"),
         )
         concurrently(
-            batch.sparkSession,
-            lambda: self.late.append(change, batch.where(is_late)),
-            lambda: self.counts.fold(change, tallies, _HOUR_KEY, _add_up),
+            mentions.sparkSession,
+            lambda: self.late.append(change, mentions.where(is_late)),
+            lambda: self.counts.fold(change, tallies, _add_up),
         )
-        clock = batch.select(F.max("received_at")).scalar()
-        self._publish(change, self.counts.read().where(self._is_closed_at(clock)))
 
-    def _publish(self, change: Change, closed: DataFrame) -> None:
-        self.published.append(change, closed.join(self.published.read(), _HOUR_KEY, "left_anti"))
+    def _publish(self, change: Change, days: set[Part], is_closed: Column) -> None:
+        before, closed = self.published.read(days), self.counts.read(days).where(is_closed)
+        added = closed.join(before, _HOUR_KEY, "left_anti").select(before.columns)
+        self.published.replace(change, days, before.union(added))
 
 
 def _add_up(tallies: DataFrame) -> DataFrame:

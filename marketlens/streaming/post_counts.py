@@ -1,8 +1,8 @@
 """Live counts of posts: hourly sentiment, alerts on negative spans, and bursts of talk.
 
 The input is a stream of `labelled_mentions`. A post counts at its creation time, however late it
-arrives. The two jobs that count distinct posts keep their ids in Spark's state store for that;
-`forget_after` bounds this state, at the price of dropping posts that are later still.
+arrives. The two jobs that count distinct posts keep their ids in Spark's state store for that.
+Tables are partitioned by day, so a batch reads and rewrites only the days that it touches.
 """
 
 from __future__ import annotations
@@ -10,17 +10,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.indicators import so_far
 from marketlens.functions.mood import NEGATIVE, labelled, polar_counts
-from marketlens.functions.times import MINUTE, seconds_between, time_bucket
+from marketlens.functions.times import HOUR, MINUTE, seconds_between, time_bucket
 from marketlens.operators.scans import computed_once
-from marketlens.sources.stored_table import Change, StoredTable
+from marketlens.sources.stored_table import BY_UTC_DAY, Change, StoredTable
 from marketlens.streaming.running import RunningJob, for_each_batch
 
 _HOURLY_SCHEMA = "cashtag string, sentiment string, timeslice timestamp, sentiment_count bigint"
+_SPAN_SCHEMA = "cashtag string, span_start timestamp, n_posts bigint, n_negative bigint"
 _ALERT_SCHEMA = """
     cashtag string, span_start timestamp, span_end timestamp, n_posts bigint, n_negative bigint,
     negative_share double"""
@@ -34,11 +35,15 @@ def _timed(posts: DataFrame) -> DataFrame:
     return computed_once(narrow, "created_at").where(F.col("created_at").isNotNull())
 
 
-def _ready_to_count(posts: DataFrame, forget_after: str | None) -> DataFrame:
-    """Timed posts, less the copies within each Arrow batch, and with the watermark if there is one.
+def _shifted(moment: str, seconds: int) -> Column:
+    return F.timestamp_micros(F.unix_micros(moment) + seconds * 1_000_000)
+
+
+def _first_sightings(posts: DataFrame) -> DataFrame:
+    """Each `cashtag`, `post_id`, `timeslice` and `sentiment` once, when it first arrives.
 
     On a stream `dropDuplicates` shuffles every row, so a post that is delivered over and over
-    would otherwise swamp the one task that knows it.
+    would swamp the one task that knows it. Copies within an Arrow batch therefore go beforehand.
     """
 
     def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,72 +51,90 @@ def _ready_to_count(posts: DataFrame, forget_after: str | None) -> DataFrame:
             groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
 
-    timed = _timed(posts)
-    thinned = timed.mapInArrow(without_copies, timed.schema)
-    return thinned.withWatermark("created_at", forget_after) if forget_after else thinned
+    hourly = _timed(posts).withColumn("timeslice", time_bucket("created_at")).drop("created_at")
+    return hourly.mapInArrow(without_copies, hourly.schema).dropDuplicates()
 
 
-def keep_hourly_sentiment(
-    posts: DataFrame, output: str, forget_after: str | None = None, live: bool = False
-) -> RunningJob:
+def keep_hourly_sentiment(posts: DataFrame, output: str, live: bool = False) -> RunningJob:
     """Keep the table `counts`: the distinct posts of each cashtag, sentiment and hour."""
-    key = ["timeslice", "cashtag", "sentiment"]
-    table = StoredTable(posts.sparkSession, f"{output}/counts", _HOURLY_SCHEMA, key)
-    counts = (
-        _ready_to_count(posts, forget_after)
-        .select("cashtag", "sentiment", F.window("created_at", "1 hour"), "post_id")
-        .dropDuplicates()
-        .groupBy("cashtag", "sentiment", "window")
-        .agg(F.count("*").alias("sentiment_count"))
-        .withColumn("timeslice", F.col("window.start"))
-    )
+    key, by_day = ["timeslice", "cashtag", "sentiment"], {"timeslice": BY_UTC_DAY}
+    table = StoredTable(posts.sparkSession, f"{output}/counts", _HOURLY_SCHEMA, by_day)
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*key).agg(F.sum("sentiment_count").alias("sentiment_count"))
 
-    def store(change: Change, updated: DataFrame) -> None:
-        table.upsert(change, updated, key)
+    def store(change: Change, new_posts: DataFrame) -> None:
+        table.fold(change, add_up(new_posts.withColumn("sentiment_count", F.lit(1))), add_up)
 
-    return RunningJob(for_each_batch(counts, store, output, live), table.read)
+    return RunningJob(for_each_batch(_first_sightings(posts), store, output, live), table.read)
 
 
 def keep_negative_alerts(
-    posts: DataFrame,
-    output: str,
-    span_hours: int = 6,
-    min_posts: int = 3,
-    forget_after: str | None = None,
-    live: bool = False,
+    posts: DataFrame, output: str, span_hours: int = 6, min_posts: int = 3, live: bool = False
 ) -> RunningJob:
     """Keep the table `alerts`: the spans in which most of a cashtag's posts are negative.
 
-    A span starts every hour. An alert is withdrawn when later posts tip its span back.
+    A span starts every hour, and `spans` has the counts of all of them. An alert is withdrawn when
+    later posts tip its span back. The state holds a post's sightings, whatever the span's length.
     """
-    key = ["span_start", "cashtag"]
-    table = StoredTable(posts.sparkSession, f"{output}/alerts", _ALERT_SCHEMA, key)
-    # Streams have no distinct count, so each post is entered once in each tally that it belongs to.
-    tallies = F.when(labelled(NEGATIVE), F.lit(["all", NEGATIVE])).otherwise(F.lit(["all"]))
-    spans = (
-        _ready_to_count(posts, forget_after)
-        .withColumn("tally", F.explode(tallies))
-        .withColumn("window", F.window("created_at", f"{span_hours} hours", "1 hour"))
-        .dropDuplicates(["cashtag", "window", "tally", "post_id"])
-        .groupBy("cashtag", "window")
-        .agg(
-            F.count_if(F.col("tally") == "all").alias("n_posts"),
-            F.count_if(F.col("tally") == NEGATIVE).alias("n_negative"),
-        )
-        .withColumns(
-            {
-                "span_start": F.col("window.start"),
-                "span_end": F.col("window.end"),
-                "negative_share": F.col("n_negative") / F.col("n_posts"),
-            }
-        )
-    )
+    spark, by_day = posts.sparkSession, {"span_start": BY_UTC_DAY}
+    spans = StoredTable(spark, f"{output}/spans", _SPAN_SCHEMA, by_day)
+    alerts = StoredTable(spark, f"{output}/alerts", _ALERT_SCHEMA, by_day)
     is_alert = (F.col("n_posts") >= min_posts) & (2 * F.col("n_negative") > F.col("n_posts"))
+    described = {
+        "span_end": _shifted("span_start", span_hours * HOUR),
+        "negative_share": F.col("n_negative") / F.col("n_posts"),
+    }
 
-    def store(change: Change, updated: DataFrame) -> None:
-        table.merge(change, updated, key, lambda stored, incoming: incoming.where(is_alert))
+    def add_up(counts: DataFrame) -> DataFrame:
+        sums = [F.sum(count).alias(count) for count in ("n_posts", "n_negative")]
+        return counts.groupBy("cashtag", "span_start").agg(*sums)
 
-    return RunningJob(for_each_batch(spans, store, output, live), table.read)
+    def store(change: Change, gains: DataFrame) -> None:
+        spans.fold(change, add_up(gains), add_up)
+        days = spans.parts_like(gains)
+        alerts.replace(change, days, spans.read(days).where(is_alert).withColumns(described))
+
+    query = for_each_batch(_span_gains(posts, span_hours), store, output, live)
+    return RunningJob(query, alerts.read)
+
+
+def _span_gains(posts: DataFrame, span_hours: int) -> DataFrame:
+    """A row for each span in which a post newly counts, as a post or as a negative one.
+
+    A post may come again with another time or label, and still counts once in a span. So each
+    sighting is stamped with its batch's time, which tells the new ones from the earlier.
+    """
+    sighting = F.struct(
+        F.unix_seconds("timeslice").alias("hour"),
+        labelled(NEGATIVE).alias("is_negative"),
+        F.current_timestamp().alias("seen_at"),
+    )
+    by_post = _first_sightings(posts).withColumn("sighting", sighting).groupBy("cashtag", "post_id")
+    listed = by_post.agg(F.collect_list("sighting").alias("sightings"))
+    histories = listed.withColumn("now", F.current_timestamp())
+
+    def spans_of(sightings: Column) -> Column:
+        def starts(hour: Column) -> Column:
+            return F.sequence(hour - (span_hours - 1) * HOUR, hour, F.lit(HOUR))
+
+        return F.flatten(F.transform(sightings["hour"], starts))
+
+    def gained(sightings: Column) -> Column:
+        earlier = F.filter(sightings, lambda one: one["seen_at"] != F.col("now"))
+        return F.array_except(spans_of(sightings), spans_of(earlier))
+
+    gains = histories.select(
+        "cashtag",
+        gained(F.col("sightings")).alias("as_post"),
+        gained(F.filter("sightings", lambda one: one["is_negative"])).alias("as_negative"),
+    ).withColumn("start", F.explode(F.array_union("as_post", "as_negative")))
+    return gains.select(
+        "cashtag",
+        F.timestamp_seconds("start").alias("span_start"),
+        F.array_contains("as_post", F.col("start")).cast("long").alias("n_posts"),
+        F.array_contains("as_negative", F.col("start")).cast("long").alias("n_negative"),
+    )
 
 
 def keep_tag_sessions(
@@ -120,14 +143,12 @@ def keep_tag_sessions(
     """Keep the table `sessions`: each cashtag's bursts of talk, which a longer silence ends.
 
     Posts in one slot of the gap's length are always in the same session, so a batch is first
-    reduced to one fragment for each tag and slot. Joining up fragments and stored sessions then
-    takes time by the clock and not by the posts, however hot a tag is.
+    reduced to one fragment for each tag and slot. Joining up then takes time by the clock and not
+    by the posts, however hot a tag is. Sessions are filed under the day on which they end, and
+    those that ended over a gap before the batch's earliest post are not read.
     """
-    layout = ["cashtag", "first_at"]
-    table = StoredTable(posts.sparkSession, f"{output}/sessions", _SESSION_SCHEMA, layout)
-
-    def join_up(stored: DataFrame, fragments: DataFrame) -> DataFrame:
-        return _sessions(stored.unionByName(fragments), gap_seconds)
+    by_day = {"last_at": BY_UTC_DAY}
+    table = StoredTable(posts.sparkSession, f"{output}/sessions", _SESSION_SCHEMA, by_day)
 
     def store(change: Change, batch: DataFrame) -> None:
         slot = time_bucket("created_at", gap_seconds).alias("slot")
@@ -137,7 +158,10 @@ def keep_tag_sessions(
             F.count("*").alias("n_deliveries"),
             *polar_counts(),
         )
-        table.merge(change, fragments.drop("slot"), ["cashtag"], join_up)
+        within_reach = batch.select(_shifted("created_at", -gap_seconds).alias("last_at"))
+        days = table.parts_like(within_reach, onward=True)
+        both = table.read(days).unionByName(fragments.drop("slot"))
+        table.replace(change, days, _sessions(both, gap_seconds))
 
     return RunningJob(for_each_batch(_timed(posts), store, output, live), table.read)
 

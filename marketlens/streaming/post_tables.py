@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.sources.stored_table import Change, StoredTable, value_range
+from marketlens.sources.stored_table import AppendedTable, Change, StoredTable, by_hash, n_buckets
 from marketlens.streaming.running import RunningJob, for_each_batch
 
 _NEW_POST_SCHEMA = """
@@ -25,28 +25,38 @@ def pass_on_new_posts(
 ) -> RunningJob:
     """Append to `new_posts` the first delivery of each post that the archive does not hold.
 
-    The feed must come in arrival order. The output doubles as the memory of what has been seen, so
-    a redelivery is known after any time without state on the executors. Each batch reads only the
-    stretch of stored ids that it spans.
+    The feed must come in arrival order. The archive's ids are copied once into `seen`, a table
+    that is partitioned by ranges of ids, and each batch adds its own. A redelivery is thus known
+    after any time, and a batch reads only the ranges that it has ids in.
     """
-    spark = deliveries.sparkSession
-    table = StoredTable(spark, f"{output}/new_posts", _NEW_POST_SCHEMA, ["post_id"])
+    spark, archived = deliveries.sparkSession, archive.select("post_id")
+    table = AppendedTable(spark, f"{output}/new_posts", _NEW_POST_SCHEMA)
+    seen = StoredTable(spark, f"{output}/seen", "post_id bigint", _by_id_range(archived))
+    seen.replace(Change("archive"), (), archived.distinct())
 
     def store(change: Change, batch: DataFrame) -> None:
         first = F.min(_in_arrival_order("post_text", "retweet_count"))
         firsts = batch.groupBy("post_id").agg(first.alias("first")).select("post_id", "first.*")
-        stored_ids = archive.select("post_id").union(table.read().select("post_id"))
-        nearby = stored_ids.where(value_range(batch, "post_id")).distinct()
-        seen = nearby.join(batch.select("post_id").distinct(), "post_id", "left_semi")
-        table.append(change, firsts.join(seen, "post_id", "left_anti"))
+        ranges = seen.parts_like(batch)
+        table.append(change, firsts.join(seen.read(ranges), "post_id", "left_anti"))
+        seen.replace(change, ranges, seen.read(ranges).union(batch.select("post_id")).distinct())
 
     query = for_each_batch(deliveries.select(table.columns), store, output, live)
     return RunningJob(query, table.read)
 
 
+def _by_id_range(ids: DataFrame) -> dict[str, str]:
+    """Ranges that cut the known ids into buckets. Far beyond those, the numbering wraps around."""
+    n_ranges = n_buckets(ids.sparkSession)
+    least, greatest = ids.agg(F.min("post_id"), F.max("post_id")).first()
+    width = (greatest - least) // n_ranges + 1 if least is not None else 1
+    return {"post_id": f"pmod({{}} div {width}, {4 * n_ranges})"}
+
+
 def keep_post_states(deliveries: DataFrame, output: str, live: bool = False) -> RunningJob:
     """Keep the table `posts`: each post as last delivered, and how often and since when it came."""
-    table = StoredTable(deliveries.sparkSession, f"{output}/posts", _POST_STATE_SCHEMA, ["post_id"])
+    spark = deliveries.sparkSession
+    table = StoredTable(spark, f"{output}/posts", _POST_STATE_SCHEMA, {"post_id": by_hash(spark)})
     states = deliveries.withColumns(
         {
             "author": F.col("author.screen_name"),
@@ -56,7 +66,7 @@ def keep_post_states(deliveries: DataFrame, output: str, live: bool = False) ->
     )
 
     def store(change: Change, batch: DataFrame) -> None:
-        table.fold(change, batch, ["post_id"], _latest_states)
+        table.fold(change, batch, _latest_states)
 
     return RunningJob(for_each_batch(states.select(table.columns), store, output, live), table.read)
 

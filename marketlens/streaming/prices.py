@@ -20,7 +20,7 @@ from marketlens.operators.posts import watched
 from marketlens.operators.scans import computed_once
 from marketlens.operators.skew import salted_join
 from marketlens.session import materialize
-from marketlens.sources.stored_table import Change, StoredTable, value_range
+from marketlens.sources.stored_table import BY_DATE, BY_YEAR, Change, StoredTable, by_hash
 from marketlens.streaming.running import RunningJob, for_each_batch
 
 _SIGNAL_SCHEMA = f"""
@@ -41,14 +41,13 @@ def keep_current_signals(price_rows: DataFrame, output: str, live: bool = False)
     """
     spark = price_rows.sparkSession
     prices = PriceStore(spark, output)
-    table = StoredTable(spark, f"{output}/signals", _SIGNAL_SCHEMA, ["symbol"])
+    table = StoredTable(spark, f"{output}/signals", _SIGNAL_SCHEMA, {"symbol": by_hash(spark)})
 
     def store(change: Change, batch: DataFrame) -> None:
         prices.merge_load(change, batch)
-        signals = prices.signals_affected_by(batch, table.read())
+        signals = prices.signals_affected_by(batch, table)
         latest = signals.withColumn("is_last", bars_ahead("trade_date").isNull()).where("is_last")
-        counted = latest.withColumn("n_bars", F.col("bar_no") + 1).select(table.columns)
-        table.upsert(change, materialize(counted), ["symbol"])
+        table.upsert(change, latest.withColumn("n_bars", F.col("bar_no") + 1), ["symbol"])
 
     query = for_each_batch(price_rows, store, output, live)
     return RunningJob(query, lambda: table.read().drop("bar_no", "resume_from"))
@@ -63,9 +62,9 @@ def keep_posts_with_bars(
     as one stream with one checkpoint, and every batch reprices the tag days that it touches. Only
     the prices of the watchlist's symbols can meet a post, so only those are kept, in `bars`.
     """
-    spark, by_date = posts.sparkSession, ["trade_date", "symbol"]
-    bars = StoredTable(spark, f"{output}/bars", BAR_SCHEMA, by_date)
-    table = StoredTable(spark, f"{output}/posts", _PRICED_POST_SCHEMA, [*_TAG_DAY, "delivery_id"])
+    spark = posts.sparkSession
+    bars = StoredTable(spark, f"{output}/bars", BAR_SCHEMA, {"trade_date": BY_YEAR})
+    table = StoredTable(spark, f"{output}/posts", _PRICED_POST_SCHEMA, {"post_day": BY_DATE})
 
     tagged = price_rows.withColumn("cashtag", cashtag_of(parse_symbol(F.col("symbol"))))
     price_events = accepted_rows(watched(tagged, mentionable_tags(watchlist))).select(
@@ -76,24 +75,25 @@ def keep_posts_with_bars(
 
     def reprice(stored: DataFrame, events: DataFrame) -> DataFrame:
         waiting = stored.select(*_POST_COLUMNS).union(events.where(is_post).select(*_POST_COLUMNS))
-        return _with_day_prices(materialize(waiting), bars.read())
+        return _with_day_prices(materialize(waiting), bars)
 
     def store(change: Change, events: DataFrame) -> None:
         lines = events.where(~is_post).select("line.*")
-        bars.fold(change, lines, by_date, settle_bars)
+        bars.fold(change, lines, settle_bars)
         table.merge(change, events, _TAG_DAY, reprice)
 
     events = post_events.unionByName(price_events, allowMissingColumns=True)
     return RunningJob(for_each_batch(events, store, output, live), table.read)
 
 
-def _with_day_prices(posts: DataFrame, bars: DataFrame) -> DataFrame:
-    days = bars.select(
+def _with_day_prices(posts: DataFrame, bars: StoredTable) -> DataFrame:
+    years = bars.parts_like(posts.select(F.col("post_day").alias("trade_date")))
+    days = bars.read(years).select(
         F.col("trade_date").alias("post_day"),
         cashtag_of("symbol").alias("cashtag"),
         "open_price",
         "close_price",
-    ).where(value_range(posts, "post_day"))
+    )
     rose = F.col("close_price") > F.col("open_price")
     agrees = F.when(labelled(*POLAR_LABELS), labelled(POSITIVE) == rose)
     return salted_join(posts, days, _TAG_DAY, ["delivery_id"], "left").withColumn("agrees", agrees)

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
+from marketlens.plans.catalog import named_queries
 from marketlens.session import build_session
+from marketlens.sources.stored_table import StoredTable
 from tests.odd_rows import write_odd_tables
+from tests.samples import write_table
 
 
 @pytest.fixture(scope="session")
@@ -64,3 +68,29 @@ def set_conf(spark):
     yield change
     for name, value in earlier.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def run_query(spark, tmp_path):
+    """Run a named query on the given rows of input tables, which stay for later calls."""
+
+    def run(name: str, **tables):
+        for table_name, rows in tables.items():
+            write_table(tmp_path, table_name, rows)
+        return named_queries()[name](spark, str(tmp_path))
+
+    return run
+
+
+@pytest.fixture
+def partitions_read(monkeypatch) -> set[str]:
+    """Gathers the names, such as "day_part=7", of the partitions that stored tables read."""
+    names, read = set(), StoredTable.read
+
+    def noting(table, parts=None):
+        rows = read(table, parts)
+        names.update(re.search(r"(\w+_part=.*)/", file)[1] for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(StoredTable, "read", noting)
+    return names

@@ -19,6 +19,9 @@ from tests.comparing import records
 FIRST_DAY = date(2016, 1, 1)
 NOON = datetime(2017, 5, 2, 12)
 
+# A short series whose indicators several tests work out by hand.
+CLOSES = [95, 96, 97, 96, 98, 97, 96, 95, 96, 97, 98, 99, 101, 101, 100, 94, 93, 95, 104, 102]
+
 
 def arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     """Rows under a schema or the name of an input table. Columns that a row lacks are null."""

@@ -16,7 +16,7 @@ def stopped_before_publishing(name: str) -> Iterator[None]:
     publish = Folder.publish_text
 
     def publish_or_stop(folder: Folder, file: str, text: str) -> None:
-        if folder.path.endswith(f"/{name}"):
+        if name in folder.path.split("/")[-2:]:
             raise InterruptedError("stopped by the test")
         publish(folder, file, text)
 

@@ -19,6 +19,7 @@ from tests.samples import delivery, stored_rows, write_table
         ("update", "price_rows", ["bars", "price_index", "rejected"]),
         ("screens", "filings", ["distressed", "healthy"]),
         ("ingest --tags", "post_stream", ["archive"]),
+        ("publish --store parquet --option compression gzip --tags", "post_stream", ["records"]),
         ("monitor --table sessions --tags", "post_stream", ["sessions"]),
         ("compact", "post_archive", ["attempt-000001/post_day=2017-05-02"]),
         ("reports --tags", "post_archive", ["hourly_report", "word_report"]),

@@ -8,15 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.jobs import post_reports, post_upkeep, prices
+from marketlens.jobs.filings import run_company_screens
 from marketlens.jobs.price_run import run_price_prediction
 from marketlens.jobs.price_updates import PriceStore
 from marketlens.operators.bars import check_price_rows, price_bars
 from marketlens.operators.posts import TimeRange
 from marketlens.operators.signals import INDEX_COLUMNS, price_index
 from marketlens.plans.prices.queries import refresh_price_index
-from marketlens.sources import stored_table
 from marketlens.sources.post_archive import with_post_times
-from marketlens.sources.provider_files import PRICE_HEADERS
+from marketlens.sources.provider_files import FILING_HEADERS, PRICE_HEADERS
 from marketlens.sources.stored_table import Change
 from marketlens.sources.tables import MissingColumnsError, read_table
 from marketlens.sources.word_lists import watchlist_of
@@ -52,6 +52,37 @@ def test_csv_files_give_the_same_signals_as_a_table(spark, tmp_path, output):
     assert_same_rows(found, price_index(price_bars(table(spark, "price_rows", LINES))))
 
 
+def test_the_order_of_a_days_csv_lines_does_not_matter(spark, tmp_path):
+    (tmp_path / "A.csv").write_text("Date,Close\n2016-01-01,10\n2016-01-01,20")
+    (tmp_path / "B.csv").write_text("Date,Close\n2016-01-01,20\n2016-01-01,10")
+    bars = prices.open_prices(spark, str(tmp_path), "csv").bars
+    assert rows_of(bars, "symbol", "close_price") == [("A", 20), ("B", 20)]
+
+
+def test_each_company_gets_its_own_lists(spark, run_query, tmp_path, output):
+    healthy, distressed = "other,2015,2,2,1,1,1,2", ",,1,1,2,4,1,1"
+    header = ",".join(FILING_HEADERS.values())
+    files = {
+        "007_fundamentals.csv": "\n".join([header, healthy, healthy, distressed, ",,,,,,,", "x"]),
+        "_fundamentals.csv": f"{header}\n{healthy}",
+        "EMPTY_fundamentals.csv": "",
+        "a b%_fundamentals.csv": f"{header}\n{distressed}",
+        "A.csv": "Date,Close",
+    }
+    wanted = [("", 1, 0, 0, 1, 0), ("007", 5, 1, 1, 2, 1), ("EMPTY", 0, 0, 0, 0, 0)]
+    wanted.append(("a b%", 1, 0, 1, 0, 0))
+    assert rows_of(run_query("company_screen_run", csv_files=files.items())) == wanted
+
+    (tmp_path / "drop").mkdir()
+    for name, text in files.items():
+        (tmp_path / "drop" / name).write_text(text)
+    # Spark passes over a real file whose name starts with an underscore.
+    assert rows_of(run_company_screens(spark, f"{tmp_path}/drop", output)) == wanted[1:]
+    assert lines_under(f"{output}/company=007/screen=healthy") == ["2.0,2.0,1.0,2.0,OTHER"] * 2
+    with pytest.raises(FileExistsError):
+        run_company_screens(spark, f"{tmp_path}/drop", output)
+
+
 def test_prices_without_a_needed_column_are_refused(spark, output):
     table(spark, "price_rows", LINES).drop("close_price").write.parquet(output)
     with pytest.raises(MissingColumnsError, match="close_price"):
@@ -83,17 +114,29 @@ def test_a_price_run_keeps_finished_stages_and_redoes_the_rest(spark, tmp_path,
 
 def test_a_price_run_can_write_one_file_for_each_symbol(spark, tmp_path, output):
     source = write_table(tmp_path, "price_rows", [*LINES, *price_series("007", range(5, 25))])
-    summary = run_price_prediction(spark, source, output, max_bars=30, per_symbol=True)
+    summary = run_price_prediction(spark, source, output, per_symbol=True)
     counts = rows_of(summary, "symbol", "n_index_rows", "n_training_rows")
-    assert counts == [("007", 9, 3), ("A", 29, 23), ("B", 29, 23)]
+    assert counts == [("007", 9, 3), ("A", 49, 43), ("B", 34, 28)]
     for stage, n_fields in {"price_index": 15, "training_table": 13, "predictions": 3}.items():
         (file,) = Path(output, stage).glob("attempt-*/symbol=A/part-*")
         lines = file.read_text().splitlines()
         assert lines == sorted(lines) and len(lines[0].split(",")) == n_fields
 
 
-def test_refreshed_signals_equal_signals_from_scratch(spark, output, monkeypatch):
-    monkeypatch.setattr(stored_table, "SMALL_TABLE_BYTES", 0)
+def test_loads_merge_alike_in_any_order(spark, tmp_path):
+    corrected = price_line("A", 1, 5, fetched_at=datetime(2017, 1, 1))
+    loads = {"first": LINES[:3], "second": [corrected, LINES[3]], "third": [LINES[1]]}
+    results = []
+    for order in (["first", "second", "third"], ["third", "second", "first", "second"]):
+        store = PriceStore(spark, f"{tmp_path}/{order[0]}")
+        for name in order:
+            store.merge_load(Change(name), table(spark, "price_rows", loads[name]))
+        results.append(rows_of(store.bars.read()))
+    assert results[0] == results[1]
+    assert [row[-1] for row in results[0]] == [1, 3, 1, 1]
+
+
+def test_refreshed_signals_equal_signals_from_scratch(spark, output):
     a, b, later = LINES[:60], LINES[60:], datetime(2017, 1, 1)
     loads = [
         [*a[:33], *a[34:50], *b[:14]],
@@ -103,16 +146,40 @@ def test_refreshed_signals_equal_signals_from_scratch(spark, output, monkeypatch
     so_far = []
     for number, lines in enumerate(loads):
         store, so_far = PriceStore(spark, output), so_far + lines
-        store.refresh_index(Change("daily", number), table(spark, "price_rows", lines))
+        report = store.refresh_index(Change("daily", number), table(spark, "price_rows", lines))
         wanted = price_index(price_bars(table(spark, "price_rows", so_far)))
         assert_same_rows(store.index.read().select(*INDEX_COLUMNS), wanted)
 
     files = store.index.read().inputFiles()
-    assert store.refresh_index(Change("daily", 2), table(spark, "price_rows", loads[2])).isEmpty()
+    again = store.refresh_index(Change("daily", 2), table(spark, "price_rows", loads[2]))
+    assert rows_of(again) == rows_of(report) != []
     assert store.index.read().inputFiles() == files
     assert rows_of(store.rejected.read(), "close_price") == [("0",)]
 
 
+def test_a_load_touches_only_its_years_and_a_correction_only_its_bucket(
+    spark, output, partitions_read
+):
+    def refresh(name, lines):
+        before = store.index.folders()
+        partitions_read.clear()
+        store.refresh_index(Change(name), table(spark, "price_rows", lines))
+        return set(dict(store.index.folders().items() - before.items()))
+
+    store, symbols = PriceStore(spark, output), "ABCDEFGH"
+    lines = [price_line(symbol, n, 10 + n % 7) for symbol in symbols for n in range(340, 420)]
+    all_parts = refresh("backlog", lines)
+    assert len(all_parts) > 2
+
+    rewritten = refresh("new day", [price_line(symbol, 420, 10) for symbol in symbols])
+    assert rewritten == {part for part in all_parts if part[1] == 2017}
+    assert all(name.endswith("=2017") for name in partitions_read)
+
+    rewritten = refresh("correction", [price_line("A", 360, 99, fetched_at=datetime(2017, 5, 1))])
+    assert len(rewritten) == len(partitions_read) == 2
+    assert len({bucket for bucket, _ in rewritten}) == 1
+
+
 def test_a_refresh_reports_exactly_the_rows_that_differ(spark, odd_data):
     lines = read_table(spark, odd_data, "price_rows")
     shown = ["symbol", "trade_date", "obv", "votes", "signal", "label"]
@@ -143,6 +210,14 @@ def test_the_hourly_report_is_one_text_file_for_each_tag(spark, output):
         post_reports.store_hourly_report(*arguments)
 
 
+def test_hourly_labels_are_written_as_they_are_but_for_line_breaks(spark, output):
+    entries = [entry(1, sentiment="a\tb\u200b\x85,c"), entry(2, sentiment="d\r\ne")]
+    watchlist = watchlist_of(spark, ["$AAA"])
+    post_reports.store_hourly_report(archive_of(spark, entries), watchlist, output)
+    stored = post_reports.read_hourly_report(spark, output)
+    assert rows_of(stored, "sentiment") == [("a\tb\u200b\x85,c",), ("d??e",)]
+
+
 def test_a_word_cloud_keeps_600_words_and_scales_them_from_30_to_80(spark, output):
     title = "Common! common #common about about " + " ".join(f"word{n:03}" for n in range(700))
     posts = archive_of(spark, [entry(1, title, sentiment="positive"), entry(2, "plain")])

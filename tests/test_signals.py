@@ -15,9 +15,7 @@ from marketlens.operators.bars import cap_history, check_price_rows, price_bars
 from marketlens.operators.smoothing import smoothed_rsi
 from marketlens.operators.splits import adjust_bars, find_splits
 from tests.comparing import assert_same_rows, records, rows_of
-from tests.samples import day, price_line, price_series, random_walk, table
-
-CLOSES = [95, 96, 97, 96, 98, 97, 96, 95, 96, 97, 98, 99, 101, 101, 100, 94, 93, 95, 104, 102]
+from tests.samples import CLOSES, day, price_line, price_series, random_walk, table
 
 # Bar 12 crosses 100, bar 13 is flat, and bar 17 has no momentum. The columns are the bar, lowest
 # low, highest high, average, on-balance volume, RSI, %K, votes, signal and label.
@@ -64,10 +62,11 @@ def test_thresholds_move_the_signal(spark):
 
 def test_a_study_of_400_bars_is_the_start_of_the_whole_table(spark):
     bars = bars_of(spark, price_series("A", random_walk(450, seed=1)))
-    whole, study = (rows_of(signals.price_index(bars, max_bars=n)) for n in (None, 400))
+    studied = bars_of(spark, price_series("A", random_walk(410, seed=1)))
+    whole, study = (rows_of(signals.price_index(series)) for series in (bars, studied))
     assert len(whole) == 439
     assert study == whole[:399]
-    assert training_table(bars, max_bars=400).count() == 393
+    assert training_table(studied).count() == 393
     assert rows_of(cap_history(bars), "bar_no", "n_cut") == [(n, 40) for n in range(10, 410)]
 
 

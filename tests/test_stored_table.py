@@ -6,8 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens import session
-from marketlens.sources import stored_table
-from marketlens.sources.stored_table import Change, StoredTable
+from marketlens.sources.stored_table import AppendedTable, Change, StoredTable
 from tests.comparing import rows_of
 from tests.samples import table
 from tests.stopping import stopped_before_publishing
@@ -17,7 +16,7 @@ SCHEMA = "id bigint, amount bigint"
 
 @pytest.fixture
 def reopen(spark, output):
-    return lambda: StoredTable(spark, output, SCHEMA, layout=["id"])
+    return lambda: StoredTable(spark, output, SCHEMA, {"id": "{} div 100"})
 
 
 def add_up(rows):
@@ -26,52 +25,57 @@ def add_up(rows):
 
 def test_a_change_counts_once_even_if_it_was_stopped_and_repeated(spark, reopen):
     batch = table(spark, SCHEMA, [(1, 5), (2, 7)])
-    reopen().fold(Change("stream", 0), batch, ["id"], add_up)
+    reopen().fold(Change("stream", 0), batch, add_up)
     with stopped_before_publishing("output"):
-        reopen().fold(Change("stream", 1), batch, ["id"], add_up)
+        reopen().fold(Change("stream", 1), batch, add_up)
     assert rows_of(reopen().read()) == [(1, 5), (2, 7)]
 
     for number in (1, 1, 0):
-        reopen().fold(Change("stream", number), batch, ["id"], add_up)
+        reopen().fold(Change("stream", number), batch, add_up)
     assert rows_of(reopen().read()) == [(1, 10), (2, 14)]
 
 
+def test_an_append_counts_once_even_if_it_was_stopped_and_repeated(spark, output):
+    log, rows = AppendedTable(spark, output, SCHEMA), table(spark, SCHEMA, [(1, 5)])
+    with stopped_before_publishing("output"):
+        log.append(Change("a/load"), rows)
+    assert rows_of(log.read()) == []
+    for change in (Change("a/load"), Change("another"), Change("a/load")):
+        assert rows_of(log.append(change, rows)) == [(1, 5)]
+    assert rows_of(log.read()) == [(1, 5), (1, 5)]
+
+
 @pytest.mark.parametrize("few", [0, 100])
-def test_a_change_rewrites_only_the_files_with_its_keys(spark, reopen, monkeypatch, set_conf, few):
+def test_a_change_rewrites_only_the_partitions_with_its_keys(spark, reopen, monkeypatch, few):
     monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", few)
-    monkeypatch.setattr(stored_table, "SMALL_TABLE_BYTES", 0)
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     stored = reopen()
-    stored.append(Change("start"), table(spark, SCHEMA, [(n, 1) for n in range(800)]))
-    files = set(stored.read().inputFiles())
+    stored.replace(Change("start"), (), table(spark, SCHEMA, [(n, 1) for n in range(800)]))
+    before = stored.folders()
 
-    stored.fold(Change("add"), table(spark, SCHEMA, [(3, 1), (900, 1)]), ["id"], add_up)
+    stored.fold(Change("add"), table(spark, SCHEMA, [(3, 1), (900, 1)]), add_up)
     last = table(spark, SCHEMA, [(799, 0)])
     stored.merge(Change("delete"), last, ["id"], lambda matched, incoming: matched.limit(0))
 
-    assert len(files - set(stored.read().inputFiles())) == 2 < len(files)
+    assert dict(stored.folders().items() - before.items()).keys() == {(0,), (7,), (9,)}
     assert rows_of(stored.read()) == [(n, 1 + (n == 3)) for n in (*range(799), 900)]
 
 
+def test_a_table_keeps_its_partitioning_and_records_no_files(spark, reopen, output, set_conf):
+    set_conf("spark.sql.files.maxRecordsPerFile", 1)
+    reopen().replace(Change("start"), (), table(spark, SCHEMA, [(n, 1) for n in range(20)]))
+    (marker,) = Path(output, "versions").glob("*.json")
+    assert len(reopen().read().inputFiles()) == 20 and marker.stat().st_size < 200
+
+    differently = StoredTable(spark, output, SCHEMA, {"id": "{}"})
+    differently.fold(Change("add"), table(spark, SCHEMA, [(7, 1)]), add_up)
+    assert rows_of(differently.read()) == [(n, 1 + (n == 7)) for n in range(20)]
+    with pytest.raises(ValueError, match="does not replace"):
+        differently.replace(Change("careless"), (), table(spark, SCHEMA, [(7, 1)]))
+
+
 def test_a_second_writer_fails_and_overwrites_nothing(spark, reopen):
     first, second = reopen(), reopen()
-    first.append(Change("first"), table(spark, SCHEMA, [(1, 1)]))
+    first.fold(Change("first"), table(spark, SCHEMA, [(1, 1)]), add_up)
     with pytest.raises(FileExistsError):
-        second.append(Change("second"), table(spark, SCHEMA, [(2, 2)]))
+        second.fold(Change("second"), table(spark, SCHEMA, [(2, 2)]), add_up)
     assert rows_of(reopen().read()) == [(1, 1)]
-
-
-def test_small_files_are_swept_up_and_only_a_runs_own_removed(spark, reopen, output, monkeypatch):
-    monkeypatch.setattr(stored_table, "SMALL_FILES_PER_CORE", 2.5 / session.n_cores(spark))
-    monkeypatch.setattr(stored_table, "READER_GRACE_SECONDS", 0)
-    reopen().append(Change("earlier run"), table(spark, SCHEMA, [(0, 0)]))
-    inherited = set(Path(output).rglob("part-*"))
-
-    stored = reopen()
-    for number in (1, 2, 3):
-        stored.append(Change("stream", number), table(spark, SCHEMA, [(number, 0)]))
-
-    assert rows_of(reopen().read(), "id") == [(0,), (1,), (2,), (3,)]
-    assert len(stored.read().inputFiles()) == 1
-    assert len(set(Path(output).rglob("part-*")) ^ inherited) == 1
-    assert len(list(Path(output, "data").iterdir())) == 2

@@ -1,29 +1,32 @@
 """Streams end with the right tables, however their input is cut and wherever they are stopped."""
 
+import json
 import os
 import random
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.jobs.post_upkeep import store_compacted_archive
 from marketlens.jobs.sentiment_run import run_sentiment
+from marketlens.operators import lists
 from marketlens.operators.deliveries import labelled_mentions
 from marketlens.operators.posts import REPORT_DAYS, created_in
 from marketlens.plans import inputs
 from marketlens.plans.catalog import equivalent_sql
 from marketlens.plans.streams.queries import preview_post_stream
-from marketlens.sources import stored_table, word_lists
-from marketlens.sources.feeds import read_feed, replay_in_order
-from marketlens.sources.folders import Folder
+from marketlens.sources.feeds import read_feed
 from marketlens.sources.post_archive import read_post_archive
 from marketlens.sources.stages import finished_output
-from marketlens.sources.tables import SCHEMAS, read_table
+from marketlens.sources.tables import SCHEMAS, read_table, table_path
+from marketlens.sources.word_lists import default_lexicon, watchlist_of
 from marketlens.streaming import ingest, post_counts, post_tables, prices
 from marketlens.streaming.late_posts import HourlyClosing
-from marketlens.streaming.running import for_each_batch
-from tests.comparing import assert_same_table, rows_of, run_sql
+from marketlens.streaming.replay import replay_in_order
+from marketlens.streaming.running import RunningJob, for_each_batch
+from tests.comparing import assert_same_table, lines_under, rows_of, run_sql
 from tests.samples import NOON, delivery, stored_rows, table, write_table
 from tests.stopping import stopped_before_publishing
 
@@ -53,19 +56,14 @@ def price_feed(spark, tmp_path):
 
 @pytest.fixture
 def sample_posts(spark, feed, odd_data):
-    lists = (read_table(spark, odd_data, name) for name in ("watchlist", "lexicon"))
-    return labelled_mentions(feed.stream, *lists)
+    given = (read_table(spark, odd_data, name) for name in ("watchlist", "lexicon"))
+    return labelled_mentions(feed.stream, *given)
 
 
 @pytest.fixture
 def posts(spark, feed):
-    watchlist = word_lists.watchlist_of(spark, ["$A"])
-    return labelled_mentions(feed.stream, watchlist, word_lists.default_lexicon(spark))
-
-
-@pytest.fixture(autouse=True)
-def tables_count_as_large(monkeypatch):
-    monkeypatch.setattr(stored_table, "SMALL_TABLE_BYTES", 0)
+    watchlist = watchlist_of(spark, ["$A"])
+    return labelled_mentions(feed.stream, watchlist, default_lexicon(spark))
 
 
 def random_halves(rows):
@@ -140,14 +138,16 @@ def test_posts_and_bars_meet_in_any_order(spark, feed, price_feed, sample_posts,
     for deliveries, price_rows in zip(*halves):
         feed.add(deliveries)
         price_feed.add(price_rows)
+        with stopped_before_publishing("posts"):
+            prices.keep_posts_with_bars(*streams, watchlist, output).finish()
         result = prices.keep_posts_with_bars(*streams, watchlist, output).finish()
     assert_matches_sql(result, "stream_posts_with_bars", odd_data)
 
 
 def test_a_sentiment_run_resumes_without_doubling_posts(spark, feed, odd_data, output):
     def run():
-        lists = (read_table(spark, odd_data, name) for name in ("watchlist", "lexicon"))
-        return run_sentiment(feed.stream, *lists, inputs.stop_words(spark, odd_data), output)
+        given = (read_table(spark, odd_data, name) for name in ("watchlist", "lexicon"))
+        return run_sentiment(feed.stream, *given, inputs.stop_words(spark, odd_data), output)
 
     for part in random_halves(stored_rows(odd_data, "post_stream")):
         feed.add(part)
@@ -205,25 +205,84 @@ def test_a_late_post_unites_two_sessions(feed, posts, output):
     assert [count for _, count in rows_of(sessions, "first_at", "n_deliveries")] == [3, 1]
 
 
-def test_forgetting_bounds_the_state_of_hourly_counts(feed, posts, output):
-    for number, minute in enumerate([0, 3000, 1]):
-        feed.add([delivery(number, "$A", minute)])
-        job = post_counts.keep_hourly_sentiment(posts, output, forget_after="1 day")
-        counts = job.finish()
-    assert rows_of(counts, "sentiment_count") == [(1,), (1,)]
-    assert [state.numRowsTotal for state in job.query.lastProgress.stateOperators] == [1, 1]
+def test_a_post_that_comes_again_with_another_time_or_label_counts_once(feed, posts, output):
+    def alerts_after(*deliveries):
+        feed.add(deliveries)
+        job = post_counts.keep_negative_alerts(posts, output, min_posts=1)
+        found = rows_of(job.finish(), "span_start", "n_posts", "n_negative")
+        return found, sorted(state.numRowsTotal for state in job.query.lastProgress.stateOperators)
+
+    assert alerts_after(delivery(1, "$A"), delivery(2, "$A", post_id=1)) == ([], [1, 1])
+    wanted = [(NOON + timedelta(hours=n), 1, 1) for n in range(-3, 3)]
+    assert alerts_after(delivery(3, "$A crash", minute=120, post_id=1)) == (wanted, [1, 2])
+
+
+@pytest.mark.parametrize("name", ["sessions", "closing", "new posts"])
+def test_a_small_batch_reads_only_the_partitions_near_it(
+    spark, feed, posts, output, partitions_read, name
+):
+    archive, watchlist = spark.range(1_000).toDF("post_id"), watchlist_of(spark, ["$A"])
+    start = {
+        "sessions": lambda: post_counts.keep_tag_sessions(posts, output),
+        "closing": lambda: HourlyClosing(spark, output).start(feed.stream, watchlist),
+        "new posts": lambda: post_tables.pass_on_new_posts(feed.stream, archive, output),
+    }[name]
+    feed.add([delivery(n, "$A", minute=n * 150) for n in range(32)])
+    start().finish()
+    feed.add([delivery(999, "$A", minute=32 * 150)])
+    partitions_read.clear()
+    start().query.awaitTermination()
+    assert len(partitions_read) == 1
 
 
-def test_an_hour_is_published_once_and_later_arrivals_go_aside(spark, feed, posts, output):
+def test_streams_take_a_lexicon_and_a_watchlist_of_any_size(
+    spark, feed, odd_data, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(lists, "MAX_FILTER_VALUES", 0)
+    unused = F.translate(F.format_string("qq%d", "id"), "0123456789", "abcdefghij")
+    padding = spark.range(60_000).select(unused, F.lit(1))
+    lexicon = read_table(spark, odd_data, "lexicon").union(padding)
+    watchlist = read_table(spark, odd_data, "watchlist")
+    feed.add(stored_rows(odd_data, "post_stream"))
+    labelled = labelled_mentions(feed.stream, watchlist, lexicon)
+    jobs = {
+        "ingest_post_stream": ingest.archive_posts,
+        "stream_hourly_sentiment": post_counts.keep_hourly_sentiment,
+        "stream_negative_alerts": post_counts.keep_negative_alerts,
+        "stream_tag_sessions": post_counts.keep_tag_sessions,
+    }
+    for name, job in jobs.items():
+        assert_matches_sql(job(labelled, f"{tmp_path}/{name}").finish(), name, odd_data)
+    price_rows = read_feed(spark, table_path(odd_data, "price_rows"), SCHEMAS["price_rows"])
+    priced = prices.keep_posts_with_bars(labelled, price_rows, watchlist, f"{tmp_path}/priced")
+    assert_matches_sql(priced.finish(), "stream_posts_with_bars", odd_data)
+    published = ingest.publish_posts(feed.stream, watchlist, lexicon, f"{tmp_path}/published")
+    assert_matches_sql(published.finish(), "publish_post_stream", odd_data)
+
+
+@pytest.mark.parametrize("store_format", ["json", "orc"])
+def test_each_watched_delivery_is_published_once(spark, feed, tmp_path, output, store_format):
+    text, given = "$a $B\x00\n\U0001f4c8 soars", watchlist_of(spark, ["$A", "$B"])
+    arguments = feed.stream, given, default_lexicon(spark), output, store_format
+    for number in (1, 2):
+        feed.add([delivery(number, text, geo={"latitude": float("inf")}), delivery(-number, "$C")])
+        stored = ingest.publish_posts(*arguments, location=f"{tmp_path}/store").finish()
+    record = (None, "2017-05-02T12:00:00.000+0000", None, None, text, 0, "positive", [])
+    assert rows_of(stored) == [record, record]
+    if store_format == "json":
+        assert [len(json.loads(line)) for line in lines_under(f"{tmp_path}/store")] == [8, 8]
+
+
+def test_an_hour_is_published_once_and_later_arrivals_go_aside(spark, feed, output):
     def published_after(*deliveries):
         feed.add(deliveries)
-        HourlyClosing(spark, output).start(posts).finish()
+        HourlyClosing(spark, output).start(feed.stream, watchlist_of(spark, ["$A"])).finish()
         return rows_of(HourlyClosing(spark, output).published.read())
 
     noon_hour = ("$A", NOON, 2)
     assert published_after(delivery(1, "$A"), delivery(2, "$A", delay=70)) == []
-    assert published_after(delivery(3, "$A", minute=71)) == [noon_hour]
-    assert published_after(delivery(4, "$A", delay=72)) == [noon_hour]
+    assert published_after(delivery(5, "$UNWATCHED", minute=71)) == [noon_hour]
+    assert published_after(delivery(3, "$A", minute=71), delivery(4, "$A", delay=72)) == [noon_hour]
 
     closing = HourlyClosing(spark, output)
     closing.close_remaining_hours()
@@ -231,17 +290,20 @@ def test_an_hour_is_published_once_and_later_arrivals_go_aside(spark, feed, post
     assert rows_of(closing.late.read(), "delivery_id") == [(4,)]
 
 
-@pytest.mark.parametrize("keeps_times", [True, False])
-def test_a_replay_never_runs_ahead_of_its_order(spark, tmp_path, output, monkeypatch, keeps_times):
-    if not keeps_times:
-        monkeypatch.setattr(Folder, "modified", lambda folder, name: 0)
-    recording = table(spark, "id int", [(n,) for n in random.Random(0).sample(range(500), 500)])
-    stream, batches = replay_in_order(recording, ["id"], f"{tmp_path}/replay", min_batches=3), []
+@pytest.mark.parametrize("n_rows", [500, 0])
+def test_a_replay_keeps_its_order_whatever_the_file_times(spark, tmp_path, output, n_rows):
+    numbers = random.Random(0).sample(range(n_rows), n_rows)
+    recording, batches = table(spark, "id int", [(n,) for n in numbers]), []
 
-    query = for_each_batch(stream, lambda _, batch: batches.append(rows_of(batch)), output, False)
-    query.awaitTermination()
+    def start(stream):
+        for file in tmp_path.rglob("part-*"):
+            os.utime(file, (NOON.timestamp(), NOON.timestamp()))
+        query = for_each_batch(stream, lambda _, rows: batches.append(rows_of(rows)), output, False)
+        return RunningJob(query, lambda: recording)
 
-    assert len(batches) == (3 if keeps_times else 1)
+    for _ in range(2):
+        replay_in_order(recording, ["id"], f"{tmp_path}/replay", start, min_batches=3)
+    assert len(batches) == (3 if n_rows else 0)
     assert sum(batches, start=[]) == rows_of(recording)
 
 
