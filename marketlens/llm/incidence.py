@@ -13,7 +13,10 @@ from marketlens.llm.words import split_words
 
 # A column that fills more than this share of a product's cells is multiplied as a dense one.
 DENSE_SHARE = 1 / 128
+
+# Both kinds are taken so many at a time, which bounds the memory.
 DENSE_PANEL_COLUMNS = 2_048
+SPARSE_RUN_ENTRIES = 16_384
 
 
 class Incidence(NamedTuple):
@@ -82,10 +85,14 @@ def overlap_counts(matrix: Incidence, left: range, right: range) -> np.ndarray:
     n_cells = len(left) * len(right)
     is_dense = left_counts * right_counts > DENSE_SHARE * n_cells
 
+    product = np.zeros((len(left), len(right)), np.int64)
     n_partners = np.where(is_dense, 0, right_counts)[left_columns]
-    partners = right_rows[ranges(offsets_of(right_counts)[left_columns], n_partners)]
-    cells = np.repeat(left_rows * len(right), n_partners) + partners
-    product = np.bincount(cells, minlength=n_cells).reshape(len(left), len(right))
+    first_partners = offsets_of(right_counts)[left_columns]
+    for start in range(0, len(left_rows), SPARSE_RUN_ENTRIES):
+        run = slice(start, start + SPARSE_RUN_ENTRIES)
+        partners = right_rows[ranges(first_partners[run], n_partners[run])]
+        cells = np.repeat(left_rows[run] * len(right), n_partners[run]) + partners
+        product += np.bincount(cells, minlength=n_cells).reshape(product.shape)
 
     places = np.where(is_dense, np.cumsum(is_dense) - 1, -1)
     for first in range(0, n_dense := is_dense.sum(), DENSE_PANEL_COLUMNS):
