@@ -1,31 +1,33 @@
 """SentencePiece encoding that keeps the source bytes of every piece, and decoding.
 
-A text is normalised here, with its alignment. The library then only segments normalised words,
-each distinct word once in a task, and the pieces' ends are projected back through the alignment.
+A text is normalised here, with its alignment. The library then only segments the distinct
+normalised words of a slice, and the pieces' ends are projected back through the alignment.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable
+from collections.abc import Iterable
+from functools import partial
+from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from marketlens.llm.arrays import offsets_of
-from marketlens.llm.batches import Columns, from_slices, text_or_empty, with_fields
+from marketlens.llm.arrays import offsets_of, ranges
+from marketlens.llm.batches import Columns, Compute, from_slices, text_or_empty, with_fields
 from marketlens.llm.normalization import SPACE_MARK, Normalizer
 
-# Models are broadcast. The largest public ones take a few megabytes.
+# A model travels to every task. The largest public ones take a few megabytes.
 MAX_MODEL_BYTES = 64 << 20
 
-# A task forgets its segmented words once they take about this much memory.
-MAX_CACHE_BYTES = 64 << 20
-CACHE_ENTRY_BYTES = 120
+# The library is quickest on strings of about so many words.
+WORDS_PER_CALL = 32
 
 ENCODED = "ids array<int>, offsets array<int>"
 
@@ -37,37 +39,16 @@ def read_model(path: str | Path) -> bytes:
     return Path(path).read_bytes()
 
 
-class Segmenter(dict):
-    """Maps normalised text to its pieces, as packed 32-bit pairs of an id and a width in bytes."""
-
-    def __init__(self, model: bytes) -> None:
-        self._library = library = SentencePieceProcessor(model_proto=model)
-        self._unknown = library.unk_id()
-        pieces = library.id_to_piece(list(range(library.vocab_size())))
-        self._packed = list(map(self._pack, range(len(pieces)), pieces))
-        self._size = 0
-
-    def _pack(self, piece_id: int, piece: str) -> bytes:
-        is_byte = self._library.is_byte(piece_id)
-        width = 1 if is_byte else len(piece.replace(SPACE_MARK, " ").encode())
-        return np.int32([piece_id, width]).tobytes()
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._library.encode(word)
-        if self._unknown in ids:
-            packed = b"".join(map(self._pack, ids, self._library.encode_as_pieces(word.decode())))
-        else:
-            packed = b"".join(map(self._packed.__getitem__, ids))
-        if self._size > MAX_CACHE_BYTES:
-            self.clear()
-            self._size = 0
-        self._size += CACHE_ENTRY_BYTES + len(word) + len(packed)
-        self[word] = packed
-        return packed
-
-
-def encoder_for(model: bytes) -> Callable[[], Callable[[pa.Array], Columns]]:
-    """A recipe from which each task builds its own encoder of slices of texts."""
+class SplitModel(NamedTuple):
+    """A model taken apart into the arguments of its `Normalizer` and a model without one."""
+
+    rules: tuple[bytes, bool, bool]
+    segmenter: bytes
+    joins_words: bool  # some piece reaches from one word into the next
+
+
+def split_model(model: bytes) -> SplitModel:
+    """Take a serialised model apart, or refuse it if its alignment could not be kept."""
     parsed = ModelProto.FromString(model)
     spec = parsed.normalizer_spec
     has_symbols = any(piece.type == piece.USER_DEFINED for piece in parsed.pieces)
@@ -76,35 +57,82 @@ def encoder_for(model: bytes) -> Callable[[], Callable[[pa.Array], Columns]]:
     if has_symbols and spec.precompiled_charsmap:
         raise ValueError("User-defined symbols are not supported beside a character map")
     rules = spec.precompiled_charsmap, spec.add_dummy_prefix, spec.remove_extra_whitespaces
-
-    # Words can be segmented one by one unless a piece reaches from one into the next.
     joins_words = any(SPACE_MARK in piece.piece.lstrip(SPACE_MARK) for piece in parsed.pieces)
-    words = re.compile(rb"(?s).+" if joins_words else rb" *+[^ ]+| +")
     spec.precompiled_charsmap = b""
     spec.add_dummy_prefix = spec.remove_extra_whitespaces = False
-    without_normalizer = parsed.SerializeToString()
-
-    def build() -> Callable[[pa.Array], Columns]:
-        normalize, segmenter = Normalizer(*rules), Segmenter(without_normalizer)
-
-        def encode(texts: pa.Array) -> Columns:
-            ids, offsets = [], []
-            for text in texts.cast(pa.large_binary()).to_pylist():
-                normal, sources = normalize(text)
-                packed = b"".join(map(segmenter.__getitem__, words.findall(normal)))
-                piece_ids, widths = np.frombuffer(packed, np.int32).reshape(-1, 2).T
-                ids.append(piece_ids)
-                offsets.append(sources[offsets_of(widths)])
-            return {"ids": _lists(ids), "offsets": _lists(offsets)}
-
-        return encode
-
-    return build
-
-
-def _lists(rows: list[np.ndarray]) -> pa.ListArray:
-    offsets = offsets_of([len(row) for row in rows]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate(rows))
+    return SplitModel(rules, parsed.SerializeToString(), joins_words)
+
+
+class Encoder:
+    """Turns slices of texts into their `ids` and `offsets`."""
+
+    def __init__(self, model: SplitModel) -> None:
+        self._normalize, self._joins_words = Normalizer(*model.rules), model.joins_words
+        self._library = library = SentencePieceProcessor(model_proto=model.segmenter)
+        ids = list(range(library.vocab_size()))
+        self._widths = np.where(library.is_byte(ids), 1, _widths_of(library.id_to_piece(ids)))
+
+    def __call__(self, texts: pa.Array) -> Columns:
+        normals, sources = zip(*map(self._normalize, texts.cast(pa.large_binary()).to_pylist()))
+        joined = np.frombuffer(b"".join(normals), np.uint8)
+        text_bounds = offsets_of([len(normal) for normal in normals])
+        is_bound = self._is_word_start(joined)
+        is_bound[text_bounds] = True
+        word_bounds = np.flatnonzero(is_bound)
+        words = _cut(joined, word_bounds).dictionary_encode()
+
+        ids, widths, firsts = self._segment(words.dictionary)
+        codes = words.indices.to_numpy()
+        n_pieces = np.diff(firsts)[codes]
+        pieces = ranges(firsts[codes], n_pieces)
+        rows = offsets_of(n_pieces)[np.searchsorted(word_bounds, text_bounds)].astype(np.int32)
+        # Each text has one more source than bytes, for its end, so a step of 1 follows its pieces.
+        places = offsets_of(np.insert(widths[pieces], rows[1:], 1))[:-1]
+        offset_rows = rows + np.arange(len(rows), dtype=np.int32)
+        return {
+            "ids": pa.ListArray.from_arrays(rows, ids[pieces]),
+            "offsets": pa.ListArray.from_arrays(offset_rows, np.concatenate(sources)[places]),
+        }
+
+    def _is_word_start(self, text: np.ndarray) -> np.ndarray:
+        """For each byte and the end, whether spaces begin there, so that no piece can cross it."""
+        starts, is_space = np.zeros(len(text) + 1, bool), text == ord(" ")
+        if not self._joins_words:
+            starts[1:-1] = is_space[1:] & ~is_space[:-1]
+        return starts
+
+    def _segment(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids and widths of the words' pieces, and where each word's pieces start in those."""
+        bounds = offsets_of(pc.binary_length(words).to_numpy())
+        joined = np.frombuffer(words.buffers()[2], np.uint8, bounds[-1])
+        # Words share a call only where no piece could join them.
+        ends_call = ~self._is_word_start(joined)[bounds]
+        ends_call[::WORDS_PER_CALL] = True
+        calls = _cut(joined, bounds[ends_call]).to_pylist()
+        ids = np.fromiter(chain.from_iterable(map(self._library.encode, calls)), np.int32)
+        widths = self._widths[ids]
+        if self._library.unk_id() in ids:
+            widths = _widths_of(chain.from_iterable(map(self._library.encode_as_pieces, calls)))
+        return ids, widths, np.searchsorted(offsets_of(widths), bounds)
+
+
+def _widths_of(pieces: Iterable[str]) -> np.ndarray:
+    return np.array([len(piece.replace(SPACE_MARK, " ").encode()) for piece in pieces], np.int32)
+
+
+def _cut(text: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = pa.py_buffer(bounds), pa.py_buffer(text)
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, *buffers)
+
+
+def _decoder(model: bytes) -> Compute:
+    library = SentencePieceProcessor(model_proto=model)
+
+    def decode(ids: pa.Array) -> Columns:
+        lists = ids.to_numpy(zero_copy_only=False)
+        return {"decoded": ["" if row is None else library.decode(row) for row in lists]}
+
+    return decode
 
 
 def with_pieces(docs: DataFrame, model: bytes) -> DataFrame:
@@ -114,19 +142,21 @@ def with_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     Where one character gives several pieces, the last spans it and the others are empty. A null
     or empty text has no ids and one offset. This takes one pass and no shuffle.
     """
-    return with_fields(docs, from_slices(encoder_for(model), ENCODED, text_or_empty()))
+    build = partial(Encoder, split_model(model))
+    return with_fields(docs, from_slices(build, ENCODED, text_or_empty()))
 
 
 def with_decoded(rows: DataFrame, model: bytes) -> DataFrame:
     """Add the text `decoded` that the library makes of each row's `ids`; empty for null or none."""
+    return with_fields(rows, from_slices(partial(_decoder, model), "decoded string", rows["ids"]))
 
-    def build() -> Callable[[pa.Array], Columns]:
-        library = SentencePieceProcessor(model_proto=model)
 
-        def decode(ids: pa.Array) -> Columns:
-            lists = ids.to_numpy(zero_copy_only=False)
-            return {"decoded": ["" if row is None else library.decode(row) for row in lists]}
+def with_round_trip(docs: DataFrame, model: bytes) -> DataFrame:
+    """`with_pieces` and then `with_decoded`, in one Python worker for each task instead of two."""
+    parts = split_model(model)
 
-        return decode
+    def build() -> Compute:
+        encode, decode = Encoder(parts), _decoder(model)
+        return lambda texts: (encoded := encode(texts)) | decode(encoded["ids"])
 
-    return with_fields(rows, from_slices(build, "decoded string", rows["ids"]))
+    return with_fields(docs, from_slices(build, f"{ENCODED}, decoded string", text_or_empty()))

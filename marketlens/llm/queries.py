@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.decontamination import with_benchmark_overlap
 from marketlens.llm.jaccard import Similarity, near_duplicate_groups
 from marketlens.llm.line_quality import fit_line_model, with_line_quality
-from marketlens.llm.pieces import read_model, with_decoded, with_pieces
+from marketlens.llm.pieces import read_model, with_round_trip
 from marketlens.llm.pseudo_likelihood import fit_masked_model, with_pseudo_likelihood
 from marketlens.llm.rule_ensemble import fit_quality_rules, with_quality_score
 from marketlens.llm.sharding import shard_by_bytes
@@ -78,8 +78,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of their decoding, and the bytes that they span."""
-    model = read_tokenizer()
-    decoded = with_decoded(with_pieces(read_documents(spark, data_dir), model), model)
+    decoded = with_round_trip(read_documents(spark, data_dir), read_tokenizer())
     spanned = F.element_at("offsets", -1) - F.element_at("offsets", 1)
     return decoded.select(
         "doc_id",

@@ -11,14 +11,15 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from marketlens.llm import pieces, queries
-from marketlens.llm.pieces import encoder_for, with_decoded, with_pieces
+from marketlens.llm import queries
+from marketlens.llm.pieces import Encoder, split_model, with_decoded, with_pieces
 from marketlens.llm.tables import read_corpus_table
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing
 
 # Spaces of several kinds, ligatures, combining marks, half-width forms and unknown characters.
 TRICKY = [*" \t\n\x00\x07 　▁ﬁ½™¨éｶﾞ각漢\U0001fae8", "  ", "the", "Ing", "<s>", "<0x41>"]
+TEXT = st.lists(st.sampled_from(TRICKY), max_size=12).map("".join) | st.text(max_size=20)
 
 
 @cache
@@ -31,8 +32,19 @@ def variant(rule, collapse_spaces, dummy_prefix):
     model.normalizer_spec.escape_whitespaces = True
     model.normalizer_spec.remove_extra_whitespaces = collapse_spaces
     model.normalizer_spec.add_dummy_prefix = dummy_prefix
+    return both_encoders(model)
+
+
+def both_encoders(model):
     serialized = model.SerializeToString()
-    return SentencePieceProcessor(model_proto=serialized), encoder_for(serialized)()
+    return SentencePieceProcessor(model_proto=serialized), Encoder(split_model(serialized))
+
+
+def assert_encoded_alike(library, encode, texts):
+    for text, ids, offsets in zip(texts, *pa.table(encode(pa.array(texts))).to_pydict().values()):
+        wanted = library.encode_as_proto(text).pieces
+        assert ids == [piece.id for piece in wanted]
+        assert list(zip(offsets, offsets[1:])) == [(piece.begin, piece.end) for piece in wanted]
 
 
 @pytest.mark.parametrize(
@@ -40,20 +52,19 @@ def variant(rule, collapse_spaces, dummy_prefix):
     [(None, False, True), (None, True, False), ("nmt_nfkc_cf", True, True), ("nfkc", False, True)],
 )
 @settings(max_examples=300)
-@given(text=st.lists(st.sampled_from(TRICKY), max_size=12).map("".join) | st.text(max_size=20))
-def test_ids_and_spans_are_the_librarys(rules, text):
-    library, encode = variant(*rules)
-    wanted = library.encode_as_proto(text).pieces
-    ids, offsets = (column[0].as_py() for column in encode(pa.array([text])).values())
-    assert ids == [piece.id for piece in wanted]
-    assert list(zip(offsets, offsets[1:])) == [(piece.begin, piece.end) for piece in wanted]
-
-
-def test_a_full_cache_starts_afresh(monkeypatch):
-    monkeypatch.setattr(pieces, "MAX_CACHE_BYTES", 1_000)
-    library, encode = variant(None, False, True)
-    text = prose(Random(0), 500)
-    assert encode(pa.array([text]))["ids"].to_pylist() == [library.encode(text)]
+@given(texts=st.lists(TEXT, min_size=1, max_size=4))
+def test_ids_and_spans_are_the_librarys(rules, texts):
+    assert_encoded_alike(*variant(*rules), texts)
+
+
+def test_unknown_pieces_and_pieces_that_join_words_are_the_librarys():
+    model = ModelProto.FromString(queries.read_tokenizer())
+    model.trainer_spec.byte_fallback = False
+    del model.pieces[3:259]
+    texts = ["one of the \U0001fae8\U0001fae8 few\U0001fae8 of", "the rest"]
+    assert_encoded_alike(*both_encoders(model), texts)
+    model.pieces.add(piece="▁of▁the", score=-1e6)
+    assert_encoded_alike(*both_encoders(model), texts)
 
 
 def test_odd_rows_go_there_and_back(spark):
