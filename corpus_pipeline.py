@@ -7,6 +7,8 @@ documents, so what they learn does not depend on what earlier stages have remove
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from marketlens.llm.queries import read_tokenizer
 from marketlens.llm.rule_ensemble import drop_low_quality, fit_quality_rules
 from marketlens.llm.tables import read_corpus_table, read_documents
 from marketlens.llm.toxicity import drop_toxic, fit_toxicity_model
-from marketlens.session import scratch_folder
+from marketlens.session import build_session, scratch_folder
 
 
 def _training_tables(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
@@ -59,15 +61,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents.
 
-    Each result is written as Parquet to the shared folder and read again, so a lost executor
-    costs no more than the tasks of the current stage.
+    Each result is written as Parquet under `output`, by default a new place in the shared folder,
+    and read again. A lost executor thus costs no more than some tasks of the current stage.
     """
-    folder, docs = scratch_folder(spark, "corpus"), read_documents(spark, sf_dir)
+    folder, docs = output or scratch_folder(spark, "corpus"), read_documents(spark, sf_dir)
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("data_dir", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder, which gets the result of every stage")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.output)
