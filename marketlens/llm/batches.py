@@ -8,13 +8,18 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
 
+# A task holds several copies of a batch outside the JVM's heap, and Spark's own limit is 64 MB.
+# These operators lower it for the session, unless the session has chosen a limit itself.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 Columns = dict[str, np.ndarray | pa.Array | list]
 Compute = Callable[[pa.Array], Columns]
 
@@ -38,12 +43,33 @@ def slice_bounds(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(values)])
 
 
-def text_slices(
-    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold about `limit` bytes of `text`."""
-    for batch in batches:
-        yield from (batch[rows] for rows in slice_bounds(batch["text"], limit))
+def _keep_batches_small(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and would keep what Arrow and NumPy have freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def map_slices(
+    rows: DataFrame,
+    transform: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    ddl: str,
+    limit: int = SLICE_BYTES,
+) -> DataFrame:
+    """`mapInArrow` over batches that hold at most about `limit` bytes of `text`."""
+    _keep_batches_small(rows.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from transform(
+            batch[part] for batch in batches for part in slice_bounds(batch["text"], limit)
+        )
+        _release_memory()
+
+    return rows.mapInArrow(run, ddl)
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
@@ -59,6 +85,7 @@ def from_slices(
     Each task calls `build` once for the function that does so. Only `source` goes to Python. The
     call counts as nondeterministic just so that Spark does not copy it into a later filter.
     """
+    _keep_batches_small(SparkSession.active())
     schema = arrow_schema(ddl)
 
     @F.arrow_udf(StructType.fromDDL(ddl))
@@ -67,6 +94,7 @@ def from_slices(
         for values in batches:
             for rows in slice_bounds(values, limit):
                 yield pa.record_batch(compute(values[rows]), schema=schema).to_struct_array()
+        _release_memory()
 
     return derive.asNondeterministic()(source)
 

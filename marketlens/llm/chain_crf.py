@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from marketlens.llm.arrays import offsets_of, ranges
-from marketlens.llm.batches import hashed_sample, text_slices
+from marketlens.llm.batches import hashed_sample, map_slices
 
 BOILERPLATE, CONTENT, UNLABELLED = 0, 1, -1
 
@@ -72,7 +72,7 @@ def fit_chain(
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for features, labels, lengths in map(describe, text_slices(batches)):
+        for features, labels, lengths in map(describe, batches):
             places = ranges(np.zeros_like(lengths), lengths)
             cuts = np.append(np.flatnonzero(places % RUN_LENGTH == 0), len(labels)).astype(np.int32)
             flat = features.astype(np.float32).ravel()
@@ -83,7 +83,7 @@ def fit_chain(
                 }
             )
 
-    described = examples.mapInArrow(runs, "features array<float>, labels array<tinyint>")
+    described = map_slices(examples, runs, "features array<float>, labels array<tinyint>")
     sample = hashed_sample(described, max_runs).toArrow()
     if not sample.num_rows:
         return ChainModel(prior, np.zeros((2, 2)))

@@ -23,8 +23,8 @@ from marketlens.llm.batches import (
     Columns,
     arrow_schema,
     from_text,
+    map_slices,
     text_or_empty,
-    text_slices,
     unused_name,
 )
 from marketlens.llm.suffix_array import Matches, search_suffixes, sort_suffixes
@@ -236,11 +236,11 @@ def longest_matches(
 
     def candidates(part: Broadcast) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches, SHARD_BYTES):
+            for batch in batches:
                 by_id = batch.sort_by("doc_id", null_placement="at_start")
                 yield pa.record_batch(_longest_in_shard(by_id, part.value), schema=schema)
 
-        return texts.mapInArrow(search, ddl)
+        return map_slices(texts, search, ddl, SHARD_BYTES)
 
     found = reduce(DataFrame.union, map(candidates, _benchmark_parts(benchmark, part_bytes)))
     location = ("item_word", "doc_id", "doc_word")

@@ -16,7 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.batches import Columns, from_text, text_or_empty, text_slices, with_fields
+from marketlens.llm.batches import (
+    BATCH_BYTES,
+    Columns,
+    from_text,
+    map_slices,
+    text_or_empty,
+    with_fields,
+)
 from marketlens.llm.window_network import EDGE, N_LEAVES, REACH, Adam, Pass, initial_parameters
 from marketlens.llm.words import Words, split_words
 from marketlens.session import materialize
@@ -92,12 +99,12 @@ def _count_slots(texts: DataFrame, n_listed: int, n_shared: int) -> tuple[np.nda
     """The sorted hashes of the commonest words, and each slot's uses and distinct words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 8 << 20):
+        for batch in batches:
             words = split_words(batch["text"], lower=True)
             hashes = words.vocabulary_hashes().view(np.int64)
             yield pa.record_batch({"word": hashes, "uses": np.bincount(words.codes)})
 
-    partial = texts.mapInArrow(count, "word bigint, uses bigint")
+    partial = map_slices(texts, count, "word bigint, uses bigint", BATCH_BYTES)
     counts = materialize(partial.groupBy("word").agg(F.sum("uses").alias("uses")))
     listed = counts.orderBy(F.desc("uses"), "word").limit(n_listed).toArrow().sort_by("word")
     hashes, listed_uses = (column.to_numpy() for column in listed.columns)
@@ -127,7 +134,7 @@ def _train_round(texts: DataFrame, model: MaskedModel, rate: float) -> MaskedMod
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, n_words = MaskedModel(**shared.value), 0
         learner, random = Adam(start.parameters, rate), np.random.default_rng(0)
-        for batch in text_slices(batches):
+        for batch in batches:
             words = split_words(batch["text"], lower=True)
             sequence, places = start.sequence(words, start.slots(words))
             for masked in _batches(random.permutation(places)):
@@ -137,7 +144,7 @@ def _train_round(texts: DataFrame, model: MaskedModel, rate: float) -> MaskedMod
             change = learner.parameters - start.parameters
             yield pa.record_batch({"n_words": [n_words], "change": [change]})
 
-    copies = texts.mapInArrow(train, "n_words bigint, change array<float>")
+    copies = map_slices(texts, train, "n_words bigint, change array<float>")
     changes = copies.select("n_words", F.posexplode("change").alias("parameter", "change"))
     # Decimal sums do not depend on their order, so a retried task cannot change the model.
     weighted = (F.col("change") * F.col("n_words")).cast("decimal(18, 6)")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import chain_hashes, changes, list_array
-from marketlens.llm.batches import Columns, from_text, text_slices, unused_name, with_fields
+from marketlens.llm.batches import Columns, from_text, map_slices, unused_name, with_fields
 from marketlens.llm.tables import labelled_texts
 from marketlens.llm.words import ALPHANUMERIC, Words, split_words
 from marketlens.session import cached, materialize
@@ -152,14 +152,14 @@ def _admitted_features(toxic: DataFrame, limit: int) -> np.ndarray:
     """The sorted hashes of the features that recur in the most toxic texts."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in batches:
             for owners, hashes in _features(_words(batch["text"])):
                 uses = pa.table({"feature": hashes, "text": owners})
                 counted = uses.group_by("feature", use_threads=False)
                 texts = counted.aggregate([("text", "count_distinct")])
                 yield from texts.rename_columns(["feature", "n_texts"]).to_batches()
 
-    partial = toxic.select("text").mapInArrow(listed, "feature bigint, n_texts bigint")
+    partial = map_slices(toxic.select("text"), listed, "feature bigint, n_texts bigint")
     counts = partial.groupBy("feature").agg(F.sum("n_texts").alias("n_texts"))
     recurring = counts.where(F.col("n_texts") >= MIN_TOXIC_TEXTS)
     commonest = recurring.orderBy(F.desc("n_texts"), "feature").limit(limit)

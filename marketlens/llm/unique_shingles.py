@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import chain_hashes, changes, list_array, offsets_of
-from marketlens.llm.batches import text_slices
+from marketlens.llm.batches import BATCH_BYTES, map_slices
 from marketlens.llm.incidence import shingle_matrix
 from marketlens.session import n_cores
 
@@ -41,13 +41,12 @@ def count_unique_shingles(texts: DataFrame, width: int) -> DataFrame:
     )
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 4 << 20):
+        for batch in batches:
             yield _by_column_block(batch, width, n_column_blocks)
 
     listed = "block bigint, owner array<bigint>, n_shingles array<int>"
-    cells = texts.mapInArrow(
-        scatter, f"{listed}, n_private array<int>, private binary, common binary"
-    )
+    packed = f"{listed}, n_private array<int>, private binary, common binary"
+    cells = map_slices(texts, scatter, packed, BATCH_BYTES)
     by_columns = cells.repartition(n_column_blocks, "block").groupBy("block")
     counted = by_columns.applyInArrow(
         lambda block: _count(block, n_row_blocks), f"{listed}, n_unique array<int>"

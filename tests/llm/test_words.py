@@ -5,8 +5,9 @@ import re
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from marketlens.llm.batches import slice_bounds
+from marketlens.llm.batches import BATCH_BYTES, from_text, slice_bounds
 from marketlens.llm.words import ALPHANUMERIC, split_words
 
 TEXTS = st.lists(st.text("aZ9 \n\t\x00.É漢 ", max_size=12), max_size=6)
@@ -30,3 +31,12 @@ def test_slices_cover_every_row_once_and_stay_small(texts):
     slices = [texts[rows] for rows in slice_bounds(pa.array(texts, pa.string()), limit=10)]
     assert [text for part in slices for text in part] == texts
     assert all(len("".join(part[:-1]).encode()) < 10 for part in slices)
+
+
+def test_spark_hands_over_small_batches(spark):
+    def measure(texts):
+        return {"n_texts": [len(texts)] * len(texts)}
+
+    docs = spark.range(0, 300, 1, 1).withColumn("text", F.repeat(F.lit("x"), 100_000))
+    sizes = docs.select(from_text(measure, "n_texts int", limit=1 << 30)["n_texts"].alias("n"))
+    assert sizes.agg(F.max("n")).first()[0] <= BATCH_BYTES / 100_000 + 1
