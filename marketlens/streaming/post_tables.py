@@ -53,10 +53,17 @@ def _by_id_range(ids: DataFrame) -> dict[str, str]:
     return {"post_id": f"pmod({{}} div {width}, {4 * n_ranges})"}
 
 
-def keep_post_states(deliveries: DataFrame, output: str, live: bool = False) -> RunningJob:
-    """Keep the table `posts`: each post as last delivered, and how often and since when it came."""
+def keep_post_states(
+    deliveries: DataFrame, output: str, live: bool = False, id_range: int | None = None
+) -> RunningJob:
+    """Keep the table `posts`: each post as last delivered, and how often and since when it came.
+
+    Partitions are hash buckets, which suit any ids, but most batches touch all of them. Where ids
+    grow with time, give the `id_range` of a partition: a batch then rewrites only the latest few.
+    """
     spark = deliveries.sparkSession
-    table = StoredTable(spark, f"{output}/posts", _POST_STATE_SCHEMA, {"post_id": by_hash(spark)})
+    by_id = {"post_id": f"{{}} div {id_range}" if id_range else by_hash(spark)}
+    table = StoredTable(spark, f"{output}/posts", _POST_STATE_SCHEMA, by_id)
     states = deliveries.withColumns(
         {
             "author": F.col("author.screen_name"),

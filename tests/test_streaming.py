@@ -217,7 +217,7 @@ def test_a_post_that_comes_again_with_another_time_or_label_counts_once(feed, po
     assert alerts_after(delivery(3, "$A crash", minute=120, post_id=1)) == (wanted, [1, 2])
 
 
-@pytest.mark.parametrize("name", ["sessions", "closing", "new posts"])
+@pytest.mark.parametrize("name", ["sessions", "closing", "new posts", "post states"])
 def test_a_small_batch_reads_only_the_partitions_near_it(
     spark, feed, posts, output, partitions_read, name
 ):
@@ -226,8 +226,9 @@ def test_a_small_batch_reads_only_the_partitions_near_it(
         "sessions": lambda: post_counts.keep_tag_sessions(posts, output),
         "closing": lambda: HourlyClosing(spark, output).start(feed.stream, watchlist),
         "new posts": lambda: post_tables.pass_on_new_posts(feed.stream, archive, output),
+        "post states": lambda: post_tables.keep_post_states(feed.stream, output, id_range=500),
     }[name]
-    feed.add([delivery(n, "$A", minute=n * 150) for n in range(32)])
+    feed.add([delivery(30 * n, "$A", minute=n * 150) for n in range(32)])
     start().finish()
     feed.add([delivery(999, "$A", minute=32 * 150)])
     partitions_read.clear()
