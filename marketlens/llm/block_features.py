@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +27,7 @@ COMMENT_WORDS = frozenset(
     "comment commentlist comments discussion disqus replies reply respond responses".split()
 )
 # A name like "has-sidebar" describes a layout, and not the element's own purpose.
-LAYOUT_WORDS = frozenset("has no with without category tag".split())
+LAYOUT_WORDS = frozenset("has no with without open enabled category tag".split())
 
 NAMES = re.compile(r"""(?i)(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -48,7 +48,8 @@ MAX_SLOGAN_CHARS = 100
 
 LENGTH_STEPS = (12, 30, 70, 150, 300)
 LINK_STEPS = (0.0, 0.5, 0.9)
-PURPOSES = ("unknown", "content", "furniture", "comments", "hidden")
+PURPOSES = ("unknown", "content", "furniture", "comments")
+SIDE_PURPOSES = PURPOSES[2:]
 # Elements that only structure their parent's text. Most others are containers.
 FLOW_TAGS = HEADINGS | set(
     "blockquote dd dl figure hgroup li ol p pre table tbody tfoot thead tr ul".split()
@@ -89,7 +90,7 @@ def _own_mark(element: Element) -> str:
     words = set()
     if element.attributes:
         if HIDDEN.search(element.attributes):
-            return "hidden"
+            return "furniture"
         for name in " ".join(NAMES.findall(element.attributes)).split():
             parts = {part.lower() for part in NAME_WORDS.findall(name)}
             words |= set() if parts & LAYOUT_WORDS else parts
@@ -105,24 +106,14 @@ class Outline:
 
     def __init__(self, blocks: list[Block]) -> None:
         self.elements = _parents_first(blocks)
-        self.marks = {element: _own_mark(element) for element in self.elements}
-        self.chars, self.link_chars, self.n_blocks = Counter(), Counter(), Counter()
-        # Titles and content marks are signs of an article.
-        self.n_signs = Counter(
-            one for one, mark in self.marks.items() if one.tag == "h1" or mark == "content"
+        self.chars = self._summed(blocks, lambda block: len(block.text))
+        self.link_chars = self._summed(blocks, lambda block: len(block.text) * block.link_share)
+        self.n_blocks = self._summed(blocks, lambda block: 1)
+        self.n_titles = self._summed(blocks, lambda block: block.element.tag == "h1")
+        self.marks = self._marks(blocks)
+        self.n_content_marks = self._with_descendants(
+            Counter(element for element, mark in self.marks.items() if mark == "content")
         )
-        first_children = {element.parent: element for element in reversed(self.elements)}
-        for block in blocks:
-            element = block.element
-            self.chars[element] += len(block.text)
-            self.link_chars[element] += len(block.text) * block.link_share
-            self.n_blocks[element] += 1
-            opens_box = element.tag in HEADINGS and first_children[element.parent] is element
-            if opens_box and element.tag != "h1" and SIDE_HEADING.fullmatch(block.text):
-                self.marks[element.parent] = "furniture"
-        for totals in (self.chars, self.link_chars, self.n_blocks, self.n_signs):
-            for element in self.elements[:0:-1]:
-                totals[element.parent] += totals[element]
 
         self.kinds = defaultdict(list)
         for element in self.elements:
@@ -130,32 +121,61 @@ class Outline:
                 self.kinds[_kind(element)].append(element)
         # Like table cells, a row of equal wrappers around one block each stands for paragraphs.
         self.cells = self.repeated_boxes(most_blocks=1)
+
         root = self.elements[0]
         self.ancestry = {root: Ancestry(1, "unknown", root)}
         for element in self.elements[1:]:
             self.ancestry[element] = self._descend(element, self.ancestry[element.parent])
         self.main = self._main_container(blocks)
 
+    def _summed(self, blocks: list[Block], measure: Callable[[Block], float]) -> Counter:
+        """For each element, a measure summed over all blocks in it."""
+        totals = Counter(dict.fromkeys(self.elements, 0))
+        for block in blocks:
+            totals[block.element] += measure(block)
+        return self._with_descendants(totals)
+
+    def _with_descendants(self, totals: Counter) -> Counter:
+        for element in self.elements[:0:-1]:
+            totals[element.parent] += totals[element]
+        return totals
+
+    def _marks(self, blocks: list[Block]) -> dict[Element, str]:
+        """Each element's own mark. A box that opens with a heading like "Related" is furniture."""
+        marks = {element: _own_mark(element) for element in self.elements}
+        first_children = {element.parent: element for element in reversed(self.elements)}
+        for block in blocks:
+            element = block.element
+            opens_box = element.tag in HEADINGS and first_children[element.parent] is element
+            if opens_box and element.tag != "h1" and SIDE_HEADING.fullmatch(block.text):
+                marks[element.parent] = "furniture"
+        return marks
+
     def _descend(self, element: Element, above: Ancestry) -> Ancestry:
         """A mark overrides the inherited one only if it comes later among the `PURPOSES`."""
         mark = self.marks[element]
-        if mark == "furniture" and self.n_signs[element]:
-            # An article's own header holds its title, and some sites wrap everything in a form.
-            is_most = 2 * self.chars[element] > self.chars[self.elements[0]]
-            is_wrapper = is_most and element.tag in ("div", "form")
-            heads_article = above.purpose == "content" and self.n_blocks[element] <= 3
-            mark = "unknown" if is_wrapper or (heads_article and element.tag != "aside") else mark
+        if mark == "furniture" and self._holds_article(element, above):
+            mark = "unknown"
         purpose = max(above.purpose, mark, key=PURPOSES.index)
-        flows = element.tag in FLOW_TAGS or (element in self.cells and purpose == above.purpose)
+        flows = (element.tag in FLOW_TAGS or element in self.cells) and mark not in SIDE_PURPOSES
         tags = above.tags | 1 << TAG_NUMBERS[element.tag]
         return Ancestry(tags, purpose, above.container if flows else element)
 
+    def _holds_article(self, element: Element, above: Ancestry) -> bool:
+        """An article's own header holds its title, and some sites wrap everything in a form."""
+        has_title = self.n_titles[element] > 0
+        if has_title and above.purpose == "content" and self.n_blocks[element] <= 3:
+            return element.tag != "aside"
+        is_most = 2 * self.chars[element] > self.chars[self.elements[0]]
+        has_content = has_title or self.n_content_marks[element] > 0
+        return is_most and has_content and element.tag in ("div", "form")
+
     def _main_container(self, blocks: list[Block]) -> Element:
         """The container with the most unlinked text, of which half counts for the next one up."""
         scores = Counter({self.elements[0]: 0})
         for block in blocks:
             _, purpose, container = self.ancestry[block.element]
-            if purpose in ("unknown", "content") and block.element.tag not in HEADINGS:
+            if purpose not in SIDE_PURPOSES and block.element.tag not in HEADINGS:
                 prose = len(block.text) * (1 - block.link_share) * (1 + (purpose == "content"))
                 scores[container] += prose
                 if container.parent:

@@ -33,7 +33,10 @@ SHAPE_VALUES = np.array([1.0, 0.25, 0.25, 0.25])
 
 # A feature gets a coordinate once it is seen in so many different toxic texts.
 MIN_TOXIC_TEXTS = 2
+
 EXAMPLES_PER_SHARD = 4_000
+
+# A bitmap over the low bits of the known hashes turns most other features away without a search.
 SIEVE_SIZE = 1 << 22
 
 
