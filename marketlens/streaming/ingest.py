@@ -22,8 +22,9 @@ def archive_posts(posts: DataFrame, output: str, live: bool = False) -> RunningJ
     """Append the posts to `archive`, with a folder for each day.
 
     Spark's file sink logs the files of each batch, so no row is lost or doubled by a restart.
+    Rebalancing gives a quiet day one file in a batch, and still splits a busy one over many tasks.
     """
-    rows = posts.select(StructType.fromDDL(ARCHIVE_SCHEMA).names)
+    rows = posts.select(StructType.fromDDL(ARCHIVE_SCHEMA).names).hint("rebalance", "post_day")
     writer = rows.writeStream.format("parquet").partitionBy("post_day")
     query = start(writer.option("path", f"{output}/archive"), output, live)
     return RunningJob(query, lambda: read_ingested(posts.sparkSession, output))

@@ -259,6 +259,31 @@ def test_streams_take_a_lexicon_and_a_watchlist_of_any_size(
     assert_matches_sql(priced.finish(), "stream_posts_with_bars", odd_data)
     published = ingest.publish_posts(feed.stream, watchlist, lexicon, f"{tmp_path}/published")
     assert_matches_sql(published.finish(), "publish_post_stream", odd_data)
+    stop_words = inputs.stop_words(spark, odd_data)
+    summary = run_sentiment(feed.stream, watchlist, lexicon, stop_words, f"{tmp_path}/run")
+    assert_matches_sql(summary, "sentiment_run", odd_data)
+    shown = ingest.preview_posts(labelled, f"{tmp_path}/preview").finish()
+    archived = ingest.read_ingested(spark, f"{tmp_path}/ingest_post_stream")
+    label = ("delivery_id", "cashtag", "sentiment")
+    assert len(set(rows_of(shown, *label)) & set(rows_of(archived, *label))) == 10
+
+
+def test_a_batch_archives_a_quiet_day_as_one_file_and_splits_a_busy_one(
+    spark, feed, output, set_conf
+):
+    posts = labelled_mentions(feed.stream, watchlist_of(spark, ["$A"]), default_lexicon(spark))
+
+    def files_after_batch(day: int) -> int:
+        for part in range(6):
+            first = 10_000 * day + 500 * part
+            feed.add([delivery(first + n, "$A", minute=1_440 * day) for n in range(500)])
+        assert ingest.archive_posts(posts, output).finish().count() == 3_000 * (day + 1)
+        folder = Path(output, "archive", f"post_day={NOON.date() + timedelta(day)}")
+        return len(list(folder.glob("*.parquet")))
+
+    assert files_after_batch(0) == 1
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    assert files_after_batch(1) > 1
 
 
 @pytest.mark.parametrize("store_format", ["json", "orc"])
