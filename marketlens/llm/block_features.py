@@ -9,31 +9,31 @@ from typing import NamedTuple
 
 import numpy as np
 
-from marketlens.llm.page_blocks import BLOCK_TAGS, HEADINGS, Block, Element
+from marketlens.llm.page_blocks import (
+    ADVERT_WORDS,
+    BLOCK_TAGS,
+    HEADINGS,
+    HIDDEN,
+    Block,
+    Element,
+    name_words,
+)
 
 # Tags, and words in class, id and role attributes, that say what an element is for.
 CONTENT_TAGS = {"article", "main"}
 FURNITURE_TAGS = {"aside", "button", "dialog", "footer", "form", "header", "menu", "nav"}
 CONTENT_WORDS = frozenset("article body content entry main post prose story".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr
-    header legal login masthead menu modal nav navbar navigation newsletter notice overlay pager
-    pagination popular popup promo promotion rail recommended related search share sharing side
-    sidebar signup social sponsor sponsored subscribe tags toolbar topbar trending widget
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    """alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies
+    copyright dialog disclaimer foot footer gdpr header legal login masthead menu modal nav navbar
+    navigation newsletter notice overlay pager pagination popular popup rail recommended related
+    search share sharing side sidebar signup social subscribe tags toolbar topbar trending widget
     widgets""".split()
 )
 COMMENT_WORDS = frozenset(
     "comment commentlist comments discussion disqus replies reply respond responses".split()
 )
-# A name like "has-sidebar" describes a layout, and not the element's own purpose.
-LAYOUT_WORDS = frozenset("has no with without open enabled category tag".split())
 
-NAMES = re.compile(r"""(?i)(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
-NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-HIDDEN = re.compile(
-    r"""(?i)display\s*:\s*none|aria-hidden\s*=\s*.?true|^(?:[^"']|"[^"]*"|'[^']*')*?\shidden\b"""
-)
 NOTICE = re.compile(r"©|rights reserved|cookies|privacy policy|subscribe|sign (?:in|up)|newsletter")
 SIDE_HEADING = re.compile(
     r"(?i)(\d+ |reader |user )?(comments?|replies|responses)\W*\d*\W*|leave a \w+"
@@ -91,9 +91,7 @@ def _own_mark(element: Element) -> str:
     if element.attributes:
         if HIDDEN.search(element.attributes):
             return "furniture"
-        for name in " ".join(NAMES.findall(element.attributes)).split():
-            parts = {part.lower() for part in NAME_WORDS.findall(name)}
-            words |= set() if parts & LAYOUT_WORDS else parts
+        words = name_words(element.attributes)
     if words & COMMENT_WORDS:
         return "comments"
     if element.tag in FURNITURE_TAGS or (words & FURNITURE_WORDS and element.tag != "main"):

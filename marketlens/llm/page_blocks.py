@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 
@@ -17,6 +18,15 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements whose content is not text of the page.
 UNSHOWN_TAGS = "script style title textarea noscript template iframe svg select object".split()
 
+# Inline elements, whose content is not text of the page either if they are hidden or an advert.
+INLINE_TAGS = frozenset("a b em font i ins label small span strong sub sup u".split())
+ADVERT_WORDS = frozenset(
+    """ad ads adsense advert advertisement advertising adverts promo promotion sponsor
+    sponsored""".split()
+)
+# A name like "has-sidebar" describes a layout, and not the element's own purpose.
+LAYOUT_WORDS = frozenset("has no with without open enabled category tag".split())
+
 # Open elements that a start tag ends, besides the paragraph that every block ends.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -44,6 +54,11 @@ TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 OVERLONG_REFERENCE = re.compile(r"&#\d{32,};?")
+NAMES = re.compile(r"""(?i)(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
+NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+HIDDEN = re.compile(
+    r"""(?i)display\s*:\s*none|aria-hidden\s*=\s*.?true|^(?:[^"']|"[^"]*"|'[^']*')*?\shidden\b"""
+)
 
 
 @dataclass(eq=False, slots=True)
@@ -64,11 +79,45 @@ class Block:
     element: Element
 
 
+def name_words(attributes: str) -> set[str]:
+    """The lower-case words in an element's class, id and role that say what it is for."""
+    words = set()
+    for name in " ".join(NAMES.findall(attributes)).split():
+        parts = {part.lower() for part in NAME_WORDS.findall(name)}
+        words |= set() if parts & LAYOUT_WORDS else parts
+    return words
+
+
+def _is_hidden_or_advert(attributes: str) -> bool:
+    return bool(attributes and (HIDDEN.search(attributes) or name_words(attributes) & ADVERT_WORDS))
+
+
+def _tokens(html: str) -> Iterator[tuple[str, str, bool, str]]:
+    """Each token's text, or its tag, whether that is an end tag, and its attributes.
+
+    A hidden or advertising inline element is left out, up to its end tag or the next block tag.
+    """
+    source = OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BOM}"))
+    skipped_tag, depth = "", 0
+    for text, _, is_end, name, attributes, stray in TOKEN.findall(source):
+        tag = name.lower()
+        opens_inline = tag in INLINE_TAGS and not is_end and not attributes.endswith("/")
+        if depth and tag not in BLOCK_TAGS:
+            if tag == skipped_tag:
+                depth += opens_inline - bool(is_end)
+        elif opens_inline and _is_hidden_or_advert(attributes):
+            skipped_tag, depth = tag, 1
+        else:
+            depth = 0
+            yield text or stray, tag, bool(is_end), attributes
+
+
 def leaf_blocks(html: str) -> list[Block]:
     """The blocks that hold any text, in page order.
 
     References are decoded and white space becomes single spaces. One `<br>` is white space, and
-    two in a row end the block. End tags that match nothing are ignored.
+    two in a row end the block. End tags that match nothing are ignored, as are inline elements
+    that are hidden or named as adverts.
     """
     blocks, pieces = [], []
     path, n_open = [Element("body", "", None)], Counter()
@@ -87,11 +136,9 @@ def leaf_blocks(html: str) -> list[Block]:
         n_open[tag] -= 1
         return tag
 
-    source = OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BOM}"))
-    for text, _, is_end, name, attributes, stray in TOKEN.findall(source):
-        tag = name.lower()
-        if text or stray:
-            pieces.append(unescape(text or stray))
+    for text, tag, is_end, attributes in _tokens(html):
+        if text:
+            pieces.append(unescape(text))
             link_chars += len(pieces[-1].strip()) if in_link else 0
             after_break = after_break and text.isspace()
         elif tag in BLOCK_TAGS:

@@ -42,6 +42,21 @@ def test_leaf_blocks(page, texts):
     assert [block.text for block in leaf_blocks(page)] == texts
 
 
+@pytest.mark.parametrize(
+    "page, texts",
+    [
+        ('<p>a <span style="display: none">x<span>y</span><br><br>z</span> b', ["a b"]),
+        ('<p>a <a class="inline-ad" href="/">Buy <b>now</b></a> b<p><i hidden>x</i>', ["a b"]),
+        ('<p>a <span class="sponsored">never closed<p>b', ["a", "b"]),
+        ('<p>a <img class="ad"> b <span class="ad"/> c', ["a b c"]),
+        ('<p><span class="lead no-ads">a</span> <a title="a hidden ad">b</a>', ["a b"]),
+    ],
+    ids=["hidden", "advert", "unclosed", "empty", "innocent"],
+)
+def test_hidden_and_advertising_inline_elements_leave_their_paragraph_whole(page, texts):
+    assert [block.text for block in leaf_blocks(page)] == texts
+
+
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=30))
 def test_any_tag_soup_has_features_for_every_block(fragments):
     blocks = leaf_blocks("".join(fragments))
