@@ -1,9 +1,9 @@
 """A toxicity classifier: FTRL-proximal logistic regression (McMahan et al., 2013).
 
-A text's features are its distinct words, word pairs and skip-grams, hashed to 64 bits. So wide a
+A text's features are its words, word stems, word pairs and skip-grams, hashed to 64 bits. So wide a
 space keeps harmless words of long texts from colliding with insults, and costs nothing because
-only the few weights that survive the L1 penalty are stored. Features weigh more in a short text
-than in a long one, where a rare word turns up by chance more easily.
+only the few weights that survive the L1 penalty are stored. A feature weighs more the denser it is
+in a text, since a rare word turns up once in a long text by chance.
 """
 
 from __future__ import annotations
@@ -26,14 +26,21 @@ from marketlens.session import cached, materialize
 # A feature joins the words at these distances from its first: a word, a pair, and two skip-grams.
 SHAPES = ((), (1,), (2,), (3,))
 
-# The top two bits of a hash name its shape. Compound features are far more numerous than words, so
-# they take smaller values and need more evidence to get past the L1 penalty.
-SHAPE_SHIFT = 62
-SHAPE_VALUES = np.array([1.0, 0.25, 0.25, 0.25])
+# A longer word also counts cut to so many characters. Its inflections then share what is learnt,
+# in any language that adds endings, and need no labels of their own.
+STEM_LENGTHS = (4, 5, 6, 7)
+
+# The top three bits of a hash name its shape or stem length. Compound features are far more
+# numerous than words, so they take smaller values and need more evidence to pass the L1 penalty.
+SHAPE_SHIFT = 61
+SHAPE_VALUES = np.array([1.0, 0.25, 0.25, 0.25] + [1.0] * len(STEM_LENGTHS))
 
 # A feature gets a coordinate once it is seen in so many different toxic texts.
 MIN_TOXIC_TEXTS = 2
 
+# Features of a lower value are about as common in clean texts, and are not worth a coordinate.
+MIN_VALUE = 0.003
+
 EXAMPLES_PER_SHARD = 4_000
 
 # A bitmap over the low bits of the known hashes turns most other features away without a search.
@@ -79,13 +86,17 @@ def _words(texts: pa.Array) -> Words:
     return split_words(texts, ALPHANUMERIC, lower=True)
 
 
-def _length_scales(words: Words) -> np.ndarray:
-    """The factor on each text's features. The floor keeps padding from hiding an insult."""
-    return np.maximum(np.cbrt(150 / (words.counts + 20)), 0.6)
+def _strengths(words: Words, owners: np.ndarray, n_uses: np.ndarray) -> np.ndarray:
+    """How densely texts use their features. The floor keeps padding from hiding an insult."""
+    return np.clip(np.cbrt(150 * n_uses / (words.counts[owners] + 20)), 0.6, 2)
+
+
+def _marked(hashes: np.ndarray, shape: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - SHAPE_SHIFT) | np.uint64(shape << SHAPE_SHIFT)).view(np.int64)
 
 
 def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each of the `SHAPES`, the text number and the hash of every feature of that shape."""
+    """For each shape and stem length, the text number and the hash of every such feature."""
     hashes, owners = words.hashes(), words.text_numbers()
     for shape, distances in enumerate(SHAPES):
         reach = max(distances, default=0)
@@ -93,13 +104,15 @@ def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         joined = hashes[:n_starts]
         for distance in distances:
             joined = chain_hashes(joined + np.uint64(distance), hashes[distance:][:n_starts])
-        joined = joined >> np.uint64(64 - SHAPE_SHIFT) | np.uint64(shape << SHAPE_SHIFT)
         within = owners[:n_starts] == owners[reach:]
-        yield owners[:n_starts][within], joined[within].view(np.int64)
+        yield owners[:n_starts][within], _marked(joined[within], shape)
+    for shape, length in enumerate(STEM_LENGTHS, len(SHAPES)):
+        is_longer, stems = words.stem_hashes(length)
+        yield owners[is_longer], _marked(stems, shape)
 
 
-def _known_features(words: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and the place of one of its features in `known`, in order."""
+def _known_features(words: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """In order, each text and the place of one of its features in `known`, with its uses there."""
     sieve = np.zeros(SIEVE_SIZE, bool)
     sieve[known & (SIEVE_SIZE - 1)] = True
     pairs = []
@@ -108,8 +121,8 @@ def _known_features(words: Words, known: np.ndarray) -> tuple[np.ndarray, np.nda
         places = np.minimum(np.searchsorted(known, hashes[likely]), len(known) - 1)
         pairs.append((owners[likely] << 32 | places)[known[places] == hashes[likely]])
     pairs = np.sort(np.concatenate(pairs))
-    pairs = pairs[changes(pairs)]
-    return pairs >> 32, pairs.astype(np.int32)
+    firsts = np.flatnonzero(changes(pairs))
+    return pairs[firsts] >> 32, pairs[firsts].astype(np.int32), np.diff(firsts, append=len(pairs))
 
 
 def fit_toxicity_model(
@@ -131,24 +144,30 @@ def fit_toxicity_model(
     n_examples, n_toxic = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     odds = (n_toxic + 1) / (n_examples - n_toxic + 1)
     admitted = _admitted_features(examples.where(F.col("label") >= 0.5), max_features)
-    if not len(admitted):
-        return ToxicityModel(math.log(odds), admitted, np.zeros(0))
+    values = _feature_values(examples, admitted, odds)
+    features, values = admitted[values >= MIN_VALUE], values[values >= MIN_VALUE]
+    if not len(features):
+        return ToxicityModel(math.log(odds), features, np.zeros(0))
 
     def encode(texts: pa.Array) -> Columns:
         words = _words(texts)
-        active = list_array(*_known_features(words, admitted), len(texts))
-        return {"active": active, "scale": _length_scales(words)}
-
-    described = with_fields(examples, from_text(encode, "active array<int>, scale double"))
-    with cached(described.withColumn("order", F.xxhash64("text")).drop("text")) as encoded:
-        values = _feature_values(encoded, admitted, odds)
+        owners, places, n_uses = _known_features(words, features)
+        strengths = _strengths(words, owners, n_uses).astype(np.float32)
+        return {
+            "active": list_array(owners, places, len(texts)),
+            "strengths": list_array(owners, strengths, len(texts)),
+        }
+
+    inputs = from_text(encode, "active array<int>, strengths array<float>")
+    described = with_fields(examples, inputs).withColumn("order", F.xxhash64("text"))
+    with cached(described.drop("text")) as encoded:
         # The last coordinate is the intercept.
-        state = np.zeros((2, len(admitted) + 1))
+        state = np.zeros((2, len(features) + 1))
         for _ in range(learner.n_rounds):
             state = _train_round(encoded, n_examples, learner, values, state)
     weights = learner.weights(*state) * np.append(values, 1)
     used = np.flatnonzero(weights[:-1])
-    return ToxicityModel(float(weights[-1]), admitted[used], weights[used])
+    return ToxicityModel(float(weights[-1]), features[used], weights[used])
 
 
 def _admitted_features(toxic: DataFrame, limit: int) -> np.ndarray:
@@ -169,15 +188,29 @@ def _admitted_features(toxic: DataFrame, limit: int) -> np.ndarray:
     return np.sort(commonest.toArrow()["feature"].to_numpy())
 
 
-def _feature_values(encoded: DataFrame, admitted: np.ndarray, odds: float) -> np.ndarray:
+def _feature_values(examples: DataFrame, admitted: np.ndarray, odds: float) -> np.ndarray:
     """The value that each feature takes when present, from its log-count ratio.
 
     As in Wang and Manning (2012), features that both classes use alike then barely move, so that
-    few labels suffice. `odds` is the number of toxic examples for each clean one.
+    few labels suffice. A text counts once more for each doubling of its uses. `odds` is the number
+    of toxic examples for each clean one.
     """
-    uses = encoded.select(F.explode("active").alias("coordinate"), "label")
-    counts = uses.groupBy("coordinate").agg(F.sum("label"), F.sum(1 - F.col("label")))
-    _, toxic, clean = (column.to_numpy() for column in counts.toArrow().sort_by("coordinate"))
+    shared = examples.sparkSession.sparkContext.broadcast(admitted)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        toxic, clean = np.zeros((2, len(shared.value)))
+        for batch in batches:
+            owners, places, n_uses = _known_features(_words(batch["text"]), shared.value)
+            labels, damped = batch["label"].to_numpy()[owners], 1 + np.floor(np.log2(n_uses))
+            toxic += np.bincount(places, damped * labels, len(toxic))
+            clean += np.bincount(places, damped * (1 - labels), len(clean))
+        seen = np.flatnonzero(toxic + clean)
+        yield pa.record_batch({"coordinate": seen, "toxic": toxic[seen], "clean": clean[seen]})
+
+    partial = map_slices(examples, count, "coordinate bigint, toxic double, clean double")
+    counts = partial.groupBy("coordinate").sum("toxic", "clean").toArrow()
+    shared.unpersist()
+    _, toxic, clean = (column.to_numpy() for column in counts.sort_by("coordinate"))
     log_ratios = np.clip(np.log((toxic / odds + 1) / (clean + 1)), 0, 4)
     return (log_ratios / 3) ** 3 * SHAPE_VALUES[admitted.view(np.uint64) >> SHAPE_SHIFT]
 
@@ -186,17 +219,16 @@ def _train_round(
     encoded: DataFrame, n_examples: int, learner: Ftrl, values: np.ndarray, state: np.ndarray
 ) -> np.ndarray:
     """Let every shard of the examples learn from `state`, and average what they reach."""
-    n_shards, columns = math.ceil(n_examples / EXAMPLES_PER_SHARD), ("active", "scale", "label")
+    n_shards, columns = math.ceil(n_examples / EXAMPLES_PER_SHARD), ("active", "strengths", "label")
     shared = encoded.sparkSession.sparkContext.broadcast((values, state))
 
     def train(shard: pa.Table) -> pa.Table:
         feature_values, start = shared.value
         ordered, reached = shard.sort_by("order"), start.copy()
-        examples = []
-        for active, scale, label in zip(*(ordered[name].to_numpy() for name in columns)):
-            useful = active[feature_values[active] > 0]
-            inputs = np.append(feature_values[useful] * scale, 1)
-            examples.append((np.append(useful, -1), inputs, label))
+        examples = [
+            (np.append(active, -1), np.append(feature_values[active] * strengths, 1), label)
+            for active, strengths, label in zip(*(ordered[name].to_numpy() for name in columns))
+        ]
         for example in examples * learner.epochs_per_round:
             learner.learn(reached, *example)
         moved = np.flatnonzero(reached[1] != start[1])
@@ -221,9 +253,9 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Column:
 
     def score(texts: pa.Array) -> Columns:
         (intercept, features, weights), words = shared.value, _words(texts)
-        owners, places = _known_features(words, features)
-        evidence = np.bincount(owners, weights[places], len(texts))
-        log_odds = intercept + evidence * _length_scales(words)
+        owners, places, n_uses = _known_features(words, features)
+        evidence = weights[places] * _strengths(words, owners, n_uses)
+        log_odds = intercept + np.bincount(owners, evidence, len(texts))
         return {"score": (1 + np.tanh(log_odds / 2)) / 2}
 
     return from_text(score, "score double")["score"]

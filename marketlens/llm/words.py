@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from marketlens.llm.arrays import offsets_of, rows_of_items
@@ -22,6 +23,11 @@ NOT_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
 ALPHANUMERIC = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
 
 
+def _hashes_of(strings: pa.Array) -> np.ndarray:
+    spellings = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, in reading order."""
@@ -39,13 +45,19 @@ class Words:
 
     def vocabulary_hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word, which is the same in every task."""
-        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+        return _hashes_of(self.vocabulary)
 
     def hashes(self) -> np.ndarray:
         """The hash of each word."""
         return self.vocabulary_hashes()[self.codes]
 
+    def stem_hashes(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which words have over `length` characters, and for those a hash of the first `length`."""
+        is_longer = (pc.utf8_length(self.vocabulary).to_numpy() > length)[self.codes]
+        stems = pc.utf8_slice_codeunits(self.vocabulary, 0, length).dictionary_encode()
+        hashes = _hashes_of(stems.dictionary)[stems.indices.to_numpy()]
+        return is_longer, hashes[self.codes[is_longer]]
+
     def padded_places(self, gap: int) -> tuple[np.ndarray, int]:
         """A place for each word with `gap` free ones around every text, and the number of places.
 

@@ -98,6 +98,17 @@ def test_sharded_training_learns_a_word_a_pair_and_a_skip_gram(spark, monkeypatc
     assert np.array_equal(again.weights, model.weights)
 
 
+def test_an_unseen_inflection_is_caught_by_its_stem(spark):
+    random = Random(0)
+    # A made-up insult, which has another ending in every text.
+    marks = [number % 4 == 0 for number in range(400)]
+    texts = [f"{prose(random, 40)} {f'blarg{n}' * mark}" for n, mark in enumerate(marks)]
+    docs = documents(spark, texts)
+    model = fit_toxicity_model(docs, labels_of(spark, "toxic", enumerate(map(int, marks[:300]))))
+    found = rows_of(with_toxicity_score(docs, model), "doc_id", "predicted")
+    assert [predicted for _, predicted in found[300:]] == marks[300:]
+
+
 def test_labelled_texts_are_bounded_and_settle_nulls_and_repeats(spark):
     docs = documents(spark, [(1, "b"), (1, "a"), (2, None), (3, "c"), (None, "d")])
     labels = labels_of(spark, "toxic", [(1, 0), (1, 1), (2, 1), (3, None), (None, 1), (9, 1)])
@@ -128,7 +139,7 @@ def test_odd_rows_one_class_and_no_labels(spark, name):
     "query, name, fold, n_folds, least_recalls",
     [
         (queries.quality_scores, "quality", 2, 4, (0.95, 0.95)),
-        (queries.toxicity_scores, "toxic", 0, 5, (0.99, 0.85)),
+        (queries.toxicity_scores, "toxic", 0, 5, (0.99, 0.9)),
     ],
 )
 def test_held_out_accuracy(spark, large_data, query, name, fold, n_folds, least_recalls):
