@@ -106,9 +106,8 @@ def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             joined = chain_hashes(joined + np.uint64(distance), hashes[distance:][:n_starts])
         within = owners[:n_starts] == owners[reach:]
         yield owners[:n_starts][within], _marked(joined[within], shape)
-    for shape, length in enumerate(STEM_LENGTHS, len(SHAPES)):
-        is_longer, stems = words.stem_hashes(length)
-        yield owners[is_longer], _marked(stems, shape)
+    for shape, (longer, stems) in enumerate(words.stem_hashes(STEM_LENGTHS), len(SHAPES)):
+        yield owners[longer], _marked(stems, shape)
 
 
 def _known_features(words: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from marketlens.llm.arrays import offsets_of, rows_of_items
+from marketlens.llm.arrays import chain_hashes, offsets_of, rows_of_items
 
 
 def byte_class(pattern: bytes) -> np.ndarray:
@@ -23,11 +24,6 @@ NOT_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
 ALPHANUMERIC = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
 
 
-def _hashes_of(strings: pa.Array) -> np.ndarray:
-    spellings = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-
-
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, in reading order."""
@@ -45,18 +41,25 @@ class Words:
 
     def vocabulary_hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word, which is the same in every task."""
-        return _hashes_of(self.vocabulary)
+        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
     def hashes(self) -> np.ndarray:
         """The hash of each word."""
         return self.vocabulary_hashes()[self.codes]
 
-    def stem_hashes(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Which words have over `length` characters, and for those a hash of the first `length`."""
-        is_longer = (pc.utf8_length(self.vocabulary).to_numpy() > length)[self.codes]
-        stems = pc.utf8_slice_codeunits(self.vocabulary, 0, length).dictionary_encode()
-        hashes = _hashes_of(stems.dictionary)[stems.indices.to_numpy()]
-        return is_longer, hashes[self.codes[is_longer]]
+    def stem_hashes(self, lengths: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length, ascending: which words are longer, and their hashes when cut to it."""
+        n_chars = pc.utf8_length(self.vocabulary).to_numpy()
+        spelled = "".join(self.vocabulary.to_numpy(zero_copy_only=False))
+        chars = np.frombuffer(spelled.encode("utf-32-le"), "<u4")
+        firsts, hashes = offsets_of(n_chars)[:-1], np.zeros(len(n_chars), np.uint64)
+        for length in range(1, max(lengths) + 1):
+            latest = chars.take(firsts + length - 1, mode="clip")
+            hashes = chain_hashes(hashes + latest, np.uint64(length))
+            if length in lengths:
+                longer = np.flatnonzero((n_chars > length)[self.codes])
+                yield longer, hashes[self.codes[longer]]
 
     def padded_places(self, gap: int) -> tuple[np.ndarray, int]:
         """A place for each word with `gap` free ones around every text, and the number of places.

@@ -40,3 +40,13 @@ def test_spark_hands_over_small_batches(spark):
     docs = spark.range(0, 300, 1, 1).withColumn("text", F.repeat(F.lit("x"), 100_000))
     sizes = docs.select(from_text(measure, "n_texts int", limit=1 << 30)["n_texts"].alias("n"))
     assert sizes.agg(F.max("n")).first()[0] <= BATCH_BYTES / 100_000 + 1
+
+
+@given(st.lists(st.text("abé漢\x00 ", max_size=30), max_size=5))
+def test_stem_hashes_are_equal_exactly_where_the_stems_are(texts):
+    spelled = [word for text in texts for word in text.split()]
+    found = split_words(pa.array(texts, pa.string())).stem_hashes((2, 4))
+    for length, (longer, hashes) in zip((2, 4), found, strict=True):
+        assert longer.tolist() == [n for n, word in enumerate(spelled) if len(word) > length]
+        stems = [spelled[n][:length] for n in longer]
+        assert len(set(zip(stems, hashes))) == len(set(stems)) == len(set(hashes))
