@@ -9,19 +9,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.arrays import list_array
 from marketlens.llm.batches import (
     BATCH_BYTES,
     Columns,
     from_text,
     map_slices,
     text_or_empty,
+    unused_name,
     with_fields,
 )
 from marketlens.llm.window_network import EDGE, N_LEAVES, REACH, Adam, Pass, initial_parameters
@@ -36,16 +38,21 @@ MIN_WORDS_PER_TASK = 250_000
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary of slots and a trained network. Its size does not depend on the corpus.
+    """A vocabulary of slots, a trained network, and the exact count of every word.
 
     The commonest words have a slot each, in the order of their `hashes`. All other words, seen or
-    not, hash into the slots after those, so that no word is ever left out.
+    not, hash into the slots after those. Their counts grow with the corpus, and so stay in Spark.
     """
 
     hashes: np.ndarray
     leaves: np.ndarray  # for each slot, its leaf
-    log_shares: np.ndarray  # for each slot, the log of P(word | leaf) for any one of its words
+    log_shares: np.ndarray  # for each slot, the log of P(word | leaf); if shared, for a count of 1
     parameters: np.ndarray
+    unlisted: DataFrame | None = None  # the hash `word` and the `uses` of each word in shared slots
+
+    def arrays(self) -> dict:
+        """The fields that tasks can be sent."""
+        return vars(replace(self, unlisted=None))
 
     def slots(self, words: Words) -> np.ndarray:
         """The slot of each word."""
@@ -79,14 +86,18 @@ def fit_masked_model(
     text all count. On an empty corpus, all words are equally likely.
     """
     texts = docs.select(text_or_empty().alias("text"))
-    hashes, uses, n_kinds = _count_slots(texts, n_listed_words, n_shared_slots)
+    vocabulary = _count_words(texts)
+    hashes, uses, n_kinds = _count_slots(vocabulary, n_listed_words, n_shared_slots)
+    listed = docs.sparkSession.createDataFrame(pa.table({"word": hashes}))
+    unlisted = vocabulary.join(F.broadcast(listed), "word", "left_anti")
     # Every shared slot holds one use of a word that has not been seen yet.
     unseen = np.arange(len(uses)) >= len(hashes)
     counts, n_kinds = uses + unseen, n_kinds + unseen
     leaves = _deal_leaves(counts, counts / n_kinds)
     leaf_counts = np.bincount(leaves, counts, N_LEAVES)
-    log_shares = np.log(counts / n_kinds / leaf_counts[leaves])
-    model = MaskedModel(hashes, leaves, log_shares, initial_parameters(leaf_counts + 1e-9))
+    log_shares = np.log(np.where(unseen, 1, counts) / leaf_counts[leaves])
+    parameters = initial_parameters(leaf_counts + 1e-9)
+    model = MaskedModel(hashes, leaves, log_shares, parameters, unlisted)
 
     n_tasks = max(1, math.ceil(uses.sum() / n_rounds / MIN_WORDS_PER_TASK))
     for number in range(n_rounds):
@@ -95,8 +106,8 @@ def fit_masked_model(
     return model
 
 
-def _count_slots(texts: DataFrame, n_listed: int, n_shared: int) -> tuple[np.ndarray, ...]:
-    """The sorted hashes of the commonest words, and each slot's uses and distinct words."""
+def _count_words(texts: DataFrame) -> DataFrame:
+    """The hash `word` and the `uses` of every distinct word."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,7 +116,11 @@ def _count_slots(texts: DataFrame, n_listed: int, n_shared: int) -> tuple[np.nda
             yield pa.record_batch({"word": hashes, "uses": np.bincount(words.codes)})
 
     partial = map_slices(texts, count, "word bigint, uses bigint", BATCH_BYTES)
-    counts = materialize(partial.groupBy("word").agg(F.sum("uses").alias("uses")))
+    return materialize(partial.groupBy("word").agg(F.sum("uses").alias("uses")))
+
+
+def _count_slots(counts: DataFrame, n_listed: int, n_shared: int) -> tuple[np.ndarray, ...]:
+    """The sorted hashes of the commonest words, and each slot's uses and distinct words."""
     listed = counts.orderBy(F.desc("uses"), "word").limit(n_listed).toArrow().sort_by("word")
     hashes, listed_uses = (column.to_numpy() for column in listed.columns)
     by_slot = counts.groupBy(F.pmod("word", F.lit(n_shared))).agg(F.sum("uses"), F.count("*"))
@@ -129,7 +144,7 @@ def _deal_leaves(counts: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
 
 
 def _train_round(texts: DataFrame, model: MaskedModel, rate: float) -> MaskedModel:
-    shared = texts.sparkSession.sparkContext.broadcast(vars(model))
+    shared = texts.sparkSession.sparkContext.broadcast(model.arrays())
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, n_words = MaskedModel(**shared.value), 0
@@ -153,7 +168,7 @@ def _train_round(texts: DataFrame, model: MaskedModel, rate: float) -> MaskedMod
     shared.unpersist()
     parameters = model.parameters.copy()
     parameters[averaged["parameter"].to_numpy()] += averaged["change"].to_numpy()
-    return MaskedModel(model.hashes, model.leaves, model.log_shares, parameters)
+    return replace(model, parameters=parameters)
 
 
 def _batches(places: np.ndarray) -> Iterator[np.ndarray]:
@@ -161,13 +176,16 @@ def _batches(places: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def with_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """Score every word of every text, in one pass with no shuffle.
+    """Score every word of every text, each by its own count. An unseen word counts as used once.
 
     Adds `n_words`, `log_likelihood`, the sum over the words of the natural log of the chance of
     each given its neighbours, and `perplexity`, which is `exp(-log_likelihood / n_words)`. Lower
     perplexity means more typical text. A text without words has 0, 0 and null.
+
+    The network runs at once. Its scores are joined to `docs` by a digest, so the text is shuffled
+    only if the caller keeps that column.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+    shared = docs.sparkSession.sparkContext.broadcast(model.arrays())
 
     def score(texts: pa.Array) -> Columns:
         fitted, words = MaskedModel(**shared.value), split_words(texts, lower=True)
@@ -179,8 +197,28 @@ def with_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
             log_chances[predicted.places] = predicted.log_chances()
         per_word = log_chances[places] + fitted.log_shares[slots]
         sums = np.bincount(words.text_numbers(), per_word, len(texts))
-        perplexity = pa.array(np.exp(-sums / np.maximum(words.counts, 1)), mask=words.counts == 0)
-        return {"n_words": words.counts, "log_likelihood": sums, "perplexity": perplexity}
-
-    result = "n_words bigint, log_likelihood double, perplexity double"
-    return with_fields(docs, from_text(score, result))
+        rare = slots >= len(fitted.hashes)
+        owners, hashes = words.text_numbers()[rare], words.hashes()[rare].view(np.int64)
+        unlisted = list_array(owners, hashes, len(texts))
+        return {"n_words": words.counts, "base": sums, "unlisted": unlisted}
+
+    key, result = unused_name(), unused_name()
+    keyed = docs.withColumn(key, F.unhex(F.sha2(text_or_empty(), 256)))
+    parts = from_text(score, "n_words bigint, base double, unlisted array<bigint>")
+    distinct = with_fields(keyed.select(key, "text"), parts).drop("text").dropDuplicates([key])
+    scored = _with_log_counts(distinct, model.unlisted)
+    total = F.col("base") + F.col("log_counts")
+    perplexity = F.exp(F.try_divide(-total, "n_words"))
+    fields = F.struct("n_words", total.alias("log_likelihood"), perplexity.alias("perplexity"))
+    joined = keyed.join(scored.select(key, fields.alias(result)), key, "left")
+    return with_fields(joined, F.col(result)).drop(key, result)
+
+
+def _with_log_counts(texts: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add `log_counts`, the summed logs of the counts of each row's `unlisted` words."""
+    numbered = materialize(texts.withColumn("number", F.monotonically_increasing_id()))
+    words = numbered.select("number", F.explode("unlisted").alias("word"))
+    # A count of 1 adds nothing to a sum of logs.
+    counted = words.join(counts.where(F.col("uses") > 1).hint("merge"), "word")
+    sums = counted.groupBy("number").agg(F.sum(F.log("uses")).alias("log_counts"))
+    return numbered.join(sums, "number", "left").fillna({"log_counts": 0})

@@ -75,11 +75,26 @@ def test_words_beyond_the_listed_ones_still_count(spark):
     texts = [prose(Random(0), 3_000), *ODD_TEXTS]
     small = fit_masked_model(documents(spark, texts), n_listed_words=50, n_shared_slots=2_000)
     vocabulary = split_words(pa.array([text or "" for text in texts]), lower=True).vocabulary
-    slots = np.append(small.slots(split_words(vocabulary)), np.arange(50, 2_050))
-    mass = np.bincount(small.leaves[slots], np.exp(small.log_shares[slots]))
+    words, unlisted = split_words(vocabulary), dict(rows_of(small.unlisted, "word", "uses"))
+    slots = np.append(small.slots(words), np.arange(50, 2_050))
+    uses = [unlisted.get(word, 1) for word in words.hashes().view(np.int64)] + [1] * 2_000
+    mass = np.bincount(small.leaves[slots], np.exp(small.log_shares[slots]) * uses)
     assert np.allclose(mass[mass > 0], 1)
 
 
+def test_words_that_share_a_slot_are_scored_by_their_own_counts(spark):
+    corpus = documents(spark, ["the " * 50 + "often " * 9 + "twice " * 2 + "once"])
+    small = fit_masked_model(corpus, n_listed_words=1, n_shared_slots=1)
+    words = ["the", "often", "twice", "once", "never"]
+    texts = [*words, "often the twice often", "once the once once", (1, "twice"), (None, "often")]
+    rows = rows_of(with_pseudo_likelihood(documents(spark, texts), small), "text", "log_likelihood")
+    assert len(rows) == 9 and len(set(rows)) == 7
+    chances = {text: np.exp(value) for text, value in rows}
+    assert [chances[word] / chances["once"] for word in words[1:]] == pytest.approx([9, 2, 1, 1])
+    assert chances[texts[5]] / chances[texts[6]] == pytest.approx(9 * 2 * 9)
+    assert sum(chances[word] for word in words) == pytest.approx(1, rel=1e-4)
+
+
 def test_odd_rows_and_an_empty_corpus(spark):
     untrained = fit_masked_model(documents(spark, []))
     docs = documents(spark, [*ODD_TEXTS, prose(Random(0), 400_000), (3, "one")])
