@@ -1,8 +1,9 @@
 """Scoring documents by how well each of their words is predicted from both sides.
 
-The model is `P(word | context) = P(leaf | context) * P(word | leaf)`. The window network gives the
-first factor and exact corpus counts the second. Common words have a leaf to themselves, and rarer
-ones share leaves with words of like frequency. Words are split at white space, with A to Z folded.
+The model is `P(word | context) = P(leaf | context) * P(slot | leaf, context) * P(word | slot)`. The
+window network gives the first factor, the word trees the second, and exact corpus counts the third.
+Common words have a leaf to themselves, and rarer ones share leaves with words of like frequency.
+Words are split at white space, with A to Z folded.
 """
 
 from __future__ import annotations
@@ -26,7 +27,15 @@ from marketlens.llm.batches import (
     unused_name,
     with_fields,
 )
-from marketlens.llm.window_network import EDGE, N_LEAVES, REACH, Adam, Pass, initial_parameters
+from marketlens.llm.window_network import (
+    EDGE,
+    EMBEDDING_SIZE,
+    N_LEAVES,
+    REACH,
+    Adam,
+    initial_parameters,
+)
+from marketlens.llm.word_trees import Adagrad, Trees, WordPass
 from marketlens.llm.words import Words, split_words
 from marketlens.session import materialize
 
@@ -35,6 +44,9 @@ BATCH_WORDS = 4_096
 # A task needs about so many words in a round for its copy of the network to learn anything.
 MIN_WORDS_PER_TASK = 250_000
 
+# A node's vector moves in few batches, and so takes longer steps than the network's parameters.
+VECTOR_RATE_FACTOR = 20
+
 
 @dataclass(frozen=True)
 class MaskedModel:
@@ -48,6 +60,8 @@ class MaskedModel:
     leaves: np.ndarray  # for each slot, its leaf
     log_shares: np.ndarray  # for each slot, the log of P(word | leaf); if shared, for a count of 1
     parameters: np.ndarray
+    trees: Trees
+    vectors: np.ndarray  # for each node of the trees, its vector
     unlisted: DataFrame | None = None  # the hash `word` and the `uses` of each word in shared slots
 
     def arrays(self) -> dict:
@@ -63,12 +77,12 @@ class MaskedModel:
         shared = len(self.hashes) + hashes % (len(self.leaves) - len(self.hashes))
         return np.where(listed, places, shared)[words.codes]
 
-    def sequence(self, words: Words, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The words' leaves with edge marks around every text, and where the words are in that."""
+    def sequence(self, words: Words, slots: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The words' leaves with edge marks around every text, their tips, and their places."""
         places, size = words.padded_places(REACH)
-        sequence = np.full(size, EDGE, np.int16)
-        sequence[places] = self.leaves[slots]
-        return sequence, places
+        sequence, tips = np.full(size, EDGE, np.int16), np.zeros(size, np.int32)
+        sequence[places], tips[places] = self.leaves[slots], self.trees.tips[slots]
+        return sequence, tips, places
 
 
 def fit_masked_model(
@@ -96,8 +110,9 @@ def fit_masked_model(
     leaves = _deal_leaves(counts, counts / n_kinds)
     leaf_counts = np.bincount(leaves, counts, N_LEAVES)
     log_shares = np.log(np.where(unseen, 1, counts) / leaf_counts[leaves])
-    parameters = initial_parameters(leaf_counts + 1e-9)
-    model = MaskedModel(hashes, leaves, log_shares, parameters, unlisted)
+    parameters, trees = initial_parameters(leaf_counts + 1e-9), Trees(leaves, counts)
+    vectors = np.zeros((trees.n_nodes, EMBEDDING_SIZE), np.float32)
+    model = MaskedModel(hashes, leaves, log_shares, parameters, trees, vectors, unlisted)
 
     n_tasks = max(1, math.ceil(uses.sum() / n_rounds / MIN_WORDS_PER_TASK))
     for number in range(n_rounds):
@@ -145,30 +160,45 @@ def _deal_leaves(counts: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
 
 def _train_round(texts: DataFrame, model: MaskedModel, rate: float) -> MaskedModel:
     shared = texts.sparkSession.sparkContext.broadcast(model.arrays())
+    units = [f"unit_{number}" for number in range(EMBEDDING_SIZE)]
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, n_words = MaskedModel(**shared.value), 0
         learner, random = Adam(start.parameters, rate), np.random.default_rng(0)
+        sparse = Adagrad(start.vectors, rate * VECTOR_RATE_FACTOR)
         for batch in batches:
             words = split_words(batch["text"], lower=True)
-            sequence, places = start.sequence(words, start.slots(words))
+            sequence, tips, places = start.sequence(words, start.slots(words))
             for masked in _batches(random.permutation(places)):
-                learner.step(Pass(learner.parameters, sequence, masked).gradient())
+                network = learner.parameters, sparse.vectors, start.trees
+                gradient, nodes, slopes = WordPass(*network, sequence, tips, masked).gradients()
+                learner.step(gradient)
+                sparse.step(nodes, slopes)
             n_words += len(places)
         if n_words:
-            change = learner.parameters - start.parameters
-            yield pa.record_batch({"n_words": [n_words], "change": [change]})
-
-    copies = map_slices(texts, train, "n_words bigint, change array<float>")
-    changes = copies.select("n_words", F.posexplode("change").alias("parameter", "change"))
-    # Decimal sums do not depend on their order, so a retried task cannot change the model.
-    weighted = (F.col("change") * F.col("n_words")).cast("decimal(18, 6)")
-    mean = (F.sum(weighted).cast("double") / F.sum("n_words")).alias("change")
-    averaged = changes.groupBy("parameter").agg(mean).toArrow()
+            change = _as_rows(sparse.vectors - start.vectors, learner.parameters - start.parameters)
+            moved = np.flatnonzero(change.any(axis=1))
+            columns = [moved, np.full(len(moved), n_words), *change[moved].T]
+            yield pa.record_batch(columns, ["row", "n_words", *units])
+
+    ddl = ", ".join(["row bigint, n_words bigint", *(f"{unit} float" for unit in units)])
+    # Sums of whole numbers do not depend on their order, so a retried task cannot change the model.
+    weight = F.col("n_words") * 100
+    means = [F.sum((F.col(unit) * weight).cast("bigint")) / F.sum(weight) for unit in units]
+    copies = map_slices(texts, train, ddl)
+    averaged = copies.groupBy("row").agg(*(mean.cast("float") for mean in means)).toArrow()
     shared.unpersist()
-    parameters = model.parameters.copy()
-    parameters[averaged["parameter"].to_numpy()] += averaged["change"].to_numpy()
-    return replace(model, parameters=parameters)
+    moved, *changes = (column.to_numpy() for column in averaged.columns)
+    rows = _as_rows(model.vectors, model.parameters)
+    rows[moved] += np.column_stack(changes)
+    vectors, rest = np.split(rows, [len(model.vectors)])
+    return replace(model, vectors=vectors, parameters=rest.ravel()[: len(model.parameters)])
+
+
+def _as_rows(vectors: np.ndarray, parameters: np.ndarray) -> np.ndarray:
+    """All that is learnt as one table, so that a task can send just the rows that it moved."""
+    padded = np.pad(parameters, (0, -len(parameters) % EMBEDDING_SIZE))
+    return np.vstack([vectors, padded.reshape(-1, EMBEDDING_SIZE)])
 
 
 def _batches(places: np.ndarray) -> Iterator[np.ndarray]:
@@ -190,11 +220,12 @@ def with_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     def score(texts: pa.Array) -> Columns:
         fitted, words = MaskedModel(**shared.value), split_words(texts, lower=True)
         slots = fitted.slots(words)
-        sequence, places = fitted.sequence(words, slots)
+        sequence, tips, places = fitted.sequence(words, slots)
         log_chances = np.zeros(len(sequence))
+        network = fitted.parameters, fitted.vectors, fitted.trees
         for masked in _batches(places):
-            predicted = Pass(fitted.parameters, sequence, masked)
-            log_chances[predicted.places] = predicted.log_chances()
+            predicted = WordPass(*network, sequence, tips, masked)
+            log_chances[predicted.places] = predicted.log_chances() + predicted.log_lifts()
         per_word = log_chances[places] + fitted.log_shares[slots]
         sums = np.bincount(words.text_numbers(), per_word, len(texts))
         rare = slots >= len(fitted.hashes)

@@ -63,7 +63,7 @@ class Pass:
         self.places = places[np.argsort(sequence[places], kind="stable")]
         self.branches, self.twigs = np.divmod(sequence[self.places], FANOUT)
         self.contexts = sequence[self.places[:, None] + CONTEXT]
-        self.inputs = weights["embeddings"].take(self.contexts, axis=0).reshape(len(places), -1)
+        self.inputs = self._embed().reshape(len(places), -1)
         self.hidden = np.maximum(weights["hidden"] @ self.inputs.T + weights["hidden_bias"], 0)
         self.branch_chances = _softmax(weights["branch"] @ self.hidden + weights["branch_bias"])
         logits = np.empty_like(self.branch_chances)
@@ -72,6 +72,9 @@ class Pass:
             np.add(product, weights["leaf_bias"][branch], out=logits[:, columns])
         self.twig_chances = _softmax(logits)
 
+    def _embed(self) -> np.ndarray:
+        return self.weights["embeddings"].take(self.contexts, axis=0)
+
     def _by_branch(self) -> Iterator[tuple[int, slice]]:
         bounds = np.searchsorted(self.branches, np.arange(FANOUT + 1)).tolist()
         return enumerate(map(slice, bounds, bounds[1:]))
@@ -84,6 +87,10 @@ class Pass:
 
     def gradient(self) -> np.ndarray:
         """The gradient of the summed negative log-probability, as a flat vector."""
+        return self._backward(0)[0]
+
+    def _backward(self, other_errors: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+        """That gradient and the inputs' errors, with `other_errors` added for each context word."""
         flat, weights = np.empty(BOUNDS[-1], self.hidden.dtype), self.weights
         slopes, examples = layers(flat), np.arange(len(self.places))
         branch_errors, twig_errors = self.branch_chances.copy(), self.twig_chances.copy()
@@ -103,11 +110,12 @@ class Pass:
         slopes["hidden"][:] = errors @ self.inputs
         slopes["hidden_bias"][:, 0] = errors.sum(axis=1)
         input_errors = (weights["hidden"].T @ errors).reshape(len(CONTEXT), EMBEDDING_SIZE, -1)
+        input_errors += other_errors
         rows = self.contexts.T.ravel().astype(np.intp)
         for unit in range(EMBEDDING_SIZE):
             summed = np.bincount(rows, input_errors[:, unit].ravel(), N_LEAVES + 1)
             slopes["embeddings"][:, unit] = summed
-        return flat
+        return flat, input_errors
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

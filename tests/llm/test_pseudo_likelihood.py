@@ -9,6 +9,7 @@ import pytest
 from marketlens.llm import queries
 from marketlens.llm.pseudo_likelihood import fit_masked_model, with_pseudo_likelihood
 from marketlens.llm.window_network import BOUNDS, EDGE, FANOUT, N_LEAVES, Pass, layers
+from marketlens.llm.word_trees import EMBEDDING_SIZE, Trees, WordPass
 from marketlens.llm.words import split_words
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing
@@ -55,6 +56,49 @@ def test_words_are_predicted_from_both_sides(spark, model):
     assert fluent < 2 and 20 < shuffled < foreign
 
 
+def test_context_tells_apart_the_words_of_one_leaf(spark):
+    random = Random(0)
+
+    def speech(language):
+        """Words from one of two made-up languages, which have 2,000 equally common ones each."""
+        return [f"{language}{n}" for n in random.choices(range(2_000), k=200)]
+
+    large = fit_masked_model(documents(spark, [" ".join(speech(name)) for name in "ab" * 2_500]))
+    words = [f"{language}{n}" for language in "ab" for n in range(2_000)]
+    leaves = dict(zip(words, large.leaves[large.slots(split_words(pa.array(words)))]))
+    foreign = {leaves[word]: word for word in words[2_000:]}
+    native = [word for word in words[:2_000] if leaves[word] in foreign]
+    fluent = [random.sample(native, 5) for _ in range(200)]
+    swapped = [[*text[:2], foreign[leaves[text[2]]], *text[3:]] for text in fluent]
+    scored = with_pseudo_likelihood(documents(spark, list(map(" ".join, fluent + swapped))), large)
+    scores = np.array(rows_of(scored, "doc_id", "log_likelihood"))[:, 1]
+    assert np.mean(scores[:200] > scores[200:] + 1) >= 0.95
+
+
+def test_the_trees_give_chances_that_add_up_to_one_and_true_gradients():
+    random = np.random.default_rng(2)
+    leaves = np.append(np.arange(N_LEAVES), random.integers(900, N_LEAVES, size=2_000))
+    counts = random.integers(1, 50, size=len(leaves))
+    trees, shares = Trees(leaves, counts), counts / np.bincount(leaves, counts)[leaves]
+    vectors = random.normal(0, 0.3, (trees.n_nodes, EMBEDDING_SIZE))
+    windows = np.tile([1_500, 2_900, 0, 1_700, 2_000], (len(leaves), 1))
+    windows[:, 2] = np.arange(len(leaves))
+    slots, places = windows.ravel(), np.arange(2, windows.size, 5)
+
+    def run(parameters, vectors):
+        predicted = WordPass(parameters, vectors, trees, leaves[slots], trees.tips[slots], places)
+        return predicted, predicted.log_chances() + predicted.log_lifts()
+
+    predicted, logs = run(PARAMETERS, vectors)
+    assert np.exp(logs) @ shares[slots[predicted.places]] == pytest.approx(1, rel=1e-5)
+    gradient, nodes, slopes = predicted.gradients()
+    for first, second in ((1e-7, 0), (0, 1e-7)):
+        nudge, push = random.normal(0, first, BOUNDS[-1]), random.normal(0, second, vectors.shape)
+        less, more = (run(PARAMETERS + n * nudge, vectors + n * push)[1] for n in (-1, 1))
+        wanted = gradient @ nudge + (slopes * push[nodes]).sum()
+        assert (less - more).sum() / 2 == pytest.approx(wanted, rel=1e-4)
+
+
 def test_a_score_is_the_sum_over_words_masked_one_by_one(spark, model):
     text, weights = "left1 right1 Left2 stranger right2", layers(model.parameters.astype(float))
     slots = model.slots(split_words(pa.array([text]), lower=True))
