@@ -130,19 +130,19 @@ def fit_toxicity_model(
     label: str = "toxic",
     learner: Ftrl = Ftrl(),
     max_examples: int = 40_000,
-    max_features: int = 1 << 18,
 ) -> ToxicityModel:
     """Learn from at most `max_examples` labelled documents, where 1 means toxic.
 
     Copies of a text count once. The examples stay on the executors, in shards that each run the
-    learner from a common state, and the states are averaged after each round. `max_features`
-    bounds that state and so the model. Without examples every score is 0.5.
+    learner from a common state, and the states are averaged after each round. Every recurring
+    feature that tells the classes apart has a coordinate in that state, however many there are.
+    Without examples every score is 0.5.
     """
     labelled = labelled_texts(docs, labels, label, max_examples)
     examples = materialize(labelled.groupBy("text").agg(F.avg("label").alias("label")))
     n_examples, n_toxic = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     odds = (n_toxic + 1) / (n_examples - n_toxic + 1)
-    admitted = _admitted_features(examples.where(F.col("label") >= 0.5), max_features)
+    admitted = _admitted_features(examples.where(F.col("label") >= 0.5))
     values = _feature_values(examples, admitted, odds)
     features, values = admitted[values >= MIN_VALUE], values[values >= MIN_VALUE]
     if not len(features):
@@ -169,8 +169,8 @@ def fit_toxicity_model(
     return ToxicityModel(float(weights[-1]), features[used], weights[used])
 
 
-def _admitted_features(toxic: DataFrame, limit: int) -> np.ndarray:
-    """The sorted hashes of the features that recur in the most toxic texts."""
+def _admitted_features(toxic: DataFrame) -> np.ndarray:
+    """The sorted hashes of all features that recur in toxic texts."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,8 +183,7 @@ def _admitted_features(toxic: DataFrame, limit: int) -> np.ndarray:
     partial = map_slices(toxic.select("text"), listed, "feature bigint, n_texts bigint")
     counts = partial.groupBy("feature").agg(F.sum("n_texts").alias("n_texts"))
     recurring = counts.where(F.col("n_texts") >= MIN_TOXIC_TEXTS)
-    commonest = recurring.orderBy(F.desc("n_texts"), "feature").limit(limit)
-    return np.sort(commonest.toArrow()["feature"].to_numpy())
+    return np.sort(recurring.select("feature").toArrow()["feature"].to_numpy())
 
 
 def _feature_values(examples: DataFrame, admitted: np.ndarray, odds: float) -> np.ndarray:

@@ -109,6 +109,18 @@ def test_an_unseen_inflection_is_caught_by_its_stem(spark):
     assert [predicted for _, predicted in found[300:]] == marks[300:]
 
 
+def test_common_harmless_features_do_not_crowd_out_a_rare_insult(spark):
+    random = Random(0)
+    # Both classes quote some 300,000 pairs and skip-grams more often than the made-up insult.
+    passage = prose(random, 120_000)
+    texts = [f"{passage} {n}" for n in range(14)]
+    texts += [f"{prose(random, 10)} {'blarg' * (n % 2)}" for n in range(16)]
+    docs = documents(spark, texts)
+    model = fit_toxicity_model(docs, labels_of(spark, "toxic", [(n, n % 2) for n in range(26)]))
+    found = rows_of(with_toxicity_score(docs.where("doc_id >= 26"), model), "doc_id", "predicted")
+    assert [predicted for _, predicted in found] == [0, 1, 0, 1]
+
+
 def test_labelled_texts_are_bounded_and_settle_nulls_and_repeats(spark):
     docs = documents(spark, [(1, "b"), (1, "a"), (2, None), (3, "c"), (None, "d")])
     labels = labels_of(spark, "toxic", [(1, 0), (1, 1), (2, 1), (3, None), (None, 1), (9, 1)])
