@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.arrays import list_array
+from marketlens.llm.arrays import changes, list_array
 from marketlens.llm.batches import (
     BATCH_BYTES,
     Columns,
@@ -47,6 +47,10 @@ MIN_WORDS_PER_TASK = 250_000
 # A node's vector moves in few batches, and so takes longer steps than the network's parameters.
 VECTOR_RATE_FACTOR = 20
 
+# Changes to the model are shuffled in blocks of so many rows, since Spark pays for each record.
+BLOCK_ROWS = 512
+BLOCK_SCHEMA = "block bigint, n_words bigint, rows binary, moves binary"
+
 
 @dataclass(frozen=True)
 class MaskedModel:
@@ -70,12 +74,16 @@ class MaskedModel:
 
     def slots(self, words: Words) -> np.ndarray:
         """The slot of each word."""
-        hashes = words.vocabulary_hashes().view(np.int64)
-        places = np.searchsorted(self.hashes, hashes)
+        return self.slots_of_hashes(words.vocabulary_hashes().view(np.int64)).take(words.codes)
+
+    def slots_of_hashes(self, hashes: np.ndarray) -> np.ndarray:
+        """The slot of the word with each hash."""
+        order, places = np.argsort(hashes), np.empty(len(hashes), np.intp)
+        places[order] = np.searchsorted(self.hashes, hashes[order])
         listed = places < len(self.hashes)
         listed[listed] = self.hashes[places[listed]] == hashes[listed]
         shared = len(self.hashes) + hashes % (len(self.leaves) - len(self.hashes))
-        return np.where(listed, places, shared)[words.codes]
+        return np.where(listed, places, shared)
 
     def sequence(self, words: Words, slots: np.ndarray) -> tuple[np.ndarray, ...]:
         """The words' leaves with edge marks around every text, their tips, and their places."""
@@ -160,7 +168,6 @@ def _deal_leaves(counts: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
 
 def _train_round(texts: DataFrame, model: MaskedModel, rate: float) -> MaskedModel:
     shared = texts.sparkSession.sparkContext.broadcast(model.arrays())
-    units = [f"unit_{number}" for number in range(EMBEDDING_SIZE)]
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, n_words = MaskedModel(**shared.value), 0
@@ -177,20 +184,13 @@ def _train_round(texts: DataFrame, model: MaskedModel, rate: float) -> MaskedMod
             n_words += len(places)
         if n_words:
             change = _as_rows(sparse.vectors - start.vectors, learner.parameters - start.parameters)
-            moved = np.flatnonzero(change.any(axis=1))
-            columns = [moved, np.full(len(moved), n_words), *change[moved].T]
-            yield pa.record_batch(columns, ["row", "n_words", *units])
-
-    ddl = ", ".join(["row bigint, n_words bigint", *(f"{unit} float" for unit in units)])
-    # Sums of whole numbers do not depend on their order, so a retried task cannot change the model.
-    weight = F.col("n_words") * 100
-    means = [F.sum((F.col(unit) * weight).cast("bigint")) / F.sum(weight) for unit in units]
-    copies = map_slices(texts, train, ddl)
-    averaged = copies.groupBy("row").agg(*(mean.cast("float") for mean in means)).toArrow()
+            yield _as_blocks(change, n_words)
+
+    averaged = _average_copies(map_slices(texts, train, BLOCK_SCHEMA)).toArrow()
     shared.unpersist()
-    moved, *changes = (column.to_numpy() for column in averaged.columns)
+    moved, *moves = (column.to_numpy() for column in averaged.columns)
     rows = _as_rows(model.vectors, model.parameters)
-    rows[moved] += np.column_stack(changes)
+    rows[moved] += np.column_stack(moves)
     vectors, rest = np.split(rows, [len(model.vectors)])
     return replace(model, vectors=vectors, parameters=rest.ravel()[: len(model.parameters)])
 
@@ -201,6 +201,42 @@ def _as_rows(vectors: np.ndarray, parameters: np.ndarray) -> np.ndarray:
     return np.vstack([vectors, padded.reshape(-1, EMBEDDING_SIZE)])
 
 
+def _as_blocks(change: np.ndarray, n_words: int) -> pa.RecordBatch:
+    """For each block with moved rows: their numbers in it, and their moves, packed as bytes."""
+    moved = np.flatnonzero(change.any(axis=1))
+    blocks, rows = np.divmod(moved, BLOCK_ROWS)
+    starts = np.flatnonzero(changes(blocks))
+    columns = {"block": blocks[starts], "n_words": np.full(len(starts), n_words)}
+    for name, values in ("rows", rows.astype(np.int16)), ("moves", change.take(moved, axis=0)):
+        parts = np.split(values, starts)[1:]
+        columns[name] = pa.array([part.tobytes() for part in parts], pa.binary())
+    return pa.record_batch(columns)
+
+
+def _average_copies(blocks: DataFrame) -> DataFrame:
+    """Each `row` and its units' mean moves, weighted by the words of the copies that moved it."""
+    units = [f"unit_{number}" for number in range(EMBEDDING_SIZE)]
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Sums of whole numbers do not depend on their order, so a retry cannot change the model.
+        sums = np.zeros((BLOCK_ROWS, EMBEDDING_SIZE), np.int64)
+        weights = np.zeros(BLOCK_ROWS, np.int64)
+        for batch in batches:
+            for copy in batch.to_pylist():
+                first, weight = copy["block"] * BLOCK_ROWS, copy["n_words"] * 100
+                rows = np.frombuffer(copy["rows"], np.int16).astype(np.intp)
+                moves = np.frombuffer(copy["moves"], np.float32).reshape(-1, EMBEDDING_SIZE)
+                with np.errstate(invalid="raise"):
+                    sums[rows] += (moves.astype(np.float64) * weight).astype(np.int64)
+                weights[rows] += weight
+        moved = np.flatnonzero(weights)
+        means = (sums[moved].T / weights[moved]).astype(np.float32, order="C")
+        yield pa.record_batch([first + moved, *means], ["row", *units])
+
+    ddl = ", ".join(["row bigint", *(f"{unit} float" for unit in units)])
+    return blocks.groupBy("block").applyInArrow(average, ddl)
+
+
 def _batches(places: np.ndarray) -> Iterator[np.ndarray]:
     return (places[start : start + BATCH_WORDS] for start in range(0, len(places), BATCH_WORDS))
 
@@ -219,18 +255,20 @@ def with_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     def score(texts: pa.Array) -> Columns:
         fitted, words = MaskedModel(**shared.value), split_words(texts, lower=True)
-        slots = fitted.slots(words)
+        hashes = words.vocabulary_hashes().view(np.int64)
+        slots, owners = fitted.slots_of_hashes(hashes).take(words.codes), words.text_numbers()
         sequence, tips, places = fitted.sequence(words, slots)
         log_chances = np.zeros(len(sequence))
         network = fitted.parameters, fitted.vectors, fitted.trees
         for masked in _batches(places):
             predicted = WordPass(*network, sequence, tips, masked)
             log_chances[predicted.places] = predicted.log_chances() + predicted.log_lifts()
+            # The next pass can then reuse memory that is still in the processor's cache.
+            del predicted
         per_word = log_chances[places] + fitted.log_shares[slots]
-        sums = np.bincount(words.text_numbers(), per_word, len(texts))
-        rare = slots >= len(fitted.hashes)
-        owners, hashes = words.text_numbers()[rare], words.hashes()[rare].view(np.int64)
-        unlisted = list_array(owners, hashes, len(texts))
+        sums = np.bincount(owners, per_word, len(texts))
+        rare = np.flatnonzero(slots >= len(fitted.hashes))
+        unlisted = list_array(owners[rare], hashes[words.codes[rare]], len(texts))
         return {"n_words": words.counts, "base": sums, "unlisted": unlisted}
 
     key, result = unused_name(), unused_name()

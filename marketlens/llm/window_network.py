@@ -8,7 +8,7 @@ exact probabilities over all leaves for the price of two small softmaxes.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 
@@ -23,6 +23,7 @@ EMBEDDING_SIZE = 12
 HIDDEN_SIZE = 32
 
 CONTEXT = np.array([*range(-REACH, 0), *range(1, REACH + 1)])
+INPUTS_BY_UNIT = np.arange(len(CONTEXT) * EMBEDDING_SIZE).reshape(len(CONTEXT), -1).T.ravel()
 SHAPES = {
     "embeddings": (N_LEAVES + 1, EMBEDDING_SIZE),
     "hidden": (HIDDEN_SIZE, len(CONTEXT) * EMBEDDING_SIZE),
@@ -60,70 +61,83 @@ class Pass:
 
     def __init__(self, parameters: np.ndarray, sequence: np.ndarray, places: np.ndarray) -> None:
         self.weights = weights = layers(parameters)
-        self.places = places[np.argsort(sequence[places], kind="stable")]
-        self.branches, self.twigs = np.divmod(sequence[self.places], FANOUT)
-        self.contexts = sequence[self.places[:, None] + CONTEXT]
+        leaves = sequence.take(places)
+        order = np.argsort(leaves, kind="stable")
+        self.places = places.take(order)
+        self.branches, self.twigs = np.divmod(leaves.take(order), FANOUT)
+        widths = np.bincount(self.branches, minlength=FANOUT)
+        bounds = offsets_of(widths).tolist()
+        self._columns = list(map(slice, bounds, bounds[1:]))
+        self._windows = np.column_stack([self.places + side for side in CONTEXT])
+        self.contexts = sequence.take(self._windows).astype(np.intp)
         self.inputs = self._embed().reshape(len(places), -1)
-        self.hidden = np.maximum(weights["hidden"] @ self.inputs.T + weights["hidden_bias"], 0)
-        self.branch_chances = _softmax(weights["branch"] @ self.hidden + weights["branch_bias"])
-        logits = np.empty_like(self.branch_chances)
-        for branch, columns in self._by_branch():
-            product = weights["leaf"][branch] @ self.hidden[:, columns]
-            np.add(product, weights["leaf_bias"][branch], out=logits[:, columns])
-        self.twig_chances = _softmax(logits)
+
+        self.hidden = hidden = weights["hidden"] @ self.inputs.T
+        hidden += weights["hidden_bias"]
+        hidden.clip(0, np.inf, out=hidden)
+        logits = weights["branch"] @ hidden
+        logits += weights["branch_bias"]
+        self._branch = _Softmax(logits, self.branches)
+        logits = np.empty_like(logits)
+        for matrix, columns in zip(weights["leaf"], self._columns):
+            np.matmul(matrix, hidden[:, columns], out=logits[:, columns])
+        logits += weights["leaf_bias"][:, :, 0].T.repeat(widths, axis=1)
+        self._twig = _Softmax(logits, self.twigs)
 
     def _embed(self) -> np.ndarray:
         return self.weights["embeddings"].take(self.contexts, axis=0)
 
-    def _by_branch(self) -> Iterator[tuple[int, slice]]:
-        bounds = np.searchsorted(self.branches, np.arange(FANOUT + 1)).tolist()
-        return enumerate(map(slice, bounds, bounds[1:]))
-
     def log_chances(self) -> np.ndarray:
         """The log-probability of the true leaf at each of `self.places`."""
-        examples = np.arange(len(self.places))
-        branch = self.branch_chances[self.branches, examples].astype(np.float64)
-        return np.log(branch * self.twig_chances[self.twigs, examples])
+        return np.log(self._branch.chances.astype(np.float64) * self._twig.chances)
 
     def gradient(self) -> np.ndarray:
         """The gradient of the summed negative log-probability, as a flat vector."""
-        return self._backward(0)[0]
+        flat, input_errors = self._backward()
+        slopes, rows = layers(flat)["embeddings"], self.contexts.T.ravel()
+        for unit, errors in enumerate(input_errors):
+            slopes[:, unit] = np.bincount(rows, errors.ravel(), N_LEAVES + 1)
+        return flat
 
-    def _backward(self, other_errors: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
-        """That gradient and the inputs' errors, with `other_errors` added for each context word."""
-        flat, weights = np.empty(BOUNDS[-1], self.hidden.dtype), self.weights
-        slopes, examples = layers(flat), np.arange(len(self.places))
-        branch_errors, twig_errors = self.branch_chances.copy(), self.twig_chances.copy()
-        branch_errors[self.branches, examples] -= 1
-        twig_errors[self.twigs, examples] -= 1
+    def _backward(self) -> tuple[np.ndarray, np.ndarray]:
+        """That gradient but for the embeddings, and the inputs' errors by unit, side and place."""
+        flat, weights = np.zeros(BOUNDS[-1], self.hidden.dtype), self.weights
+        slopes, branch_errors, twig_errors = layers(flat), self._branch.errors, self._twig.errors
 
         slopes["branch"][:] = branch_errors @ self.hidden.T
         slopes["branch_bias"][:, 0] = branch_errors.sum(axis=1)
-        errors = weights["branch"].T @ branch_errors
-        for branch, columns in self._by_branch():
+        errors = np.empty_like(self.hidden)
+        for branch, columns in enumerate(self._columns):
             own = twig_errors[:, columns]
-            slopes["leaf"][branch] = own @ self.hidden[:, columns].T
-            slopes["leaf_bias"][branch, :, 0] = own.sum(axis=1)
-            errors[:, columns] += weights["leaf"][branch].T @ own
+            np.matmul(own, self.hidden[:, columns].T, out=slopes["leaf"][branch])
+            np.add.reduce(own, axis=1, out=slopes["leaf_bias"][branch, :, 0])
+            np.matmul(weights["leaf"][branch].T, own, out=errors[:, columns])
+        errors += weights["branch"].T @ branch_errors
 
         errors *= self.hidden > 0
         slopes["hidden"][:] = errors @ self.inputs
         slopes["hidden_bias"][:, 0] = errors.sum(axis=1)
-        input_errors = (weights["hidden"].T @ errors).reshape(len(CONTEXT), EMBEDDING_SIZE, -1)
-        input_errors += other_errors
-        rows = self.contexts.T.ravel().astype(np.intp)
-        for unit in range(EMBEDDING_SIZE):
-            summed = np.bincount(rows, input_errors[:, unit].ravel(), N_LEAVES + 1)
-            slopes["embeddings"][:, unit] = summed
-        return flat, input_errors
-
-
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    """Normalise each column in place. The floor keeps every chance above 0."""
-    logits -= logits.max(axis=0)
-    chances = np.exp(np.maximum(logits, -40, out=logits), out=logits)
-    chances /= chances.sum(axis=0)
-    return chances
+        by_unit = weights["hidden"].take(INPUTS_BY_UNIT, axis=1)
+        return flat, (by_unit.T @ errors).reshape(EMBEDDING_SIZE, len(CONTEXT), -1)
+
+
+class _Softmax:
+    """The `chances` of each column's true row. It overwrites the logits, to save copies."""
+
+    def __init__(self, logits: np.ndarray, truths: np.ndarray) -> None:
+        logits -= logits.max(axis=0)
+        # The floor keeps every chance above 0.
+        self._powers = np.exp(logits.clip(-40, 0, out=logits), out=logits)
+        self._totals = self._powers.sum(axis=0)
+        self._cells = truths.astype(np.intp) * len(truths) + np.arange(len(truths))
+        self.chances = self._powers.take(self._cells) / self._totals
+
+    @cached_property
+    def errors(self) -> np.ndarray:
+        """The gradient of the negative logs of those chances. Scoring never needs it."""
+        errors = np.divide(self._powers, self._totals, out=self._powers)
+        errors.ravel()[self._cells] = self.chances - 1
+        return errors
 
 
 class Adam:

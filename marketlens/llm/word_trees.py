@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import numpy as np
 
-from marketlens.llm.arrays import dense_codes, offsets_of, ranges, rows_of_items
-from marketlens.llm.window_network import CONTEXT, EMBEDDING_SIZE, N_LEAVES, Pass
+from marketlens.llm.arrays import changes, offsets_of, ranges, rows_of_items
+from marketlens.llm.window_network import CONTEXT, EMBEDDING_SIZE, N_LEAVES, Pass, layers
 
 SUM_OF_CONTEXT = np.tile(np.eye(EMBEDDING_SIZE, dtype=np.float32), (len(CONTEXT), 1))
 
+# So many vectors stay in the processor's cache between being read and being written back.
+CACHED_VECTORS = 2_048
+
 
 class Trees:
     """The trees over slots with these `leaves` and `counts`.
@@ -27,20 +30,34 @@ class Trees:
         self.origins, self.n_nodes = 2 * offsets_of(self.sizes)[:-1], 2 * len(leaves)
         self.tips = np.empty(len(leaves), np.int32)
         self.tips[np.argsort(leaves, kind="stable")] = ranges(self.origins + self.sizes, self.sizes)
-        slots, forks, nodes = self.paths(leaves, self.tips)
+        deepest, widths, forks, nodes = self.paths(leaves, self.tips)
+        slots = _by_step(deepest, widths)
         above, below = (np.bincount(level, counts[slots]) for level in (forks, nodes))
         # For each node, its share of its fork's count.
         self.shares = np.ones(self.n_nodes, np.float32)
         self.shares[nodes] = below[nodes] / above[forks]
 
-    def paths(self, leaves: np.ndarray, tips: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For every step towards one of the `tips`: which one, from what fork, and to what node."""
-        origins = self.origins[leaves]
+    def paths(
+        self, leaves: np.ndarray, tips: np.ndarray
+    ) -> tuple[np.ndarray, list[int], np.ndarray, np.ndarray]:
+        """The `tips` ranked deepest first, the levels' widths, and each step's fork and node.
+
+        Steps come level by level, upwards from the tips. A level of width `n` has one step for each
+        of the `n` deepest tips, so that slices take the place of lookups.
+        """
+        origins = self.origins.take(leaves)
         numbers = tips - origins
-        depths = np.frexp(numbers)[1] - 1
-        owners = rows_of_items(depths)
-        reached, origins = numbers[owners] >> ranges(0, depths), origins[owners]
-        return owners, origins + (reached >> 1), origins + reached
+        depths = np.frexp(numbers)[1].astype(np.int8) - 1
+        deepest = np.argsort(-depths, kind="stable")
+        widths = (len(tips) - np.bincount(depths).cumsum()[:-1]).tolist()
+        reached = _by_step(numbers.take(deepest), widths) >> rows_of_items(widths)
+        origins = _by_step(origins.take(deepest), widths)
+        return deepest, widths, origins + (reached >> 1), origins + reached
+
+
+def _by_step(ranked: np.ndarray, widths: list[int]) -> np.ndarray:
+    """For every step, the value of its path. The values are `ranked` deepest first."""
+    return np.concatenate([ranked[..., :width] for width in (0, *widths)], axis=-1)
 
 
 class WordPass(Pass):
@@ -57,42 +74,83 @@ class WordPass(Pass):
     ) -> None:
         self._vectors, self._trees, self._tips = vectors, trees, tips
         super().__init__(parameters, sequence, places)
-        self._owners, self._forks, nodes = trees.paths(sequence[self.places], tips[self.places])
-        self._around = (self.inputs @ SUM_OF_CONTEXT).take(self._owners, axis=0)
+        targets = sequence.take(self.places), tips.take(self.places)
+        deepest, widths, self._forks, nodes = trees.paths(*targets)
+        bounds = offsets_of(widths).tolist()
+        self._levels = list(zip(widths, map(slice, bounds, bounds[1:])))
+        self._ranks = np.empty_like(deepest)
+        self._ranks[deepest] = np.arange(len(deepest))
+        forked = deepest[: max(widths, default=0)]
+        self._around = around = (self.inputs @ SUM_OF_CONTEXT).take(forked, axis=0)
         self._fork_vectors = vectors.take(self._forks, axis=0)
+        shifts = np.empty(len(nodes), around.dtype)
+        for width, steps in self._levels:
+            np.einsum("ij,ij->i", around[:width], self._fork_vectors[steps], out=shifts[steps])
         self._signs = (nodes & 1).astype(np.float32) * 2 - 1
-        shifts = np.einsum("ij,ij->i", self._around, self._fork_vectors) * self._signs
-        self._shares = shares = trees.shares[nodes]
+        shifts *= self._signs
+        self._shares = shares = trees.shares.take(nodes)
         self._lifts = 1 / (shares + (1 - shares) * np.exp(np.clip(-shifts, -40, 40)))
 
     def _embed(self) -> np.ndarray:
-        self._context_tips = self._tips[self.places[:, None] + CONTEXT]
-        return super()._embed() + self._vectors.take(self._context_tips, axis=0)
+        self._context_tips = self._tips.take(self._windows)
+        inputs = self._vectors.take(self._context_tips, axis=0)
+        inputs += super()._embed()
+        return inputs
 
     def log_lifts(self) -> np.ndarray:
         """At each of `self.places`, the log of P(slot | leaf, context) / P(slot | leaf)."""
-        return np.bincount(self._owners, np.log(self._lifts), len(self.places))
+        logs, sums = np.log(self._lifts), np.zeros(len(self.places))
+        for width, steps in self._levels:
+            sums[:width] += logs[steps]
+        return sums.take(self._ranks)
 
     def gradients(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The gradient of the flat parameters, the distinct nodes in use, and their gradients."""
-        errors = ((self._shares * self._lifts - 1) * self._signs)[:, None]
-        from_forks = _sum_rows(self._owners, errors * self._fork_vectors, len(self.places))
-        flat, input_errors = self._backward(from_forks.T)
+        forks, fork_codes = _distinct(self._forks, self._trees.n_nodes)
+        tips, tip_codes = _distinct(self._context_tips.T.ravel(), self._trees.n_nodes)
+        leaves = np.empty(len(tips), np.intp)
+        leaves[tip_codes] = self.contexts.T.ravel()
+        slopes = np.empty((EMBEDDING_SIZE, len(forks) + len(tips)), self.hidden.dtype)
+        fork_slopes, tip_slopes = slopes[:, : len(forks)], slopes[:, len(forks) :]
+
+        from_forks, step_slopes = self._backward_along_paths()
+        for unit, terms in enumerate(step_slopes):
+            fork_slopes[unit] = np.bincount(fork_codes, terms)
+
+        flat, input_errors = self._backward()
+        # The tips of a leaf are adjacent, and their gradients add up to that of its embedding.
+        starts = np.flatnonzero(changes(leaves))
+        leaf_slopes = np.empty((EMBEDDING_SIZE, len(starts)))
+        for unit, errors in enumerate(input_errors):
+            errors += from_forks[unit]
+            tip_slopes[unit] = sums = np.bincount(tip_codes, errors.ravel())
+            np.add.reduceat(sums, starts, out=leaf_slopes[unit])
+        layers(flat)["embeddings"][leaves[starts]] = leaf_slopes.T
         # A slot that is alone in its leaf needs no vector besides the leaf's embedding.
-        examples, sides = np.nonzero((self._trees.sizes > 1).take(self.contexts))
-        used = np.concatenate([self._forks, self._context_tips[examples, sides]])
-        slopes = np.concatenate([errors * self._around, input_errors[sides, :, examples]])
-        codes = dense_codes(used)
-        nodes = np.empty(codes.max(initial=-1) + 1, np.int64)
-        nodes[codes] = used
-        return flat, nodes, _sum_rows(codes, slopes, len(nodes))
-
-
-def _sum_rows(groups: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
-    sums = np.empty((EMBEDDING_SIZE, n_groups), rows.dtype)
-    for unit in range(EMBEDDING_SIZE):
-        sums[unit] = np.bincount(groups, rows[:, unit], n_groups)
-    return sums.T
+        tip_slopes[:, self._trees.sizes.take(leaves) <= 1] = 0
+        return flat, np.concatenate([forks, tips]), slopes.T
+
+    def _backward_along_paths(self) -> tuple[np.ndarray, np.ndarray]:
+        """By unit: the errors of the summed contexts, and each step's gradient for its fork."""
+        errors = (self._shares * self._lifts - 1) * self._signs
+        sums = np.zeros((len(self.places), EMBEDDING_SIZE))
+        for width, steps in self._levels:
+            # NumPy broadcasts slowly along rows as short as these.
+            terms = errors[steps].repeat(EMBEDDING_SIZE).reshape(width, -1)
+            terms *= self._fork_vectors[steps]
+            sums[:width] += terms
+        slopes = _by_step(self._around.T.copy(), [width for width, _ in self._levels])
+        slopes *= errors
+        return sums.astype(errors.dtype).take(self._ranks, axis=0).T.copy(), slopes
+
+
+def _distinct(nodes: np.ndarray, n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct `nodes` in order, and each node's place among them."""
+    ordered = np.sort(nodes.astype(np.int32, copy=False))
+    distinct = ordered.compress(changes(ordered)).astype(np.intp)
+    places = np.empty(n_nodes, np.min_scalar_type(len(distinct)))
+    places[distinct] = np.arange(len(distinct), dtype=places.dtype)
+    return distinct, places.take(nodes).astype(np.intp)
 
 
 class Adagrad:
@@ -104,7 +162,13 @@ class Adagrad:
 
     def step(self, nodes: np.ndarray, gradients: np.ndarray) -> None:
         """Move some distinct nodes against one batch's gradients."""
-        squares = self._squares[nodes] + np.einsum("ij,ij->i", gradients, gradients)
+        squares = self._squares.take(nodes) + np.einsum("ij,ij->i", gradients, gradients)
         self._squares[nodes] = squares
         moves = gradients * (self._rate / np.sqrt(squares))[:, None]
-        self.vectors[nodes] = self.vectors.take(nodes, axis=0) - moves
+        # Seen as one item, a vector is copied in one piece and not unit by unit.
+        whole = np.dtype((np.void, EMBEDDING_SIZE * self.vectors.itemsize))
+        for start in range(0, len(nodes), CACHED_VECTORS):
+            part = slice(start, start + CACHED_VECTORS)
+            moved = self.vectors.take(nodes[part], axis=0)
+            moved -= np.ascontiguousarray(moves[part])
+            self.vectors.view(whole).put(nodes[part], moved.view(whole))

@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from marketlens.llm import queries
+from marketlens.llm import pseudo_likelihood, queries
+from marketlens.llm.batches import map_slices
 from marketlens.llm.pseudo_likelihood import fit_masked_model, with_pseudo_likelihood
 from marketlens.llm.window_network import BOUNDS, EDGE, FANOUT, N_LEAVES, Pass, layers
-from marketlens.llm.word_trees import EMBEDDING_SIZE, Trees, WordPass
+from marketlens.llm.word_trees import CACHED_VECTORS, EMBEDDING_SIZE, Adagrad, Trees, WordPass
 from marketlens.llm.words import split_words
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing
@@ -139,6 +140,50 @@ def test_words_that_share_a_slot_are_scored_by_their_own_counts(spark):
     assert sum(chances[word] for word in words) == pytest.approx(1, rel=1e-4)
 
 
+def test_training_shuffles_far_fewer_records_than_it_moves_vectors(spark, monkeypatch):
+    outputs = []
+
+    def noting(*arguments):
+        outputs.append(map_slices(*arguments))
+        return outputs[-1]
+
+    monkeypatch.setattr(pseudo_likelihood, "map_slices", noting)
+    corpus = documents(spark, [" ".join(f"word{n % 5_000}" for n in range(20_000))])
+    n_moved = fit_masked_model(corpus, n_rounds=1).vectors.any(axis=1).sum()
+    assert n_moved > 5_000 and 0 < outputs[-1].count() < n_moved / 50
+
+
+def test_a_row_is_averaged_by_the_words_of_the_copies_that_moved_it(spark, set_conf):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    random, n_words = np.random.default_rng(3), np.array([30_000, 500, 70_000, 1_000, 9_000])
+    moved = random.random((len(n_words), 2 * pseudo_likelihood.BLOCK_ROWS + 7)) < 0.4
+    moved[-1] = False
+    moves = random.normal(size=(*moved.shape, EMBEDDING_SIZE)).astype(np.float32) * moved[..., None]
+    copies = list(map(pseudo_likelihood._as_blocks, moves, n_words))
+
+    def averaged(copies):
+        blocks = spark.createDataFrame(pa.Table.from_batches(copies))
+        return np.array(sorted(pseudo_likelihood._average_copies(blocks).collect()))
+
+    means, rows = averaged(copies), np.flatnonzero(moved.any(axis=0))
+    wanted = np.tensordot(n_words, moves, 1)[rows] / (n_words @ moved)[rows, None]
+    assert np.array_equal(means[:, 0], rows) and np.allclose(means[:, 1:], wanted, atol=2e-5)
+    assert np.array_equal(means, averaged(copies[::-1]))
+
+
+def test_a_step_moves_each_given_vector_at_its_own_rate_and_no_other():
+    random = np.random.default_rng(4)
+    wanted = random.normal(size=(4 * CACHED_VECTORS, EMBEDDING_SIZE)).astype(np.float32)
+    learner, squares = Adagrad(wanted, 0.2), np.ones(len(wanted))
+    for n_nodes in (2 * CACHED_VECTORS + 1, 0, CACHED_VECTORS):
+        nodes = random.permutation(len(wanted))[:n_nodes]
+        slopes = random.normal(size=(EMBEDDING_SIZE, n_nodes)).astype(np.float32).T
+        learner.step(nodes, slopes)
+        squares[nodes] += (slopes**2).sum(axis=1)
+        wanted[nodes] -= 0.2 * slopes / np.sqrt(squares[nodes, None])
+    assert np.allclose(learner.vectors, wanted, atol=1e-6)
+
+
 def test_odd_rows_and_an_empty_corpus(spark):
     untrained = fit_masked_model(documents(spark, []))
     docs = documents(spark, [*ODD_TEXTS, prose(Random(0), 400_000), (3, "one")])
