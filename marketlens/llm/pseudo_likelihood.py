@@ -11,17 +11,18 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.arrays import changes, list_array
+from marketlens.llm.arrays import changes, list_array, offsets_of, rows_of_items
 from marketlens.llm.batches import (
     BATCH_BYTES,
     Columns,
-    from_text,
+    from_slices,
     map_slices,
     text_or_empty,
     unused_name,
@@ -35,8 +36,9 @@ from marketlens.llm.window_network import (
     Adam,
     initial_parameters,
 )
+from marketlens.llm.word_hashes import hash_words
 from marketlens.llm.word_trees import Adagrad, Trees, WordPass
-from marketlens.llm.words import Words, split_words
+from marketlens.llm.words import Words
 from marketlens.session import materialize
 
 BATCH_WORDS = 4_096
@@ -51,6 +53,9 @@ VECTOR_RATE_FACTOR = 20
 BLOCK_ROWS = 512
 BLOCK_SCHEMA = "block bigint, n_words bigint, rows binary, moves binary"
 
+# A task packs so many rows at a time, since each step of packing copies them.
+PACKED_ROWS = 16 * BLOCK_ROWS
+
 
 @dataclass(frozen=True)
 class MaskedModel:
@@ -78,16 +83,32 @@ class MaskedModel:
 
     def slots_of_hashes(self, hashes: np.ndarray) -> np.ndarray:
         """The slot of the word with each hash."""
-        order, places = np.argsort(hashes), np.empty(len(hashes), np.intp)
-        places[order] = np.searchsorted(self.hashes, hashes[order])
-        listed = places < len(self.hashes)
-        listed[listed] = self.hashes[places[listed]] == hashes[listed]
-        shared = len(self.hashes) + hashes % (len(self.leaves) - len(self.hashes))
-        return np.where(listed, places, shared)
-
-    def sequence(self, words: Words, slots: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The words' leaves with edge marks around every text, their tips, and their places."""
-        places, size = words.padded_places(REACH)
+        listed, firsts, shift = self._directory
+        slots = firsts.take((hashes >> shift) + len(firsts) // 2).astype(np.intp)
+        behind = unsure = np.flatnonzero(listed.take(slots) != hashes)
+        while len(behind := behind[listed.take(slots[behind]) < hashes[behind]]):
+            slots[behind] += 1
+        slots[unsure[listed.take(slots[unsure]) != hashes[unsure]]] = len(self.hashes)
+        shared = np.flatnonzero(slots == len(self.hashes))
+        slots[shared] += hashes[shared] % (len(self.leaves) - len(self.hashes))
+        return slots
+
+    @cached_property
+    def _directory(self) -> tuple[np.ndarray, np.ndarray, int]:
+        """The hashes with an end mark, where each prefix starts in them, and the shift to a prefix.
+
+        Hashes spread evenly and prefixes outnumber them, so most words are found at the first try.
+        """
+        listed = np.append(self.hashes, np.iinfo(np.int64).max)
+        n_bits = len(listed).bit_length()
+        prefixes = (listed >> (64 - n_bits)) + (1 << (n_bits - 1))
+        return listed, offsets_of(np.bincount(prefixes))[:-1].astype(np.int32), 64 - n_bits
+
+    def sequence(self, counts: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For texts of `counts` words: the leaves between edge marks, the tips, the places."""
+        places = np.arange(len(slots))
+        places += np.repeat(REACH * np.arange(1, len(counts) + 1), counts)
+        size = len(slots) + REACH * (len(counts) + 1)
         sequence, tips = np.full(size, EDGE, np.int16), np.zeros(size, np.int32)
         sequence[places], tips[places] = self.leaves[slots], self.trees.tips[slots]
         return sequence, tips, places
@@ -134,12 +155,11 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = split_words(batch["text"], lower=True)
-            hashes = words.vocabulary_hashes().view(np.int64)
-            yield pa.record_batch({"word": hashes, "uses": np.bincount(words.codes)})
+            hashes, uses = np.unique(hash_words(batch["text"])[0], return_counts=True)
+            yield pa.record_batch({"word": hashes, "uses": uses})
 
-    partial = map_slices(texts, count, "word bigint, uses bigint", BATCH_BYTES)
-    return materialize(partial.groupBy("word").agg(F.sum("uses").alias("uses")))
+    by_slice = map_slices(texts, count, "word bigint, uses bigint", BATCH_BYTES)
+    return materialize(by_slice.groupBy("word").agg(F.sum("uses").alias("uses")))
 
 
 def _count_slots(counts: DataFrame, n_listed: int, n_shared: int) -> tuple[np.ndarray, ...]:
@@ -174,17 +194,17 @@ def _train_round(texts: DataFrame, model: MaskedModel, rate: float) -> MaskedMod
         learner, random = Adam(start.parameters, rate), np.random.default_rng(0)
         sparse = Adagrad(start.vectors, rate * VECTOR_RATE_FACTOR)
         for batch in batches:
-            words = split_words(batch["text"], lower=True)
-            sequence, tips, places = start.sequence(words, start.slots(words))
+            hashes, counts = hash_words(batch["text"])
+            sequence, tips, places = start.sequence(counts, start.slots_of_hashes(hashes))
             for masked in _batches(random.permutation(places)):
                 network = learner.parameters, sparse.vectors, start.trees
                 gradient, nodes, slopes = WordPass(*network, sequence, tips, masked).gradients()
-                learner.step(gradient)
                 sparse.step(nodes, slopes)
+                learner.step(gradient)
             n_words += len(places)
         if n_words:
-            change = _as_rows(sparse.vectors - start.vectors, learner.parameters - start.parameters)
-            yield _as_blocks(change, n_words)
+            trained = replace(start, parameters=learner.parameters, vectors=sparse.vectors)
+            yield from _packed_changes(start, trained, n_words)
 
     averaged = _average_copies(map_slices(texts, train, BLOCK_SCHEMA)).toArrow()
     shared.unpersist()
@@ -201,10 +221,22 @@ def _as_rows(vectors: np.ndarray, parameters: np.ndarray) -> np.ndarray:
     return np.vstack([vectors, padded.reshape(-1, EMBEDDING_SIZE)])
 
 
-def _as_blocks(change: np.ndarray, n_words: int) -> pa.RecordBatch:
+def _packed_changes(
+    start: MaskedModel, trained: MaskedModel, n_words: int
+) -> Iterator[pa.RecordBatch]:
+    """What training has changed, `_as_blocks`, without another copy of the whole model."""
+    for first in range(0, len(start.vectors), PACKED_ROWS):
+        rows = slice(first, first + PACKED_ROWS)
+        change = trained.vectors[rows] - start.vectors[rows]
+        if rows.stop >= len(start.vectors):
+            change = _as_rows(change, trained.parameters - start.parameters)
+        yield _as_blocks(change, n_words, first)
+
+
+def _as_blocks(change: np.ndarray, n_words: int, first_row: int = 0) -> pa.RecordBatch:
     """For each block with moved rows: their numbers in it, and their moves, packed as bytes."""
     moved = np.flatnonzero(change.any(axis=1))
-    blocks, rows = np.divmod(moved, BLOCK_ROWS)
+    blocks, rows = np.divmod(first_row + moved, BLOCK_ROWS)
     starts = np.flatnonzero(changes(blocks))
     columns = {"block": blocks[starts], "n_words": np.full(len(starts), n_words)}
     for name, values in ("rows", rows.astype(np.int16)), ("moves", change.take(moved, axis=0)):
@@ -253,11 +285,10 @@ def with_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.arrays())
 
-    def score(texts: pa.Array) -> Columns:
-        fitted, words = MaskedModel(**shared.value), split_words(texts, lower=True)
-        hashes = words.vocabulary_hashes().view(np.int64)
-        slots, owners = fitted.slots_of_hashes(hashes).take(words.codes), words.text_numbers()
-        sequence, tips, places = fitted.sequence(words, slots)
+    def score(fitted: MaskedModel, texts: pa.Array) -> Columns:
+        hashes, counts = hash_words(texts)
+        slots, owners = fitted.slots_of_hashes(hashes), rows_of_items(counts)
+        sequence, tips, places = fitted.sequence(counts, slots)
         log_chances = np.zeros(len(sequence))
         network = fitted.parameters, fitted.vectors, fitted.trees
         for masked in _batches(places):
@@ -268,12 +299,13 @@ def with_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
         per_word = log_chances[places] + fitted.log_shares[slots]
         sums = np.bincount(owners, per_word, len(texts))
         rare = np.flatnonzero(slots >= len(fitted.hashes))
-        unlisted = list_array(owners[rare], hashes[words.codes[rare]], len(texts))
-        return {"n_words": words.counts, "base": sums, "unlisted": unlisted}
+        unlisted = list_array(owners[rare], hashes[rare], len(texts))
+        return {"n_words": counts, "base": sums, "unlisted": unlisted}
 
     key, result = unused_name(), unused_name()
     keyed = docs.withColumn(key, F.unhex(F.sha2(text_or_empty(), 256)))
-    parts = from_text(score, "n_words bigint, base double, unlisted array<bigint>")
+    ddl = "n_words bigint, base double, unlisted array<bigint>"
+    parts = from_slices(lambda: partial(score, MaskedModel(**shared.value)), ddl, text_or_empty())
     distinct = with_fields(keyed.select(key, "text"), parts).drop("text").dropDuplicates([key])
     scored = _with_log_counts(distinct, model.unlisted)
     total = F.col("base") + F.col("log_counts")

@@ -8,7 +8,7 @@ exact probabilities over all leaves for the price of two small softmaxes.
 from __future__ import annotations
 
 import math
-from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 
@@ -35,6 +35,9 @@ SHAPES = {
 }
 BOUNDS = offsets_of([math.prod(shape) for shape in SHAPES.values()]).tolist()
 
+# BLAS multiplies so few columns where they lie, and copies them first if there are more.
+TILE_COLUMNS = 256
+
 
 def layers(parameters: np.ndarray) -> dict[str, np.ndarray]:
     """Views of a flat parameter vector, one for each of the `SHAPES`."""
@@ -53,72 +56,98 @@ def initial_parameters(leaf_counts: np.ndarray) -> np.ndarray:
     return parameters
 
 
+def runs(widths: list[int]) -> list[slice]:
+    """Adjacent slices of these widths."""
+    bounds = [0, *accumulate(widths)]
+    return list(map(slice, bounds, bounds[1:]))
+
+
+def product(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """`matrix @ columns`, tile by tile if the columns fill whole tiles."""
+    if columns.shape[1] % TILE_COLUMNS:
+        return matrix @ columns
+    result = np.empty((len(matrix), columns.shape[1]), np.result_type(matrix, columns))
+    tiles, out = (x.reshape(len(x), -1, TILE_COLUMNS).swapaxes(0, 1) for x in (columns, result))
+    np.matmul(np.asfortranarray(matrix), tiles, out=out)
+    return result
+
+
 class Pass:
     """The network applied to the masked `places` of a padded sequence of leaves.
 
-    Examples are columns, sorted by branch, so that each branch takes one matrix product.
+    Examples are columns, sorted by branch, so that each branch takes one matrix product. No layer
+    is kept beyond its use, so that the next one reuses memory that is in the processor's cache.
     """
 
     def __init__(self, parameters: np.ndarray, sequence: np.ndarray, places: np.ndarray) -> None:
-        self.weights = weights = layers(parameters)
+        self.weights, self._sequence = layers(parameters), sequence
         leaves = sequence.take(places)
         order = np.argsort(leaves, kind="stable")
-        self.places = places.take(order)
-        self.branches, self.twigs = np.divmod(leaves.take(order), FANOUT)
-        widths = np.bincount(self.branches, minlength=FANOUT)
-        bounds = offsets_of(widths).tolist()
-        self._columns = list(map(slice, bounds, bounds[1:]))
-        self._windows = np.column_stack([self.places + side for side in CONTEXT])
-        self.contexts = sequence.take(self._windows).astype(np.intp)
+        self.places, self.leaves = places.take(order), leaves.take(order).astype(np.intp)
+        self.branches = self.leaves // FANOUT
+        self._widths = np.bincount(self.branches, minlength=FANOUT)
+        self._columns = runs(self._widths.tolist())
+        self._windows = CONTEXT[:, None] + self.places
         self.inputs = self._embed().reshape(len(places), -1)
 
-        self.hidden = hidden = weights["hidden"] @ self.inputs.T
-        hidden += weights["hidden_bias"]
-        hidden.clip(0, np.inf, out=hidden)
-        logits = weights["branch"] @ hidden
-        logits += weights["branch_bias"]
-        self._branch = _Softmax(logits, self.branches)
-        logits = np.empty_like(logits)
-        for matrix, columns in zip(weights["leaf"], self._columns):
-            np.matmul(matrix, hidden[:, columns], out=logits[:, columns])
-        logits += weights["leaf_bias"][:, :, 0].T.repeat(widths, axis=1)
-        self._twig = _Softmax(logits, self.twigs)
-
     def _embed(self) -> np.ndarray:
-        return self.weights["embeddings"].take(self.contexts, axis=0)
+        return self.weights["embeddings"].take(self._sequence.take(self._windows).T, axis=0)
+
+    def _hidden(self) -> np.ndarray:
+        hidden = product(self.weights["hidden"], self.inputs.T)
+        hidden += self.weights["hidden_bias"]
+        return hidden.clip(0, np.inf, out=hidden)
+
+    def _branch(self, hidden: np.ndarray) -> _Softmax:
+        logits = product(self.weights["branch"], hidden)
+        logits += self.weights["branch_bias"]
+        return _Softmax(logits, self.branches)
+
+    def _twig(self, hidden: np.ndarray) -> _Softmax:
+        logits = np.empty_like(hidden)
+        for matrix, columns in zip(self.weights["leaf"], self._columns):
+            np.matmul(matrix, hidden[:, columns], out=logits[:, columns])
+        logits += self.weights["leaf_bias"][:, :, 0].T.repeat(self._widths, axis=1)
+        return _Softmax(logits, self.leaves - FANOUT * self.branches)
 
     def log_chances(self) -> np.ndarray:
         """The log-probability of the true leaf at each of `self.places`."""
-        return np.log(self._branch.chances.astype(np.float64) * self._twig.chances)
+        hidden = self._hidden()
+        return np.log(self._branch(hidden).chances.astype(np.float64) * self._twig(hidden).chances)
 
     def gradient(self) -> np.ndarray:
         """The gradient of the summed negative log-probability, as a flat vector."""
         flat, input_errors = self._backward()
-        slopes, rows = layers(flat)["embeddings"], self.contexts.T.ravel()
+        slopes, rows = layers(flat)["embeddings"], self._sequence.take(self._windows).ravel()
         for unit, errors in enumerate(input_errors):
             slopes[:, unit] = np.bincount(rows, errors.ravel(), N_LEAVES + 1)
         return flat
 
     def _backward(self) -> tuple[np.ndarray, np.ndarray]:
         """That gradient but for the embeddings, and the inputs' errors by unit, side and place."""
-        flat, weights = np.zeros(BOUNDS[-1], self.hidden.dtype), self.weights
-        slopes, branch_errors, twig_errors = layers(flat), self._branch.errors, self._twig.errors
-
-        slopes["branch"][:] = branch_errors @ self.hidden.T
-        slopes["branch_bias"][:, 0] = branch_errors.sum(axis=1)
-        errors = np.empty_like(self.hidden)
+        hidden, weights = self._hidden(), self.weights
+        flat = np.zeros(BOUNDS[-1], hidden.dtype)
+        slopes, logit_errors = layers(flat), self._branch(hidden).into_errors()
+        np.matmul(logit_errors, hidden.T, out=slopes["branch"])
+        slopes["branch_bias"][:, 0] = logit_errors.sum(axis=1)
+        errors = product(weights["branch"].T, logit_errors)
+        del logit_errors
+
+        logit_errors, active = self._twig(hidden).into_errors(), hidden > 0
         for branch, columns in enumerate(self._columns):
-            own = twig_errors[:, columns]
-            np.matmul(own, self.hidden[:, columns].T, out=slopes["leaf"][branch])
+            own, units = logit_errors[:, columns], hidden[:, columns]
+            np.matmul(own, units.T, out=slopes["leaf"][branch])
             np.add.reduce(own, axis=1, out=slopes["leaf_bias"][branch, :, 0])
-            np.matmul(weights["leaf"][branch].T, own, out=errors[:, columns])
-        errors += weights["branch"].T @ branch_errors
+            # These units have had their last use, and give way to their errors.
+            np.matmul(weights["leaf"][branch].T, own, out=units)
+        errors += hidden
+        del logit_errors, hidden, own, units
 
-        errors *= self.hidden > 0
-        slopes["hidden"][:] = errors @ self.inputs
+        errors *= active
+        np.matmul(errors, self.inputs, out=slopes["hidden"])
         slopes["hidden_bias"][:, 0] = errors.sum(axis=1)
         by_unit = weights["hidden"].take(INPUTS_BY_UNIT, axis=1)
-        return flat, (by_unit.T @ errors).reshape(EMBEDDING_SIZE, len(CONTEXT), -1)
+        return flat, product(by_unit.T, errors).reshape(EMBEDDING_SIZE, len(CONTEXT), -1)
 
 
 class _Softmax:
@@ -129,14 +158,13 @@ class _Softmax:
         # The floor keeps every chance above 0.
         self._powers = np.exp(logits.clip(-40, 0, out=logits), out=logits)
         self._totals = self._powers.sum(axis=0)
-        self._cells = truths.astype(np.intp) * len(truths) + np.arange(len(truths))
-        self.chances = self._powers.take(self._cells) / self._totals
+        self._cells = truths, np.arange(len(truths))
+        self.chances = self._powers[self._cells] / self._totals
 
-    @cached_property
-    def errors(self) -> np.ndarray:
-        """The gradient of the negative logs of those chances. Scoring never needs it."""
+    def into_errors(self) -> np.ndarray:
+        """The gradient of the negative logs of those chances, which uses the softmax up."""
         errors = np.divide(self._powers, self._totals, out=self._powers)
-        errors.ravel()[self._cells] = self.chances - 1
+        errors[self._cells] = self.chances - 1
         return errors
 
 

@@ -10,10 +10,20 @@ from __future__ import annotations
 
 import numpy as np
 
-from marketlens.llm.arrays import changes, offsets_of, ranges, rows_of_items
-from marketlens.llm.window_network import CONTEXT, EMBEDDING_SIZE, N_LEAVES, Pass, layers
-
-SUM_OF_CONTEXT = np.tile(np.eye(EMBEDDING_SIZE, dtype=np.float32), (len(CONTEXT), 1))
+from marketlens.llm.arrays import changes, offsets_of, ranges
+from marketlens.llm.window_network import (
+    CONTEXT,
+    EDGE,
+    EMBEDDING_SIZE,
+    N_LEAVES,
+    Pass,
+    layers,
+    runs,
+)
+
+# NumPy is slow along rows as short as a vector, so products with these transpose and sum them.
+IDENTITY = np.eye(EMBEDDING_SIZE, dtype=np.float32)
+SUM_OF_CONTEXT = np.tile(IDENTITY, (len(CONTEXT), 1))
 
 # So many vectors stay in the processor's cache between being read and being written back.
 CACHED_VECTORS = 2_048
@@ -45,104 +55,146 @@ class Trees:
         Steps come level by level, upwards from the tips. A level of width `n` has one step for each
         of the `n` deepest tips, so that slices take the place of lookups.
         """
-        origins = self.origins.take(leaves)
+        origins = self.origins.astype(np.int32).take(leaves)
         numbers = tips - origins
         depths = np.frexp(numbers)[1].astype(np.int8) - 1
         deepest = np.argsort(-depths, kind="stable")
         widths = (len(tips) - np.bincount(depths).cumsum()[:-1]).tolist()
-        reached = _by_step(numbers.take(deepest), widths) >> rows_of_items(widths)
+        reached = _by_step(numbers.take(deepest), widths)
+        reached >>= np.arange(len(widths), dtype=np.int32).repeat(widths)
         origins = _by_step(origins.take(deepest), widths)
         return deepest, widths, origins + (reached >> 1), origins + reached
 
+    def leaves_of(self, tips: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The leaves of some sorted `tips`, where each leaf's tips start, and how many they are."""
+        # Node 0 is in no tree, and stands for the edge of a text.
+        ends = tips.searchsorted(self.origins + 1)
+        starts = np.concatenate([[0], ends[:-1]])
+        used = np.flatnonzero(ends > starts)
+        return np.where(used, used - 1, EDGE), starts.take(used), (ends - starts).take(used)
+
 
 def _by_step(ranked: np.ndarray, widths: list[int]) -> np.ndarray:
     """For every step, the value of its path. The values are `ranked` deepest first."""
-    return np.concatenate([ranked[..., :width] for width in (0, *widths)], axis=-1)
+    return np.concatenate([ranked[:width] for width in (0, *widths)])
 
 
-class WordPass(Pass):
-    """A `Pass` that reads and predicts slots. `tips` has their tips, laid out like `sequence`."""
+class _Walk:
+    """The steps on the paths to some tips, and the `lifts` that the context gives their odds."""
 
     def __init__(
         self,
-        parameters: np.ndarray,
         vectors: np.ndarray,
         trees: Trees,
-        sequence: np.ndarray,
+        leaves: np.ndarray,
         tips: np.ndarray,
-        places: np.ndarray,
+        around: np.ndarray,
     ) -> None:
-        self._vectors, self._trees, self._tips = vectors, trees, tips
-        super().__init__(parameters, sequence, places)
-        targets = sequence.take(self.places), tips.take(self.places)
-        deepest, widths, self._forks, nodes = trees.paths(*targets)
-        bounds = offsets_of(widths).tolist()
-        self._levels = list(zip(widths, map(slice, bounds, bounds[1:])))
+        deepest, widths, self.forks, nodes = trees.paths(leaves, tips)
+        self._levels = list(zip(widths, runs(widths)))
         self._ranks = np.empty_like(deepest)
         self._ranks[deepest] = np.arange(len(deepest))
-        forked = deepest[: max(widths, default=0)]
-        self._around = around = (self.inputs @ SUM_OF_CONTEXT).take(forked, axis=0)
-        self._fork_vectors = vectors.take(self._forks, axis=0)
+        self._signs = (2 * (nodes & 1) - 1).astype(np.float32)
+        self._shares = shares = trees.shares.take(nodes)
+        self._around = around = around.take(deepest[: max(widths, default=0)], axis=0)
+        self._fork_vectors = vectors.take(self.forks, axis=0)
         shifts = np.empty(len(nodes), around.dtype)
         for width, steps in self._levels:
             np.einsum("ij,ij->i", around[:width], self._fork_vectors[steps], out=shifts[steps])
-        self._signs = (nodes & 1).astype(np.float32) * 2 - 1
         shifts *= self._signs
-        self._shares = shares = trees.shares.take(nodes)
         self._lifts = 1 / (shares + (1 - shares) * np.exp(np.clip(-shifts, -40, 40)))
 
-    def _embed(self) -> np.ndarray:
-        self._context_tips = self._tips.take(self._windows)
-        inputs = self._vectors.take(self._context_tips, axis=0)
-        inputs += super()._embed()
-        return inputs
-
     def log_lifts(self) -> np.ndarray:
-        """At each of `self.places`, the log of P(slot | leaf, context) / P(slot | leaf)."""
-        logs, sums = np.log(self._lifts), np.zeros(len(self.places))
+        """For each tip, the summed logs of the lifts on its path."""
+        logs, sums = np.log(self._lifts).astype(np.float64), np.zeros(len(self._ranks))
         for width, steps in self._levels:
             sums[:width] += logs[steps]
         return sums.take(self._ranks)
 
+    def into_errors(self) -> tuple[np.ndarray, np.ndarray]:
+        """By unit: the errors of the summed contexts, and each step's gradient for its fork.
+
+        The gradients overwrite the vectors that were read, which uses the walk up.
+        """
+        errors = (self._shares * self._lifts - 1) * self._signs
+        sums = np.zeros((len(self._around) + 1, EMBEDDING_SIZE))
+        for width, steps in self._levels:
+            terms = errors[steps].repeat(EMBEDDING_SIZE).reshape(width, -1)
+            terms *= self._fork_vectors[steps]
+            sums[:width] += terms
+        # Tips without a fork rank last, and all get the spare row of zeros.
+        sums = IDENTITY @ sums.astype(errors.dtype).take(self._ranks, axis=0, mode="clip").T
+        slopes, around = self._fork_vectors.reshape(EMBEDDING_SIZE, -1), IDENTITY @ self._around.T
+        for width, steps in self._levels:
+            np.multiply(around[:, :width], errors[steps], out=slopes[:, steps])
+        return sums, slopes
+
+
+class WordPass(Pass):
+    """A `Pass` that reads and predicts slots. `tips` has their tips, laid out like `sequence`."""
+
+    def __init__(
+        self,
+        parameters: np.ndarray,
+        vectors: np.ndarray,
+        trees: Trees,
+        sequence: np.ndarray,
+        tips: np.ndarray,
+        places: np.ndarray,
+    ) -> None:
+        self._vectors, self._trees, self._tips = vectors, trees, tips
+        super().__init__(parameters, sequence, places)
+        # The commonest words come first. They are alone in their leaves, and have no path to walk.
+        self._forked = slice(np.argmax(trees.sizes.take(self.leaves) > 1), None)
+        self._around = self.inputs[self._forked] @ SUM_OF_CONTEXT
+
+    def _embed(self) -> np.ndarray:
+        """Look up each distinct slot once, however many contexts it is in."""
+        first, end = self._windows[0].min(), self._windows[-1].max() + 1
+        # Words in reading order share their contexts, so their stretch of text is less to sort.
+        if end - first < self._windows.size:
+            tips, codes = _distinct(self._tips[first:end], self._trees.n_nodes)
+            codes = codes.take(self._windows.ravel() - first)
+        else:
+            tips, codes = _distinct(self._tips.take(self._windows.ravel()), self._trees.n_nodes)
+        leaves, starts, counts = self._trees.leaves_of(tips)
+        self._context = tips, codes, leaves, starts
+        embedded = self._vectors.take(tips, axis=0)
+        embedded += self.weights["embeddings"].take(leaves, axis=0).repeat(counts, axis=0)
+        return embedded.take(np.column_stack(np.split(codes, len(CONTEXT))), axis=0)
+
+    def _walk(self) -> _Walk:
+        targets = self.leaves[self._forked], self._tips.take(self.places[self._forked])
+        return _Walk(self._vectors, self._trees, *targets, self._around)
+
+    def log_lifts(self) -> np.ndarray:
+        """At each of `self.places`, the log of P(slot | leaf, context) / P(slot | leaf)."""
+        return np.concatenate([np.zeros(self._forked.start), self._walk().log_lifts()])
+
     def gradients(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The gradient of the flat parameters, the distinct nodes in use, and their gradients."""
-        forks, fork_codes = _distinct(self._forks, self._trees.n_nodes)
-        tips, tip_codes = _distinct(self._context_tips.T.ravel(), self._trees.n_nodes)
-        leaves = np.empty(len(tips), np.intp)
-        leaves[tip_codes] = self.contexts.T.ravel()
-        slopes = np.empty((EMBEDDING_SIZE, len(forks) + len(tips)), self.hidden.dtype)
+        flat, input_errors = self._backward()
+        walk, (tips, codes, leaves, starts) = self._walk(), self._context
+        from_forks, step_slopes = walk.into_errors()
+        forks, fork_codes = _distinct(walk.forks, self._trees.n_nodes)
+        slopes = np.empty((EMBEDDING_SIZE, len(forks) + len(tips)), flat.dtype)
         fork_slopes, tip_slopes = slopes[:, : len(forks)], slopes[:, len(forks) :]
-
-        from_forks, step_slopes = self._backward_along_paths()
         for unit, terms in enumerate(step_slopes):
             fork_slopes[unit] = np.bincount(fork_codes, terms)
 
-        flat, input_errors = self._backward()
-        # The tips of a leaf are adjacent, and their gradients add up to that of its embedding.
-        starts = np.flatnonzero(changes(leaves))
+        # A slot that is alone in its leaf needs no vector besides the leaf's embedding.
+        alone = starts[self._trees.sizes.take(leaves) <= 1]
         leaf_slopes = np.empty((EMBEDDING_SIZE, len(starts)))
         for unit, errors in enumerate(input_errors):
-            errors += from_forks[unit]
-            tip_slopes[unit] = sums = np.bincount(tip_codes, errors.ravel())
+            errors[:, self._forked] += from_forks[unit]
+            sums = np.bincount(codes, errors.ravel(), len(tips))
+            # The tips of a leaf are adjacent, and their gradients add up to that of its embedding.
             np.add.reduceat(sums, starts, out=leaf_slopes[unit])
-        layers(flat)["embeddings"][leaves[starts]] = leaf_slopes.T
-        # A slot that is alone in its leaf needs no vector besides the leaf's embedding.
-        tip_slopes[:, self._trees.sizes.take(leaves) <= 1] = 0
+            sums[alone] = 0
+            tip_slopes[unit] = sums
+        layers(flat)["embeddings"][leaves] = leaf_slopes.T
         return flat, np.concatenate([forks, tips]), slopes.T
 
-    def _backward_along_paths(self) -> tuple[np.ndarray, np.ndarray]:
-        """By unit: the errors of the summed contexts, and each step's gradient for its fork."""
-        errors = (self._shares * self._lifts - 1) * self._signs
-        sums = np.zeros((len(self.places), EMBEDDING_SIZE))
-        for width, steps in self._levels:
-            # NumPy broadcasts slowly along rows as short as these.
-            terms = errors[steps].repeat(EMBEDDING_SIZE).reshape(width, -1)
-            terms *= self._fork_vectors[steps]
-            sums[:width] += terms
-        slopes = _by_step(self._around.T.copy(), [width for width, _ in self._levels])
-        slopes *= errors
-        return sums.astype(errors.dtype).take(self._ranks, axis=0).T.copy(), slopes
-
 
 def _distinct(nodes: np.ndarray, n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct `nodes` in order, and each node's place among them."""
@@ -164,11 +216,11 @@ class Adagrad:
         """Move some distinct nodes against one batch's gradients."""
         squares = self._squares.take(nodes) + np.einsum("ij,ij->i", gradients, gradients)
         self._squares[nodes] = squares
-        moves = gradients * (self._rate / np.sqrt(squares))[:, None]
+        rates = self._rate / np.sqrt(squares)
         # Seen as one item, a vector is copied in one piece and not unit by unit.
         whole = np.dtype((np.void, EMBEDDING_SIZE * self.vectors.itemsize))
         for start in range(0, len(nodes), CACHED_VECTORS):
             part = slice(start, start + CACHED_VECTORS)
             moved = self.vectors.take(nodes[part], axis=0)
-            moved -= np.ascontiguousarray(moves[part])
+            moved -= (gradients[part] * rates[part, None]) @ IDENTITY
             self.vectors.view(whole).put(nodes[part], moved.view(whole))

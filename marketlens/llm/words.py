@@ -70,15 +70,21 @@ class Words:
         return places, len(self.codes) + gap * (len(self.counts) + 1)
 
 
-def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, lower: bool = False) -> Words:
-    """Take the longest runs of `word_bytes` as words. `lower` folds A to Z and nothing else."""
+def word_spans(
+    texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE
+) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """The joined texts, where each word starts and ends in them, and the bounds of the texts."""
     pieces = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     origins = offsets_of(np.fromiter(map(len, pieces), np.int64, len(pieces)) + 1) + 1
     joined = b"\n".join([b"", *pieces, b""])
     inside = np.frombuffer(joined.translate(word_bytes.tobytes()), bool)
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    starts, ends = edges[0::2], edges[1::2]
+    return joined, edges[0::2], edges[1::2], origins
+
 
+def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, lower: bool = False) -> Words:
+    """Take the longest runs of `word_bytes` as words. `lower` folds A to Z and nothing else."""
+    joined, starts, ends, origins = word_spans(texts, word_bytes)
     separators = np.flatnonzero(~word_bytes).astype(np.uint8).tobytes()
     spelled = joined.translate(bytes(range(256)).lower() if lower else None, separators)
     buffers = pa.py_buffer(offsets_of(ends - starts)), pa.py_buffer(spelled)

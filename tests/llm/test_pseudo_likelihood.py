@@ -1,10 +1,13 @@
 """The window network's arithmetic, and what the trained model makes of held-out texts."""
 
+import tracemalloc
+from dataclasses import replace
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from marketlens.llm import pseudo_likelihood, queries
 from marketlens.llm.batches import map_slices
@@ -153,6 +156,69 @@ def test_training_shuffles_far_fewer_records_than_it_moves_vectors(spark, monkey
     assert n_moved > 5_000 and 0 < outputs[-1].count() < n_moved / 50
 
 
+@pytest.fixture
+def task_functions(monkeypatch):
+    """Gathers the functions that fitting gives its tasks to run."""
+    functions = []
+
+    def noting(rows, function, *arguments):
+        functions.append(function)
+        return map_slices(rows, function, *arguments)
+
+    monkeypatch.setattr(pseudo_likelihood, "map_slices", noting)
+    return functions
+
+
+def test_a_training_task_copies_the_vectors_only_once(spark, task_functions):
+    texts = [" ".join(f"word{n}" for n in range(1_000))]
+    large = fit_masked_model(documents(spark, texts), n_shared_slots=1 << 18, n_rounds=1)
+    train, batches = task_functions[-1], [pa.record_batch({"text": texts})]
+    n_records = sum(map(len, train(batches)))
+    tracemalloc.start()
+    try:
+        assert sum(map(len, train(batches))) == n_records > 0
+        assert tracemalloc.get_traced_memory()[1] < 2 * large.vectors.nbytes
+    finally:
+        tracemalloc.stop()
+
+
+def test_fitting_makes_a_python_call_only_for_long_words(spark, task_functions, monkeypatch):
+    texts = [" ".join("w" * size for size in range(1, 18))]
+    fit_masked_model(documents(spark, texts), n_rounds=1)
+    seen, digest = [], xxhash.xxh3_64_intdigest
+    monkeypatch.setattr(xxhash, "xxh3_64_intdigest", lambda word: seen.append(word) or digest(word))
+    for function in task_functions:
+        assert list(function([pa.record_batch({"text": texts})]))
+    assert seen == [b"w" * 17] * 2
+
+
+@pytest.mark.parametrize("listed", [[], [0], [-(2**63), 2**63 - 1], list(range(-90, 90, 3))])
+def test_hashes_find_their_slots_however_they_are_spread(model, listed):
+    small = replace(model, hashes=np.array(listed, np.int64), leaves=np.zeros(len(listed) + 7))
+    hashes = [-(2**63), 2**62, 2**63 - 2, 2**63 - 1, *range(-100, 100)]
+    wanted = [listed.index(n) if n in listed else len(listed) + n % 7 for n in hashes]
+    assert small.slots_of_hashes(np.array(hashes)).tolist() == wanted
+
+
+def test_a_whole_batch_gives_what_its_scattered_parts_give():
+    random = np.random.default_rng(5)
+    leaves = np.append(np.arange(N_LEAVES), random.integers(900, N_LEAVES, size=2_000))
+    trees = Trees(leaves, random.integers(1, 50, size=len(leaves)))
+    vectors = random.normal(0, 0.3, (trees.n_nodes, EMBEDDING_SIZE))
+    slots, places = random.integers(len(leaves), size=1_024), np.arange(2, 1_026)
+    text = np.pad(leaves[slots], 2, constant_values=EDGE), np.pad(trees.tips[slots], 2)
+
+    def run(masked):
+        predicted = WordPass(PARAMETERS, vectors, trees, *text, masked)
+        logs, moves = np.zeros(1_028), np.zeros_like(vectors)
+        gradient, nodes, slopes = predicted.gradients()
+        logs[predicted.places] = predicted.log_chances() + predicted.log_lifts()
+        moves[nodes] = slopes
+        return np.concatenate([logs, gradient, moves.ravel()])
+
+    assert np.allclose(run(places), sum(run(places[first::7]) for first in range(7)))
+
+
 def test_a_row_is_averaged_by_the_words_of_the_copies_that_moved_it(spark, set_conf):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
     random, n_words = np.random.default_rng(3), np.array([30_000, 500, 70_000, 1_000, 9_000])
