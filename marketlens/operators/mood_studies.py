sentiment_event_study: shuffle only the bars near an event for the fits

Symptom: The study shuffled every bar by symbol a second time, though an event reads only the 125 bars before it and the 5 after.
Evidence: On 0.08 GB it wrote and read 78 MB of shuffle. The fitting stage read all 1,046,617 bars (15 MB) and took 69 task seconds.
Fix: Mark the bars near an event in the pass that computes returns, and shuffle only those. This replaces the semi-join on symbols and its broadcast; all bars still count towards the market's return.
Effect: at 1 GB of input CPU 857 -> 498 s, shuffle 0.83 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 52 -> 14 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 4570 -> 1963 s, shuffle 4.98 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 264 -> 64 s, peak JVM execution memory of a task 441 -> 369 MB; with hot keys, at 1 GB of input CPU 706 -> 464 s, shuffle 0.82 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 37 -> 13 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -10,7 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.indicators import along_series, bars_ahead, daily_return, so_far
+from marketlens.functions.indicators import (
+    along_series,
+    bars_ahead,
+    bars_back,
+    daily_return,
+    so_far,
+)
 from marketlens.functions.mood import NEGATIVE, POLAR_LABELS, POSITIVE, labelled
 from marketlens.functions.statistics import correlation, varies
 from marketlens.functions.text import cashtag_of, lower_case
@@ -86,6 +92,18 @@ def mood_return_model(bars: DataFrame, moods: DataFrame, min_days: int = 15) ->
     return fits.where(F.col("n_days") >= min_days)
 
 
+def _mark_near_events(days: DataFrame, before: int, after: int) -> DataFrame:
+    """Add `near_event`, true from `before` bars before each bar with a `net` to `after` after it.
+
+    Two readings of a running count tell whether an event lies between them, however far apart.
+    """
+    series = along_series().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = days.withColumn("n_seen", F.count("net").over(so_far(along_series())))
+    n_passed = F.coalesce(bars_back("n_seen", after + 1), F.lit(0))
+    n_reached = F.coalesce(bars_ahead("n_seen", before), F.max("n_seen").over(series))
+    return counted.select(*days.columns, (n_reached > n_passed).alias("near_event"))
+
+
 def event_study(
     bars: DataFrame,
     moods: DataFrame,
@@ -99,14 +117,16 @@ def event_study(
 
     Each event gets its own market model, fitted on the `fit_bars` before its window. Events and
     their neighbours are read off one sorted pass along each series, so no event is joined to a
-    history, and only sums for each mood and offset are shuffled afterwards.
+    history, and only sums for each mood and offset are shuffled afterwards. All bars count towards
+    the market's return, but only those that some event reads are shuffled for that pass.
     """
     own, market = F.col("daily_return"), F.col("market_return")
     strong = moods.where((F.col("n_posts") >= min_posts) & (F.abs("net") >= min_net))
-    days = materialize(_moods_and_returns(bars, strong))
+    days = materialize(_mark_near_events(_moods_and_returns(bars, strong), reach + fit_bars, reach))
     # One row for each date, however large the market is.
     market_days = F.broadcast(days.groupBy("trade_date").agg(F.avg(own).alias("market_return")))
-    talked_about = days.join(days.dropna(subset="net"), "symbol", "left_semi")
+    # Series are brought together before the join, so that the market's return is not shuffled.
+    near_events = days.where("near_event").drop("near_event").repartition("symbol")
 
     past = along_series().rowsBetween(-reach - fit_bars, -reach - 1)
     paired = F.when(own.isNotNull(), market)
@@ -118,7 +138,7 @@ def event_study(
         )
         for offset in range(-reach, reach + 1)
     ]
-    fitted = talked_about.join(market_days, "trade_date").select(
+    fitted = near_events.join(market_days, "trade_date").select(
         F.when(F.col("net") > 0, POSITIVE).when(F.col("net") < 0, NEGATIVE).alias("mood"),
         F.count(own).over(past).alias("n_returns"),
         (F.min(paired).over(past) < F.max(paired).over(past)).alias("market_varies"),
