@@ -9,14 +9,20 @@ from marketlens.functions.parsing import parse_symbol
 from marketlens.functions.ratios import DISTRESSED, HEALTHY, NEITHER, RATIOS
 from marketlens.operators import filings as filing_ops
 from marketlens.operators.filings import COMPANY_YEAR, FILING_ORDER
-from marketlens.session import materialize
+from marketlens.session import materialize, materialize_measuring
 from marketlens.sources.provider_files import (
     MALFORMED,
     filing_company,
     is_filing_file,
     parse_filing_lines,
 )
-from marketlens.sources.sinks import require_new, set_aside, write_csv, write_csv_folders
+from marketlens.sources.sinks import (
+    require_new,
+    set_aside,
+    write_csv,
+    write_csv_folders,
+    writing_load,
+)
 from marketlens.sources.stored_table import AppendedTable, Change, StoredTable
 from marketlens.sources.tables import SCHEMAS, read_parquet
 from marketlens.sources.text_files import list_files, read_lines
@@ -70,9 +76,12 @@ def store_company_screens(files: DataFrame, lines: DataFrame, output: str) -> Da
     require_new(files.sparkSession, output)
     outcome = F.when(F.col("status") == MALFORMED, MALFORMED).otherwise(F.col("screen"))
     screened = filing_ops.with_ratios(parse_filing_lines(lines)).withColumn("screen", outcome)
-    judged = materialize(screened.select(*RATIOS, "ticker", filing_company(), "screen"))
     passes, key = F.col("screen").isin(DISTRESSED, HEALTHY), ["company", "screen"]
-    stored = write_csv_folders(judged.where(passes), output, key)
+    judged, n_tasks = materialize_measuring(
+        screened.select(*RATIOS, "ticker", filing_company(), "screen", "line_no"),
+        writing_load(key, passes),
+    )
+    stored = write_csv_folders(judged.where(passes), output, key, "line_no", n_tasks)
 
     companies = files.where(is_filing_file()).select(filing_company(), F.lit(None))
     outcomes = stored.select(key).union(judged.where(~passes).select(key)).union(companies)

@@ -17,6 +17,11 @@ _CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailing
 # A quoted field may hold a line break, so a CSV file is read by one task. This bounds its size.
 MAX_CSV_FILE_ROWS = 1_000_000
 
+# A writing task gets about so many folders, or so many rows. Opening a file costs as much as
+# writing a thousand rows or more, which Spark cannot see when it sizes tasks by their bytes.
+FOLDERS_PER_TASK = 100
+ROWS_PER_TASK = 100_000
+
 
 def require_new(spark: SparkSession, *paths: str) -> None:
     """Fail before any work is done if one of a job's outputs is already there."""
@@ -63,13 +68,27 @@ def write_csv(
     return read_csv(rows.sparkSession, path, rows.schema.toDDL(), header)
 
 
-def write_csv_folders(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
-    """Write headerless CSV in nested folders for the text columns `by`; return it as read back."""
+def writing_load(by: Sequence[str], is_written: Column) -> Column:
+    """An aggregate: how many tasks it takes to write some of the rows to folders for `by`."""
+    n_folders = F.approx_count_distinct(F.when(is_written, F.struct(*by)))
+    return F.ceil(n_folders / FOLDERS_PER_TASK + F.count_if(is_written) / ROWS_PER_TASK)
+
+
+def write_csv_folders(
+    rows: DataFrame, path: str, by: Sequence[str], position: str, n_tasks: int
+) -> DataFrame:
+    """Write headerless CSV in nested folders for the text columns `by`; return it as read back.
+
+    The folders are dealt to `n_tasks`, their `writing_load`, or to all cores if those are more. A
+    large one is cut into pieces along `position`, which numbers its rows and is not written.
+    """
     require_new(rows.sparkSession, path)
-    writer = rows.hint("rebalance", *by).write.partitionBy(*by)
+    pieces = rows.withColumn("piece", F.floor(F.col(position) / ROWS_PER_TASK)).drop(position)
+    dealt = pieces.repartition(max(n_tasks, n_cores(rows.sparkSession)), *by, "piece").drop("piece")
+    writer = dealt.write.partitionBy(*by)
     writer.options(maxRecordsPerFile=MAX_CSV_FILE_ROWS, **_CSV_DIALECT).csv(path)
     # A folder's name cannot tell an empty text from null.
-    return read_csv(rows.sparkSession, path, rows.schema.toDDL()).fillna("", list(by))
+    return read_csv(rows.sparkSession, path, dealt.schema.toDDL()).fillna("", list(by))
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, header: bool = False) -> DataFrame:
