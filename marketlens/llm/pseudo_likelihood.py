@@ -306,8 +306,8 @@ def with_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     keyed = docs.withColumn(key, F.unhex(F.sha2(text_or_empty(), 256)))
     ddl = "n_words bigint, base double, unlisted array<bigint>"
     parts = from_slices(lambda: partial(score, MaskedModel(**shared.value)), ddl, text_or_empty())
-    distinct = with_fields(keyed.select(key, "text"), parts).drop("text").dropDuplicates([key])
-    scored = _with_log_counts(distinct, model.unlisted)
+    texts = with_fields(keyed.select(key, "text"), parts).drop("text")
+    scored = _with_log_counts(texts, model.unlisted, key)
     total = F.col("base") + F.col("log_counts")
     perplexity = F.exp(F.try_divide(-total, "n_words"))
     fields = F.struct("n_words", total.alias("log_likelihood"), perplexity.alias("perplexity"))
@@ -315,11 +315,15 @@ def with_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     return with_fields(joined, F.col(result)).drop(key, result)
 
 
-def _with_log_counts(texts: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add `log_counts`, the summed logs of the counts of each row's `unlisted` words."""
+def _with_log_counts(texts: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+    """A row for each `key`, with `log_counts`, the summed logs of its `unlisted` words' counts.
+
+    The words are most of a row. Copies are dropped without them, so that they are shuffled once.
+    """
     numbered = materialize(texts.withColumn("number", F.monotonically_increasing_id()))
     words = numbered.select("number", F.explode("unlisted").alias("word"))
     # A count of 1 adds nothing to a sum of logs.
     counted = words.join(counts.where(F.col("uses") > 1).hint("merge"), "word")
     sums = counted.groupBy("number").agg(F.sum(F.log("uses")).alias("log_counts"))
-    return numbered.join(sums, "number", "left").fillna({"log_counts": 0})
+    distinct = numbered.drop("unlisted").dropDuplicates([key])
+    return distinct.join(sums, "number", "left").fillna({"log_counts": 0})

@@ -15,8 +15,9 @@ from marketlens.llm.pseudo_likelihood import fit_masked_model, with_pseudo_likel
 from marketlens.llm.window_network import BOUNDS, EDGE, FANOUT, N_LEAVES, Pass, layers
 from marketlens.llm.word_trees import CACHED_VECTORS, EMBEDDING_SIZE, Adagrad, Trees, WordPass
 from marketlens.llm.words import split_words
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing
+from tests.stages import stages_run
 
 PARAMETERS = np.random.default_rng(0).normal(0, 0.3, BOUNDS[-1])
 
@@ -143,6 +144,26 @@ def test_words_that_share_a_slot_are_scored_by_their_own_counts(spark):
     assert sum(chances[word] for word in words) == pytest.approx(1, rel=1e-4)
 
 
+def test_scoring_shuffles_the_rare_words_once(spark):
+    corpus = documents(spark, [" ".join(f"w{n}.{k}" for k in range(500)) for n in [0, *range(40)]])
+    small = fit_masked_model(corpus, n_listed_words=1, n_shared_slots=1, n_rounds=1)
+    with stages_run(spark) as stages:
+        assert len(with_pseudo_likelihood(corpus, small).drop("text").collect()) == 41
+    bytes_of_hashes = 8 * 500 * 40
+    assert sum(stage.shuffleWriteBytes() > bytes_of_hashes / 2 for stage in stages) == 1
+
+
+def test_copies_and_odd_rows_score_as_each_text_does_alone(spark):
+    corpus = documents(spark, ["the " * 50 + "often " * 9 + "twice " * 2 + "once"])
+    small = fit_masked_model(corpus, n_listed_words=1, n_shared_slots=1, n_rounds=1)
+    texts, columns = ["often twice often", "once never", "the", "", None], ("text", "perplexity")
+    alone = dict(rows_of(with_pseudo_likelihood(documents(spark, texts), small), *columns))
+    rows = [(doc_id, text) for doc_id in (1, 1, 2, None) for text in texts]
+    scored = with_pseudo_likelihood(documents(spark, rows).repartition(3), small)
+    wanted = [(doc_id, text, alone[text]) for doc_id, text in rows]
+    assert_same_rows(scored.select("doc_id", *columns), wanted, tolerance=1e-6)
+
+
 def test_training_shuffles_far_fewer_records_than_it_moves_vectors(spark, monkeypatch):
     outputs = []
 
