@@ -164,7 +164,8 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
 def _count_slots(counts: DataFrame, n_listed: int, n_shared: int) -> tuple[np.ndarray, ...]:
     """The sorted hashes of the commonest words, and each slot's uses and distinct words."""
-    listed = counts.orderBy(F.desc("uses"), "word").limit(n_listed).toArrow().sort_by("word")
+    common = counts.where(F.col("uses") >= _least_listed_uses(counts, n_listed))
+    listed = common.orderBy(F.desc("uses"), "word").limit(n_listed).toArrow().sort_by("word")
     hashes, listed_uses = (column.to_numpy() for column in listed.columns)
     by_slot = counts.groupBy(F.pmod("word", F.lit(n_shared))).agg(F.sum("uses"), F.count("*"))
     slots, *totals = (column.to_numpy() for column in by_slot.toArrow().columns)
@@ -176,6 +177,16 @@ def _count_slots(counts: DataFrame, n_listed: int, n_shared: int) -> tuple[np.nd
     return hashes, *np.hstack([own, shared])
 
 
+def _least_listed_uses(counts: DataFrame, n_listed: int) -> int:
+    """The uses of the last of the `n_listed` commonest words; 0 if there are fewer words.
+
+    Without this bound, every partition would send `n_listed` words to the one task that ranks them.
+    """
+    levels = counts.groupBy("uses").count().orderBy(F.desc("uses")).limit(n_listed).toArrow()
+    uses, n_words = (column.to_numpy() for column in levels.columns)
+    return int(uses[np.cumsum(n_words) >= n_listed].max(initial=0))
+
+
 def _deal_leaves(counts: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
     """Give half of the leaves one common word each, and the others equal shares of the rest."""
     ranked, n_own = np.argsort(-word_counts, kind="stable"), N_LEAVES // 2

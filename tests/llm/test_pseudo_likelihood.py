@@ -144,6 +144,16 @@ def test_words_that_share_a_slot_are_scored_by_their_own_counts(spark):
     assert sum(chances[word] for word in words) == pytest.approx(1, rel=1e-4)
 
 
+@pytest.mark.parametrize(("n_words", "n_listed"), [(900, 100), (900, 108), (9, 0), (9, 20), (0, 5)])
+def test_only_words_that_can_be_listed_are_ranked(spark, n_words, n_listed):
+    counts = spark.range(n_words, numPartitions=9).selectExpr("-id AS word", "id % 50 + 1 AS uses")
+    wanted = sorted(sorted(rows_of(counts), key=lambda row: (-row[1], row[0]))[:n_listed])
+    with stages_run(spark) as stages:
+        hashes, uses, n_kinds = pseudo_likelihood._count_slots(counts, n_listed, 2)
+    assert list(zip(hashes, uses)) == wanted and n_kinds.sum() == n_words
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 900
+
+
 def test_scoring_shuffles_the_rare_words_once(spark):
     corpus = documents(spark, [" ".join(f"w{n}.{k}" for k in range(500)) for n in [0, *range(40)]])
     small = fit_masked_model(corpus, n_listed_words=1, n_shared_slots=1, n_rounds=1)
